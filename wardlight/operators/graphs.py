@@ -1,0 +1,95 @@
+"""Connected components and PageRank on undirected graphs given as one (`first`, `second`) row per edge."""
+
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wardlight.operators.joins import look_up, stack
+from wardlight.operators.lineage import checkpoint, materialize
+from wardlight.operators.summaries import as_rows
+
+MAX_BROADCAST_NODES = 2_000_000
+"""Up to this many nodes, at 16 bytes each, scores are broadcast to the edges; beyond it they are shuffled."""
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each `node` that has an edge to another, with its component's smallest node (`component`) and `size`.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges
+    into the member of its neighbourhood with the smallest hash. The graph shrinks by a constant factor
+    each time, so even a chain needs only a logarithmic number of ever cheaper passes.
+    """
+    merges = []
+    for seed in count():
+        edges = checkpoint(
+            edges.where(F.col("first") != F.col("second"))
+            .select(F.least("first", "second").alias("first"), F.greatest("first", "second").alias("second"))
+            .distinct()
+        )
+        if merges and edges.isEmpty():
+            break
+        own, other = (F.struct(F.xxhash64(F.lit(seed), end).alias("key"), F.col(end).alias("id")) for end in _ENDS)
+        merge = checkpoint(_both_ways(edges).groupBy("node").agg(F.min(F.least(own, other))["id"].alias("root")))
+        merges.append(merge)
+        edges = _follow(_follow(edges, "first", merge), "second", merge)
+
+    roots = merges.pop()
+    for merge in reversed(merges):
+        roots = _follow(merge, "root", roots)
+    roots = checkpoint(roots)
+    components = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return look_up(roots, components, ["root"]).drop("root")
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5) -> DataFrame:
+    """Each `node` of a graph with a `weight` per edge, with its `neighbours`, `strength` and PageRank `score`.
+
+    On an undirected graph the PageRank equations are symmetric once scaled by strength, so conjugate
+    gradients solve them in about a third of the passes that repeated multiplication needs. The passes
+    end when every node's residual is within `tolerance` of its teleport share, which bounds the
+    relative error of every score by `tolerance`.
+    """
+    links = _both_ways(materialize(edges), "weight")
+    teleport = 1 - damping
+    state = checkpoint(
+        links.groupBy("node")
+        .agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
+        .withColumns({"score": F.lit(0.0), "residual": F.lit(teleport), "direction": F.lit(teleport)})
+    )
+    nodes, norm = state.agg(F.count("*"), _inner("residual", "residual")).first()
+    score, residual, direction, image = map(F.col, ("score", "residual", "direction", "image"))
+    worst = teleport if nodes else 0.0
+    while worst > tolerance * teleport:
+        shares = state.select(F.col("node").alias("neighbour"), (direction / F.col("strength")).alias("share"))
+        inflow = look_up(links, F.broadcast(shares) if nodes <= MAX_BROADCAST_NODES else shares, ["neighbour"], "inner")
+        terms = stack([
+            state.withColumn("image", direction),
+            inflow.select("node", (-damping * F.col("weight") * F.col("share")).alias("image")),
+        ])
+        state = checkpoint(terms.groupBy("node").agg(*(F.sum(name).alias(name) for name in terms.columns[1:])))
+
+        step = norm / state.agg(_inner("direction", "image")).first()[0]
+        state = state.withColumns({"score": score + step * direction, "residual": residual - step * image})
+        previous_norm = norm
+        norm, worst = state.agg(_inner("residual", "residual"), F.max(F.abs(residual))).first()
+        state = state.withColumn("direction", residual + norm / previous_norm * direction)
+    return state.select("node", "neighbours", "strength", (score / max(nodes, 1)).alias("score"))
+
+
+_ENDS = ("node", "neighbour")
+
+
+def _both_ways(edges: DataFrame, *columns: str) -> DataFrame:
+    first, second = F.col("first"), F.col("second")
+    return edges.select(as_rows(dict(zip(_ENDS, ends)) for ends in ((first, second), (second, first))), *columns)
+
+
+def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
+    """Replace the node in `column` by the one it was merged into, if any."""
+    step = merge.select(F.col("node").alias(column), F.col("root").alias("_into"))
+    return look_up(rows, step, [column]).withColumn(column, F.coalesce("_into", column)).drop("_into")
+
+
+def _inner(left: str, right: str) -> Column:
+    return F.sum(F.col(left) * F.col(right) / F.col("strength"))
