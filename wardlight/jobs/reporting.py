@@ -32,15 +32,10 @@ class RowLevelDataInPublicFolder(Exception):
 
 
 def run_reporting(
-    spark: SparkSession,
-    raw_dir: str,
-    public_dir: str,
-    private_dir: str,
-    on_stale: StaleHandler | None = None,
-    quoted_line_breaks: bool = True,
+    spark: SparkSession, raw_dir: str, public_dir: str, private_dir: str, on_stale: StaleHandler | None = None
 ) -> DataFrame:
     """Find, check and read the raw CSV tables, then `publish_outputs`. Bad input fails before any write."""
-    raw = read_raw_folder(spark, raw_dir, quoted_line_breaks)
+    raw = read_raw_folder(spark, raw_dir)
     guard_public_folder(spark, public_dir, private_dir, on_stale)
     # The reports read each table several times, so its text is parsed once into the columns they use.
     typed = run_concurrently(spark, lambda name: materialize(raw[name].select(*SPECS[name].required)), raw)

@@ -9,14 +9,10 @@ from wardlight.sources.schemas import HOSPITAL_TABLES
 
 
 def load_warehouse(
-    spark: SparkSession,
-    raw_dir: str,
-    warehouse_dir: str,
-    namespaces: Namespaces = Namespaces(),
-    quoted_line_breaks: bool = True,
+    spark: SparkSession, raw_dir: str, warehouse_dir: str, namespaces: Namespaces = Namespaces()
 ) -> DataFrame:
     """Replace the eight stored tables by those of the raw folder, and `describe_warehouse`. No row is dropped."""
-    store_tables(spark, read_raw_folder(spark, raw_dir, quoted_line_breaks), warehouse_dir, namespaces)
+    store_tables(spark, read_raw_folder(spark, raw_dir), warehouse_dir, namespaces)
     return describe_warehouse(spark, namespaces)
 
 

@@ -27,11 +27,14 @@ def backtest_admissions(admissions: DataFrame, horizon_days: int = 28) -> DataFr
     )
     calendar = Window.orderBy("day")
     all_days = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    quiet_days = F.coalesce(F.datediff(F.lead("day").over(calendar), "day") - 1, F.lit(0))
+    last_day = F.max("day").over(all_days)
+    # The quiet days before each busy one. Before the first they reach back only to fill the horizon.
+    busy_before = F.coalesce(F.lag("day").over(calendar), F.date_sub(last_day, horizon_days))
+    quiet_days = F.greatest(F.datediff("day", busy_before) - 1, F.lit(0))
     days = (
-        counts.withColumns({"quiet_days": quiet_days, "last_day": F.max("day").over(all_days)})
+        counts.withColumns({"quiet_days": quiet_days, "last_day": last_day})
         .withColumn("offset", F.explode(F.sequence(F.lit(0), "quiet_days")))
-        .withColumn("day", F.date_add("day", "offset"))
+        .withColumn("day", F.date_sub("day", "offset"))
         .withColumn("actual_admissions", F.when(F.col("offset") == 0, F.col("admitted")).otherwise(0))
     )
     age_days = F.datediff("last_day", "day") - horizon_days

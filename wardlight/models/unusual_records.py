@@ -37,8 +37,9 @@ def measure_admissions(tables: Tables) -> DataFrame:
 
 
 def rank_unusual(measured: DataFrame) -> DataFrame:
-    """Add each admission's `score`, its `rank` from the most unusual, and the measure that fits the others worst.
+    """Add each admission's `score`, its `rank` from the most unusual, and the measures `too_high` and `too_low`.
 
+    Those two name the measures that lie furthest above and below what the other ones predict.
     The score is the Mahalanobis distance of the signed logarithms of the measures. Centre and covariance
     are estimated a second time without the far records, so that errors do not widen what counts as normal.
     """
@@ -48,12 +49,11 @@ def rank_unusual(measured: DataFrame) -> DataFrame:
     )
     distance, _ = _fit_normal(rows, logs)
     distance, surprises = _fit_normal(rows.where(f"{distance} <= {_TYPICAL_DISTANCE}"), logs)
-    reasons = ", ".join(
-        f"struct(abs({surprise}) AS size, concat('{name}', if({surprise} > 0, ' is high', ' is low')) AS text)"
-        for name, surprise in zip(MEASURES, surprises)
+    misfits = ", ".join(f"({surprise} AS z, '{name}' AS measure)" for name, surprise in zip(MEASURES, surprises))
+    scored = rows.selectExpr("*", f"{distance} AS score", f"array({misfits}) AS misfits").selectExpr(
+        *measured.columns, "score", "array_max(misfits).measure AS too_high", "array_min(misfits).measure AS too_low"
     )
-    scored = rows.selectExpr("*", f"{distance} AS score", f"array_max(array({reasons})).text AS main_reason")
-    ranked = look_ahead(scored.drop(*logs), [], ["score", "hadm_id"], rank=total(F.lit(1)))
+    ranked = look_ahead(scored, [], ["score", "hadm_id"], rank=total(F.lit(1)))
     return ranked.withColumn("rank", F.col("rank") + 1)
 
 

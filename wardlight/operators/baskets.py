@@ -1,46 +1,37 @@
 """Counting the items that occur together in baskets.
 
 Rows are never joined to each other. A basket becomes one sorted array of item numbers, which can be
-no longer than the vocabulary however many rows it had. Combinations are generated from that array
-straight into a partial aggregation, so only counts are shuffled.
+no longer than the vocabulary however many rows it had. The combinations of an ordinary basket go
+straight into a partial aggregation, so only counts are shuffled. Large baskets take other, equally
+exact, ways.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.operators.joins import look_up, stack
+from wardlight.operators.joins import broadcast_if_small, look_up, stack
 from wardlight.operators.lineage import materialize
 
-TILE = 256
-"""A basket with more items than this is cut into tiles that are counted by different tasks."""
+ORDINARY_SIZE = 128
+"""The most items whose pairs one task generates at a time."""
 
+_MAX_SET_ASIDE = 63
 
-def number_items(members: DataFrame, min_baskets: int = 1) -> DataFrame:
-    """The vocabulary of (`basket`, `item`) rows: each `item` with its `baskets` and a `number`, rarest first."""
-    counts = members.distinct().groupBy("item").agg(F.count("*").alias("baskets"))
-    kept = counts.where(F.col("baskets") >= min_baskets).orderBy("baskets", "item")
-    return materialize(kept.withColumn("number", F.monotonically_increasing_id()))
 
+def pack_baskets(members: DataFrame, min_baskets: int = 1) -> tuple[DataFrame, DataFrame]:
+    """From (`basket`, `item`) rows: each `basket` with its sorted `items` numbers, and each `item` with its `number`.
 
-def fill_baskets(members: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The sorted `items` numbers of each basket that holds two or more items of the vocabulary."""
-    return (
-        look_up(members, vocabulary.select("item", "number"), ["item"], "inner")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_set("number")).alias("items"))
-        .where(F.size("items") > 1)
-        .select("items")
-    )
-
-
-def describe_item(rows: DataFrame, vocabulary: DataFrame, column: str) -> DataFrame:
-    """Replace the item number in `column` by a struct of its `item` and `baskets`."""
-    described = vocabulary.select(F.col("number").alias(column), F.struct("item", "baskets").alias("_described"))
-    return look_up(rows, described, [column], "inner").drop(column).withColumnRenamed("_described", column)
+    Numbers run from rare to common. An item with fewer than `min_baskets` rows cannot be in that many
+    baskets and is left out; every basket stays, even if that empties it.
+    """
+    counts = members.groupBy("item").count().where(F.col("count") >= min_baskets).orderBy("count", "item")
+    vocabulary = materialize(counts.select("item", F.monotonically_increasing_id().alias("number")))
+    numbered = look_up(members, vocabulary, ["item"])
+    return materialize(numbered.groupBy("basket").agg(F.sort_array(F.collect_set("number")).alias("items"))), vocabulary
 
 
-def count_pairs(baskets: DataFrame, tile: int = TILE) -> DataFrame:
-    """The number of `baskets` that each two items `first` < `second` share."""
+def count_pairs(baskets: DataFrame, tile: int = ORDINARY_SIZE) -> DataFrame:
+    """The number of `baskets` that each two items `first` < `second` share. Large baskets are split into tiles."""
     size = F.size("items")
     whole = baskets.where(size <= tile).select(F.col("items").alias("firsts"), F.col("items").alias("seconds"))
     tiles = (
@@ -61,34 +52,47 @@ def count_pairs(baskets: DataFrame, tile: int = TILE) -> DataFrame:
     )
 
 
+def frequent_pairs(baskets: DataFrame, min_baskets: int, ordinary_size: int = ORDINARY_SIZE) -> DataFrame:
+    """The rows of `count_pairs` with at least `min_baskets`, found without expanding the largest baskets.
+
+    If fewer than `min_baskets` baskets are set aside, a frequent pair still occurs in one of the others.
+    Its count is then completed from a bit mask per item of the set-aside baskets that hold it.
+    """
+    largest = baskets.select("basket", F.size("items").alias("size")).where(F.col("size") > ordinary_size)
+    aside = [row.basket for row in largest.orderBy(F.desc("size")).take(min(min_baskets - 1, _MAX_SET_ASIDE))]
+    pairs = count_pairs(baskets.where(~F.col("basket").isin(aside)), ordinary_size)
+    if aside:
+        bit = F.create_map(*(F.lit(part) for place, basket in enumerate(aside) for part in (basket, 1 << place)))
+        members = baskets.where(F.col("basket").isin(aside)).select("basket", F.explode("items").alias("item"))
+        masks = members.groupBy("item").agg(F.bit_or(bit[F.col("basket")]))
+        for end in ("first", "second"):
+            pairs = look_up(pairs, masks.toDF(end, f"{end}_mask"), [end])
+        pairs = pairs.selectExpr("first", "second", "baskets + nvl(bit_count(first_mask & second_mask), 0) AS baskets")
+    return pairs.where(F.col("baskets") >= min_baskets)
+
+
 def frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
     """Every set of 2 to `max_size` items in at least `min_baskets` baskets, as `items` and `baskets`.
 
-    Sets grow one item at a time, and a set is only extended by items that are frequent with its
-    prefix (the pruning of Zaki's Eclat). Since numbers run from rare to common, those lists are short.
-    Spark's FP-growth has no size limit, so a few identical large baskets would make it enumerate all
-    of their subsets.
+    Sets grow one item at a time, and only by items that are frequent with their prefix (the pruning of
+    Zaki's Eclat). Since numbers run from rare to common, those are few. Spark's FP-growth has no size
+    limit, so a few identical large baskets would make it enumerate all of their subsets.
     """
-    branches, prefix, levels = materialize(baskets).withColumnRenamed("items", "rest"), [], []
-    for size in range(2, max_size + 1):
-        prefix = [*prefix, f"item_{size - 1}"]
-        branches = branches.select("*", F.posexplode("rest").alias("taken", prefix[-1])).select(
-            *prefix, _after("rest", F.col("taken")).alias("rest")
+    prefix, branches = ["item_1"], baskets.select(F.col("items").alias("rest"))
+    levels = [materialize(frequent_pairs(baskets, min_baskets).toDF(*prefix, "last", "baskets"))]
+    for size in range(2, max_size):
+        extensions = levels[-1].groupBy(*prefix).agg(F.collect_list("last").alias("allowed")).where("size(allowed) > 1")
+        grown = branches.select("*", F.explode("rest").alias(prefix[-1]))
+        branches = look_up(grown, broadcast_if_small(extensions, levels[-1].count()), prefix, "inner").select(
+            *prefix, F.array_intersect("rest", "allowed").alias("rest")
         )
-        frequent = materialize(
-            branches.select(*prefix, F.explode("rest").alias("last"))
+        prefix = [*prefix, f"item_{size}"]
+        levels.append(materialize(
+            branches.select("*", F.explode("rest").alias(prefix[-1]))
+            .select(*prefix, F.explode("rest").alias("last"))
+            .where(F.col(prefix[-1]) < F.col("last"))
             .groupBy(*prefix, "last")
             .agg(F.count("*").alias("baskets"))
             .where(F.col("baskets") >= min_baskets)
-        )
-        levels.append(frequent.select(F.array(*prefix, "last").alias("items"), "baskets"))
-        extensions = frequent.groupBy(*prefix).agg(F.collect_list("last").alias("allowed"))
-        branches = (
-            look_up(branches.where(F.size("rest") > 1), extensions.where(F.size("allowed") > 1), prefix, "inner")
-            .select(*prefix, F.array_intersect("rest", "allowed").alias("rest"))
-        )
-    return stack(levels)
-
-
-def _after(array: str, index: Column) -> Column:
-    return F.slice(array, index + 2, F.size(array))
+        ))
+    return stack(level.select(F.array(*level.columns[:-1]).alias("items"), "baskets") for level in levels)

@@ -10,6 +10,8 @@ from wardlight.functions.nulls import present
 
 COPIES = "copies"
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def look_up(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left", *, nulls_match: bool = False
@@ -52,6 +54,14 @@ def row_weight(rows: DataFrame) -> Column:
     return F.col(COPIES) if COPIES in rows.columns else F.lit(1)
 
 
+def broadcast_if_small(side: DataFrame, counted_rows: int) -> DataFrame:
+    """Choose the strategy for a narrow join side of counted size: broadcast within the limit, shuffle beyond it.
+
+    Use it where Spark's estimates mislead, as they do for checkpoints and for exploded rows.
+    """
+    return side.hint("broadcast" if counted_rows <= MAX_BROADCAST_ROWS else "merge")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -160,7 +160,9 @@ def _with_slice(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
     for bit in reversed(range(most_cuts.bit_length())):
         further = F.col(_SLICE) + (1 << bit)
         rows = rows.withColumn(_SLICE, F.when(F.get(_CUTS, further - 1) <= position, further).otherwise(F.col(_SLICE)))
-    return rows
+    # Each step uses the last three times. The generator keeps Spark from expanding that, exponentially,
+    # when it traces this join key back to the scan.
+    return rows.withColumn(_SLICE, F.explode(F.array(_SLICE)))
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

@@ -1,29 +1,35 @@
 """Diagnoses that occur in the same admission. Each counts once per admission, and every admission counts in full."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.clinical import diagnosis_label
-from wardlight.operators.baskets import count_pairs, describe_item, fill_baskets, frequent_sets, number_items
-from wardlight.operators.graphs import page_rank
+from wardlight.functions.rounding import percent
+from wardlight.operators.baskets import frequent_pairs, frequent_sets, pack_baskets
+from wardlight.operators.centrality import page_rank
+from wardlight.operators.joins import look_up
 from wardlight.plans.entities import coded_diagnoses
 from wardlight.sources.parquet import read_table
 
 
 def find_diagnosis_pairs(diagnoses: DataFrame, min_admissions: int = 5) -> DataFrame:
     """Each two diagnoses that share at least `min_admissions`, with their lift over chance."""
-    members = _members(diagnoses)
-    vocabulary = number_items(members, min_admissions)
-    pairs = count_pairs(fill_baskets(members, vocabulary)).where(F.col("baskets") >= min_admissions)
-    pairs = describe_item(describe_item(pairs, vocabulary, "first"), vocabulary, "second")
-    a, b = F.least("first", "second"), F.greatest("first", "second")
+    baskets, vocabulary = pack_baskets(_members(diagnoses), min_admissions)
+    reach = baskets.select(F.explode("items").alias("number")).groupBy("number").count()
+    described = vocabulary.join(reach, "number").select("number", F.struct("item", "count"))
+    pairs = frequent_pairs(baskets, min_admissions)
+    for end in ("first", "second"):
+        pairs = look_up(pairs, described.toDF(end, f"{end}_diagnosis"), [end])
+    a, b = (pick("first_diagnosis", "second_diagnosis") for pick in (F.least, F.greatest))
     return pairs.select(
         a["item"].alias("diagnosis_a"),
         b["item"].alias("diagnosis_b"),
         F.col("baskets").alias("shared_admissions"),
-        a["baskets"].alias("admissions_a"),
-        b["baskets"].alias("admissions_b"),
-        (F.col("baskets") * float(_count_admissions(members)) / (a["baskets"].cast("double") * b["baskets"])).alias("lift"),
+        a["count"].alias("admissions_a"),
+        b["count"].alias("admissions_b"),
+        (F.col("baskets") * float(baskets.count()) / (a["count"].cast("double") * b["count"])).alias("lift"),
     )
 
 
@@ -32,31 +38,27 @@ def find_frequent_sets(
 ) -> DataFrame:
     """Every set of up to `max_size` diagnoses that is both in enough admissions and in a large enough share."""
     members = _members(diagnoses)
-    admissions = _count_admissions(members)
-    needed = max(min_admissions, -(-admissions // at_least_one_in))
-    vocabulary = number_items(members, needed)
-    sets = frequent_sets(fill_baskets(members, vocabulary), needed, max_size)
+    admissions = members.select("basket").distinct().count()
+    needed = max(min_admissions, math.ceil(admissions / at_least_one_in))
+    baskets, vocabulary = pack_baskets(members, needed)
+    sets = frequent_sets(baskets, needed, max_size)
     return (
-        describe_item(sets.withColumn("member", F.explode("items")), vocabulary, "member")
+        look_up(sets.withColumn("number", F.explode("items")), vocabulary, ["number"])
         .groupBy("items", "baskets")
-        .agg(F.array_join(F.sort_array(F.collect_list("member.item")), "|").alias("diagnoses"))
+        .agg(F.array_join(F.sort_array(F.collect_list("item")), "|").alias("diagnoses"))
         .select(
             "diagnoses",
             F.size("items").alias("set_size"),
             F.col("baskets").alias("admissions"),
-            (F.col("baskets") * 100 / max(admissions, 1)).alias("support_pct"),
+            percent("baskets", F.lit(admissions)).alias("support_pct"),
         )
     )
 
 
 def rank_by_centrality(diagnoses: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of each diagnosis in the network whose links weigh the admissions that two diagnoses share."""
-    members = _members(diagnoses)
-    vocabulary = number_items(members)
-    links = count_pairs(fill_baskets(members, vocabulary)).withColumnRenamed("baskets", "weight")
-    return describe_item(page_rank(links, damping), vocabulary, "node").select(
-        F.col("node.item").alias("diagnosis"), "neighbours", "strength", "score"
-    )
+    baskets, vocabulary = pack_baskets(_members(diagnoses))
+    return vocabulary.toDF("diagnosis", "node").join(page_rank(baskets, damping), "node").drop("node")
 
 
 def diagnosis_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +78,3 @@ def diagnosis_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _members(diagnoses: DataFrame) -> DataFrame:
     return coded_diagnoses(diagnoses).select(F.col("hadm_id").alias("basket"), diagnosis_label().alias("item"))
-
-
-def _count_admissions(members: DataFrame) -> int:
-    return members.select("basket").distinct().count()

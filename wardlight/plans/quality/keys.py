@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.nulls import present
 from wardlight.functions.rounding import percent
-from wardlight.operators.graphs import connected_components
+from wardlight.operators.components import connected_components
 from wardlight.operators.joins import look_up, orphans, stack
 from wardlight.operators.lineage import materialize
 from wardlight.plans.quality.checks import CHECKS, ForeignKey, key_ledger

@@ -34,10 +34,11 @@ def _repeated_keys(table: str, key: str) -> str:
 
 
 def _orphan_rows(child: str, parent: str, key: str, tested: str = "true") -> str:
+    """An outer join, because Spark would move an anti join below the counting and shuffle every child row."""
     return f"""
-        SELECT coalesce(sum(child_rows), 0) AS issues
+        SELECT coalesce(sum(child_rows) FILTER (WHERE found IS NULL), 0) AS issues
         FROM (SELECT {key}, count(*) AS child_rows FROM {{{child}}} WHERE {tested} GROUP BY {key})
-        ANTI JOIN (SELECT DISTINCT {key} FROM {{{parent}}}) USING ({key})
+        LEFT JOIN (SELECT DISTINCT {key}, true AS found FROM {{{parent}}}) USING ({key})
     """
 
 

@@ -38,13 +38,14 @@ class BatchTable:
     def has(self, batch: str) -> bool:
         return any(commit.batch == batch for commit in reversed(self._commits))
 
-    def parts(self) -> list[str]:
+    def parts(self, wanted: Callable[[str], bool] | None = None) -> list[str]:
         """The folders that make up the table: the last full version and all that was appended since."""
         first = max((index for index, commit in enumerate(self._commits) if commit.mode == _REPLACE), default=0)
-        return [commit.folder for commit in self._commits[first:]]
+        return [commit.folder for commit in self._commits[first:] if wanted is None or wanted(commit.batch)]
 
-    def read(self) -> DataFrame:
-        paths = [literal_glob(f"{self._path}/{part}") for part in self.parts()]
+    def read(self, wanted: Callable[[str], bool] | None = None) -> DataFrame:
+        """The table, or only the batches whose name is `wanted`."""
+        paths = [literal_glob(f"{self._path}/{part}") for part in self.parts(wanted)]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def append(self, batch: str, rows: DataFrame) -> None:

@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlight.functions.csv_text import BYTE_ORDER_MARK, typed_value
+from wardlight.functions.csv_text import typed_value
 from wardlight.functions.times import TIME_FORMAT
 from wardlight.sources.folders import Folder, literal_glob
 from wardlight.sources.schemas import TableSpec
+from wardlight.sources.split_csv import whole_records
 
 # Quotes inside a quoted field are doubled, and backslashes and outer spaces are ordinary characters.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+SPLIT_ABOVE_BYTES = 32 * 2**20
+
 
 def conform(rows: DataFrame, spec: TableSpec, source: str = "The input") -> DataFrame:
     """A table's columns by name, in their declared order and types; text is read as in a raw file.
@@ -32,31 +35,32 @@ def conform(rows: DataFrame, spec: TableSpec, source: str = "The input") -> Data
     return rows.select(*(column(name, data_type).alias(name) for name, data_type in spec.columns.items()))
 
 
-def read_raw_table(spark: SparkSession, path: str, spec: TableSpec, quoted_line_breaks: bool = True) -> DataFrame:
+def read_raw_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """A plain or gzip CSV file, or a folder of such parts with one layout, as a typed table.
 
-    Spark cannot split a gzip file, nor one whose fields may hold line breaks, so a large table should
-    come as a folder of parts. Without `quoted_line_breaks`, a single plain file is read in parallel too.
+    A large plain file is read by many tasks. A gzip file cannot be, so a large compressed table should
+    come as a folder of parts.
     """
-    header, ends_in_crlf = _read_header(spark, path)
+    lines = spark.read.option("lineSep", "\n").text(literal_glob(path))
+    header, ends_in_crlf = _read_header(lines)
     spec.require_columns(header, path)
-    reader = spark.read.options(**DIALECT, multiLine=quoted_line_breaks, lineSep="\n")
-    if Folder(spark, path).exists():
-        # Spark checks every part's header against the first, and fails rather than mix up columns.
-        reader = reader.option("enforceSchema", False)
+    places = [f"_c{index}" for index in range(len(header))]
+    schema = ", ".join(f"{place} string" for place in places)
+
+    location = Folder(spark, path)
+    splittable = not path.lower().endswith(".gz") and location.file_size() > SPLIT_ABOVE_BYTES
+    if splittable and (records := whole_records(lines)) is not None:
+        fields = _parse_records(records, schema)
     else:
-        reader = reader.schema(", ".join(f"_c{index} string" for index in range(len(header))))
-    fields = reader.csv(literal_glob(path)).toDF(*(f"_c{index}" for index in range(len(header))))
+        # Given no schema, Spark checks every part's header against the first, and fails rather than mix up columns.
+        in_parts = location.exists()
+        reader = spark.read.options(**DIALECT, multiLine=True, lineSep="\n", enforceSchema=not in_parts)
+        fields = reader.csv(literal_glob(path), None if in_parts else schema).toDF(*places)
+        fields = _without_carriage_returns(fields) if ends_in_crlf else fields
 
-    # Records are cut at LF alone, because Spark would otherwise turn a CRLF inside quotes into LF.
-    if ends_in_crlf:
-        fields = fields.where(~(F.col("_c0").eqNullSafe("\r") & F.col("_c1").isNull()))
-        fields = fields.select(*(F.rtrim(name, F.lit("\r")).alias(name) for name in fields.columns))
-        # Spark takes an empty first line for the header and then passes the real one on as a record.
-        is_header = " AND ".join(f"_c{header.index(name)} <=> '{name}'" for name in spec.required)
-        fields = fields.where(f"NOT ({is_header})")
-    named = fields.select(*(F.col(f"_c{header.index(name)}").alias(name) for name in spec.columns if name in header))
-    return conform(named, spec, path)
+    named = fields.select(*(F.col(places[header.index(name)]).alias(name) for name in spec.columns if name in header))
+    is_header = " AND ".join(f"{name} <=> '{name}'" for name in spec.required)
+    return conform(named.where(f"NOT ({is_header})"), spec, path)
 
 
 def write_output(rows: DataFrame, path: str) -> None:
@@ -71,9 +75,19 @@ def read_output(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.schema(schema).options(**options, enforceSchema=False, mode="FAILFAST").csv(literal_glob(path))
 
 
-def _read_header(spark: SparkSession, path: str) -> tuple[list[str], bool]:
+def _read_header(lines: DataFrame) -> tuple[list[str], bool]:
     """The names on the first non-empty line, and whether that line ends in CRLF."""
-    lines = spark.read.option("lineSep", "\n").text(literal_glob(path))
-    first = lines.where(~F.col("value").rlike(rf"\A{BYTE_ORDER_MARK}?\r?\z")).first()
-    line = first[0].removeprefix(BYTE_ORDER_MARK) if first else ""
-    return next(csv.reader([line.removesuffix("\r")])), line.endswith("\r")
+    first = lines.where(~F.col("value").isin("", "\r")).first()
+    line = first.value if first else ""
+    return next(csv.reader([line.removesuffix("\r").replace("\r", " ")])), line.endswith("\r")
+
+
+def _parse_records(records: DataFrame, schema: str) -> DataFrame:
+    record = F.rtrim("value", F.lit("\r"))
+    return records.where(record != "").select(F.inline(F.array(F.from_csv(record, schema, {"escape": '"'}))))
+
+
+def _without_carriage_returns(fields: DataFrame) -> DataFrame:
+    """Tidy a CRLF file that was cut at LF alone, which keeps Spark from turning a CRLF inside quotes into LF."""
+    filled = fields.where(~(fields[0].eqNullSafe("\r") & fields[1].isNull()))
+    return filled.select(*(F.rtrim(name, F.lit("\r")).alias(name) for name in fields.columns))

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 from functools import cache
 
 from pyspark.sql import SparkSession
@@ -26,11 +27,27 @@ class Folder:
     def exists(self) -> bool:
         return self._files.isDirectory(self._path)
 
+    def file_size(self) -> int:
+        """The size in bytes if the path turns out to be a file, else 0."""
+        return 0 if self.exists() else self._files.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """The sorted names of the entries directly inside; none if the folder does not exist."""
         entries = self._files.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def find(self, pattern: re.Pattern) -> Iterator[str]:
+        """The relative paths, at any depth, of the entries whose name matches. A matching folder is not entered."""
+        pending = [("", self._path)]
+        while pending:
+            prefix, folder = pending.pop()
+            for entry in self._files.listStatus(folder):
+                name = entry.getPath().getName()
+                if pattern.search(name):
+                    yield prefix + name
+                elif entry.isDirectory():
+                    pending.append((f"{prefix}{name}/", entry.getPath()))
+
     def touch(self, name: str) -> None:
         """Create an empty file, failing if it exists."""
         self._files.create(self._as_path(self._path, name), False).close()

@@ -1,13 +1,18 @@
 """Finding the eight raw tables anywhere under a folder, and loading them."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.concurrency import run_concurrently
 from wardlight.sources.csv_files import read_raw_table
-from wardlight.sources.folders import Folder, literal_glob
+from wardlight.sources.folders import Folder
+from wardlight.sources.literals import small_table
 from wardlight.sources.schemas import HOSPITAL_TABLES, InputError
 
+_CSV_NAME = re.compile(r"\.csv(\.gz)?\Z", re.IGNORECASE)
+
 
 class RawFolderNotFound(InputError):
     pass
@@ -40,30 +45,18 @@ def find_raw_tables(spark: SparkSession, raw_dir: str) -> dict[str, str]:
     root = Folder(spark, raw_dir)
     if not root.exists():
         raise RawFolderNotFound(f"There is no raw folder at {raw_dir}")
-    prefix = root.uri.rstrip("/") + "/"
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_glob(prefix))
-    files = listing.select(F.substr("path", F.lit(len(prefix) + 1)).alias("file")).where(
-        F.lower("file").rlike(r"\.csv(\.gz)?\z")
-    )
-    chosen = dict(
-        files.withColumn("folder", F.regexp_extract("file", r"\A(.*)/", 1))
-        .withColumn("path", F.when(table_of_file("file").isNotNull(), F.col("file")).otherwise(F.col("folder")))
-        .withColumn("table_name", table_of_file("path"))
-        .groupBy("table_name")
-        .agg(F.min(file_preference("path"))["path"])
-        .collect()
-    )
-    if not chosen:
+    paths = list(root.find(_CSV_NAME))
+    if not paths:
         raise NoCsvFiles(f"The raw folder {raw_dir} holds no .csv or .csv.gz file")
+    files = small_table(spark, zip(paths), "path string").withColumn("table_name", table_of_file("path"))
+    chosen = dict(files.groupBy("table_name").agg(F.min(file_preference("path"))["path"]).collect())
     if missing := [spec.name for spec in HOSPITAL_TABLES if spec.name not in chosen]:
         raise MissingTables(f"The raw folder {raw_dir} has no file for: {', '.join(missing)}")
-    return {spec.name: prefix + chosen[spec.name] for spec in HOSPITAL_TABLES}
+    return {spec.name: f"{raw_dir}/{chosen[spec.name]}" for spec in HOSPITAL_TABLES}
 
 
-def read_raw_folder(spark: SparkSession, raw_dir: str, quoted_line_breaks: bool = True) -> dict[str, DataFrame]:
+def read_raw_folder(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     """The eight typed tables. Files and headers are checked now, so an `InputError` comes before any work."""
     paths = find_raw_tables(spark, raw_dir)
-    tables = run_concurrently(
-        spark, lambda spec: read_raw_table(spark, paths[spec.name], spec, quoted_line_breaks), HOSPITAL_TABLES
-    )
+    tables = run_concurrently(spark, lambda spec: read_raw_table(spark, paths[spec.name], spec), HOSPITAL_TABLES)
     return dict(zip(paths, tables))

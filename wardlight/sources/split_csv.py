@@ -1,0 +1,62 @@
+"""Reading one large plain CSV file with many tasks although its fields may hold line breaks.
+
+Spark gives such a file to a single task, because a task that starts in the middle cannot know whether
+it is inside quotes. But in well-formed CSV that follows from the number of quotes before it. One
+parallel pass counts them per split and confirms that the quoting is well-formed. Lines that are whole
+records then stay where they are, and only the pieces of the others are shuffled and put together.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from wardlight.functions.csv_text import ends_inside_quotes
+from wardlight.operators.lineage import materialize
+
+
+def whole_records(lines: DataFrame) -> DataFrame | None:
+    """The records (`value`) of a file that was read as text and cut at LF; None if stray quotes hide their ends."""
+    text, turns = F.col("value"), F.col("turns")
+    lines = _count_turns(lines)
+
+    # A line must end inside quotes exactly when the count says so, whichever state its split starts in.
+    def misquoted(start: int) -> Column:
+        inside = (F.col("turns_before") + start) % 2
+        continued = F.concat(F.repeat(F.lit('"'), inside.cast("int")), text)
+        return F.max(text.contains('"') & (ends_inside_quotes(continued) != ((inside + turns) % 2 == 1)))
+
+    per_split = lines.groupBy("split").agg(
+        F.sum(turns).alias("turns"),
+        F.min("turns_before").alias("first_count"),
+        F.array(misquoted(0), misquoted(1)).alias("faults"),
+    )
+    offset = F.sum(turns).over(Window.orderBy("split")) - turns - F.col("first_count")
+    faulty = F.col("faults")[F.pmod(offset, 2).cast("int")]
+    splits = materialize(per_split.select("split", offset.alias("offset"), faulty.alias("faulty")))
+    if not splits.where("faulty").isEmpty():
+        return None
+
+    placed = lines.join(splits, "split").withColumn("turn", F.col("offset") + F.col("turns_before"))
+    is_piece = (turns == 1) | (F.col("turn") % 2 == 1)
+    pieces = F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"]
+    joined = placed.where(is_piece).groupBy(F.shiftright("turn", 1)).agg(F.array_join(pieces, "\n").alias("value"))
+    return placed.where(~is_piece).select("value").union(joined.select("value"))
+
+
+def _count_turns(lines: DataFrame) -> DataFrame:
+    """Mark the lines that turn quoting on or off, and count such lines before each line of a task.
+
+    A window would shuffle the whole text for that count. Instead rows are numbered, the marked ones are
+    doubled, and rows are numbered again: the numbers differ by the marked lines passed.
+    """
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    numbered = lines.select(
+        "value",
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        (quotes % 2).alias("turns"),
+    )
+    return (
+        numbered.withColumn("copy", F.explode(F.sequence(F.lit(0), "turns")))
+        .withColumn("turns_before", F.monotonically_increasing_id() - F.col("line"))
+        .where(F.col("copy") == 0)
+    )

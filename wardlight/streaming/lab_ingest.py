@@ -1,5 +1,7 @@
 """Taking in the lab feed: each result is stored once, among the accepted or in quarantine."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +33,8 @@ def with_outcome(labevents: DataFrame, admissions: DataFrame, items: DataFrame)
 class LabIngest(StreamJob):
     """The stored tables are the job's memory of ids, so a copy is dropped however late and no state grows.
 
-    A batch is compared only with stored ids in its own range, which Parquet statistics turn into
-    skipped files. The same comparison makes it harmless to be given a batch, or part of one, again.
+    Batches are stored under their range of ids, and a new one is compared only with those that its own
+    range meets. The same comparison makes it harmless to be given a batch, or part of one, again.
     """
 
     output_mode = "append"
@@ -48,19 +50,26 @@ class LabIngest(StreamJob):
 
     def store(self, batch: str, changes: DataFrame) -> None:
         lowest, highest = changes.agg(F.min("labevent_id"), F.max("labevent_id")).first()
-        seen = self.stored().select("labevent_id").where(F.col("labevent_id").between(lowest, highest))
+        if lowest is None:
+            return
+
+        def may_hold_copies(id_range: str) -> bool:
+            first, last = map(int, id_range.split("_"))
+            return first <= highest and lowest <= last
+
+        seen = self.stored(may_hold_copies).select("labevent_id").where(F.col("labevent_id").between(lowest, highest))
         fresh = changes.distinct().join(seen, "labevent_id", "left_anti")
         judged = with_outcome(fresh, self._admissions, self._items).persist()
         try:
             good = F.col("outcome") == ACCEPTED
             rows = {self.accepted: judged.where(good), self.quarantine: judged.where(~good)}
-            run_concurrently(self.spark, lambda table: table.append(batch, rows[table]), rows)
+            run_concurrently(self.spark, lambda table: table.append(f"{lowest}_{highest}", rows[table]), rows)
         finally:
             judged.unpersist()
 
-    def stored(self) -> DataFrame:
+    def stored(self, wanted: Callable[[str], bool] | None = None) -> DataFrame:
         """The rows of both tables, with their outcome."""
-        return self.accepted.read().withColumn("outcome", F.lit(ACCEPTED)).unionByName(self.quarantine.read())
+        return self.accepted.read(wanted).withColumn("outcome", F.lit(ACCEPTED)).unionByName(self.quarantine.read(wanted))
 
     def result(self) -> DataFrame:
         return self.stored().groupBy("outcome", "itemid").agg(
