@@ -72,8 +72,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         return pick("Acute", "Acute", "Acute", "acute ", "", "  ", "N/A", None, 'A, "b"\\', "ﬁ", "𝔞", "two\r\nlines")
 
     def written(time):
-        return pick(*[str(time)] * 24, None, "pending", "2021-02-30 10:00:00", time.isoformat(), f" {time}", f"{time}\n",
-                    f"{time:%Y-%m-%d} 24:00:00", f"{time:%Y-%m-%d}", "0000-01-01 00:00:00")
+        return pick(*[str(time)] * 24, None, "pending", "2021-02-30 10:00:00", time.isoformat(), f" {time}",
+                    f"{time}\n", f"{time:%Y-%m-%d} 24:00:00", f"{time:%Y-%m-%d}", "0000-01-01 00:00:00")
 
     def admission(hadm_id):
         start = moment()
@@ -109,7 +109,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "admissions": [admission(pick(*[number] * 9, number - 1)) for number in range(-1, 120)],
         "diagnoses_icd": [ids() | code() | {"seq_num": maybe(pick(1, 2, 3))} for _ in range(1200)],
-        "d_icd_diagnoses": [code() | {"long_title": pick("Chronic ache", "SUBCHRONIC", "Mild", None)} for _ in range(12)],
+        "d_icd_diagnoses": [
+            code() | {"long_title": pick("Chronic ache", "SUBCHRONIC", "Mild", None)} for _ in range(12)
+        ],
         "labevents": [
             ids() | pick({}, {}, {"hadm_id": None}) | {
                 "labevent_id": number * pick(1, -1), "itemid": maybe(key(20)), "charttime": maybe(fine_moment()),

@@ -79,8 +79,8 @@ def test_value_quantiles(spark, data_dir):
 
 
 def test_diagnosis_centrality(spark, data_dir):
-    baskets = exactly(data_dir, f"SELECT hadm_id, list(diagnosis) FROM ({definition('admission_diagnoses')}) GROUP BY 1")
-    baskets = [basket for (basket,) in baskets.values() if len(basket) > 1]
+    sql = f"SELECT hadm_id, list(diagnosis) FROM ({definition('admission_diagnoses')}) GROUP BY 1"
+    baskets = [basket for (basket,) in exactly(data_dir, sql).values() if len(basket) > 1]
     names = {name: number for number, name in enumerate(sorted({name for basket in baskets for name in basket}))}
     weights = np.zeros((len(names), len(names)))
     for basket in baskets:
@@ -96,7 +96,8 @@ def test_diagnosis_centrality(spark, data_dir):
 
 
 def test_the_sample_has_an_exact_share_of_each_stratum(spark, data_dir):
-    strata = exactly(data_dir, f"SELECT admission_type, list(hadm_id) FROM ({definition('distinct_admissions')}) GROUP BY 1")
+    sql = f"SELECT admission_type, list(hadm_id) FROM ({definition('distinct_admissions')}) GROUP BY 1"
+    strata = exactly(data_dir, sql)
     drawn = defaultdict(dict)
     for stratum, number, size, hadm_id in sample_admissions_for_review(spark, data_dir).collect():
         assert size == len(*strata[stratum]) and hadm_id in strata[stratum][0] and hadm_id not in drawn[stratum]

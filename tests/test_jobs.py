@@ -139,7 +139,9 @@ def test_dashboard_refresh_replaces_every_dataset(spark, tmp_path, awkward, empt
             assert_same_rows(read_output(spark, str(path), schema.replace("VARCHAR", "string")), expected.fetchall())
         pages = {page: connection.sql(definition(name)) for page, name in PAGE_CARDS.items()}
         assert_same_rows(cards, [
-            (page, card, float(value)) for page, row in pages.items() for card, value in zip(row.columns, *row.fetchall())
+            (page, card, float(value))
+            for page, row in pages.items()
+            for card, value in zip(row.columns, *row.fetchall())
         ])
 
 

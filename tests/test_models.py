@@ -75,7 +75,8 @@ def test_risks_are_calibrated_and_keep_up_with_plain_logistic_regression(spark,
     assert area >= roc_area(rows.died[test], pd.Series(features @ weights)[test]) - 0.03
     assert rows.risk[train].mean() == pytest.approx(rows.died[train].mean(), rel=0.02)
     assert stored_metrics(tmp_path)["roc_area"] == pytest.approx(area)
-    assert_same_rows(score_risk(LinearModel.load(spark, tmp_path), first_day_examples(read_tables(spark, large))), scores)
+    loaded = LinearModel.load(spark, tmp_path)
+    assert_same_rows(score_risk(loaded, first_day_examples(read_tables(spark, large))), scores)
 
 
 def test_held_out_deaths_change_no_risk(spark, typical, tmp_path):
@@ -94,7 +95,8 @@ def test_stay_predictions_beat_the_median_of_the_admission_type(spark, large, tm
     predictions = length_of_stay_prediction(spark, large, str(tmp_path))
     rows = predictions.toPandas().merge(frame(large, definition("hospital_stays")))
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
-    baseline = test.admission_type.map(train.groupby("admission_type").actual_days.median()).fillna(train.actual_days.median())
+    medians = train.groupby("admission_type").actual_days.median()
+    baseline = test.admission_type.map(medians).fillna(train.actual_days.median())
 
     error = (test.predicted_days - test.actual_days).abs().mean()
     assert error <= (baseline - test.actual_days).abs().mean()
@@ -144,6 +146,14 @@ def test_segments_are_as_tight_as_the_best_of_ten_k_means_runs(spark, large):
     assert_same_rows(segment_patients(segments.repartition(7)), segments)
 
 
+def test_all_segments_are_used_when_one_patient_is_far_from_the_rest(spark):
+    use = spark.range(1000).selectExpr(
+        "id AS subject_id", *(f"1L AS {name}" for name in COUNTS[:3]), "if(id = 0, 0, 5000 + id div 10) AS lab_results"
+    )
+    sizes = sorted(row["count"] for row in segment_patients(use).groupBy("segment").count().collect())
+    assert sizes == pytest.approx([1, 200, 200, 200, 200, 200], rel=0.25)
+
+
 def test_every_patient_gets_a_segment(spark, difficult):
     segments = patient_segments(spark, difficult).selectExpr("* EXCEPT (segment)", "segment BETWEEN 0 AND 5 AS valid")
     sql = f"SELECT subject_id, {', '.join(COUNTS)}, true AS valid FROM ({definition('patient_utilization_summary')})"
@@ -181,12 +191,18 @@ def test_the_horizon_is_whole_even_without_history(spark, tmp_path, empty):
 def test_planted_patterns_are_found_across_code_versions(spark, tmp_path):
     # Three illnesses with unrelated codes in each version, made up for the test. Patients keep their illness.
     chance = random.Random(0)
-    codes = {(illness, version): [f"{'ABC'[illness]}{version}{n}" for n in range(8)] for illness in range(3) for version in (9, 10)}
+    codes = {
+        (illness, version): [f"{'ABC'[illness]}{version}{number}" for number in range(8)]
+        for illness in range(3)
+        for version in (9, 10)
+    }
     diagnoses = [
         (patient, patient * 100 + version, chance.choice([code, code, code.lower(), f"{code}."]), version)
         for patient in range(240)
         for version in chance.choice([(9,), (10,), (9, 10)])
-        for code in chance.sample(codes[patient % 3, version], 4) + chance.sample(codes[chance.randrange(3), version], 1)
+        for code in (
+            chance.sample(codes[patient % 3, version], 4) + chance.sample(codes[chance.randrange(3), version], 1)
+        )
     ]
     tables = read_tables(spark, write_tables(
         tmp_path,

@@ -14,10 +14,16 @@ from tests.compare import assert_same_rows
 from wardlight.operators.baskets import frequent_pairs, frequent_sets
 from wardlight.operators.centrality import page_rank
 from wardlight.operators.components import connected_components
+from wardlight.operators.ids import (
+    count_distinct_per_id,
+    count_ids_in_blocks,
+    has_flood_of_copies,
+    repeated_ids,
+    without_copies,
+)
 from wardlight.operators.intervals import cover_points, overlapping_pairs
 from wardlight.operators.joins import look_up, look_up_counted, orphans, side_by_side
 from wardlight.operators.quantiles import median, quantile, rank_values, value_counts
-from wardlight.operators.summaries import id_blocks
 from wardlight.operators.timeline import grand_total, greatest, least, look_ahead, look_back, nearest, total
 from wardlight.sources.literals import small_table
 
@@ -33,7 +39,8 @@ def test_null_keys_match_only_on_request(spark):
     rows = small_table(spark, [(1,), (2,), (None,)], "key int")
     other = small_table(spark, [(1, "a"), (1, "a"), (None, "n")], "key int, text string")
     assert_same_rows(look_up(rows, other, ["key"]), [(1, "a"), (1, "a"), (2, None), (None, None)])
-    assert_same_rows(look_up_counted(rows, other, ["key"], nulls_match=True), [(1, "a", 2), (2, None, 1), (None, "n", 1)])
+    counted = look_up_counted(rows, other, ["key"], nulls_match=True)
+    assert_same_rows(counted, [(1, "a", 2), (2, None, 1), (None, "n", 1)])
     assert_same_rows(orphans(rows, other, ["key"]), [(2,), (None,)])
     assert_same_rows(orphans(rows, other, ["key"], nulls_match=True), [(2,)])
 
@@ -97,17 +104,27 @@ def test_exact_quantiles(spark, chance):
     assert_same_rows(result, [*expected, (0, None, None)])
 
 
-def test_id_blocks_count_distinct_ids(spark):
-    ids = [0, 0, 1, 63, 64, 127, -1, -1, -64, -65, 2**63 - 1, -2**63, None]
-    blocks = id_blocks(small_table(spark, [(1, one) for one in ids], "key int, id bigint"), ["key"], "id")
-    assert blocks.agg(F.sum("ids")).first()[0] == len(set(ids)) - 1
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_counting_in_runs_of_ids(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("wardlight.operators.joins.MAX_BROADCAST_ROWS", broadcast_limit)
+    ids = [0, 0, 0, 1, 15, 16, 63, 64, 127, -1, -1, -64, -65, 2**63 - 1, 2**63 - 1, -2**63, -2**63, None, None]
+    rows = small_table(spark, enumerate(ids), "place int, id bigint")
+    assert count_ids_in_blocks(rows, [], "id").agg(F.sum("ids")).first()[0] == len(set(ids) - {None})
+    assert_same_rows(count_distinct_per_id(rows.union(rows), "id", "place", "places"), Counter(ids).items())
+    assert_same_rows(repeated_ids(rows, "id"), [(one, copies) for one, copies in Counter(ids).items() if copies > 1])
+    assert_same_rows(without_copies(rows.select("id").dropna(), "id", repeated_ids(rows, "id")), zip(set(ids) - {None}))
+
+
+def test_a_flood_of_copies_is_noticed(spark):
+    assert has_flood_of_copies(spark.range(300_000).selectExpr("greatest(id, 100000) AS id"), "id", copies=20_000)
+    assert not has_flood_of_copies(spark.range(300_000).selectExpr("id div 100 AS id"), "id", copies=20_000)
 
 
 def _intervals(chance):
     starts = [chance.randrange(200) for _ in range(400)]
     return [
-        (chance.choice([1, 1, 1, 2, number]), number, start, start + chance.choice([0, 1, 3, 10, chance.randrange(200)]))
-        for number, start in enumerate(starts)
+        (chance.choice([1, 1, 1, 2, number]), number, at, at + chance.choice([0, 1, 3, 10, chance.randrange(200)]))
+        for number, at in enumerate(starts)
     ]
 
 
@@ -167,7 +184,8 @@ def test_a_basket_with_billions_of_pairs_counts_in_full(spark):
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     nodes = random.Random(4).sample(range(-10_000, 10_000), 1400)
     chain, star, ring = nodes[:1000], nodes[1000:1390], nodes[1390:]
-    edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *zip(ring, ring[1:] + ring[:1]), (20_000, 20_000)]
+    loop = (20_000, 20_000)
+    edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *zip(ring, ring[1:] + ring[:1]), loop]
     result = connected_components(small_table(spark, edges * 2, "first bigint, second bigint"))
     assert_same_rows(result, [(node, min(group), len(group)) for group in (chain, star, ring) for node in group])
 

@@ -52,7 +52,7 @@ def test_spark_can_split_a_hot_key_in_the_join_to_a_rollup(spark, configure, pla
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     configure("spark.sql.shuffle.partitions", 64)
-    admissions = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, NULL, id) AS hadm_id", "md5(string(id))")
+    admissions = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, NULL, id) AS hadm_id", "md5(string(id))")
     joined = with_activity(admissions, diagnosis_rollup(spark.range(90_000).toDF("hadm_id")))
     assert len(joined.collect()) == 90_000
     assert "skew=true" in plan_of(joined)

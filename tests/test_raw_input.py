@@ -38,7 +38,7 @@ def test_the_proper_folder_wins_and_then_the_shorter_path(spark, tmp_path):
     chosen = {spec.name: f"{spec.name}.csv" for spec in HOSPITAL_TABLES} | {
         "admissions": "x/HOSP/admissions.csv.gz", "patients": "hosp/patients.csv", "icustays": "deep/icu/icustays.csv",
     }
-    others = ["admissions.csv", "hosp/patients.csv.gz", "hosp/icustays.csv", "hospital/transfers.csv", "hosp/labevents.txt"]
+    others = "admissions.csv hosp/patients.csv.gz hosp/icustays.csv hospital/transfers.csv hosp/labevents.txt".split()
     # The raw folder's own name must not count as a proper folder.
     raw_dir = tmp_path / "hosp"
     for path in [*chosen.values(), *others]:
@@ -73,7 +73,8 @@ def test_an_empty_file_lacks_every_column(spark, tmp_path):
 def test_untidy_text(spark, tmp_path, start, line_end, split_every):
     split_every(16)
     # Deliberately untidy text, made up for the test; | stands for the line end.
-    text = start + '"icd_code",icd_version,icd_code,long_title|0389,9.0,x," a,""b""\\\r\nc"||#1,ten|NA,10,x,y,surplus|007'
+    text = start + '"icd_code",icd_version,icd_code,long_title|'
+    text += '0389,9.0,x," a,""b""\\\r\nc"||#1,ten|NA,10,x,y,surplus|007'
     (tmp_path / "titles.csv").write_bytes(text.replace("|", line_end).encode())
     assert_same_rows(
         read_raw_table(spark, f"{tmp_path}/titles.csv", DIAGNOSIS_TITLES),
@@ -86,7 +87,8 @@ def test_fields_that_span_many_lines_and_splits(spark, tmp_path, configure, most
     configure("spark.sql.files.maxPartitionBytes", 200)
     configure("spark.sql.files.maxPartitionNum", most_tasks)
     chance = random.Random(0)
-    fields = ("".join(chance.choices(['""', "\n", "\r\n", ",", "A,9,x"], k=chance.choice([0, 2, 200]))) for _ in range(60))
+    pieces = ['""', "\n", "\r\n", ",", "A,9,x"]
+    fields = ("".join(chance.choices(pieces, k=chance.choice([0, 2, 200]))) for _ in range(60))
     records = [f'"{field}",9,"{field[::-1]}"' for field in fields]
     (tmp_path / "titles.csv").write_bytes("\n".join(records).encode())
     assert_same_rows(whole_records(spark.read.text(f"{tmp_path}/titles.csv", lineSep="\n")), zip(records))
@@ -114,7 +116,8 @@ def test_a_folder_of_parts_is_one_table_and_must_have_one_layout(spark, tmp_path
 
 
 def test_absent_optional_columns_are_null(spark):
-    rows = small_table(spark, [["1", None, "7.0", None, "2.5", "x"]], ", ".join(f"{name} string" for name in LABS.required))
+    schema = ", ".join(f"{name} string" for name in LABS.required)
+    rows = small_table(spark, [["1", None, "7.0", None, "2.5", "x"]], schema)
     assert_same_rows(conform(rows, LABS), [(None, 1, None, 7, None, None, 2.5, "x", None)])
 
 

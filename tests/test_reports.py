@@ -78,10 +78,16 @@ def test_summary_and_view_each_keep_their_own_rules(hospital):
     ])
 
 
+def test_the_corrected_view_shows_no_missing_value_without_labs(hospital):
+    view = view_frame(hospital(), "admissions_summary", corrected=True)
+    assert_same_rows(view.where("missing_numeric_lab_value_count > 0").select("hadm_id"), [(10,)])
+
+
 def test_a_repeated_admission_is_doubled_in_the_summary_and_cubed_in_the_view(hospital):
     tables = hospital(admissions=TINY_HOSPITAL["admissions"][:1])
     assert_same_rows(summarize_admissions(tables).where("hadm_id = 10").select("diagnosis_count"), [(2,)] * 2)
-    assert_same_rows(view_frame(tables, "admissions_summary").where("hadm_id = 10").select("diagnosis_count"), [(4,)] * 8)
+    view = view_frame(tables, "admissions_summary")
+    assert_same_rows(view.where("hadm_id = 10").select("diagnosis_count"), [(4,)] * 8)
 
 
 def test_null_ids_match_in_the_reports_but_not_in_the_views(hospital):
@@ -112,7 +118,8 @@ def test_outcomes_by_type(hospital):
 def test_icu_deaths_count_per_stay_in_the_report_and_once_in_the_corrected_rate(hospital):
     tables = hospital()
     assert_same_rows(
-        summarize_icu_stays(list_icu_stays(tables)), [("Urgent", 2, 1, 1.56, 1.56, 2, 200.0), (None, 1, 1, 1.0, 1.0, 0, 0.0)]
+        summarize_icu_stays(list_icu_stays(tables)),
+        [("Urgent", 2, 1, 1.56, 1.56, 2, 200.0), (None, 1, 1, 1.0, 1.0, 0, 0.0)],
     )
     assert_same_rows(measure_icu_mortality(tables["admissions"], tables["icustays"]), [("Urgent", 1, 2, 1, 100.0)])
 
@@ -147,7 +154,8 @@ def test_histogram_bins_of_any_width(spark):
 
 
 def test_search_text_is_literal(spark):
-    titles = small_table(spark, [(9, "50% BURN"), (9, "500 burn"), (10, "50% burn")], "icd_version int, long_title string")
+    rows = [(9, "50% BURN"), (9, "500 burn"), (10, "50% burn")]
+    titles = small_table(spark, rows, "icd_version int, long_title string")
     assert_same_rows(search_diagnoses(titles, 9, "0% Bu"), [(9, "50% BURN")])
 
 

@@ -54,14 +54,15 @@ def typed_value(name: str, data_type: str) -> Column:
     Text stays untrimmed, so codes keep their leading zeros. Whole numbers may be padded with spaces
     or carry a zero fraction, as ids do after a trip through a spreadsheet.
     """
-    text = F.col(name)
+    text = f"`{name}`"
+    cast = f"try_cast({text} AS {data_type})"
     if data_type == "string":
-        return F.when(~text.isin(*NULL_TOKENS), text)
+        return F.expr(f"if({text} IN {NULL_TOKENS}, NULL, {text})")
     if data_type in ("int", "bigint"):
-        return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(data_type))
-    if data_type == "double":
-        return F.nanvl(text.try_cast(data_type), F.lit(None))
-    return text.try_cast(data_type)
+        # Nearly every number is written plainly, which is several times cheaper to confirm than the pattern.
+        loose = f"try_cast(substring_index({text}, '.', 1) AS {data_type})"
+        return F.expr(f"if(btrim({text}, '0123456789') = '' OR {text} RLIKE r'{_WHOLE_NUMBER}', {loose}, NULL)")
+    return F.expr(f"nanvl({cast}, NULL)" if data_type == "double" else cast)
 
 
 def _without_mark(content: Column) -> Column:

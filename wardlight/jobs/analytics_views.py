@@ -5,27 +5,27 @@ from pyspark.sql import functions as F
 
 from wardlight.operators.joins import stack
 from wardlight.plans.views.frames import sources_of
-from wardlight.plans.views.statements import VIEWS
+from wardlight.plans.views.statements import CORRECTED_VIEWS, VIEWS
 from wardlight.sources.catalog import Namespaces, attach_tables, create_namespaces
 
 
-def publish_views(spark: SparkSession, namespaces: Namespaces = Namespaces()) -> None:
+def publish_views(spark: SparkSession, namespaces: Namespaces = Namespaces(), corrected: bool = False) -> None:
     """Create or replace the views over the catalog's base tables. They store no rows, so changes show at once."""
     create_namespaces(spark, namespaces.analytics)
-    for name, statement in VIEWS.items():
+    for name, statement in (CORRECTED_VIEWS if corrected else VIEWS).items():
         qualified = statement.format_map({source: namespaces.qualify(source) for source in sources_of(name)})
         spark.sql(f"CREATE OR REPLACE VIEW {namespaces.qualify(name)} AS {qualified}")
 
 
 def describe_views(spark: SparkSession, namespaces: Namespaces = Namespaces()) -> DataFrame:
     """Each view's row count and column names, as a SQL user sees them."""
-    views = {name: spark.table(namespaces.qualify(name)) for name in VIEWS}
-    return stack(
-        view.agg(
-            F.lit(name).alias("view_name"), F.count("*").alias("row_count"), F.lit(",".join(view.columns)).alias("header")
-        )
-        for name, view in views.items()
-    )
+
+    def describe(name: str) -> DataFrame:
+        view = spark.table(namespaces.qualify(name))
+        header = F.lit(",".join(view.columns)).alias("header")
+        return view.agg(F.lit(name).alias("view_name"), F.count("*").alias("row_count"), header)
+
+    return stack(map(describe, VIEWS))
 
 
 def publish_analytics_views(spark: SparkSession, data_dir: str, namespaces: Namespaces | None = None) -> DataFrame:

@@ -1,7 +1,6 @@
 """Refreshing the dashboard's datasets from the published outputs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardlight.concurrency import run_concurrently
 from wardlight.jobs.reporting import ROW_LEVEL_OUTPUTS, publish_data_folder
@@ -84,7 +83,8 @@ def refresh_dashboard(spark: SparkSession, public_dir: str, private_dir: str, da
 
     def written_cards(page: str, name: str) -> DataFrame:
         row = read_output(spark, f"{dashboard_dir}/{name}", datasets[name].schema)
-        return row.select(as_rows({"page": page, "card": card, "value": row[card].cast("double")} for card in row.columns))
+        one_per_card = ({"page": page, "card": card, "value": row[card].cast("double")} for card in row.columns)
+        return row.select(as_rows(one_per_card))
 
     return stack(written_cards(page, name) for page, name in PAGE_CARDS.items())
 

@@ -22,6 +22,7 @@ MIN_CATEGORY_ROWS = 5
 
 TYPICAL_AGE, AGE_SCALE = 60, 20
 
+_PRIOR_WEIGHT = 0.1
 _MODEL_SCHEMA = "intercept double, numbers map<string, double>, categories map<string, double>"
 
 
@@ -57,14 +58,16 @@ class LinearModel:
         Each of `prior_labels` is added as a featureless example of slight weight. That weak prior keeps
         the model defined when the split is empty or all its labels are equal.
         """
-        prior = small_table(examples.sparkSession, ((label, 0.1) for label in prior_labels), "label double, weight double")
-        prior = prior.withColumns({"categories": F.array().cast("array<string>"), **dict.fromkeys(numbers, F.lit(0.0))})
-        training = examples.where(F.col("split") == TRAIN).withColumn("weight", F.lit(1.0)).select(*prior.columns)
-        encoder, _, fitted = Pipeline(stages=[
-            CountVectorizer(inputCol="categories", outputCol="flags", vocabSize=MAX_CATEGORIES, minDF=MIN_CATEGORY_ROWS),
-            VectorAssembler(inputCols=[*numbers, "flags"], outputCol="features"),
+        featureless = {"categories": F.array().cast("array<string>"), **dict.fromkeys(numbers, F.lit(0.0))}
+        prior = small_table(examples.sparkSession, zip(prior_labels), "label double").withColumns(featureless)
+        training = examples.where(F.col("split") == TRAIN).select(*prior.columns)
+        weighted = training.withColumn("weight", F.lit(1.0)).union(prior.withColumn("weight", F.lit(_PRIOR_WEIGHT)))
+        stages = [
+            CountVectorizer(inputCol="categories", outputCol="seen", vocabSize=MAX_CATEGORIES, minDF=MIN_CATEGORY_ROWS),
+            VectorAssembler(inputCols=[*numbers, "seen"], outputCol="features"),
             learner.setWeightCol("weight"),
-        ]).fit(training.unionByName(prior)).stages
+        ]
+        encoder, _, fitted = Pipeline(stages=stages).fit(weighted).stages
         weights = fitted.coefficients.toArray().tolist()
         return cls(fitted.intercept, dict(zip(numbers, weights)), dict(zip(encoder.vocabulary, weights[len(numbers):])))
 
@@ -83,4 +86,4 @@ class LinearModel:
         """The linear predictor of an example."""
         weights = F.map_from_arrays(F.lit(["", *self.categories]), F.lit([0.0, *self.categories.values()]))
         of_numbers = sum((F.col(name) * weight for name, weight in self.numbers.items()), F.lit(self.intercept))
-        return F.aggregate("categories", of_numbers, lambda so_far, token: so_far + F.coalesce(weights[token], F.lit(0.0)))
+        return F.aggregate("categories", of_numbers, lambda total, token: total + F.zeroifnull(weights[token]))

@@ -12,7 +12,7 @@ from wardlight.operators.joins import look_up
 from wardlight.operators.lineage import materialize
 from wardlight.operators.timeline import look_ahead, total
 from wardlight.plans.entities import distinct_admissions, patient_ages
-from wardlight.plans.reports.admissions import with_all_activity
+from wardlight.plans.reports.activity import with_all_activity
 from wardlight.sources.parquet import read_tables
 from wardlight.sources.schemas import Tables
 
@@ -30,7 +30,8 @@ def measure_admissions(tables: Tables) -> DataFrame:
     icu_days = F.when(finite("total_icu_los_days"), F.col("total_icu_los_days")).otherwise(0.0)
     beyond = F.greatest(icu_days - F.greatest("los_days", F.lit(0.0)), F.lit(0.0))
     return (
-        look_up(with_all_activity(stays.where(present("los_days")), tables), patient_ages(tables["patients"]), ["subject_id"])
+        look_up(with_all_activity(stays, tables), patient_ages(tables["patients"]), ["subject_id"])
+        .where(present("los_days"))
         .withColumns({"total_icu_los_days": icu_days, "icu_days_beyond_stay": beyond})
         .select("hadm_id", "subject_id", "admission_type", "anchor_age", *MEASURES)
     )
@@ -66,7 +67,8 @@ def _fit_normal(rows: DataFrame, features: list[str]) -> tuple[str, list[str]]:
     """SQL for a row's distance from the centre, and for each feature's z-score given all the others."""
     size = len(features)
     pairs = list(combinations_with_replacement(range(size), 2))
-    moments = [f"avg({feature})" for feature in features] + [f"covar_pop({features[i]}, {features[j]})" for i, j in pairs]
+    moments = [f"avg({feature})" for feature in features]
+    moments += [f"covar_pop({features[i]}, {features[j]})" for i, j in pairs]
     # Rounding keeps the order in which Spark adds rows from changing the ranks.
     values = rows.selectExpr(*(f"coalesce(round({moment}, 9), 0)" for moment in moments)).first()
     covariance = np.zeros((size, size))

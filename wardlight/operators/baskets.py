@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.operators.joins import broadcast_if_small, look_up, stack
-from wardlight.operators.lineage import materialize
+from wardlight.operators.lineage import materialize, spread
 
 ORDINARY_SIZE = 128
 """The most items whose pairs one task generates at a time."""
@@ -33,7 +33,7 @@ def pack_baskets(members: DataFrame, min_baskets: int = 1) -> tuple[DataFrame, D
 def count_pairs(baskets: DataFrame, tile: int = ORDINARY_SIZE) -> DataFrame:
     """The number of `baskets` that each two items `first` < `second` share. Large baskets are split into tiles."""
     size = F.size("items")
-    whole = baskets.where(size <= tile).select(F.col("items").alias("firsts"), F.col("items").alias("seconds"))
+    whole = spread(baskets).where(size <= tile).select(F.col("items").alias("firsts"), F.col("items").alias("seconds"))
     tiles = (
         baskets.where(size > tile)
         .select("items", F.explode(F.sequence(F.lit(1), size, F.lit(tile))).alias("row"))
@@ -78,7 +78,7 @@ def frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFr
     Zaki's Eclat). Since numbers run from rare to common, those are few. Spark's FP-growth has no size
     limit, so a few identical large baskets would make it enumerate all of their subsets.
     """
-    prefix, branches = ["item_1"], baskets.select(F.col("items").alias("rest"))
+    prefix, branches = ["item_1"], spread(baskets).select(F.col("items").alias("rest"))
     levels = [materialize(frequent_pairs(baskets, min_baskets).toDF(*prefix, "last", "baskets"))]
     for size in range(2, max_size):
         extensions = levels[-1].groupBy(*prefix).agg(F.collect_list("last").alias("allowed")).where("size(allowed) > 1")

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from wardlight.operators.baskets import ORDINARY_SIZE, count_pairs
 from wardlight.operators.components import both_ways
+from wardlight.operators.ids import id_bit, id_block
 from wardlight.operators.joins import broadcast_if_small, look_up, stack
 from wardlight.operators.lineage import checkpoint, materialize
-from wardlight.operators.summaries import id_bit
 
 
 def page_rank(
@@ -43,12 +43,12 @@ def page_rank(
 
 def _degrees(links: DataFrame, members: DataFrame) -> DataFrame:
     """Neighbours are counted in bit masks of 64 nodes, so one met in several ways counts once."""
-    basket_masks = members.groupBy("basket", F.shiftright("node", 6).alias("block")).agg(
+    basket_masks = members.groupBy("basket", id_block("node").alias("block")).agg(
         F.bit_or(id_bit("node")).alias("everyone")
     )
-    itself = F.when(F.col("block") == F.shiftright("node", 6), id_bit("node")).otherwise(0)
+    itself = F.when(F.col("block") == id_block("node"), id_bit("node")).otherwise(0)
     others = F.col("everyone").bitwiseXOR(itself)
-    masks = links.select("node", F.shiftright("neighbour", 6), id_bit("neighbour"), "baskets").union(
+    masks = links.select("node", id_block("neighbour"), id_bit("neighbour"), "baskets").union(
         members.join(basket_masks, "basket").select("node", "block", others, F.bit_count(others))
     )
     return (

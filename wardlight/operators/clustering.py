@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 MAX_GRID_CELLS = 65_536
 """Bounds the summary that the starting centres are chosen from, whatever the number of rows."""
 
+_FINEST_GRID = 2**20
 _RESTARTS = 12
 _MAX_PASSES = 100
 _SETTLED_SHARE = 0.002
@@ -39,15 +40,23 @@ def k_means(points: DataFrame, features: Sequence[str], weight: str, clusters: i
 
 
 def _grid_summary(points: DataFrame, features: Sequence[str], weight: str) -> tuple[np.ndarray, np.ndarray]:
-    """The mean point and total weight of each occupied cell, in a fixed order."""
-    steps = int(MAX_GRID_CELLS ** (1 / len(features))) - 1
-    lows, highs = points.agg(F.array(*map(F.min, features)), F.array(*map(F.max, features))).first()
-    cell = [
-        F.floor((F.col(name) - low) * (steps / (high - low) if high != low else 0.0))
-        for name, low, high in zip(features, lows, highs)
-    ]
-    rows = sorted(points.groupBy(F.array(*cell)).agg(F.sum(weight), *_means(features, weight)).collect())
-    return np.array([row[2:] for row in rows]), np.array([row[1] for row in rows], dtype=float)
+    """The mean point and total weight of each occupied cell, in a fixed order.
+
+    If far-off points squeeze the rest into a few cells, the grid is refined as far as the bound allows.
+    """
+    count, lows, highs = points.agg(F.count("*"), *(F.array(*map(end, features)) for end in (F.min, F.max))).first()
+    steps, cells = 1, []
+    while len(cells) < count and steps < _FINEST_GRID:
+        finer = int((MAX_GRID_CELLS / max(len(cells), 1)) ** (1 / len(features)))
+        if cells and finer < 4:
+            break
+        steps *= finer
+        cell = [
+            F.least(F.floor((F.col(name) - low) / ((high - low) or 1.0) * steps), F.lit(steps - 1))
+            for name, low, high in zip(features, lows, highs)
+        ]
+        cells = sorted(points.groupBy(F.array(*cell)).agg(F.sum(weight), *_means(features, weight)).collect())
+    return np.array([row[2:] for row in cells]), np.array([row[1] for row in cells], dtype=float)
 
 
 def _best_centres(cells: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:

@@ -31,8 +31,13 @@ def look_up(
 
 
 def orphans(children: DataFrame, parents: DataFrame, keys: Sequence[str], *, nulls_match: bool = False) -> DataFrame:
-    """The rows of `children` whose key no parent has."""
-    return look_up(children, parents.select(*keys).distinct(), keys, "left_anti", nulls_match=nulls_match)
+    """The rows of `children` whose key no parent has.
+
+    This is an outer join, because Spark may move an anti join below an aggregation of `children` and
+    then shuffle the rows that were meant to be merged first.
+    """
+    known = parents.select(*keys, F.lit(True).alias("_known")).distinct()
+    return look_up(children, known, keys, nulls_match=nulls_match).where("_known IS NULL").drop("_known")
 
 
 def matched(children: DataFrame, parents: DataFrame, keys: Sequence[str], *, nulls_match: bool = False) -> DataFrame:

@@ -1,20 +1,38 @@
-"""Intermediate results kept in the shared folder, where they survive the loss of any executor."""
+"""Keeping intermediate results. Each way here survives the loss of any executor."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from wardlight.sources.folders import scratch_folder, shared_folder
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold `rows` on the executors for a while, with their lineage. Best in a stream, since no files are left."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and cut their lineage. Best for the modest state of an iterative job."""
+    """Compute `rows` into the shared folder and cut their lineage. Best for the state of an iterative job."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out a stored table that is too small to occupy every core, before work that is heavy per row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` as Parquet and read them back.
+    """Write `rows` as Parquet into the shared folder and read them back.
 
     Best for large results that are read several times: later scans prune columns, and Spark knows
     the true size when it decides whether to broadcast.

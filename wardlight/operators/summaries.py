@@ -42,21 +42,6 @@ def summarize_days(
     )
 
 
-def id_blocks(rows: DataFrame, keys: Sequence[str | Column], id_column: str) -> DataFrame:
-    """Per group and run of 64 consecutive ids, the number of different `ids` seen. Sum it to count distinct ids.
-
-    Ids that a feed hands out in order cluster within a group, so this shuffles one bit mask where a
-    plain distinct count shuffles a row for every id.
-    """
-    masks = rows.where(F.col(id_column).isNotNull()).groupBy(*keys, F.shiftright(id_column, 6).alias("_block"))
-    return masks.agg(F.bit_count(F.bit_or(id_bit(id_column))).alias("ids")).drop("_block")
-
-
-def id_bit(id_column: str) -> Column:
-    """The bit that stands for an id within its run of 64."""
-    return F.expr(f"shiftleft(1L, CAST(`{id_column}` & 63 AS INT))")
-
-
 def top_rows(rows: DataFrame, count: int, by: Sequence[str], ties: Sequence[str]) -> DataFrame:
     """The first `count` rows by the `by` columns descending, then `ties` ascending, numbered in `position`."""
     order = [*map(F.desc, by), *map(F.asc_nulls_last, ties)]
@@ -74,5 +59,6 @@ def in_key_order(rows: DataFrame, *keys: str) -> DataFrame:
 
 def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     """A generator that turns each input row into one row per record. Values are columns or literals."""
-    structs = (F.struct(*(F.lit(value).alias(name) for name, value in record.items())) for record in records)
-    return F.inline(F.array(*structs))
+    records = list(records)
+    names = list(records[0])
+    return F.stack(F.lit(len(records)), *(F.lit(record[name]) for record in records for name in names)).alias(*names)

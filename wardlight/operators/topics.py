@@ -69,13 +69,13 @@ def _explainer() -> Callable[[pa.ListArray, np.ndarray], tuple[np.ndarray, np.nd
     def explain(documents: pa.ListArray, model: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All words of the documents, each word's shares of the topics, and each document's mix."""
         words, lengths = documents.flatten().to_numpy(), documents.value_lengths().to_numpy()
-        starts, likelihood = np.cumsum(lengths) - lengths, model[words]
-        mixes = np.ones((len(lengths), model.shape[1]))
+        starts, likelihood = np.cumsum(lengths) - lengths, model.astype(np.float32)[words]
+        mixes = np.ones((len(lengths), model.shape[1]), np.float32)
         for _ in range(_MIX_STEPS):
             shares = likelihood * np.repeat(mixes, lengths, axis=0)
             shares /= shares.sum(axis=1, keepdims=True)
             mixes = np.add.reduceat(shares, starts) + _MIX_PRIOR
-        return words, shares, mixes / mixes.sum(axis=1, keepdims=True)
+        return words, shares, mixes / mixes.sum(axis=1, keepdims=True, dtype=float)
 
     return explain
 

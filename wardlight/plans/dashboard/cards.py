@@ -9,8 +9,8 @@ from wardlight.functions.nulls import sum_or_zero
 from wardlight.functions.rounding import rate
 from wardlight.operators.joins import side_by_side
 from wardlight.operators.summaries import summarize_days
+from wardlight.plans.dashboard.charts import lab_volumes
 from wardlight.plans.quality.checks import PASSED, WARNING, data_quality_checks
-from wardlight.plans.reports.coded_events import lab_summary
 from wardlight.plans.reports.icu import weighted_icu_stays
 from wardlight.plans.reports.kpis import VOLUME_TABLES, measure_kpis
 from wardlight.sources.parquet import read_tables
@@ -78,7 +78,7 @@ def dash_icu_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dash_lab_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lab page's cards: results, abnormal results, missing values and the missing-value rate."""
-    return lab_cards(lab_summary(spark, data_dir))
+    return lab_cards(lab_volumes(spark, data_dir))
 
 
 def dash_quality_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from wardlight.plans.reports.coded_events import (
     DIAGNOSIS_KEY,
     LAB_ENTRY,
     diagnosis_profile,
-    lab_summary,
     profile_diagnoses,
+    summarize_labs,
 )
 from wardlight.sources.parquet import read_table, read_tables
 
@@ -70,6 +70,12 @@ def top_labs_by_abnormal(labs: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     return top_rows(shown, count, ["abnormal_count"], LAB_ENTRY)
 
 
+def lab_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As much of the lab report as the lab page shows."""
+    tables = read_tables(spark, data_dir)
+    return summarize_labs(tables["labevents"], tables["d_labitems"], with_reach=False)
+
+
 def dash_admissions_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview page's bar charts: admissions by admission type, by race and by insurance."""
     return admissions_by_dimension(read_table(spark, data_dir, "admissions"))
@@ -96,9 +102,9 @@ def dash_diagnosis_search(
 
 def dash_top_labs_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen lab tests with the most results, with their abnormal and missing-value rates."""
-    return top_labs_by_volume(lab_summary(spark, data_dir))
+    return top_labs_by_volume(lab_volumes(spark, data_dir))
 
 
 def dash_top_labs_by_abnormal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen lab tests with the most abnormal results."""
-    return top_labs_by_abnormal(lab_summary(spark, data_dir))
+    return top_labs_by_abnormal(lab_volumes(spark, data_dir))

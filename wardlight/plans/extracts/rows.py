@@ -10,8 +10,8 @@ from wardlight.functions.times import days_between, valid_time
 from wardlight.operators.joins import look_up, orphans, side_by_side
 from wardlight.operators.summaries import in_key_order
 from wardlight.plans.entities import with_valid_times
-from wardlight.plans.reports.activity import diagnosis_rollup, icu_rollup, lab_rollup, with_activity
-from wardlight.plans.reports.admissions import with_all_activity, with_outcomes
+from wardlight.plans.reports.activity import all_rollups, icu_rollup, with_activity, with_all_activity
+from wardlight.plans.reports.admissions import with_outcomes
 from wardlight.plans.reports.coded_events import DIAGNOSIS_KEY
 from wardlight.sources.parquet import read_table, read_tables
 
@@ -84,8 +84,8 @@ def admissions_with_demographics(spark: SparkSession, data_dir: str) -> DataFram
 def recorded_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each admission's diagnosis, lab and ICU totals, null where a table has no row for it at all."""
     tables = read_tables(spark, data_dir)
-    rollups = [diagnosis_rollup(tables["diagnoses_icd"]), lab_rollup(tables["labevents"]), icu_rollup(tables["icustays"])]
-    return look_up(tables["admissions"].select(*IDS), side_by_side(rollups, ["hadm_id"]), ["hadm_id"], nulls_match=True)
+    activity = side_by_side(all_rollups(tables), ["hadm_id"])
+    return look_up(tables["admissions"].select(*IDS), activity, ["hadm_id"], nulls_match=True)
 
 
 def counted_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,8 @@ def icu_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events(stays: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
-    arrival, departure = {"at": F.col(start), "arrivals": 1, "change": 1}, {"at": F.col(end), "arrivals": 0, "change": -1}
+    arrival = {"at": F.col(start), "arrivals": 1, "change": 1}
+    departure = {"at": F.col(end), "arrivals": 0, "change": -1}
     return stays.select(*keys, as_rows([arrival, departure])).withColumn("day", day_of("at"))
 
 

@@ -54,9 +54,10 @@ def read_delivered_table(files: DataFrame, spec: TableSpec) -> DataFrame:
         .select("delivery_id", "places", F.posexplode(records(F.col("content"))).alias("record_number", "record"))
         .where(F.col("record_number") > 0)
     )
-    keys = ["delivery_id", F.col("record_number").cast("bigint")]
     texts = lines.withColumn("fields", raw_fields(F.col("record"))).select(
-        *keys, *(unquote(F.get("fields", F.col("places")[index])).alias(name) for index, name in enumerate(spec.columns))
+        "delivery_id",
+        F.col("record_number").cast("bigint"),
+        *(unquote(F.get("fields", F.col("places")[index])).alias(name) for index, name in enumerate(spec.columns)),
     )
     return texts.withColumns({name: typed_value(name, data_type) for name, data_type in spec.columns.items()})
 
@@ -77,7 +78,7 @@ def read_admission_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _per_table(files: DataFrame, detail: Column, passes: Callable[[Column], Column]) -> DataFrame:
-    """A row per delivery and table: `candidates`, the `chosen` file's detail, and whether `all_pass` in the delivery."""
+    """A row per delivery and table: `candidates`, the `chosen` file's detail, and whether `all_pass`."""
     judged = files.withColumn("table_name", table_of_file("path")).select(
         "delivery_id",
         "table_name",

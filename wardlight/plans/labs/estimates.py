@@ -34,8 +34,9 @@ def estimate_quantiles(labevents: DataFrame, percentiles: Sequence[int] = (5, 25
         F.count("*").alias("numeric_results"),
         F.percentile_approx("valuenum", fractions, QUANTILE_ACCURACY).alias("estimates"),
     )
+    count, estimates = F.col("numeric_results"), F.col("estimates")
     return tests.select("itemid", as_rows(
-        {"percentile": percentile, "numeric_results": F.col("numeric_results"), "approx_value": F.col("estimates")[index]}
+        {"percentile": percentile, "numeric_results": count, "approx_value": estimates[index]}
         for index, percentile in enumerate(percentiles)
     ))
 

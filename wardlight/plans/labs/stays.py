@@ -61,7 +61,8 @@ def summarize_first_hours(labevents: DataFrame, admissions: DataFrame, first_hou
     value = F.when(finite("valuenum"), F.col("valuenum")).alias("value")
     in_order = F.when(present("value"), F.struct("charttime", "labevent_id", "value"))
     return (
-        distinct_results(in_window, "hadm_id", "itemid", "charttime", value, abnormal().alias("flagged"))
+        in_window.select("labevent_id", "hadm_id", "itemid", "charttime", value, abnormal().alias("flagged"))
+        .distinct()
         .groupBy("hadm_id", "itemid")
         .agg(
             F.count("*").alias("results"),
@@ -88,10 +89,11 @@ def latest_results_before_icu(labevents: DataFrame, icustays: DataFrame, within_
         .withColumn("day", F.date_sub(day_of("at"), "days_back"))
     )
     results = numeric_results(labevents).where(present("subject_id", "charttime")).select(
-        "subject_id", "itemid", "labevent_id", "valuenum", F.col("charttime").alias("at"), day_of("charttime").alias("day")
+        "subject_id", "itemid", "labevent_id", "valuenum", F.col("charttime").alias("at")
     )
-    nearby = materialize(matched(results, stay_days, ["subject_id", "day"]))
-    questions = look_up(stay_days, nearby.select("subject_id", "day", "itemid").distinct(), ["subject_id", "day"], "inner")
+    patient_day = ["subject_id", "day"]
+    nearby = materialize(matched(results.withColumn("day", day_of("at")), stay_days, patient_day))
+    questions = look_up(stay_days, nearby.select(*patient_day, "itemid").distinct(), patient_day, "inner")
 
     events = stack([nearby, questions]).withColumn("asks", present("stay_id"))
     result = F.struct("at", "labevent_id", "valuenum")

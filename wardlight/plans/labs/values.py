@@ -7,6 +7,7 @@ from wardlight.functions.clinical import abnormal
 from wardlight.functions.nulls import finite, present, sum_or_zero
 from wardlight.functions.rounding import percent
 from wardlight.functions.times import hours, hours_between, month_number, month_of
+from wardlight.operators.ids import has_flood_of_copies
 from wardlight.operators.joins import look_up
 from wardlight.operators.quantiles import ROWS, VALUES, median, quantile, rank_values, value_counts
 from wardlight.operators.timeline import look_back, nearest
@@ -60,15 +61,20 @@ def track_drift(labevents: DataFrame, min_results: int = 30, shift: float = 0.5)
 
 
 def find_jumps(labevents: DataFrame, within_hours: int = 72, ratio: float = 2.0) -> DataFrame:
-    """Results at least `ratio` times above or below the patient's previous, recent result of the same test."""
+    """Results at least `ratio` times above or below the patient's previous, recent result of the same test.
+
+    The copies of a result sort next to each other, and all but the first are passed over. So they need a
+    shuffle of their own only if there are enough of them to overload a task.
+    """
     timed = numeric_results(labevents).where(present("subject_id", "charttime"))
+    timed = timed.select("labevent_id", "subject_id", "itemid", "charttime", "valuenum")
     results = look_back(
-        distinct_results(timed, "subject_id", "itemid", "charttime", "valuenum"),
+        timed.distinct() if has_flood_of_copies(labevents, "labevent_id") else timed,
         ["subject_id", "itemid"],
         ["charttime", "labevent_id"],
         like=labevents,
         previous=nearest(F.struct("labevent_id", "charttime", "valuenum")),
-    )
+    ).where("labevent_id <> previous.labevent_id")
     smaller, larger = F.least("valuenum", "previous.valuenum"), F.greatest("valuenum", "previous.valuenum")
     recent = F.col("charttime") <= F.col("previous.charttime") + hours(within_hours)
     return results.where((smaller > 0) & (larger >= smaller * ratio) & recent).select(

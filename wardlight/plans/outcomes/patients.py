@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.clinical import died
 from wardlight.functions.nulls import sum_or_zero
+from wardlight.operators.ids import count_ids_in_blocks
 from wardlight.operators.joins import look_up
-from wardlight.operators.summaries import id_blocks
 from wardlight.plans.entities import with_valid_times
 from wardlight.sources.parquet import read_tables
 from wardlight.sources.schemas import Tables
@@ -21,8 +21,9 @@ def total_patient_use(tables: Tables) -> DataFrame:
     diagnoses = tables["diagnoses_icd"].groupBy("subject_id").agg(
         F.count_distinct("icd_code", "icd_version").alias("distinct_diagnoses")
     )
+    unlinked = F.col("hadm_id").isNull().alias("unlinked")
     labs = (
-        id_blocks(tables["labevents"], ["subject_id", F.col("hadm_id").isNull().alias("unlinked")], "labevent_id")
+        count_ids_in_blocks(tables["labevents"], ["subject_id", unlinked], "labevent_id")
         .groupBy("subject_id")
         .agg(
             F.sum("ids").alias("lab_results"),
@@ -44,7 +45,8 @@ def rank_patient_use(tables: Tables) -> DataFrame:
     histogram = _admission_totals(tables).groupBy("admissions").agg(F.count("*").alias("patients"))
     heavier = Window.orderBy(F.desc("admissions")).rowsBetween(Window.unboundedPreceding, -1)
     rank = F.coalesce(F.sum("patients").over(heavier), F.lit(0)) + 1
-    return look_up(total_patient_use(tables), histogram.select("admissions", rank.alias("admission_rank")), ["admissions"])
+    ranks = histogram.select("admissions", rank.alias("admission_rank"))
+    return look_up(total_patient_use(tables), ranks, ["admissions"])
 
 
 def patient_utilization_summary(spark: SparkSession, data_dir: str) -> DataFrame:

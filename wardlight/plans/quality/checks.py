@@ -155,7 +155,7 @@ def run_checks(
         counts.append(ledger.agg(*(sum_or_zero(check.issues()).alias(check.name) for check in group)))
 
     findings = side_by_side(counts).select(as_rows(
-        {"check_name": check.name, "table_name": check.table, "issue_count": F.col(check.name), "details": check.details}
+        dict(check_name=check.name, table_name=check.table, issue_count=F.col(check.name), details=check.details)
         for check in checks
     ))
     status = F.when(F.col("issue_count") == 0, PASSED).otherwise(WARNING)

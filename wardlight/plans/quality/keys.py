@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardlight.functions.nulls import present
 from wardlight.functions.rounding import percent
 from wardlight.operators.components import connected_components
+from wardlight.operators.ids import repeated_ids
 from wardlight.operators.joins import look_up, orphans, stack
 from wardlight.operators.lineage import materialize
 from wardlight.plans.quality.checks import CHECKS, ForeignKey, key_ledger
@@ -36,17 +37,17 @@ def list_duplicate_keys(tables: Tables) -> DataFrame:
 
     def repeated(table: str, key: str) -> DataFrame:
         rows = tables[table]
-        # Rows that share a message id are copies, so the wide columns of the large feeds stay unread.
-        compared = [key] if key == SPECS[table].message_id else rows.columns
-        versions = rows.groupBy(*compared).agg(F.count("*").alias("copies"))
-        return (
-            versions.groupBy(key)
-            .agg(F.sum("copies").alias("copies"), F.count("*").alias("versions"))
-            .select(F.lit(table).alias("table_name"), F.col(key).alias("key_value"), "copies", "versions")
+        if key == SPECS[table].message_id:
+            # Rows that share a message id are copies, so the wide columns of the large feeds stay unread.
+            keys = repeated_ids(rows, key).withColumn("versions", F.lit(1))
+        else:
+            versions = rows.groupBy(*rows.columns).count()
+            keys = versions.groupBy(key).agg(F.sum("count").alias("copies"), F.count("*").alias("versions"))
+        return keys.where("copies > 1").selectExpr(
+            f"'{table}' AS table_name", f"{key} AS key_value", "copies", "copies - 1 AS surplus_rows", "versions"
         )
 
-    keys = stack(repeated(table, key) for table, key in INTENDED_KEYS.items()).where(F.col("copies") > 1)
-    return keys.select("table_name", "key_value", "copies", (F.col("copies") - 1).alias("surplus_rows"), "versions")
+    return stack(repeated(table, key) for table, key in INTENDED_KEYS.items())
 
 
 def list_orphan_keys(tables: Tables) -> DataFrame:
@@ -113,8 +114,8 @@ def list_subject_mismatches(tables: Tables) -> DataFrame:
     first_owner = owners.groupBy("hadm_id").agg(F.min("subject_id").alias("admission_subject_id"))
     # Nearly all filings agree with the first owner, so few are left to test against the other owners.
     suspects = look_up(filed, first_owner, ["hadm_id"], "inner").where("subject_id <> admission_subject_id")
-    return orphans(suspects, owners, ["hadm_id", "subject_id"]).select(
-        "table_name", "hadm_id", F.col("subject_id").alias("filed_subject_id"), "admission_subject_id", "mismatched_rows"
+    return orphans(suspects, owners, ["hadm_id", "subject_id"]).selectExpr(
+        "table_name", "hadm_id", "subject_id AS filed_subject_id", "admission_subject_id", "mismatched_rows"
     )
 
 

@@ -1,54 +1,45 @@
 """Completeness and variety of every column."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight.functions.nulls import nan_as_null, sum_or_zero
 from wardlight.functions.rounding import percent
+from wardlight.operators.ids import id_bit, id_block
 from wardlight.operators.joins import stack
-from wardlight.operators.summaries import id_bit
+from wardlight.sources.literals import small_table
 from wardlight.sources.parquet import read_table
-from wardlight.sources.schemas import HOSPITAL_TABLES, TIME
+from wardlight.sources.schemas import HOSPITAL_TABLES
+
+_WIDENED = {"tinyint": "bigint", "smallint": "bigint", "int": "bigint", "float": "double"}
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and missing, blank and exactly counted distinct values of each column of the tables.
 
-    Every table is scanned once and turned into one row per cell. Equal cells are merged before the
-    shuffle, and whole numbers travel as bit masks of 64, so even a column of unique ids shuffles little.
+    All columns of one type, from all tables, become (column, value) cells in a single aggregation. So each
+    column is read once, and equal cells are merged before the shuffle.
     """
     columns = [(table, name, kind) for table, rows in tables.items() for name, kind in rows.dtypes]
-
-    def cells_of(table: str) -> DataFrame:
-        cells = (_cell(index, name, kind) for index, (owner, name, kind) in enumerate(columns) if owner == table)
-        return tables[table].selectExpr(f"inline(array({', '.join(cells)}))")
-
-    values = (
-        stack(map(cells_of, tables))
-        .groupBy("column", F.shiftright("whole", 6).alias("block"), "real", "time", "text")
-        .agg(F.count("*").alias("rows"), F.bit_count(F.bit_or(id_bit("whole"))).alias("wholes"))
-    )
-    # Without this an empty table would have no rows in the profile.
-    every_column = values.sparkSession.range(0, len(columns), 1, 1).selectExpr("int(id) AS column", "0L AS rows")
-
-    def rows_where(condition: str) -> Column:
-        return F.sum(F.when(F.expr(condition), F.col("rows")).otherwise(0))
-
-    missing = "block IS NULL AND real IS NULL AND time IS NULL AND text IS NULL"
-    profile = stack([values, every_column]).groupBy("column").agg(
-        F.sum("rows").alias("row_count"),
-        rows_where(missing).alias("missing_count"),
-        rows_where("trim(text) = ''").alias("blank_count"),
-        F.sum(F.expr(f"if({missing}, 0, coalesce(wholes, 1))")).alias("distinct_values"),
-    )
-    table_names, column_names, _ = map(list, zip(*columns))
-    return profile.select(
-        F.get(F.lit(table_names), "column").alias("table_name"),
-        F.get(F.lit(column_names), "column").alias("column_name"),
-        *profile.columns[1:],
-        percent(F.expr("row_count - missing_count - blank_count"), "row_count").alias("complete_pct"),
+    cells = defaultdict(lambda: defaultdict(list))
+    for number, (table, name, kind) in enumerate(columns):
+        kind = _WIDENED.get(kind, kind)
+        cells[kind][table].append(f"{number}, CAST(`{name}` AS {kind})")
+
+    def unpivoted(table: str, pairs: list[str]) -> DataFrame:
+        return tables[table].selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (number, value)")
+
+    counts = stack(_count_cells(stack(map(unpivoted, pairs, pairs.values())), kind) for kind, pairs in cells.items())
+    names = small_table(
+        counts.sparkSession,
+        ((number, table, name) for number, (table, name, _) in enumerate(columns)),
+        "number int, table_name string, column_name string",
     )
+    profile = names.join(counts, "number", "left").fillna(0).drop("number")
+    return profile.withColumn("complete_pct", percent(F.expr("row_count - missing_count - blank_count"), "row_count"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,16 +47,15 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns({spec.name: read_table(spark, data_dir, spec.name) for spec in HOSPITAL_TABLES})
 
 
-def _cell(index: int, name: str, kind: str) -> str:
-    """SQL for a struct that holds a column's value in the one slot that suits its type."""
-    types = {"whole": "bigint", "real": "double", "time": TIME, "text": "string"}
-    slots = {slot: f"CAST(NULL AS {slot_type})" for slot, slot_type in types.items()}
-    if kind in ("tinyint", "smallint", "int", "bigint"):
-        slots["whole"] = f"bigint(`{name}`)"
-    elif kind in ("float", "double"):
-        slots["real"] = f"nanvl(double(`{name}`), NULL)"
-    elif kind == TIME:
-        slots["time"] = f"`{name}`"
-    else:
-        slots["text"] = f"string(`{name}`)"
-    return f"struct({index} AS column, {', '.join(f'{value} AS {slot}' for slot, value in slots.items())})"
+def _count_cells(cells: DataFrame, kind: str) -> DataFrame:
+    # Whole numbers are merged in runs, so that even a column of unique ids shuffles little.
+    key = {"bigint": id_block, "double": nan_as_null}.get(kind, F.col)("value")
+    different = F.bit_count(F.bit_or(id_bit("value"))) if kind == "bigint" else F.lit(1)
+    merged = cells.groupBy("number", key.alias("key")).agg(F.count("*").alias("rows"), different.alias("different"))
+    missing, blank = F.col("key").isNull(), (F.trim("key") == "") if kind == "string" else F.lit(False)
+    return merged.groupBy("number").agg(
+        F.sum("rows").alias("row_count"),
+        sum_or_zero(F.when(missing, F.col("rows"))).alias("missing_count"),
+        sum_or_zero(F.when(blank, F.col("rows"))).alias("blank_count"),
+        sum_or_zero(F.when(~missing, F.col("different"))).alias("distinct_values"),
+    )

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from wardlight.functions.nulls import present
 from wardlight.operators.joins import COPIES, stack
 from wardlight.operators.summaries import as_rows
-from wardlight.plans.reports.admissions import weighted_outcomes, with_all_activity
+from wardlight.plans.reports.activity import with_all_activity
+from wardlight.plans.reports.admissions import weighted_outcomes
 from wardlight.plans.views.frames import view_frame
 from wardlight.sources.parquet import read_tables
 from wardlight.sources.schemas import Tables

@@ -51,6 +51,19 @@ def list_overlapping_stays(admissions: DataFrame) -> DataFrame:
     )
 
 
+def list_stays_after_death(admissions: DataFrame) -> DataFrame:
+    """The stays that begin after the patient's first recorded death."""
+    stays = hospital_stays(admissions)
+    deaths = stays.where("died").groupBy("subject_id").agg(F.min(F.struct("end", "hadm_id")).alias("death"))
+    return look_up(stays, deaths, ["subject_id"], "inner").where(F.col("start") > F.col("death.end")).select(
+        "subject_id",
+        "hadm_id",
+        F.col("start").alias("admitted_at"),
+        F.col("death.hadm_id").alias("fatal_hadm_id"),
+        days_between("death.end", "start").alias("days_after_death"),
+    )
+
+
 def list_icu_length_issues(icustays: DataFrame, tolerance_days: float = 0.01) -> DataFrame:
     """The ICU rows whose recorded length cannot be confirmed from their own times, with the first reason."""
     recorded, elapsed = F.col("recorded_days"), F.col("elapsed_days")
@@ -79,6 +92,11 @@ def overlapping_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_overlapping_stays(read_table(spark, data_dir, "admissions"))
 
 
+def admissions_after_death(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions of patients recorded as dead: either the death flag or the patient id is wrong."""
+    return list_stays_after_death(read_table(spark, data_dir, "admissions"))
+
+
 def icu_los_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit of the recorded ICU length of stay, which every ICU report trusts."""
     return list_icu_length_issues(read_table(spark, data_dir, "icustays"))

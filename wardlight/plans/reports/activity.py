@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardlight.functions.clinical import abnormal, as_flag, value_missing
 from wardlight.functions.nulls import nan_as_null, present
 from wardlight.operators.joins import look_up, side_by_side
+from wardlight.sources.schemas import Tables
 
 
 def diagnosis_rollup(diagnoses: DataFrame) -> DataFrame:
@@ -42,6 +43,10 @@ def icu_rollup(icustays: DataFrame) -> DataFrame:
     )
 
 
+def all_rollups(tables: Tables) -> list[DataFrame]:
+    return [diagnosis_rollup(tables["diagnoses_icd"]), lab_rollup(tables["labevents"]), icu_rollup(tables["icustays"])]
+
+
 def with_activity(admissions: DataFrame, *rollups: DataFrame) -> DataFrame:
     """Add the measures of the rollups, numbers being 0 for an admission without such rows.
 
@@ -51,3 +56,7 @@ def with_activity(admissions: DataFrame, *rollups: DataFrame) -> DataFrame:
     numbers = [name for name, kind in activity.dtypes if name != "hadm_id" and not kind.startswith("timestamp")]
     joined = look_up(admissions, activity, ["hadm_id"], nulls_match=True)
     return joined.withColumns({name: F.coalesce(name, F.lit(0)) for name in numbers})
+
+
+def with_all_activity(admissions: DataFrame, tables: Tables) -> DataFrame:
+    return with_activity(admissions, *all_rollups(tables))

@@ -9,7 +9,7 @@ from wardlight.functions.times import days_between
 from wardlight.operators.joins import look_up, look_up_counted
 from wardlight.operators.summaries import in_key_order, largest_first, summarize_days
 from wardlight.plans.entities import with_valid_times
-from wardlight.plans.reports.activity import diagnosis_rollup, icu_rollup, lab_rollup, with_activity
+from wardlight.plans.reports.activity import with_all_activity
 from wardlight.sources.parquet import read_tables
 from wardlight.sources.schemas import Tables
 
@@ -37,15 +37,6 @@ def with_outcomes(admissions: DataFrame, long_stay_days: float = LONG_STAY_DAYS)
     )
 
 
-def with_all_activity(admissions: DataFrame, tables: Tables) -> DataFrame:
-    return with_activity(
-        admissions,
-        diagnosis_rollup(tables["diagnoses_icd"]),
-        lab_rollup(tables["labevents"]),
-        icu_rollup(tables["icustays"]),
-    )
-
-
 def weighted_outcomes(tables: Tables, *demographics: str, long_stay_days: float = LONG_STAY_DAYS) -> DataFrame:
     """The admission-level table for aggregating: a row that repeated patients multiply comes once, with `copies`."""
     patients = tables["patients"].select("subject_id", *demographics)

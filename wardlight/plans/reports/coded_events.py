@@ -2,6 +2,9 @@
 
 Events are totalled by their narrow key first, and the dictionary is joined to the totals. A
 dictionary row that is listed twice doubles the row counts, as joining it to each event would.
+
+Each distinct count is an aggregation of its own. Asked for together, Spark would triple every row and
+shuffle the other measures along with each copy.
 """
 
 from collections.abc import Sequence
@@ -11,21 +14,20 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.clinical import abnormal, value_missing
 from wardlight.functions.rounding import rate
-from wardlight.operators.joins import COPIES, look_up_counted
+from wardlight.operators.ids import count_distinct_per_id
+from wardlight.operators.joins import COPIES, look_up_counted, side_by_side
 from wardlight.operators.summaries import largest_first
 from wardlight.sources.parquet import read_tables
 
 DIAGNOSIS_KEY = ("icd_code", "icd_version")
 DIAGNOSIS_ENTRY = (*DIAGNOSIS_KEY, "long_title")
 LAB_ENTRY = ("itemid", "label", "fluid", "category")
+REACH = {"distinct_admissions": "hadm_id", "distinct_patients": "subject_id"}
 
 
 def reach() -> list[Column]:
     """Aggregates: the admissions and patients that the events belong to."""
-    return [
-        F.count_distinct("hadm_id").alias("distinct_admissions"),
-        F.count_distinct("subject_id").alias("distinct_patients"),
-    ]
+    return [F.count_distinct(column).alias(name) for name, column in REACH.items()]
 
 
 def lab_tallies() -> list[Column]:
@@ -49,16 +51,22 @@ def with_lab_rates(totals: DataFrame) -> DataFrame:
 
 def profile_diagnoses(diagnoses: DataFrame, titles: DataFrame) -> DataFrame:
     """Rows, admissions and patients of each code in use, once for each title that the dictionary gives it."""
-    totals = diagnoses.groupBy(*DIAGNOSIS_KEY).agg(F.count("*").alias("diagnosis_rows"), *reach())
+    measures = [F.count("*").alias("diagnosis_rows"), *reach()]
+    totals = side_by_side([diagnoses.groupBy(*DIAGNOSIS_KEY).agg(measure) for measure in measures], DIAGNOSIS_KEY)
     profile = _described(totals, titles.select(*DIAGNOSIS_ENTRY), DIAGNOSIS_KEY, ["diagnosis_rows"])
     return largest_first(profile, ["distinct_admissions", "diagnosis_rows"], DIAGNOSIS_ENTRY)
 
 
-def summarize_labs(labevents: DataFrame, items: DataFrame) -> DataFrame:
-    """Volume, reach, rates and time span of each test in use, once for each of its dictionary entries."""
-    totals = labevents.groupBy("itemid").agg(
-        F.count("*").alias("lab_event_count"), *reach(), *lab_tallies(), *chart_span()
-    )
+def summarize_labs(labevents: DataFrame, items: DataFrame, with_reach: bool = True) -> DataFrame:
+    """Volume, reach, rates and time span of each test in use, once for each of its dictionary entries.
+
+    The two distinct counts are most of the work, and can be left out.
+    """
+    totals = labevents.groupBy("itemid").agg(F.count("*").alias("lab_event_count"), *lab_tallies(), *chart_span())
+    if with_reach:
+        counts = [count_distinct_per_id(labevents, "itemid", column, name) for name, column in REACH.items()]
+        in_order = [*totals.columns[:2], *REACH, *totals.columns[2:]]
+        totals = side_by_side([totals, *counts], ["itemid"]).fillna(0, list(REACH)).select(*in_order)
     row_counts = ["lab_event_count", "abnormal_count", "missing_numeric_value_count"]
     summary = with_lab_rates(_described(totals, items.select(*LAB_ENTRY), ["itemid"], row_counts))
     return largest_first(summary, ["lab_event_count"], LAB_ENTRY)

@@ -5,7 +5,7 @@ from string import Formatter
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.plans.entities import with_valid_times
-from wardlight.plans.views.statements import VIEWS
+from wardlight.plans.views.statements import CORRECTED_VIEWS, VIEWS
 from wardlight.sources.parquet import read_tables
 from wardlight.sources.schemas import Tables
 
@@ -15,12 +15,13 @@ def sources_of(view: str) -> set[str]:
     return {source for _, source, _, _ in Formatter().parse(VIEWS[view]) if source}
 
 
-def view_frame(tables: Tables, name: str) -> DataFrame:
+def view_frame(tables: Tables, name: str, corrected: bool = False) -> DataFrame:
     """The view, or typed base table, of that name. It runs the statement that is published to SQL users."""
     if name not in VIEWS:
         return with_valid_times(tables[name]) if name == "admissions" else tables[name]
-    sources = {source: view_frame(tables, source) for source in sources_of(name)}
-    return next(iter(sources.values())).sparkSession.sql(VIEWS[name], **sources)
+    sources = {source: view_frame(tables, source, corrected) for source in sources_of(name)}
+    spark = next(iter(sources.values())).sparkSession
+    return spark.sql((CORRECTED_VIEWS if corrected else VIEWS)[name], **sources)
 
 
 def view_admission_length_of_stay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from wardlight.functions.times import SECONDS_PER_DAY
 
 _ABNORMAL = "count_if(lower(flag) = 'abnormal')"
 _NO_VALUE = "count_if(nanvl(valuenum, NULL) IS NULL)"
-_REACH = "count(DISTINCT hadm_id) AS distinct_admissions, count(DISTINCT subject_id) AS distinct_patients"
 
 
 def _per_admission(columns: str, child: str, totals: str) -> str:
@@ -29,6 +28,36 @@ def _per_admission(columns: str, child: str, totals: str) -> str:
     """
 
 
+def _lab_activity(missing_without_labs: int) -> str:
+    return _per_admission(
+        f"""copies * coalesce(identified, 0) AS lab_event_count,
+            copies * coalesce(abnormal, 0) AS abnormal_lab_count,
+            copies * coalesce(no_value, {missing_without_labs}) AS missing_numeric_lab_value_count,
+            first_lab_charttime,
+            last_lab_charttime""",
+        "labevents",
+        f"""count(itemid) AS identified, {_ABNORMAL} AS abnormal, {_NO_VALUE} AS no_value,
+            min(charttime) AS first_lab_charttime, max(charttime) AS last_lab_charttime""",
+    )
+
+
+def _with_reach(table: str, keys: str, **totals: str) -> str:
+    """The `totals` and the two distinct counts per key. Three narrow aggregations cost less than one wide one."""
+    branches = [
+        totals,
+        {"distinct_admissions": "count(DISTINCT hadm_id)"},
+        {"distinct_patients": "count(DISTINCT subject_id)"},
+    ]
+    names = [name for branch in branches for name in branch]
+
+    def grouped(measures: dict[str, str], source: str) -> str:
+        columns = ", ".join(f"{measures.get(name, 0)} AS {name}" for name in names)
+        return f"SELECT {keys}, {columns} FROM {source} GROUP BY {keys}"
+
+    stacked = " UNION ALL ".join(grouped(branch, f"{{{table}}}") for branch in branches)
+    return grouped({name: f"sum({name})" for name in names}, f"({stacked})")
+
+
 def _repeated_keys(table: str, key: str) -> str:
     return f"SELECT count_if(copies > 1) AS issues FROM (SELECT count(*) AS copies FROM {{{table}}} GROUP BY {key})"
 
@@ -87,17 +116,7 @@ VIEWS = {
     "admission_diagnosis_counts": _per_admission(
         "copies * coalesce(coded, 0) AS diagnosis_count", "diagnoses_icd", "count(icd_code) AS coded"
     ),
-    # An admission without any lab result is published with one missing value; the batch table says 0.
-    "admission_lab_summary": _per_admission(
-        """copies * coalesce(identified, 0) AS lab_event_count,
-           copies * coalesce(abnormal, 0) AS abnormal_lab_count,
-           copies * coalesce(no_value, 1) AS missing_numeric_lab_value_count,
-           first_lab_charttime,
-           last_lab_charttime""",
-        "labevents",
-        f"""count(itemid) AS identified, {_ABNORMAL} AS abnormal, {_NO_VALUE} AS no_value,
-            min(charttime) AS first_lab_charttime, max(charttime) AS last_lab_charttime""",
-    ),
+    "admission_lab_summary": _lab_activity(missing_without_labs=1),
     "admissions_summary": """
         WITH measures AS (
             SELECT * EXCEPT (hadm_id), hadm_id AS measured_hadm_id
@@ -119,7 +138,7 @@ VIEWS = {
     "diagnosis_profile": f"""
         SELECT icd_code, icd_version, long_title, events * coalesce(copies, 1) AS diagnosis_rows,
                distinct_admissions, distinct_patients
-        FROM (SELECT icd_code, icd_version, count(*) AS events, {_REACH} FROM {{diagnoses_icd}} GROUP BY ALL)
+        FROM ({_with_reach("diagnoses_icd", "icd_code, icd_version", events="count(*)")})
         LEFT JOIN (SELECT icd_code, icd_version, long_title, count(*) AS copies FROM {{d_icd_diagnoses}} GROUP BY ALL)
         USING (icd_code, icd_version)
     """,
@@ -127,10 +146,7 @@ VIEWS = {
         SELECT itemid, label, fluid, category, events * coalesce(copies, 1) AS lab_event_count,
                distinct_admissions, distinct_patients, abnormal * coalesce(copies, 1) AS abnormal_count,
                no_value * coalesce(copies, 1) AS missing_numeric_value_count
-        FROM (
-            SELECT itemid, count(*) AS events, {_REACH}, {_ABNORMAL} AS abnormal, {_NO_VALUE} AS no_value
-            FROM {{labevents}} GROUP BY itemid
-        )
+        FROM ({_with_reach("labevents", "itemid", events="count(*)", abnormal=_ABNORMAL, no_value=_NO_VALUE)})
         LEFT JOIN (SELECT itemid, label, fluid, category, count(*) AS copies FROM {{d_labitems}} GROUP BY ALL)
         USING (itemid)
     """,
@@ -140,3 +156,6 @@ VIEWS = {
         for check, table, details, counting in VIEW_CHECKS
     ),
 }
+
+CORRECTED_VIEWS = VIEWS | {"admission_lab_summary": _lab_activity(missing_without_labs=0)}
+"""By default an admission without any lab result shows one missing value. Here it shows none."""

@@ -11,7 +11,15 @@ from wardlight.concurrency import run_concurrently
 from wardlight.functions.times import valid_time_sql
 from wardlight.sources.folders import Folder
 from wardlight.sources.parquet import table_path
-from wardlight.sources.schemas import ADMISSION_TIMES, ADMISSIONS, HOSPITAL_TABLES, SPECS, Tables, TableSpec, TablesOnDemand
+from wardlight.sources.schemas import (
+    ADMISSION_TIMES,
+    ADMISSIONS,
+    HOSPITAL_TABLES,
+    SPECS,
+    Tables,
+    TablesOnDemand,
+    TableSpec,
+)
 
 
 @dataclass(frozen=True)
@@ -60,7 +68,8 @@ def attach_tables(spark: SparkSession, data_dir: str, namespaces: Namespaces, na
             location = Folder(spark, table_path(data_dir, name)).uri
             spark.catalog.createTable(files, location, "parquet", StructType.fromDDL(SPECS[name].ddl))
         if files != qualified:
-            spark.sql(f"CREATE VIEW IF NOT EXISTS {qualified} AS SELECT {', '.join(_typed_columns(ADMISSIONS))} FROM {files}")
+            columns = ", ".join(_typed_columns(ADMISSIONS))
+            spark.sql(f"CREATE VIEW IF NOT EXISTS {qualified} AS SELECT {columns} FROM {files}")
 
 
 def read_catalog_tables(spark: SparkSession, namespaces: Namespaces = Namespaces()) -> Tables:

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlight.sources.folders import literal_glob
 from wardlight.sources.schemas import SPECS, Tables, TablesOnDemand
 
+_BATCH_BYTES_PER_CORE = 512 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table under its declared schema, which spares the job that would infer it."""
@@ -17,12 +19,14 @@ def read_tables(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def read_feed(spark: SparkSession, path: str, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """Parquet files of table `name` as a stream, taken as they arrive under `path` (a folder or a glob)."""
-    reader = spark.readStream.schema(SPECS[name].ddl)
-    if max_bytes_per_batch is not None:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    """Parquet files of table `name` as a stream, taken as they arrive under `path` (a folder or a glob).
+
+    A backlog is worked off in batches, by default of a few splits for each core, so that progress is saved.
+    """
+    batch_bytes = max_bytes_per_batch or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # By default Spark skips a file that is dated a week before the newest one; late files must count.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return reader.schema(SPECS[name].ddl).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

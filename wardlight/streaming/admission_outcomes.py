@@ -7,6 +7,7 @@ from wardlight.functions.clinical import long_stay_flag, mortality_flag
 from wardlight.functions.times import days_between
 from wardlight.jobs.admission_store import AdmissionStore, effect_of
 from wardlight.operators.joins import stack
+from wardlight.operators.lineage import cached
 from wardlight.plans.entities import with_valid_times
 from wardlight.sources.parquet import read_table, stream_table
 from wardlight.streaming.job import StreamJob
@@ -37,13 +38,10 @@ class AdmissionOutcomes(StreamJob):
     def store(self, batch: str, changes: DataFrame) -> None:
         # The totals go first: their change can only be worked out while the admissions lack the batch.
         if not self._totals.has(batch):
-            history = self.admissions.history_of(changes).persist()
-            try:
+            with cached(self.admissions.history_of(changes)) as history:
                 before, after = effect_of(changes, history)
                 terms = stack([self._totals.read(), _contributions(before, -1), _contributions(after, 1)])
                 self._totals.replace(batch, _add_up(terms))
-            finally:
-                history.unpersist()
         self.admissions.merge(batch, changes)
 
     def result(self) -> DataFrame:

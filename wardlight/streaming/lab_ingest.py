@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from wardlight.concurrency import run_concurrently
 from wardlight.functions.nulls import present
-from wardlight.operators.joins import look_up
+from wardlight.operators.ids import repeated_ids, without_copies
+from wardlight.operators.joins import broadcast_if_small, look_up, orphans
+from wardlight.operators.lineage import cached
 from wardlight.sources.parquet import read_tables, stream_table
 from wardlight.sources.schemas import LABS
 from wardlight.streaming.job import StreamJob
@@ -15,18 +17,18 @@ from wardlight.streaming.job import StreamJob
 ACCEPTED = "accepted"
 
 
-def with_outcome(labevents: DataFrame, admissions: DataFrame, items: DataFrame) -> DataFrame:
+def with_outcome(labevents: DataFrame, unknown_admissions: DataFrame, items: DataFrame) -> DataFrame:
     """Each lab row with the first check that it fails, or 'accepted'. Having no admission or no value is no fault."""
     listed = items.select("itemid", F.lit(True).alias("listed")).distinct()
-    admitted = admissions.select("hadm_id", F.lit(True).alias("admitted")).distinct()
+    unknown = unknown_admissions.select("hadm_id", F.lit(True).alias("unknown"))
     outcome = (
         F.when(~present("subject_id"), "missing_subject_id")
         .when(~present("charttime"), "missing_charttime")
         .when(~present("listed"), "orphan_lab_itemid")
-        .when(present("hadm_id") & ~present("admitted"), "orphan_lab_hadm_id")
+        .when(present("unknown"), "orphan_lab_hadm_id")
         .otherwise(ACCEPTED)
     )
-    checked = look_up(look_up(labevents, listed, ["itemid"]), admitted, ["hadm_id"])
+    checked = look_up(look_up(labevents, listed, ["itemid"]), unknown, ["hadm_id"])
     return checked.select(*labevents.columns, outcome.alias("outcome"))
 
 
@@ -49,27 +51,34 @@ class LabIngest(StreamJob):
         return labevents
 
     def store(self, batch: str, changes: DataFrame) -> None:
-        lowest, highest = changes.agg(F.min("labevent_id"), F.max("labevent_id")).first()
-        if lowest is None:
-            return
-
-        def may_hold_copies(id_range: str) -> bool:
-            first, last = map(int, id_range.split("_"))
-            return first <= highest and lowest <= last
-
-        seen = self.stored(may_hold_copies).select("labevent_id").where(F.col("labevent_id").between(lowest, highest))
-        fresh = changes.distinct().join(seen, "labevent_id", "left_anti")
-        judged = with_outcome(fresh, self._admissions, self._items).persist()
-        try:
+        # Rows are wide, so only their ids are shuffled. The few repeated and unknown ones go back to the rows.
+        named = changes.where(present("hadm_id")).select("hadm_id").distinct()
+        with (
+            cached(changes),
+            cached(repeated_ids(changes, "labevent_id")) as repeated,
+            cached(orphans(named, self._admissions, ["hadm_id"])) as unknown,
+        ):
+            lowest, highest = changes.agg(F.min("labevent_id"), F.max("labevent_id")).first()
+            if lowest is None:
+                return
+            once = without_copies(changes, "labevent_id", repeated)
+            fresh = once.join(self._stored_ids(lowest, highest), "labevent_id", "left_anti")
+            judged = with_outcome(fresh, broadcast_if_small(unknown, unknown.count()), self._items)
             good = F.col("outcome") == ACCEPTED
             rows = {self.accepted: judged.where(good), self.quarantine: judged.where(~good)}
             run_concurrently(self.spark, lambda table: table.append(f"{lowest}_{highest}", rows[table]), rows)
-        finally:
-            judged.unpersist()
+
+    def _stored_ids(self, lowest: int, highest: int) -> DataFrame:
+        def meets_range(batch: str) -> bool:
+            first, last = map(int, batch.split("_"))
+            return first <= highest and lowest <= last
+
+        return self.stored(meets_range).select("labevent_id").where(F.col("labevent_id").between(lowest, highest))
 
     def stored(self, wanted: Callable[[str], bool] | None = None) -> DataFrame:
         """The rows of both tables, with their outcome."""
-        return self.accepted.read(wanted).withColumn("outcome", F.lit(ACCEPTED)).unionByName(self.quarantine.read(wanted))
+        accepted = self.accepted.read(wanted).withColumn("outcome", F.lit(ACCEPTED))
+        return accepted.unionByName(self.quarantine.read(wanted))
 
     def result(self) -> DataFrame:
         return self.stored().groupBy("outcome", "itemid").agg(

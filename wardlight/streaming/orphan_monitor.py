@@ -10,6 +10,8 @@ from wardlight.streaming.job import StreamJob, overlay
 
 FEEDS = {"admissions": "admission_rows", "labevents": "lab_rows", "transfers": "transfer_rows", "icustays": "icu_rows"}
 
+_SCHEMA = "hadm_id bigint, lab_rows bigint, transfer_rows bigint, icu_rows bigint"
+
 
 class OrphanMonitor(StreamJob):
     """Keeps four counters per admission id in place of a join between streams, so no rows are buffered.
@@ -19,7 +21,7 @@ class OrphanMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self._open = self.table("open_orphans", "hadm_id bigint, lab_rows bigint, transfer_rows bigint, icu_rows bigint")
+        self._open = self.table("open_orphans", _SCHEMA)
 
     def changes(self, *feeds: DataFrame) -> DataFrame:
         """Takes the feeds of admissions, labs, transfers and ICU stays, in that order."""
