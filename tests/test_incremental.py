@@ -44,12 +44,14 @@ def in_batches(rows, batches):
 
 def test_merging_table_compacts_and_remembers_batches(spark, tmp_path):
     def table():
-        return MergingTable(spark, tmp_path, "id bigint", lambda rows: rows.selectExpr("sum(id) AS id"), max_parts=2)
+        return MergingTable(spark, tmp_path, "id bigint", lambda rows: rows.selectExpr("sum(id) AS id"), fan_in=3)
 
-    for batch in ["a", "b/1.x", "a", "c", "d", "b/1.x", "e"]:
+    parts = []
+    for batch in ["a", "b/1.x", "a", "c", "b/1.x", *"defghij"]:
         table().merge(batch, spark.range(3))
-    assert table().read_merged().first().id == 15
-    assert len(table().parts()) == 1
+        parts.append(len(table().parts))
+    assert table().read_merged().first().id == 30
+    assert parts == [1, 2, 2, 1, 1, 2, 3, 2, 3, 4, 1, 2]
 
 
 def test_a_table_removes_only_old_versions_that_it_wrote_itself(spark, tmp_path):
@@ -60,7 +62,7 @@ def test_a_table_removes_only_old_versions_that_it_wrote_itself(spark, tmp_path)
         reader_under_way = table.read()
         table.replace(batch, table.read().selectExpr("id + 1 AS id"))
     assert (reader_under_way.first().id, table.read().first().id) == (2, 3)
-    assert len(list(tmp_path.glob("part-*"))) == 3 and (tmp_path / earlier_run.parts()[0]).exists()
+    assert len(list(tmp_path.glob("part-*"))) == 3 and (tmp_path / earlier_run.parts[0].folder).exists()
 
 
 def test_lab_rollups(spark, tmp_path, awkward, awkward_rows):

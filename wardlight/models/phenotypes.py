@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 from wardlight.functions.nulls import present
 from wardlight.operators.joins import look_up
 from wardlight.operators.lineage import checkpoint, materialize
-from wardlight.operators.topics import MAX_MODEL_CELLS, fit_topics, topic_mixes
+from wardlight.operators.topics import fit_topics, max_words, topic_mixes
 from wardlight.plans.reports.coded_events import DIAGNOSIS_KEY
 from wardlight.sources.parquet import read_tables
 
 
-def find_phenotypes(
-    diagnoses: DataFrame, titles: DataFrame, patterns: int = 16, passes: int = 12, seed: int = 42
-) -> DataFrame:
+def find_phenotypes(diagnoses: DataFrame, titles: DataFrame, patterns: int = 24, passes: int = 8) -> DataFrame:
     """One row per admission with a listed diagnosis: its main `phenotype`, a description, and all `share_<n>`.
 
     Codes are tidied of dots, padding and case first. The model has a row for each dictionary entry in
@@ -32,7 +30,7 @@ def find_phenotypes(
             "word", F.row_number().over(Window.orderBy(*DIAGNOSIS_KEY)) - 1
         )
     )
-    if vocabulary.count() * patterns > MAX_MODEL_CELLS:
+    if vocabulary.count() > max_words(patterns):
         raise ValueError(f"The dictionary is too large for a model of {patterns} patterns.")
     words = look_up(tidied, vocabulary.select(*DIAGNOSIS_KEY, "word"), DIAGNOSIS_KEY, "inner")
 
@@ -41,7 +39,7 @@ def find_phenotypes(
 
     known = vocabulary.select("word", "count", "icd_version").toArrow().sort_by("word")
     frequencies, versions = known["count"].to_numpy(), known["icd_version"].to_numpy()
-    model = fit_topics(checkpoint(documents("subject_id")), frequencies, versions, patterns, passes, seed)
+    model = fit_topics(checkpoint(documents("subject_id")), frequencies, versions, patterns, passes)
 
     main = (F.array_position("mix", F.array_max("mix")) - 1).cast("int")
     return topic_mixes(documents("hadm_id"), "hadm_id", model).select(
@@ -59,8 +57,9 @@ def diagnosis_phenotypes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _describe(model: np.ndarray, versions: np.ndarray, vocabulary: DataFrame) -> list[str]:
-    """Each pattern's most likely diagnosis in each version, as text."""
-    leaders = [(model * (versions == version)[:, None]).argmax(axis=0).tolist() for version in np.unique(versions)]
+    """Each pattern's leading diagnosis in each version, as text: one that is likely in it and rare elsewhere."""
+    telling = model**2 / model.sum(axis=1, keepdims=True)
+    leaders = [(telling * (versions == version)[:, None]).argmax(axis=0).tolist() for version in np.unique(versions)]
     label = F.expr("concat_ws(' ', concat(icd_version, ':', icd_code), long_title)")
     labels = dict(vocabulary.where(F.col("word").isin(sum(leaders, []))).select("word", label).collect())
     return [" | ".join(labels[words[pattern]] for words in leaders) for pattern in range(model.shape[1])]

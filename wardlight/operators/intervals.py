@@ -70,7 +70,7 @@ def cover_points(
     `preference` is an expression on `intervals` that tells them apart. Returns the keys, `at`, the
     count as `covering` and the largest `preference` as `best`.
 
-    Each interval's run of point ranks is split into aligned blocks of 1, 2, 4, ... ranks, as in a
+    Each interval's run of point ranks is split into aligned blocks of 1, 8, 64, ... ranks, as in a
     segment tree. Blocks are aggregated, and a point reads the one block it lies in at each size.
     """
     borders = as_rows([{"at": F.col("start"), "kind": -1}, {"at": F.col("end"), "kind": 1}])
@@ -88,12 +88,8 @@ def cover_points(
         .agg(F.min("rank").alias("low"), F.max("rank").alias("high"))
         .where(F.col("low") < F.col("high"))
     )
-    first, past = F.expr("shiftright(low - 1, level) + 1"), F.expr("shiftright(high, level)")
-    unpaired = F.array(F.when(first % 2 == 1, first), F.when(past % 2 == 1, past - 1))
     blocks = (
-        runs.withColumn("level", _levels(F.col("high") - F.col("low")))
-        .where(first < past)
-        .withColumn("block", F.explode(F.array_compact(unpaired)))
+        _into_blocks(runs)
         .groupBy(*keys, "level", "block")
         .agg(F.count("*").alias("covering"), F.max("best").alias("best"))
     )
@@ -110,5 +106,21 @@ def cover_points(
 
 
 def _levels(ranks: Column) -> Column:
-    """One row for each block size that fits into a run of that many ranks."""
-    return F.explode(F.sequence(F.lit(0), F.length(F.bin(ranks)) - 1))
+    """One row for each block size that fits into a run of that many ranks; a block holds 2 ** level ranks."""
+    return F.explode(F.sequence(F.lit(0), F.length(F.bin(ranks)) - 1, F.lit(3)))
+
+
+def _into_blocks(runs: DataFrame) -> DataFrame:
+    """The fewest blocks that tile each run from `low` up to `high`: those that fit while their parent does not."""
+    fitting = {"first": F.expr("shiftright(low - 1, level) + 1"), "past": F.expr("shiftright(high, level)")}
+    # Whole groups of eight belong to the next level, so at most seven blocks are left at either end.
+    grouped_from, grouped_until = F.expr("(first + 7) & -8"), F.expr("past & -8")
+    step, block = F.col("step"), F.col("block")
+    at_low_end, at_high_end = block < F.least("past", grouped_from), block >= F.greatest(grouped_from, grouped_until)
+    return (
+        runs.withColumn("level", _levels(F.col("high") - F.col("low")))
+        .withColumns(fitting)
+        .withColumn("step", F.explode(F.sequence(F.lit(-7), F.lit(6))))
+        .withColumn("block", F.when(step >= 0, F.col("first")).otherwise(F.col("past")) + step)
+        .where(F.when(step >= 0, at_low_end).otherwise(at_high_end))
+    )

@@ -5,6 +5,7 @@ vocabulary a word is from therefore says nothing about its topic, and documents
 them line the topics up. An ordinary topic model would spend its topics on telling vocabularies apart.
 
 Documents have a non-empty array `words` of row numbers into the model, a words-by-topics matrix.
+What runs in tasks is written as closures, which are sent by value, so executors need no copy of this package.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,70 +15,102 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_MODEL_CELLS = 8_000_000
-"""The model is collected and broadcast once per pass; this bounds it at 64 MB."""
-
+_MAX_CELLS = 24_000_000
+_CANDIDATES_PER_TOPIC = 6
 _MIX_STEPS = 6
 _MIX_PRIOR, _WORD_PRIOR = 0.01, 0.001
 
+WordWeights = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+"""From the words of some documents, the documents' lengths and a broadcast array: a row of weights per word."""
 
-def fit_topics(
-    documents: DataFrame, frequencies: np.ndarray, vocabularies: np.ndarray, topics: int, passes: int, seed: int
-) -> np.ndarray:
-    """Expectation maximisation over all documents. `frequencies` and `vocabularies` have an entry per word.
 
-    In each pass every task explains its own documents, and Spark adds up the expected word counts.
-    """
-    if len(frequencies) * topics > MAX_MODEL_CELLS:
-        raise ValueError(f"{len(frequencies)} words by {topics} topics is too large a model to broadcast.")
-    names, explain = _topic_columns(topics), _explainer()
-    counts = frequencies[:, None] * np.random.default_rng(seed).exponential(size=(len(frequencies), topics))
-    for _ in range(passes):
-        model = documents.sparkSession.sparkContext.broadcast(_normalised(counts, vocabularies))
+def max_words(topics: int) -> int:
+    """The largest vocabulary whose matrices, which are collected and broadcast, stay under 200 MB."""
+    return _MAX_CELLS // (topics * _CANDIDATES_PER_TOPIC)
 
-        def expected_counts(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros(model.value.shape[::-1])
-            for batch in batches:
-                words, shares, _ = explain(batch["words"], model.value)
-                totals += [np.bincount(words, share, len(model.value)) for share in shares.T]
-            used = np.flatnonzero(totals.any(axis=0))
-            yield pa.record_batch([used, *totals[:, used]], ["word", *names])
 
-        partial = documents.mapInArrow(expected_counts, f"word bigint, {_as_doubles(names)}")
-        summed = partial.groupBy("word").sum(*names).toArrow()
-        model.destroy()
-        counts = np.zeros_like(counts)
-        counts[summed["word"].to_numpy()] = np.column_stack([column.to_numpy() for column in summed.columns[1:]])
-    return _normalised(counts, vocabularies)
+def fit_topics(
+    documents: DataFrame, frequencies: np.ndarray, vocabularies: np.ndarray, topics: int, passes: int
+) -> np.ndarray:
+    """Expectation maximisation over all documents. `frequencies` and `vocabularies` have an entry per word."""
+    if not len(frequencies):
+        return np.zeros((0, topics))
+    model = _starting_topics(documents, frequencies, vocabularies, topics)
+    for _ in range(passes):
+        model = _normalised(_sum_per_word(documents, _topic_shares(), model, model.shape), vocabularies)
+    return model
 
 
 def topic_mixes(documents: DataFrame, key: str, model: np.ndarray) -> DataFrame:
     """Each document's whole-number `key` and its `mix`, an array of topic shares that add up to 1."""
-    names, explain = _topic_columns(model.shape[1]), _explainer()
+    names, shares_of = _column_names(model.shape[1]), _topic_shares()
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def mixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([batch[key], *explain(batch["words"], shared.value)[2].T], [key, *names])
+            words, lengths = batch["words"].flatten().to_numpy(), batch["words"].value_lengths().to_numpy()
+            sums = np.add.reduceat(shares_of(words, lengths, shared.value), np.cumsum(lengths) - lengths, dtype=float)
+            yield pa.record_batch([batch[key], *(sums / sums.sum(axis=1, keepdims=True)).T], [key, *names])
 
-    return documents.mapInArrow(mixes, f"{key} bigint, {_as_doubles(names)}").select(key, F.array(*names).alias("mix"))
+    return documents.mapInArrow(mixes, _schema(key, names)).select(key, F.array(*names).alias("mix"))
 
 
-def _explainer() -> Callable[[pa.ListArray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The step that runs in tasks. As a closure it is sent by value, so executors need no copy of this package."""
+def _starting_topics(
+    documents: DataFrame, frequencies: np.ndarray, vocabularies: np.ndarray, topics: int
+) -> np.ndarray:
+    """Start each topic from the company that one common word keeps (the anchors of Arora and others, 2013).
 
-    def explain(documents: pa.ListArray, model: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All words of the documents, each word's shares of the topics, and each document's mix."""
-        words, lengths = documents.flatten().to_numpy(), documents.value_lengths().to_numpy()
+    That company spans the vocabularies from the outset, where a random start often pairs unrelated
+    halves for good. Each next anchor is the word whose company the earlier ones explain least.
+    """
+    common = np.argsort(-frequencies, kind="stable")[:2 * _CANDIDATES_PER_TOPIC * topics]
+    candidates = common[:_CANDIDATES_PER_TOPIC * topics]
+
+    def beside_candidates(words: np.ndarray, lengths: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        in_document = np.logical_or.reduceat(words[:, None] == wanted, np.cumsum(lengths) - lengths)
+        return np.repeat(in_document, lengths, axis=0) & (words[:, None] != wanted)
+
+    together = _sum_per_word(documents, beside_candidates, candidates, (len(frequencies), len(candidates)))
+    company, usual = _normalised(together, vocabularies), _normalised(frequencies[:, None], vocabularies)
+    unexplained, anchors = ((company - usual) / np.sqrt(usual))[common], []
+    for _ in range(topics):
+        sizes = np.linalg.norm(unexplained, axis=0)
+        anchors.append(sizes.argmax())
+        direction = unexplained[:, anchors[-1]] / (sizes.max() or 1.0)
+        unexplained = unexplained - np.outer(direction, direction @ unexplained)
+    return _normalised(company[:, anchors] ** 2 / usual * frequencies.sum() / topics, vocabularies)
+
+
+def _topic_shares() -> WordWeights:
+    def shares_of(words: np.ndarray, lengths: np.ndarray, model: np.ndarray) -> np.ndarray:
         starts, likelihood = np.cumsum(lengths) - lengths, model.astype(np.float32)[words]
         mixes = np.ones((len(lengths), model.shape[1]), np.float32)
         for _ in range(_MIX_STEPS):
             shares = likelihood * np.repeat(mixes, lengths, axis=0)
             shares /= shares.sum(axis=1, keepdims=True)
             mixes = np.add.reduceat(shares, starts) + _MIX_PRIOR
-        return words, shares, mixes / mixes.sum(axis=1, keepdims=True, dtype=float)
+        return shares
+
+    return shares_of
+
+
+def _sum_per_word(documents: DataFrame, weigh: WordWeights, argument: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """One pass: every task adds up the weights of its own documents' words, and Spark adds up the tasks."""
+    names, shared = _column_names(shape[1]), documents.sparkSession.sparkContext.broadcast(argument)
+
+    def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(shape[::-1])
+        for batch in batches:
+            words, lengths = batch["words"].flatten().to_numpy(), batch["words"].value_lengths().to_numpy()
+            totals += [np.bincount(words, weights, shape[0]) for weights in weigh(words, lengths, shared.value).T]
+        used = np.flatnonzero(totals.any(axis=0))
+        yield pa.record_batch([used, *totals[:, used]], ["word", *names])
 
-    return explain
+    summed = documents.mapInArrow(task_totals, _schema("word", names)).groupBy("word").sum(*names).toArrow()
+    shared.destroy()
+    result = np.zeros(shape)
+    result[summed["word"].to_numpy()] = np.column_stack([column.to_numpy() for column in summed.columns[1:]])
+    return result
 
 
 def _normalised(counts: np.ndarray, vocabularies: np.ndarray) -> np.ndarray:
@@ -87,9 +120,9 @@ def _normalised(counts: np.ndarray, vocabularies: np.ndarray) -> np.ndarray:
     return model
 
 
-def _topic_columns(topics: int) -> list[str]:
-    return [f"topic_{number}" for number in range(topics)]
+def _column_names(count: int) -> list[str]:
+    return [f"weight_{number}" for number in range(count)]
 
 
-def _as_doubles(names: list[str]) -> str:
-    return ", ".join(f"{name} double" for name in names)
+def _schema(key: str, names: list[str]) -> str:
+    return ", ".join([f"{key} bigint", *(f"{name} double" for name in names)])

@@ -2,12 +2,12 @@
 
 A batch is written to a new folder and takes effect when an empty marker file naming it is created.
 A stop at any point therefore leaves the table as it was before the batch or after it. One job may
-write at a time. Where a table format such as Delta Lake or Iceberg is at hand, this class is the one
+write at a time. Where a table format such as Delta Lake or Iceberg is at hand, this module is the one
 place to swap it in.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,82 +15,79 @@ from pyspark.sql.types import StructType
 
 from wardlight.sources.folders import Folder, NewFolder, literal_glob
 
-_APPEND, _REPLACE = "append", "replace"
 
-
-@dataclass(frozen=True)
-class _Commit:
-    mode: str
+class Part(NamedTuple):
     folder: str
     batch: str
 
 
 class BatchTable:
-    """Shows the commits that existed when it was opened, and its own."""
+    """Shows the batches that had taken effect when it was opened, and its own."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark, self._path, self._schema = spark, str(path), StructType.fromDDL(schema)
         self._markers = Folder(spark, f"{path}/_commits")
-        fields = (name.split(".", 3) for name in self._markers.names())
-        self._commits = [_Commit(mode, folder, unquote(batch)) for _, mode, folder, batch in fields]
         self._made: dict[str, NewFolder] = {}
-
-    def has(self, batch: str) -> bool:
-        return any(commit.batch == batch for commit in reversed(self._commits))
-
-    def parts(self, wanted: Callable[[str], bool] | None = None) -> list[str]:
-        """The folders that make up the table: the last full version and all that was appended since."""
-        first = max((index for index, commit in enumerate(self._commits) if commit.mode == _REPLACE), default=0)
-        return [commit.folder for commit in self._commits[first:] if wanted is None or wanted(commit.batch)]
-
-    def read(self, wanted: Callable[[str], bool] | None = None) -> DataFrame:
-        """The table, or only the batches whose name is `wanted`."""
-        paths = [literal_glob(f"{self._path}/{part}") for part in self.parts(wanted)]
+        self.batches: list[str] = []
+        self.parts: list[Part] = []
+        for marker in self._markers.names():
+            self._apply(marker)
+
+    def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
+        """The table, or some of its `parts`."""
+        paths = [literal_glob(f"{self._path}/{part.folder}") for part in (self.parts if parts is None else parts)]
+        if not paths:
+            return self._spark.range(0).to(self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def append(self, batch: str, rows: DataFrame) -> None:
-        self._commit(_APPEND, batch, rows)
+        self.replace(batch, rows, keep=len(self.parts))
 
-    def replace(self, batch: str, rows: DataFrame) -> None:
-        """Make `rows`, which may be derived from `read()`, the whole table.
+    def replace(self, batch: str, rows: DataFrame, keep: int = 0) -> None:
+        """Put `rows`, which may be derived from `read()`, in place of all but the first `keep` parts.
 
-        The version just replaced stays for readers that are under way. Older ones are removed if this
-        object wrote them; those of earlier runs are left to the storage's own retention rules.
+        Replaced parts stay until the next batch, for readers that are under way. Then they are removed if
+        this object wrote them; those of earlier runs are left alone.
         """
-        replaced = self.parts()
-        self._commit(_REPLACE, batch, rows)
-        for name in self._made.keys() - {*replaced, *self.parts()}:
-            self._made.pop(name).remove()
-
-    def _commit(self, mode: str, batch: str, rows: DataFrame) -> None:
         part = NewFolder(self._spark, self._path, "part")
         rows.to(self._schema).write.mode("append").parquet(part.uri)
-        self._markers.touch(f"{len(self._commits):012d}.{mode}.{part.name}.{quote(batch, safe='')}")
-        self._commits.append(_Commit(mode, part.name, batch))
+        for name in self._made.keys() - {folder for folder, _ in self.parts}:
+            self._made.pop(name).remove()
+        marker = f"{len(self.batches):012d}.{keep}.{part.name}.{quote(batch, safe='')}"
+        self._markers.touch(marker)
+        self._apply(marker)
         self._made[part.name] = part
 
+    def _apply(self, marker: str) -> None:
+        _, keep, folder, batch = marker.split(".", 3)
+        self.batches.append(unquote(batch))
+        self.parts[int(keep):] = [Part(folder, unquote(batch))]
+
 
 class MergingTable(BatchTable):
-    """A keyed table that takes a batch at the cost of the batch, not of the table.
+    """A keyed table that takes a batch at about the cost of the batch, not of the table.
 
-    Changes are appended, and `fold` reduces them to the current rows on reading. Every `max_parts`
-    batches the table is rewritten folded. Folding must give the same rows in any order and grouping.
+    Changes are appended, and `fold` reduces them to the current rows on reading. Folding must give the
+    same rows in any order and grouping. Every `fan_in` parts of one generation are also folded into one,
+    so a row is rewritten only a logarithmic number of times and few parts are left to read.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, fold: Callable[[DataFrame], DataFrame], max_parts: int = 16
+        self, spark: SparkSession, path: str, schema: str, fold: Callable[[DataFrame], DataFrame], fan_in: int = 16
     ):
         super().__init__(spark, path, schema)
-        self._fold, self._max_parts = fold, max_parts
+        self._fold, self._fan_in = fold, fan_in
 
     def merge(self, batch: str, changes: DataFrame) -> None:
         """Apply `changes` unless a batch of that name has been applied."""
-        if self.has(batch):
+        if batch in self.batches:
             return
-        if len(self.parts()) < self._max_parts:
-            self.append(batch, changes)
-        else:
-            self.replace(batch, self._fold(self.read().unionByName(changes)))
+        keep, number = len(self.parts), len(self.batches) + 1
+        while number % self._fan_in == 0:
+            keep, number = keep - (self._fan_in - 1), number // self._fan_in
+        if older := self.parts[keep:]:
+            changes = self._fold(self.read(older).unionByName(changes))
+        self.replace(batch, changes, keep)
 
     def read_merged(self) -> DataFrame:
         return self._fold(self.read())

@@ -1,15 +1,14 @@
 """Taking in the lab feed: each result is stored once, among the accepted or in quarantine."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.concurrency import run_concurrently
 from wardlight.functions.nulls import present
 from wardlight.operators.ids import repeated_ids, without_copies
-from wardlight.operators.joins import broadcast_if_small, look_up, orphans
+from wardlight.operators.joins import broadcast_if_small, look_up, orphans, stack
 from wardlight.operators.lineage import cached
+from wardlight.sources.batch_table import Part
 from wardlight.sources.parquet import read_tables, stream_table
 from wardlight.sources.schemas import LABS
 from wardlight.streaming.job import StreamJob
@@ -69,16 +68,16 @@ class LabIngest(StreamJob):
             run_concurrently(self.spark, lambda table: table.append(f"{lowest}_{highest}", rows[table]), rows)
 
     def _stored_ids(self, lowest: int, highest: int) -> DataFrame:
-        def meets_range(batch: str) -> bool:
-            first, last = map(int, batch.split("_"))
+        def meets_range(part: Part) -> bool:
+            first, last = map(int, part.batch.split("_"))
             return first <= highest and lowest <= last
 
-        return self.stored(meets_range).select("labevent_id").where(F.col("labevent_id").between(lowest, highest))
+        nearby = stack(table.read(list(filter(meets_range, table.parts))) for table in (self.accepted, self.quarantine))
+        return nearby.select("labevent_id").where(F.col("labevent_id").between(lowest, highest))
 
-    def stored(self, wanted: Callable[[str], bool] | None = None) -> DataFrame:
+    def stored(self) -> DataFrame:
         """The rows of both tables, with their outcome."""
-        accepted = self.accepted.read(wanted).withColumn("outcome", F.lit(ACCEPTED))
-        return accepted.unionByName(self.quarantine.read(wanted))
+        return self.accepted.read().withColumn("outcome", F.lit(ACCEPTED)).unionByName(self.quarantine.read())
 
     def result(self) -> DataFrame:
         return self.stored().groupBy("outcome", "itemid").agg(
