@@ -1,27 +1,20 @@
 """Every result that has a plain SQL definition is compared with it, on ordinary, awkward and empty tables."""
 
-import importlib
 import inspect
-import pkgutil
 from pathlib import Path
 
 import pytest
 
-import wardlight
 from tests.compare import assert_matches_sql
+from wardlight.concurrency import run_concurrently
 from wardlight.definitions import definition
+from wardlight.results import available_results
 
-
-def _defined_queries():
-    for found in pkgutil.walk_packages(wardlight.__path__, "wardlight."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            takes_folder = function.__module__ == found.name and "data_dir" in inspect.signature(function).parameters
-            if takes_folder and (Path(module.__file__).parent / "sql" / f"{name}.sql").exists():
-                yield name, function
-
-
-QUERIES = dict(_defined_queries())
+QUERIES = {
+    name: query
+    for name, query in available_results().items()
+    if (Path(inspect.getfile(query)).parent / "sql" / f"{name}.sql").exists()
+}
 
 ORDERED_WITHIN_KEYS = (
     "care_episodes", "care_unit_flows", "icu_peak_occupancy", "icu_returns", "lab_delta_checks", "lab_value_drift",
@@ -31,10 +24,11 @@ ORDERED_WITHIN_KEYS = (
 
 
 @pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("tables", ["typical", "awkward", "empty"])
-def test_matches_definition(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), definition(name), data_dir)
+def test_matches_definition(spark, typical, awkward, empty, name):
+    def compare(data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), definition(name), data_dir)
+
+    run_concurrently(spark, compare, [typical, awkward, empty])
 
 
 @pytest.mark.parametrize("name", ORDERED_WITHIN_KEYS)

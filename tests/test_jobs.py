@@ -73,6 +73,13 @@ def test_the_command_line_reports_success_and_failure(spark, tmp_path, capsys):
     assert read_published(tmp_path / "dashboard" / "dash_quality_cards")[1] == ["14", "14", "0", "0"]
 
 
+def test_the_command_line_lists_and_runs_results(spark, tmp_path, awkward, capsys):
+    assert main(["list"]) == 0
+    assert "\ncare_episodes: Overlapping" in capsys.readouterr().out
+    assert main(["run", "care_episodes", awkward, f"{tmp_path}/episodes"]) == 0
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/episodes"), definition("care_episodes"), awkward)
+
+
 def test_row_level_data_in_the_public_folder_stops_the_job(spark, tmp_path, raw_dir):
     public, private = tmp_path / "public", tmp_path / "private"
     (public / "icu_utilization").mkdir(parents=True)

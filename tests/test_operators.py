@@ -22,7 +22,7 @@ from wardlight.operators.ids import (
     without_copies,
 )
 from wardlight.operators.intervals import cover_points, overlapping_pairs
-from wardlight.operators.joins import look_up, look_up_counted, orphans, side_by_side
+from wardlight.operators.joins import look_up, look_up_counted, orphans, repeat_copies, side_by_side
 from wardlight.operators.quantiles import median, quantile, rank_values, value_counts
 from wardlight.operators.timeline import grand_total, greatest, least, look_ahead, look_back, nearest, total
 from wardlight.sources.literals import small_table
@@ -45,6 +45,11 @@ def test_null_keys_match_only_on_request(spark):
     assert_same_rows(orphans(rows, other, ["key"], nulls_match=True), [(2,)])
 
 
+def test_copies_are_repeated_across_chunks(spark):
+    counted = spark.range(1, 8).selectExpr("id", "id AS copies")
+    assert_same_rows(repeat_copies(counted, chunk=3), [(copies,) for copies in range(8) for _ in range(copies)])
+
+
 def test_side_by_side_is_a_full_outer_join(spark):
     left = small_table(spark, [(1, 10), (None, 11)], "key int, a int")
     right = small_table(spark, [(2, 20), (None, 21)], "key int, b int")

@@ -1,6 +1,7 @@
-"""Command line for the publishing jobs: `python -m wardlight --help`, or this file under `spark-submit`."""
+"""The command line: `python -m wardlight --help`."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Sequence
@@ -11,7 +12,9 @@ from wardlight.jobs.analytics_views import describe_views, publish_views
 from wardlight.jobs.dashboard import refresh_dashboard
 from wardlight.jobs.reporting import RowLevelDataInPublicFolder, run_reporting
 from wardlight.jobs.warehouse import load_warehouse
+from wardlight.results import available_results
 from wardlight.session import build_session
+from wardlight.sources.folders import literal_glob
 from wardlight.sources.schemas import InputError
 
 
@@ -21,23 +24,35 @@ def _load_and_publish(spark: SparkSession, raw_dir: str, warehouse_dir: str) ->
     return describe_views(spark)
 
 
+def _write_result(spark: SparkSession, result: str, data_dir: str, result_dir: str) -> DataFrame:
+    available_results()[result](spark, data_dir).write.parquet(result_dir)
+    return spark.read.parquet(literal_glob(result_dir)).selectExpr("count(*) AS rows_written")
+
+
 COMMANDS = {
     "report": (run_reporting, ("raw_dir", "public_dir", "private_dir"), "publish the reports of a raw CSV folder"),
     "warehouse": (_load_and_publish, ("raw_dir", "warehouse_dir"), "load a raw CSV folder and publish the SQL views"),
     "dashboard": (refresh_dashboard, ("public_dir", "private_dir", "dashboard_dir"), "refresh the dashboard datasets"),
+    "run": (_write_result, ("result", "data_dir", "result_dir"), "write any one result to a new Parquet folder"),
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and print what it reports. Returns 1 if the job refused its input, else 0."""
+    """Run one command and print what it reports. Returns 1 if a job refused its input, else 0."""
+    results = available_results()
     parser = argparse.ArgumentParser(prog="wardlight")
     commands = parser.add_subparsers(dest="command", required=True)
-    for name, (_, folders, purpose) in COMMANDS.items():
+    commands.add_parser("list", help="show the results that can be run")
+    for name, (_, parameters, purpose) in COMMANDS.items():
         command = commands.add_parser(name, help=purpose)
-        for folder in folders:
-            command.add_argument(folder)
+        for parameter in parameters:
+            command.add_argument(parameter, metavar=parameter, choices=results if parameter == "result" else None)
     chosen = vars(parser.parse_args(arguments))
-    job, _, _ = COMMANDS[chosen.pop("command")]
+
+    if (command := chosen.pop("command")) == "list":
+        print("\n".join(f"{name}: {inspect.getdoc(result)}" for name, result in sorted(results.items())))
+        return 0
+    job, _, _ = COMMANDS[command]
     try:
         job(build_session(), **chosen).show(100, truncate=80)
     except (InputError, RowLevelDataInPublicFolder) as error:

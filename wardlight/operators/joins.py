@@ -54,6 +54,13 @@ def look_up_counted(rows: DataFrame, other: DataFrame, keys: Sequence[str], *, n
     return look_up(rows, counted, keys, nulls_match=nulls_match).fillna(1, COPIES)
 
 
+def repeat_copies(rows: DataFrame, chunk: int = 4096) -> DataFrame:
+    """Turn `look_up_counted` into the plain join: each row `copies` times, made in chunks to keep arrays small."""
+    starts = rows.withColumn("_copy", F.expr(f"explode(sequence(1, {COPIES}, {chunk}))"))
+    copies = starts.withColumn("_copy", F.expr(f"explode(sequence(_copy, least(_copy + {chunk - 1}, {COPIES})))"))
+    return copies.drop("_copy", COPIES)
+
+
 def row_weight(rows: DataFrame) -> Column:
     """How many rows each row stands for: its `copies` if it comes from `look_up_counted`, else 1."""
     return F.col(COPIES) if COPIES in rows.columns else F.lit(1)

@@ -7,7 +7,7 @@ from wardlight.functions.clinical import abnormal, as_flag, long_stay_flag, mort
 from wardlight.functions.nulls import nan_as_null, present
 from wardlight.functions.rounding import round_decimal_sql, round_exact, round_scaled
 from wardlight.functions.times import days_between, valid_time
-from wardlight.operators.joins import look_up, orphans, side_by_side
+from wardlight.operators.joins import look_up, look_up_counted, orphans, repeat_copies, side_by_side
 from wardlight.operators.summaries import in_key_order
 from wardlight.plans.entities import with_valid_times
 from wardlight.plans.reports.activity import all_rollups, icu_rollup, with_activity, with_all_activity
@@ -78,7 +78,7 @@ def admissions_with_demographics(spark: SparkSession, data_dir: str) -> DataFram
     """Each admission with each of its patient's rows, which shows where repeated patients multiply it."""
     tables = read_tables(spark, data_dir)
     admissions = tables["admissions"].select(*IDS, "admission_type")
-    return look_up(admissions, tables["patients"], ["subject_id"], nulls_match=True)
+    return repeat_copies(look_up_counted(admissions, tables["patients"], ["subject_id"], nulls_match=True))
 
 
 def recorded_activity(spark: SparkSession, data_dir: str) -> DataFrame:

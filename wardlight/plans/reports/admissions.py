@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from wardlight.functions.clinical import LONG_STAY_DAYS, long_stay_flag, mortality_flag
 from wardlight.functions.rounding import rate, round_scaled
 from wardlight.functions.times import days_between
-from wardlight.operators.joins import look_up, look_up_counted
+from wardlight.operators.joins import look_up_counted, repeat_copies
 from wardlight.operators.summaries import in_key_order, largest_first, summarize_days
 from wardlight.plans.entities import with_valid_times
 from wardlight.plans.reports.activity import with_all_activity
 from wardlight.sources.parquet import read_tables
-from wardlight.sources.schemas import Tables
+from wardlight.sources.schemas import PATIENTS, Tables
 
 # The published columns of the admission-level table, in order.
 SUMMARY_COLUMNS = (
@@ -46,8 +46,9 @@ def weighted_outcomes(tables: Tables, *demographics: str, long_stay_days: float
 
 def summarize_admissions(tables: Tables, long_stay_days: float = LONG_STAY_DAYS) -> DataFrame:
     """Each admission with its patient's demographics, its outcomes and its diagnosis, lab and ICU totals."""
-    admissions = with_all_activity(with_outcomes(tables["admissions"], long_stay_days), tables)
-    return look_up(admissions, tables["patients"], ["subject_id"], nulls_match=True).select(*SUMMARY_COLUMNS)
+    demographics = (name for name in PATIENTS.columns if name != "subject_id")
+    admissions = weighted_outcomes(tables, *demographics, long_stay_days=long_stay_days)
+    return repeat_copies(with_all_activity(admissions, tables)).select(*SUMMARY_COLUMNS)
 
 
 def in_published_order(summary: DataFrame) -> DataFrame:

@@ -5,21 +5,23 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.nulls import nan_as_null
 from wardlight.functions.rounding import rate, round_scaled
-from wardlight.operators.joins import look_up, look_up_counted
+from wardlight.operators.joins import look_up_counted, repeat_copies
 from wardlight.operators.summaries import in_key_order, largest_first, summarize_days
 from wardlight.sources.parquet import read_tables
 from wardlight.sources.schemas import Tables
 
 
-def list_icu_stays(tables: Tables) -> DataFrame:
-    """Each ICU row with its recorded length, rounded, and the type and death flag of its admission."""
-    stays = look_up(*_stays_and_admissions(tables), ["hadm_id"], nulls_match=True)
-    return in_key_order(stays, "subject_id", "hadm_id", "intime", "stay_id")
-
-
 def weighted_icu_stays(tables: Tables) -> DataFrame:
     """The ICU stay table for aggregating: a row that repeated admissions multiply comes once, with `copies`."""
-    return look_up_counted(*_stays_and_admissions(tables), ["hadm_id"], nulls_match=True)
+    recorded_days = round_scaled(nan_as_null("los")).alias("icu_los_days")
+    stays = tables["icustays"].select("subject_id", "hadm_id", "stay_id", "intime", "outtime", recorded_days)
+    admissions = tables["admissions"].select("hadm_id", "admission_type", "hospital_expire_flag")
+    return look_up_counted(stays, admissions, ["hadm_id"], nulls_match=True)
+
+
+def list_icu_stays(tables: Tables) -> DataFrame:
+    """Each ICU row with its recorded length, rounded, and the type and death flag of its admission."""
+    return in_key_order(repeat_copies(weighted_icu_stays(tables)), "subject_id", "hadm_id", "intime", "stay_id")
 
 
 def summarize_icu_stays(stays: DataFrame) -> DataFrame:
@@ -55,11 +57,3 @@ def icu_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 def icu_utilization_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """ICU stays, typical ICU length of stay and ICU mortality for each admission type."""
     return summarize_icu_stays(weighted_icu_stays(read_tables(spark, data_dir)))
-
-
-def _stays_and_admissions(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    recorded_days = round_scaled(nan_as_null("los")).alias("icu_los_days")
-    return (
-        tables["icustays"].select("subject_id", "hadm_id", "stay_id", "intime", "outtime", recorded_days),
-        tables["admissions"].select("hadm_id", "admission_type", "hospital_expire_flag"),
-    )

@@ -126,7 +126,10 @@ VIEWS = {
             JOIN (SELECT * EXCEPT (subject_id) FROM {admission_diagnosis_counts}) USING (hadm_id)
             JOIN (SELECT * EXCEPT (subject_id) FROM {admission_lab_summary}) USING (hadm_id)
         ),
-        people AS (SELECT subject_id AS person_id, gender, anchor_age FROM {patients} WHERE subject_id IS NOT NULL)
+        people AS (
+            SELECT subject_id AS person_id, gender, anchor_age, count(*) AS copies
+            FROM {patients} WHERE subject_id IS NOT NULL GROUP BY ALL
+        )
         SELECT subject_id, hadm_id, gender, anchor_age, admittime, dischtime, los_days, long_los_flag, mortality_flag,
                icu_flag, icu_stay_count, total_icu_los_days, diagnosis_count, lab_event_count, abnormal_lab_count,
                missing_numeric_lab_value_count, admission_type, admission_location, discharge_location, insurance,
@@ -134,6 +137,7 @@ VIEWS = {
         FROM {admissions}
         LEFT JOIN people ON subject_id <=> person_id
         LEFT JOIN measures ON hadm_id <=> measured_hadm_id
+        LATERAL VIEW explode(sequence(1, coalesce(copies, 1))) repeats
     """,
     "diagnosis_profile": f"""
         SELECT icd_code, icd_version, long_title, events * coalesce(copies, 1) AS diagnosis_rows,
