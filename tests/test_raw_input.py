@@ -17,11 +17,9 @@ from wardlight.sources.schemas import ADMISSIONS, DIAGNOSIS_TITLES, HOSPITAL_TAB
 from wardlight.sources.split_csv import whole_records
 
 
-@pytest.fixture(params=["one task", "split"])
-def split_every(request, monkeypatch, configure):
-    """Runs a test a second time with plain files cut into splits of the given number of bytes."""
-    if request.param == "split":
-        monkeypatch.setattr("wardlight.sources.csv_files.SPLIT_ABOVE_BYTES", 0)
+@pytest.fixture
+def split_every(configure):
+    """Cuts plain files into splits of the given number of bytes."""
     return lambda size: configure("spark.sql.files.maxPartitionBytes", size)
 
 
@@ -68,17 +66,26 @@ def test_an_empty_file_lacks_every_column(spark, tmp_path):
         read_raw_table(spark, f"{tmp_path}/empty.csv", DIAGNOSIS_TITLES)
 
 
-@pytest.mark.parametrize("start", ["", BYTE_ORDER_MARK, BYTE_ORDER_MARK + "|", "||"])
+@pytest.mark.parametrize("start", ["", BYTE_ORDER_MARK, BYTE_ORDER_MARK + "||"])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_untidy_text(spark, tmp_path, start, line_end, split_every):
+@pytest.mark.parametrize("title", ["plain", 'stray quote of 2"'])
+def test_untidy_text(spark, tmp_path, split_every, start, line_end, title):
     split_every(16)
     # Deliberately untidy text, made up for the test; | stands for the line end.
     text = start + '"icd_code",icd_version,icd_code,long_title|'
-    text += '0389,9.0,x," a,""b""\\\r\nc"||#1,ten|NA,10,x,y,surplus|007'
+    text += f'NA,10,x,{title},surplus|0389,9.0,x," a,""b""\\\r\nc"||#1,ten|007'
     (tmp_path / "titles.csv").write_bytes(text.replace("|", line_end).encode())
     assert_same_rows(
         read_raw_table(spark, f"{tmp_path}/titles.csv", DIAGNOSIS_TITLES),
-        [("0389", 9, ' a,"b"\\\r\nc'), ("#1", None, None), (None, 10, "y"), ("007", None, None)],
+        [("0389", 9, ' a,"b"\\\r\nc'), ("#1", None, None), (None, 10, title), ("007", None, None)],
+    )
+
+
+def test_a_file_may_mix_line_ends(spark, tmp_path):
+    (tmp_path / "titles.csv").write_bytes(b'icd_code,icd_version,long_title\nA,9,one\r\nB,9,"two\r"\nC,9,\r\n')
+    assert_same_rows(
+        read_raw_table(spark, f"{tmp_path}/titles.csv", DIAGNOSIS_TITLES),
+        [("A", 9, "one"), ("B", 9, "two\r"), ("C", 9, None)],
     )
 
 
@@ -94,21 +101,13 @@ def test_fields_that_span_many_lines_and_splits(spark, tmp_path, configure, most
     assert_same_rows(whole_records(spark.read.text(f"{tmp_path}/titles.csv", lineSep="\n")), zip(records))
 
 
-def test_a_quote_inside_an_unquoted_field_is_an_ordinary_character(spark, tmp_path, split_every):
-    split_every(16)
-    (tmp_path / "titles.csv").write_text('icd_code,icd_version,long_title\nA,9,cut of 2"\nB,9,plain\nC,9,3" deep\n')
-    assert_same_rows(
-        read_raw_table(spark, f"{tmp_path}/titles.csv", DIAGNOSIS_TITLES),
-        [("A", 9, 'cut of 2"'), ("B", 9, "plain"), ("C", 9, '3" deep')],
-    )
-
-
-def test_a_folder_of_parts_is_one_table_and_must_have_one_layout(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_folder_of_parts_is_one_table_and_must_have_one_layout(spark, tmp_path, line_end):
     write_raw_folder(tmp_path, {})
     parts = tmp_path / "hosp" / "d_icd_diagnoses.csv"
     parts.mkdir(parents=True)
-    (parts / "part-0.csv").write_text("icd_code,icd_version,long_title\nA,9,first\n")
-    (parts / "part-1.csv").write_text("icd_code,icd_version,long_title\nB,10,second\n")
+    (parts / "part-0.csv").write_text("icd_code,icd_version,long_title\nA,9,first\n", newline=line_end)
+    (parts / "part-1.csv").write_text("icd_code,icd_version,long_title\nB,10,second\n", newline=line_end)
     assert_same_rows(read_raw_folder(spark, tmp_path)["d_icd_diagnoses"], [("A", 9, "first"), ("B", 10, "second")])
     (parts / "part-2.csv").write_text("long_title,icd_version,icd_code\nthird,9,C\n")
     with pytest.raises(Exception, match="header"):

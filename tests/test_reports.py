@@ -5,13 +5,13 @@ from datetime import datetime
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.made_up import rows_of, write_tables
+from tests.made_up import awkward_tables, rows_of, write_tables
 from wardlight.plans.dashboard.charts import search_diagnoses, stay_histogram, top_labs_by_volume
 from wardlight.plans.extracts.rows import icu_stay_log
 from wardlight.plans.extracts.totals import admissions_by_origin
 from wardlight.plans.outcomes.mortality import measure_icu_mortality
-from wardlight.plans.quality import single_checks
-from wardlight.plans.quality.checks import CHECKS, ForeignKey, data_quality_checks, run_checks
+from wardlight.plans.quality.checks import CHECKS, ForeignKey, run_checks
+from wardlight.plans.quality.keys import list_duplicate_keys, list_orphan_keys
 from wardlight.plans.reports.admissions import (
     admission_outcomes_summary,
     admissions_summary,
@@ -21,7 +21,7 @@ from wardlight.plans.reports.admissions import (
 from wardlight.plans.reports.coded_events import diagnosis_profile, lab_summary, summarize_labs
 from wardlight.plans.reports.icu import icu_utilization, icu_utilization_summary, list_icu_stays, summarize_icu_stays
 from wardlight.plans.reports.kpis import measure_kpis
-from wardlight.plans.views.frames import view_data_quality_checks, view_frame
+from wardlight.plans.views.frames import view_frame
 from wardlight.sources.literals import small_table
 from wardlight.sources.parquet import read_tables
 
@@ -138,12 +138,20 @@ def test_a_team_can_declare_its_own_check(hospital):
     assert run_checks(hospital(), [check]).first().issue_count == 3
 
 
-def test_single_checks_equal_the_rows_of_the_full_reports(spark, awkward):
-    def rows(prefix):
-        return [check(spark, awkward).first() for name, check in vars(single_checks).items() if name.startswith(prefix)]
-
-    assert rows("check_") == data_quality_checks(spark, awkward).collect()
-    assert rows("view_check_") == view_data_quality_checks(spark, awkward).collect()
+@pytest.mark.parametrize("seed", [2, 3])
+def test_the_checks_agree_with_the_audits_behind_them(spark, tmp_path, seed):
+    tables = read_tables(spark, write_tables(tmp_path, **awkward_tables(seed)))
+    monitor = dict(run_checks(tables).select("check_name", "issue_count").collect())
+    view = dict(view_frame(tables, "data_quality_checks").select("check_name", "issue_count").collect())
+    orphans = dict(list_orphan_keys(tables).groupBy("check_name").sum("orphan_rows").collect())
+    repeated = list_duplicate_keys(tables).where("table_name = 'admissions'").collect()
+
+    assert orphans.items() <= monitor.items()
+    assert sum(key.surplus_rows for key in repeated) == monitor["duplicate_hadm_id"]
+    assert len(repeated) == view["duplicate_hadm_id"]
+    bad_times = monitor["invalid_admission_dates"] + monitor["impossible_negative_los"]
+    assert view["invalid_or_missing_admission_dates"] == bad_times
+    assert measure_kpis(tables, ["long_los_admissions"]).first().value == monitor["long_los_threshold_check"]
 
 
 def test_histogram_bins_of_any_width(spark):

@@ -55,14 +55,12 @@ def typed_value(name: str, data_type: str) -> Column:
     or carry a zero fraction, as ids do after a trip through a spreadsheet.
     """
     text = f"`{name}`"
-    cast = f"try_cast({text} AS {data_type})"
-    if data_type == "string":
-        return F.expr(f"if({text} IN {NULL_TOKENS}, NULL, {text})")
-    if data_type in ("int", "bigint"):
-        # Nearly every number is written plainly, which is several times cheaper to confirm than the pattern.
-        loose = f"try_cast(substring_index({text}, '.', 1) AS {data_type})"
-        return F.expr(f"if(btrim({text}, '0123456789') = '' OR {text} RLIKE r'{_WHOLE_NUMBER}', {loose}, NULL)")
-    return F.expr(f"nanvl({cast}, NULL)" if data_type == "double" else cast)
+    value = f"try_cast({text} AS {data_type})"
+    if data_type == "double":
+        value = f"nanvl({value}, NULL)"
+    elif data_type in ("int", "bigint"):
+        value = f"if({text} RLIKE r'{_WHOLE_NUMBER}', try_cast(substring_index({text}, '.', 1) AS {data_type}), NULL)"
+    return F.expr(f"if({text} IN {NULL_TOKENS}, NULL, {value})")
 
 
 def _without_mark(content: Column) -> Column:

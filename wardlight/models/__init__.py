@@ -1 +1 @@
-"""Models learned from the records. They support planning and data review, not decisions about a patient's care."""
+"""Models learned from the records. They support planning and checking records, not decisions about a patient's care."""

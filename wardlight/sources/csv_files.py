@@ -8,15 +8,13 @@ from pyspark.sql.types import StructType
 
 from wardlight.functions.csv_text import typed_value
 from wardlight.functions.times import TIME_FORMAT
-from wardlight.sources.folders import Folder, literal_glob
+from wardlight.sources.folders import Folder, literal_glob, scratch_folder
 from wardlight.sources.schemas import TableSpec
 from wardlight.sources.split_csv import whole_records
 
 # Quotes inside a quoted field are doubled, and backslashes and outer spaces are ordinary characters.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-SPLIT_ABOVE_BYTES = 32 * 2**20
-
 
 def conform(rows: DataFrame, spec: TableSpec, source: str = "The input") -> DataFrame:
     """A table's columns by name, in their declared order and types; text is read as in a raw file.
@@ -38,22 +36,21 @@ def conform(rows: DataFrame, spec: TableSpec, source: str = "The input") -> Data
 def read_raw_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """A plain or gzip CSV file, or a folder of such parts with one layout, as a typed table.
 
-    A large plain file is read by many tasks. A gzip file cannot be, so a large compressed table should
-    come as a folder of parts.
+    A single file is parsed by many tasks. But only one can unpack a gzip file, so a very large compressed
+    table should come as a folder of parts.
     """
-    lines = spark.read.option("lineSep", "\n").text(literal_glob(path))
+    lines = _read_lines(spark, path)
     header, ends_in_crlf = _read_header(lines)
     spec.require_columns(header, path)
     places = [f"_c{index}" for index in range(len(header))]
     schema = ", ".join(f"{place} string" for place in places)
 
-    location = Folder(spark, path)
-    splittable = not path.lower().endswith(".gz") and location.file_size() > SPLIT_ABOVE_BYTES
-    if splittable and (records := whole_records(lines)) is not None:
+    in_parts = Folder(spark, path).exists()
+    records = None if in_parts else whole_records(_unpacked(lines) if path.lower().endswith(".gz") else lines)
+    if records is not None:
         fields = _parse_records(records, schema)
     else:
-        # Given no schema, Spark checks every part's header against the first, and fails rather than mix up columns.
-        in_parts = location.exists()
+        # One task per file. Given no schema, Spark checks every part's header and fails rather than mix up columns.
         reader = spark.read.options(**DIALECT, multiLine=True, lineSep="\n", enforceSchema=not in_parts)
         fields = reader.csv(literal_glob(path), None if in_parts else schema).toDF(*places)
         fields = _without_carriage_returns(fields) if ends_in_crlf else fields
@@ -75,6 +72,17 @@ def read_output(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.schema(schema).options(**options, enforceSchema=False, mode="FAILFAST").csv(literal_glob(path))
 
 
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(literal_glob(path), lineSep="\n")
+
+
+def _unpacked(lines: DataFrame) -> DataFrame:
+    """The lines of a gzip file from a plain copy, which can be split."""
+    copy = scratch_folder(lines.sparkSession)
+    lines.write.mode("append").option("maxRecordsPerFile", 0).text(copy, compression="none")
+    return _read_lines(lines.sparkSession, copy)
+
+
 def _read_header(lines: DataFrame) -> tuple[list[str], bool]:
     """The names on the first non-empty line, and whether that line ends in CRLF."""
     first = lines.where(~F.col("value").isin("", "\r")).first()

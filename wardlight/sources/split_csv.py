@@ -1,4 +1,4 @@
-"""Reading one large plain CSV file with many tasks although its fields may hold line breaks.
+"""Reading one plain CSV file with many tasks although its fields may hold line breaks.
 
 Spark gives such a file to a single task, because a task that starts in the middle cannot know whether
 it is inside quotes. But in well-formed CSV that follows from the number of quotes before it. One
