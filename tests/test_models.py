@@ -218,9 +218,12 @@ def test_planted_patterns_are_found_across_code_versions(spark, tmp_path):
         assert f"9:{letter}9" in row.leading_diagnoses and f"10:{letter}10" in row.leading_diagnoses
 
 
-def test_every_mix_of_patterns_adds_up_to_one(spark, difficult):
-    for _, phenotype, _, *shares in diagnosis_phenotypes(spark, difficult).collect():
-        assert sum(shares) == pytest.approx(1) and min(shares) > 0 and shares[phenotype] == max(shares)
+def test_every_admission_gets_a_mix_of_patterns(spark, difficult):
+    rows = diagnosis_phenotypes(spark, difficult).collect()
+    assert len(rows) == len(frame(difficult, "SELECT DISTINCT hadm_id FROM diagnoses_icd WHERE hadm_id IS NOT NULL"))
+    for _, phenotype, _, *shares in rows:
+        assert sum(shares) == pytest.approx(1) and min(shares) > 0
+        assert max(shares) == (min(shares) if phenotype is None else shares[phenotype])
 
 
 def test_planted_errors_rank_as_most_unusual(spark, typical):

@@ -18,10 +18,10 @@ from wardlight.sources.parquet import read_tables
 
 
 def find_phenotypes(diagnoses: DataFrame, titles: DataFrame, patterns: int = 24, passes: int = 8) -> DataFrame:
-    """One row per admission with a listed diagnosis: its main `phenotype`, a description, and all `share_<n>`.
+    """One row per admission with diagnoses: its main `phenotype`, a description, and all `share_<n>`.
 
     Codes are tidied of dots, padding and case first. The model has a row for each dictionary entry in
-    use, so its size does not grow with the records.
+    use, so its size does not grow with the records. An admission with no listed code has no main pattern.
     """
     tidied = diagnoses.withColumn("icd_code", F.translate(F.upper("icd_code"), " .", ""))
     entries = titles.groupBy(*DIAGNOSIS_KEY).agg(F.min("long_title").alias("long_title"))
@@ -32,16 +32,18 @@ def find_phenotypes(diagnoses: DataFrame, titles: DataFrame, patterns: int = 24,
     )
     if vocabulary.count() > max_words(patterns):
         raise ValueError(f"The dictionary is too large for a model of {patterns} patterns.")
-    words = look_up(tidied, vocabulary.select(*DIAGNOSIS_KEY, "word"), DIAGNOSIS_KEY, "inner")
+    words = look_up(tidied, vocabulary.select(*DIAGNOSIS_KEY, "word"), DIAGNOSIS_KEY)
 
     def documents(key: str) -> DataFrame:
         return words.where(present(key)).groupBy(key).agg(F.sort_array(F.collect_set("word")).alias("words"))
 
     known = vocabulary.select("word", "count", "icd_version").toArrow().sort_by("word")
     frequencies, versions = known["count"].to_numpy(), known["icd_version"].to_numpy()
-    model = fit_topics(checkpoint(documents("subject_id")), frequencies, versions, patterns, passes)
+    histories = checkpoint(documents("subject_id").where(F.size("words") > 0))
+    model = fit_topics(histories, frequencies, versions, patterns, passes)
 
-    main = (F.array_position("mix", F.array_max("mix")) - 1).cast("int")
+    largest = F.array_max("mix")
+    main = F.when(largest > F.array_min("mix"), F.array_position("mix", largest) - 1).cast("int")
     return topic_mixes(documents("hadm_id"), "hadm_id", model).select(
         "hadm_id",
         main.alias("phenotype"),

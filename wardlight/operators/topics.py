@@ -4,7 +4,7 @@ A document has one mix of topics, and a topic has a word distribution for each v
 vocabulary a word is from therefore says nothing about its topic, and documents that use several of
 them line the topics up. An ordinary topic model would spend its topics on telling vocabularies apart.
 
-Documents have a non-empty array `words` of row numbers into the model, a words-by-topics matrix.
+Documents have an array `words` of row numbers into the model, a words-by-topics matrix.
 What runs in tasks is written as closures, which are sent by value, so executors need no copy of this package.
 """
 
@@ -32,7 +32,7 @@ def max_words(topics: int) -> int:
 def fit_topics(
     documents: DataFrame, frequencies: np.ndarray, vocabularies: np.ndarray, topics: int, passes: int
 ) -> np.ndarray:
-    """Expectation maximisation over all documents. `frequencies` and `vocabularies` have an entry per word."""
+    """Expectation maximisation over non-empty documents. `frequencies` and `vocabularies` are per word."""
     if not len(frequencies):
         return np.zeros((0, topics))
     model = _starting_topics(documents, frequencies, vocabularies, topics)
@@ -42,14 +42,15 @@ def fit_topics(
 
 
 def topic_mixes(documents: DataFrame, key: str, model: np.ndarray) -> DataFrame:
-    """Each document's whole-number `key` and its `mix`, an array of topic shares that add up to 1."""
+    """Each document's whole-number `key` and its `mix`, topic shares that add up to 1 and are even without words."""
     names, shares_of = _column_names(model.shape[1]), _topic_shares()
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def mixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, lengths = batch["words"].flatten().to_numpy(), batch["words"].value_lengths().to_numpy()
-            sums = np.add.reduceat(shares_of(words, lengths, shared.value), np.cumsum(lengths) - lengths, dtype=float)
+            sums, filled = np.ones((len(lengths), len(names))), lengths[lengths > 0]
+            sums[lengths > 0] = np.add.reduceat(shares_of(words, filled, shared.value), np.cumsum(filled) - filled)
             yield pa.record_batch([batch[key], *(sums / sums.sum(axis=1, keepdims=True)).T], [key, *names])
 
     return documents.mapInArrow(mixes, _schema(key, names)).select(key, F.array(*names).alias("mix"))

@@ -53,6 +53,8 @@ def read_delivered_table(files: DataFrame, spec: TableSpec) -> DataFrame:
         )
         .select("delivery_id", "places", F.posexplode(records(F.col("content"))).alias("record_number", "record"))
         .where(F.col("record_number") > 0)
+        # Splitting and typing fields is most of the work, so a long file's records are shared out first.
+        .repartition("delivery_id", F.shiftright("record_number", 10))
     )
     texts = lines.withColumn("fields", raw_fields(F.col("record"))).select(
         "delivery_id",

@@ -68,8 +68,9 @@ def write_output(rows: DataFrame, path: str) -> None:
 def read_output(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back what `write_output` wrote. Null and the empty string stay apart, and a changed layout is an error."""
     # An unquoted empty field is null under any null token; naming an unused one keeps "" as text.
-    options = {**DIALECT, "multiLine": True, "lineSep": "\n", "nullValue": "\0", "timestampNTZFormat": TIME_FORMAT}
-    return spark.read.schema(schema).options(**options, enforceSchema=False, mode="FAILFAST").csv(literal_glob(path))
+    reader = spark.read.options(**DIALECT, multiLine=True, lineSep="\n", nullValue="\0null\0")
+    checked = reader.options(timestampNTZFormat=TIME_FORMAT, enforceSchema=False, mode="FAILFAST")
+    return checked.csv(literal_glob(path), schema)
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
