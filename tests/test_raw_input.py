@@ -56,7 +56,8 @@ def test_each_kind_of_bad_folder_has_its_own_error(spark, tmp_path):
     write_raw_folder(tmp_path, {})
     (tmp_path / "hosp").mkdir()
     (tmp_path / "hosp" / "d_labitems.csv").write_text("itemid,Label,category\n")
-    with pytest.raises(MissingColumns, match="label, fluid"):
+    (tmp_path / "hosp" / "d_icd_diagnoses.csv").write_text("icd_code,icd_version\n")
+    with pytest.raises(MissingColumns, match="long_title\n.*label, fluid"):
         read_raw_folder(spark, tmp_path)
 
 

@@ -12,12 +12,12 @@ from wardlight.plans.reports.admissions import in_published_order, summarize_adm
 from wardlight.plans.reports.coded_events import profile_diagnoses, summarize_labs
 from wardlight.plans.reports.icu import list_icu_stays, summarize_icu_stays, weighted_icu_stays
 from wardlight.plans.reports.kpis import measure_kpis
-from wardlight.sources.csv_files import read_output, write_output
+from wardlight.sources.csv_files import read_output, read_raw_table, write_output
 from wardlight.sources.folders import Folder, output_folder
 from wardlight.sources.literals import small_table
 from wardlight.sources.parquet import read_tables
-from wardlight.sources.raw_folder import read_raw_folder
-from wardlight.sources.schemas import SPECS, Tables
+from wardlight.sources.raw_folder import check_raw_folder
+from wardlight.sources.schemas import HOSPITAL_TABLES, Tables, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -35,11 +35,14 @@ def run_reporting(
     spark: SparkSession, raw_dir: str, public_dir: str, private_dir: str, on_stale: StaleHandler | None = None
 ) -> DataFrame:
     """Find, check and read the raw CSV tables, then `publish_outputs`. Bad input fails before any write."""
-    raw = read_raw_folder(spark, raw_dir)
+    paths = check_raw_folder(spark, raw_dir)
     guard_public_folder(spark, public_dir, private_dir, on_stale)
-    # The reports read each table several times, so its text is parsed once into the columns they use.
-    typed = run_concurrently(spark, lambda name: materialize(raw[name].select(*SPECS[name].required)), raw)
-    return publish_outputs(spark, dict(zip(raw, typed)), public_dir, private_dir)
+
+    def parse_once(spec: TableSpec) -> DataFrame:
+        return materialize(read_raw_table(spark, paths[spec.name], spec).select(*spec.required))
+
+    tables = dict(zip(paths, run_concurrently(spark, parse_once, HOSPITAL_TABLES)))
+    return publish_outputs(spark, tables, public_dir, private_dir)
 
 
 def publish_outputs(

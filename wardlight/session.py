@@ -25,7 +25,9 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(app_name: str = "wardlight", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. `settings` and the cluster's own settings win over the recommended ones."""
+    """The active session as it is, or a new one. `settings` and the cluster's own win over the recommended ones."""
+    if active := SparkSession.getActiveSession():
+        return active
     context = SparkContext.getOrCreate(SparkConf().setAppName(app_name).setAll(list((settings or {}).items())))
     chosen = context.getConf()
     unset = {name: value for name, value in RECOMMENDED_SETTINGS.items() if not chosen.contains(name)}

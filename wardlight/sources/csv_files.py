@@ -33,6 +33,11 @@ def conform(rows: DataFrame, spec: TableSpec, source: str = "The input") -> Data
     return rows.select(*(column(name, data_type).alias(name) for name, data_type in spec.columns.items()))
 
 
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of a raw table; none if it is empty."""
+    return _names_in(_first_line(_read_lines(spark, path)))
+
+
 def read_raw_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """A plain or gzip CSV file, or a folder of such parts with one layout, as a typed table.
 
@@ -40,7 +45,8 @@ def read_raw_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame
     table should come as a folder of parts.
     """
     lines = _read_lines(spark, path)
-    header, ends_in_crlf = _read_header(lines)
+    first_line = _first_line(lines)
+    header = _names_in(first_line)
     spec.require_columns(header, path)
     places = [f"_c{index}" for index in range(len(header))]
     schema = ", ".join(f"{place} string" for place in places)
@@ -53,7 +59,7 @@ def read_raw_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame
         # One task per file. Given no schema, Spark checks every part's header and fails rather than mix up columns.
         reader = spark.read.options(**DIALECT, multiLine=True, lineSep="\n", enforceSchema=not in_parts)
         fields = reader.csv(literal_glob(path), None if in_parts else schema).toDF(*places)
-        fields = _without_carriage_returns(fields) if ends_in_crlf else fields
+        fields = _without_carriage_returns(fields) if first_line.endswith("\r") else fields
 
     named = fields.select(*(F.col(places[header.index(name)]).alias(name) for name in spec.columns if name in header))
     is_header = " AND ".join(f"{name} <=> '{name}'" for name in spec.required)
@@ -84,11 +90,13 @@ def _unpacked(lines: DataFrame) -> DataFrame:
     return _read_lines(lines.sparkSession, copy)
 
 
-def _read_header(lines: DataFrame) -> tuple[list[str], bool]:
-    """The names on the first non-empty line, and whether that line ends in CRLF."""
+def _first_line(lines: DataFrame) -> str:
     first = lines.where(~F.col("value").isin("", "\r")).first()
-    line = first.value if first else ""
-    return next(csv.reader([line.removesuffix("\r").replace("\r", " ")])), line.endswith("\r")
+    return first.value if first else ""
+
+
+def _names_in(header: str) -> list[str]:
+    return next(csv.reader([header.removesuffix("\r").replace("\r", " ")]))
 
 
 def _parse_records(records: DataFrame, schema: str) -> DataFrame:

@@ -1,15 +1,18 @@
 """Finding the eight raw tables anywhere under a folder, and loading them."""
 
+import logging
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.concurrency import run_concurrently
-from wardlight.sources.csv_files import read_raw_table
+from wardlight.sources.csv_files import read_header, read_raw_table
 from wardlight.sources.folders import Folder
 from wardlight.sources.literals import small_table
-from wardlight.sources.schemas import HOSPITAL_TABLES, InputError
+from wardlight.sources.schemas import HOSPITAL_TABLES, InputError, MissingColumns, TableSpec
+
+log = logging.getLogger(__name__)
 
 _CSV_NAME = re.compile(r"\.csv(\.gz)?\Z", re.IGNORECASE)
 
@@ -55,8 +58,25 @@ def find_raw_tables(spark: SparkSession, raw_dir: str) -> dict[str, str]:
     return {spec.name: f"{raw_dir}/{chosen[spec.name]}" for spec in HOSPITAL_TABLES}
 
 
-def read_raw_folder(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
-    """The eight typed tables. Files and headers are checked now, so an `InputError` comes before any work."""
+def check_raw_folder(spark: SparkSession, raw_dir: str) -> dict[str, str]:
+    """`find_raw_tables`, after a look at every header. One error names all missing columns of all tables."""
     paths = find_raw_tables(spark, raw_dir)
+
+    def fault(spec: TableSpec) -> str | None:
+        log.info("Taking %s from %s", spec.name, paths[spec.name])
+        try:
+            spec.require_columns(read_header(spark, paths[spec.name]), paths[spec.name])
+        except MissingColumns as error:
+            return str(error)
+        return None
+
+    if faults := list(filter(None, run_concurrently(spark, fault, HOSPITAL_TABLES))):
+        raise MissingColumns("\n".join(faults))
+    return paths
+
+
+def read_raw_folder(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    """The eight typed tables. Files and headers are checked first, so an `InputError` comes before any work."""
+    paths = check_raw_folder(spark, raw_dir)
     tables = run_concurrently(spark, lambda spec: read_raw_table(spark, paths[spec.name], spec), HOSPITAL_TABLES)
     return dict(zip(paths, tables))
