@@ -31,6 +31,12 @@ def test_matches_definition(spark, typical, awkward, empty, name):
     run_concurrently(spark, compare, [typical, awkward, empty])
 
 
+@pytest.mark.parametrize("name", ["first_day_labs", "lab_delta_checks"])
+def test_the_plan_for_a_flood_of_copies_changes_nothing(spark, monkeypatch, awkward, name):
+    monkeypatch.setattr(f"{QUERIES[name].__module__}.has_flood_of_copies", lambda *_: True)
+    assert_matches_sql(QUERIES[name](spark, awkward), definition(name), awkward)
+
+
 @pytest.mark.parametrize("name", ORDERED_WITHIN_KEYS)
 def test_slicing_hot_keys_changes_nothing(spark, sliced, awkward, name):
     assert_matches_sql(QUERIES[name](spark, awkward), definition(name), awkward)

@@ -6,7 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.compare import assert_matches_sql
 from tests.test_definitions import QUERIES
+from wardlight.definitions import definition
 from wardlight.plans.quality.single_checks import view_check_orphan_icu_hadm_id
 from wardlight.plans.reports.activity import diagnosis_rollup, with_activity
 from wardlight.plans.reports.admissions import admission_outcomes_summary
@@ -58,6 +60,16 @@ def test_spark_can_split_a_hot_key_in_the_join_to_a_rollup(spark, configure, pla
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("name", ["patient_identity_clusters", "frequent_diagnosis_sets", "care_unit_flows"])
+def test_results_survive_the_loss_of_all_that_executors_hold(spark, sliced, awkward, name):
+    result = QUERIES[name](spark, awkward)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    assert_matches_sql(result, definition(name), awkward)
+
+
 def test_work_space_lies_in_the_folder_that_the_session_names(spark, configure, tmp_path):
     configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
     configure(CHECKPOINT_SETTING, tmp_path)

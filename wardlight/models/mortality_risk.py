@@ -4,7 +4,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.functions.clinical import abnormal, as_flag
+from wardlight.functions.clinical import abnormal
 from wardlight.models.training import TEST, LinearModel, age_feature, category_tokens, split_by_patient
 from wardlight.operators.joins import look_up
 from wardlight.operators.lineage import materialize
@@ -20,8 +20,11 @@ NUMBERS = ("age", "abnormal_share", "untested")
 
 def first_day_examples(tables: Tables) -> DataFrame:
     """One row per admission: age, admission type and the abnormal share of its early labs. Nothing on discharge."""
-    labs = early_results(tables["labevents"], tables["admissions"]).groupBy("hadm_id").agg(
-        F.avg(as_flag(abnormal())).alias("share")
+    specimens = tables["labevents"].groupBy("hadm_id", "charttime").agg(
+        F.count("*").alias("results"), F.count_if(abnormal()).alias("flagged")
+    )
+    labs = early_results(specimens, tables["admissions"]).groupBy("hadm_id").agg(
+        (F.sum("flagged") / F.sum("results")).alias("share")
     )
     admissions = distinct_admissions(tables["admissions"]).join(labs, "hadm_id", "left")
     return look_up(admissions, patient_ages(tables["patients"]), ["subject_id"]).select(

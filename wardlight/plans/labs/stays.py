@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardlight.functions.clinical import abnormal
 from wardlight.functions.nulls import finite, present
 from wardlight.functions.times import day_of, hours, hours_between
+from wardlight.operators.ids import has_flood_of_copies
 from wardlight.operators.intervals import cover_points
 from wardlight.operators.joins import look_up, matched, stack
 from wardlight.operators.lineage import materialize
@@ -57,11 +58,17 @@ def early_results(labevents: DataFrame, admissions: DataFrame, first_hours: int
 
 def summarize_first_hours(labevents: DataFrame, admissions: DataFrame, first_hours: int = 24) -> DataFrame:
     """Count, range and earliest value of each test in the first hours of each admission."""
-    in_window = early_results(labevents.where(present("itemid")), admissions, first_hours).where("charttime >= start")
     value = F.when(finite("valuenum"), F.col("valuenum")).alias("value")
+    results = labevents.where(present("itemid")).select(
+        "labevent_id", "hadm_id", "itemid", "charttime", value, abnormal().alias("flagged")
+    )
+    # Copies are cheaper to drop once the join has left few rows, unless they would overload the join.
+    results = results.distinct() if has_flood_of_copies(labevents, "labevent_id") else results
     in_order = F.when(present("value"), F.struct("charttime", "labevent_id", "value"))
     return (
-        in_window.select("labevent_id", "hadm_id", "itemid", "charttime", value, abnormal().alias("flagged"))
+        early_results(results, admissions, first_hours)
+        .where("charttime >= start")
+        .drop("start")
         .distinct()
         .groupBy("hadm_id", "itemid")
         .agg(

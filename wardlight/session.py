@@ -10,8 +10,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash a join's smaller side where its partitions prove small, instead of sorting the larger one.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Sketches are kept per lab test or per day; hold that many in memory before sorting instead.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Two streams keep a row of state per admission, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
