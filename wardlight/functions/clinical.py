@@ -47,6 +47,11 @@ def age_band(name: str = "anchor_age") -> Column:
     return F.when(age < 45, "under_45").when(age < 65, "45_64").when(age < 80, "65_79").when(age >= 80, "80_plus")
 
 
+def tidied_code() -> Column:
+    """A diagnosis code in upper case, without spaces and dots."""
+    return F.translate(F.upper("icd_code"), " .", "")
+
+
 def diagnosis_label() -> Column:
     """Version and code as one text, such as '10:A100', since the same code can exist in two versions."""
     return F.concat(F.col("icd_version").cast("string"), F.lit(":"), "icd_code")

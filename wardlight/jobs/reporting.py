@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.concurrency import run_concurrently
+from wardlight.functions.clinical import LONG_STAY_DAYS
 from wardlight.operators.lineage import materialize
 from wardlight.plans.quality.checks import run_checks
 from wardlight.plans.reports.admissions import in_published_order, summarize_admissions, summarize_outcomes
@@ -32,7 +33,12 @@ class RowLevelDataInPublicFolder(Exception):
 
 
 def run_reporting(
-    spark: SparkSession, raw_dir: str, public_dir: str, private_dir: str, on_stale: StaleHandler | None = None
+    spark: SparkSession,
+    raw_dir: str,
+    public_dir: str,
+    private_dir: str,
+    on_stale: StaleHandler | None = None,
+    long_stay_days: float = LONG_STAY_DAYS,
 ) -> DataFrame:
     """Find, check and read the raw CSV tables, then `publish_outputs`. Bad input fails before any write."""
     paths = check_raw_folder(spark, raw_dir)
@@ -42,25 +48,30 @@ def run_reporting(
         return materialize(read_raw_table(spark, paths[spec.name], spec).select(*spec.required))
 
     tables = dict(zip(paths, run_concurrently(spark, parse_once, HOSPITAL_TABLES)))
-    return publish_outputs(spark, tables, public_dir, private_dir)
+    return publish_outputs(spark, tables, public_dir, private_dir, long_stay_days=long_stay_days)
 
 
 def publish_outputs(
-    spark: SparkSession, tables: Tables, public_dir: str, private_dir: str, on_stale: StaleHandler | None = None
+    spark: SparkSession,
+    tables: Tables,
+    public_dir: str,
+    private_dir: str,
+    on_stale: StaleHandler | None = None,
+    long_stay_days: float = LONG_STAY_DAYS,
 ) -> DataFrame:
     """Write each output as a CSV folder of its name, and return their names, tiers, row counts and headers.
 
     Every output is written anew, so a run after a stop completes the set. Quality warnings never fail it.
     """
     guard_public_folder(spark, public_dir, private_dir, on_stale)
-    summary = materialize(summarize_admissions(tables))
+    summary = materialize(summarize_admissions(tables, long_stay_days))
     outputs = {
-        "hospital_kpis": lambda: measure_kpis(tables),
+        "hospital_kpis": lambda: measure_kpis(tables, long_stay_days=long_stay_days),
         "admission_outcomes_summary": lambda: summarize_outcomes(summary),
         "diagnosis_profile": lambda: profile_diagnoses(tables["diagnoses_icd"], tables["d_icd_diagnoses"]),
         "lab_summary": lambda: summarize_labs(tables["labevents"], tables["d_labitems"]),
         "icu_utilization_summary": lambda: summarize_icu_stays(weighted_icu_stays(tables)),
-        "data_quality_checks": lambda: run_checks(tables),
+        "data_quality_checks": lambda: run_checks(tables, long_stay_days=long_stay_days),
         "admissions_summary": lambda: in_published_order(summary),
         "icu_utilization": lambda: list_icu_stays(tables),
     }

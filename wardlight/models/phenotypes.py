@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardlight.functions.clinical import tidied_code
 from wardlight.functions.nulls import present
 from wardlight.operators.joins import look_up
 from wardlight.operators.lineage import checkpoint, materialize
@@ -23,7 +24,7 @@ def find_phenotypes(diagnoses: DataFrame, titles: DataFrame, patterns: int = 24,
     Codes are tidied of dots, padding and case first. The model has a row for each dictionary entry in
     use, so its size does not grow with the records. An admission with no listed code has no main pattern.
     """
-    tidied = diagnoses.withColumn("icd_code", F.translate(F.upper("icd_code"), " .", ""))
+    tidied, titles = (rows.withColumn("icd_code", tidied_code()) for rows in (diagnoses, titles))
     entries = titles.groupBy(*DIAGNOSIS_KEY).agg(F.min("long_title").alias("long_title"))
     vocabulary = materialize(
         look_up(tidied.groupBy(*DIAGNOSIS_KEY).count(), entries, DIAGNOSIS_KEY, "inner").withColumn(

@@ -60,9 +60,15 @@ def patient_ages(patients: DataFrame) -> DataFrame:
     return patients.groupBy("subject_id").agg(F.max("anchor_age").alias("anchor_age"))
 
 
+def identified(labevents: DataFrame) -> DataFrame:
+    """For plans that tell results apart by id. A raw file need not have it, so they fail rather than miscount."""
+    absent = F.raise_error("This analysis needs labevent_id on every lab result.")
+    return labevents.withColumn("labevent_id", F.coalesce("labevent_id", absent))
+
+
 def distinct_results(labevents: DataFrame, *columns: str | Column) -> DataFrame:
     """The given columns of each lab result once. Results sent again are exact copies, so any copy serves."""
-    return labevents.select("labevent_id", *columns).distinct()
+    return identified(labevents).select("labevent_id", *columns).distinct()
 
 
 def numeric_results(labevents: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from wardlight.plans.entities import (
     distinct_icu_stays,
     distinct_results,
     hospital_stays,
+    identified,
     numeric_results,
 )
 from wardlight.sources.parquet import read_tables
@@ -59,7 +60,7 @@ def early_results(labevents: DataFrame, admissions: DataFrame, first_hours: int
 def summarize_first_hours(labevents: DataFrame, admissions: DataFrame, first_hours: int = 24) -> DataFrame:
     """Count, range and earliest value of each test in the first hours of each admission."""
     value = F.when(finite("valuenum"), F.col("valuenum")).alias("value")
-    results = labevents.where(present("itemid")).select(
+    results = identified(labevents).where(present("itemid")).select(
         "labevent_id", "hadm_id", "itemid", "charttime", value, abnormal().alias("flagged")
     )
     # Copies are cheaper to drop once the join has left few rows, unless they would overload the join.

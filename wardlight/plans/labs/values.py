@@ -11,7 +11,7 @@ from wardlight.operators.ids import has_flood_of_copies
 from wardlight.operators.joins import look_up
 from wardlight.operators.quantiles import ROWS, VALUES, median, quantile, rank_values, value_counts
 from wardlight.operators.timeline import look_back, nearest
-from wardlight.plans.entities import distinct_results, numeric_results
+from wardlight.plans.entities import distinct_results, identified, numeric_results
 from wardlight.sources.parquet import read_table
 
 
@@ -66,7 +66,7 @@ def find_jumps(labevents: DataFrame, within_hours: int = 72, ratio: float = 2.0)
     The copies of a result sort next to each other, and all but the first are passed over. So they need a
     shuffle of their own only if there are enough of them to overload a task.
     """
-    timed = numeric_results(labevents).where(present("subject_id", "charttime"))
+    timed = numeric_results(identified(labevents)).where(present("subject_id", "charttime"))
     timed = timed.select("labevent_id", "subject_id", "itemid", "charttime", "valuenum")
     results = look_back(
         timed.distinct() if has_flood_of_copies(labevents, "labevent_id") else timed,

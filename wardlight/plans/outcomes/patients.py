@@ -7,7 +7,7 @@ from wardlight.functions.clinical import died
 from wardlight.functions.nulls import sum_or_zero
 from wardlight.operators.ids import count_ids_in_blocks
 from wardlight.operators.joins import look_up
-from wardlight.plans.entities import with_valid_times
+from wardlight.plans.entities import identified, with_valid_times
 from wardlight.sources.parquet import read_tables
 from wardlight.sources.schemas import Tables
 
@@ -23,7 +23,7 @@ def total_patient_use(tables: Tables) -> DataFrame:
     )
     unlinked = F.col("hadm_id").isNull().alias("unlinked")
     labs = (
-        count_ids_in_blocks(tables["labevents"], ["subject_id", unlinked], "labevent_id")
+        count_ids_in_blocks(identified(tables["labevents"]), ["subject_id", unlinked], "labevent_id")
         .groupBy("subject_id")
         .agg(
             F.sum("ids").alias("lab_results"),

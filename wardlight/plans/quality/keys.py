@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight.functions.clinical import tidied_code
 from wardlight.functions.nulls import present
 from wardlight.functions.rounding import percent
 from wardlight.operators.components import connected_components
@@ -71,7 +72,7 @@ def list_unmapped_codes(diagnoses: DataFrame, titles: DataFrame) -> DataFrame:
     used = diagnoses.groupBy(*DIAGNOSIS_KEY).agg(
         F.count("*").alias("diagnosis_rows"), F.count_distinct("hadm_id").alias("distinct_admissions")
     )
-    unmapped = orphans(used, titles, DIAGNOSIS_KEY).withColumn("tidied", F.translate(F.upper("icd_code"), " .", ""))
+    unmapped = orphans(used, titles, DIAGNOSIS_KEY).withColumn("tidied", tidied_code())
     as_tidied = titles.select(F.col("icd_code").alias("tidied"), "icd_version", F.lit("formatting").alias("if_tidied"))
     in_any_version = titles.select("icd_code", F.lit("other_version").alias("if_any_version"))
     explained = look_up(unmapped, as_tidied.distinct(), ["tidied", "icd_version"])

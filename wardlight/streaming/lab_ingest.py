@@ -8,6 +8,7 @@ from wardlight.functions.nulls import present
 from wardlight.operators.ids import repeated_ids, without_copies
 from wardlight.operators.joins import broadcast_if_small, look_up, orphans, stack
 from wardlight.operators.lineage import cached
+from wardlight.plans.entities import identified
 from wardlight.sources.batch_table import Part
 from wardlight.sources.parquet import read_tables, stream_table
 from wardlight.sources.schemas import LABS
@@ -47,7 +48,7 @@ class LabIngest(StreamJob):
         self.quarantine = self.table("quarantined_results", f"{LABS.ddl}, outcome string")
 
     def changes(self, labevents: DataFrame) -> DataFrame:
-        return labevents
+        return identified(labevents)
 
     def store(self, batch: str, changes: DataFrame) -> None:
         # Rows are wide, so only their ids are shuffled. The few repeated and unknown ones go back to the rows.
