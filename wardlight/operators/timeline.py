@@ -137,8 +137,10 @@ def _choose_cuts(positions: DataFrame, keys: list[str]) -> tuple[DataFrame | Non
     """The sorted cut positions of each large key, and the length of the longest such list."""
     settings = positions.sparkSession.conf
     row_count = positions.count()
+    # With one key for all rows, no other keys keep the remaining cores busy, so slicing pays sooner.
+    min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))) / (10 if keys == [_EVERY_ROW] else 1)
     slices = min(
-        row_count / int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))),
+        row_count / min_rows,
         _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")),
         MAX_SLICES,
     )
