@@ -27,10 +27,6 @@ class Folder:
     def exists(self) -> bool:
         return self._files.isDirectory(self._path)
 
-    def file_size(self) -> int:
-        """The size in bytes if the path turns out to be a file, else 0."""
-        return 0 if self.exists() else self._files.getFileStatus(self._path).getLen()
-
     def names(self) -> list[str]:
         """The sorted names of the entries directly inside; none if the folder does not exist."""
         entries = self._files.listStatus(self._path) if self.exists() else []
