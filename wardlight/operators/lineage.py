@@ -5,7 +5,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from wardlight.sources.folders import scratch_folder, shared_folder
+from wardlight.session import settings_applied
+from wardlight.sources.folders import NewFolder, scratch_folder, shared_folder
+
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @contextmanager
@@ -37,7 +40,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     Best for large results that are read several times: later scans prune columns, and Spark knows
     the true size when it decides whether to broadcast.
     """
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """`materialize`, and free the shuffle files behind `rows` at once. Best between the heavy steps of a long job."""
+    with settings_applied(rows.sparkSession, _RELEASE_SHUFFLES):
+        return materialize(rows)
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows` as in `settle`, in a folder that is removed when the block ends."""
     spark = rows.sparkSession
-    path = scratch_folder(spark)
+    folder = NewFolder(spark, shared_folder(spark), "scratch")
+    try:
+        with settings_applied(spark, _RELEASE_SHUFFLES):
+            table = _stored(rows, folder.uri)
+        yield table
+    finally:
+        folder.remove()
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,6 +1,7 @@
 """A Spark session tuned for the library's jobs. Results never depend on these settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
@@ -30,3 +31,16 @@ def build_session(app_name: str = "wardlight", settings: Mapping[str, str] | Non
     chosen = context.getConf()
     unset = {name: value for name, value in RECOMMENDED_SETTINGS.items() if not chosen.contains(name)}
     return SparkSession.builder.config(map=unset).getOrCreate()
+
+
+@contextmanager
+def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use `settings` for the length of a block, except those on which the session has made its own choice."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
