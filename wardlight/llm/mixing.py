@@ -112,7 +112,8 @@ def _with_supply(measured: DataFrame, curves: DataFrame) -> DataFrame:
         return F.coalesce(F.sum("size").over(earlier), F.lit(0))
 
     totals = bucketed.groupBy("source", _BUCKET).agg(F.sum("size").alias("size"))
-    offsets = look_up(totals.withColumn("offset", words_before(_BUCKET, "source")), curves, ["source"])
+    totals = totals.withColumn("offset", words_before(_BUCKET, "source"))
+    offsets = look_up(totals, curves, ["source"], nulls_match=True)
     offsets = settle(offsets.select("source", _BUCKET, F.struct("offset", *curves.drop("source").columns).alias(_PLAN)))
     joined = look_up(bucketed, offsets.hint("shuffle_hash"), ["source", _BUCKET], nulls_match=True)
     return joined.withColumn(_BEFORE, F.col(_PLAN)["offset"] + words_before("draw", "source", _BUCKET))
