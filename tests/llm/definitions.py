@@ -1,0 +1,12 @@
+"""Running a plain SQL definition over the documents of a data folder."""
+
+import duckdb
+import pyarrow.parquet as pq
+
+from wardlight.definitions import definition
+
+
+def rows_by_definition(name: str, data_dir: str) -> list[tuple]:
+    with duckdb.connect() as connection:
+        connection.register("documents", pq.read_table(f"{data_dir}/documents.parquet"))
+        return connection.sql(definition(name)).fetchall()
