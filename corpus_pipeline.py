@@ -62,7 +62,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each row's `n_tokens` and `token_ids`. Its `text` becomes the one decoded from them, empty for null."""
-    return encode_and_decode(spread(docs), load_codec()).withColumnRenamed("decoded", "text")
+    docs = docs.drop("n_tokens", "token_ids")
+    encoded = encode_and_decode(_shielded(docs), load_codec()).withColumnRenamed("decoded", "text")
+    return _restored(encoded, docs, "n_tokens", "token_ids")
 
 
 STAGES = [
@@ -98,5 +100,5 @@ def _shielded(docs: DataFrame) -> DataFrame:
     return spread(docs.toDF(*_working_names(docs)))
 
 
-def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    return rows.select(*_working_names(docs)).toDF(*docs.columns)
+def _restored(rows: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
+    return rows.select(*_working_names(docs), *added).toDF(*docs.columns, *added)
