@@ -25,7 +25,7 @@ class KdTree:
         self._points = points[self._order]
 
     def nearest_first(self, query: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of point numbers and squared distances, ascending throughout. Only as much is searched as is taken."""
+        """Batches of point numbers and squared distances, ascending throughout and searched for on demand."""
         gaps = np.maximum(np.maximum(self._low - query, query - self._high), 0)
         to_box = np.einsum("ij,ij->i", gaps, gaps).tolist()
         frontier, leaves_to_open = [(to_box[1], 1)], 1

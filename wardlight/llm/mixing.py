@@ -115,7 +115,7 @@ def _with_supply(measured: DataFrame, curves: DataFrame) -> DataFrame:
     totals = totals.withColumn("offset", words_before(_BUCKET, "source"))
     offsets = look_up(totals, curves, ["source"], nulls_match=True)
     offsets = settle(offsets.select("source", _BUCKET, F.struct("offset", *curves.drop("source").columns).alias(_PLAN)))
-    joined = look_up(bucketed, offsets.hint("shuffle_hash"), ["source", _BUCKET], nulls_match=True)
+    joined = look_up(bucketed, offsets, ["source", _BUCKET], nulls_match=True)
     return joined.withColumn(_BEFORE, F.col(_PLAN)["offset"] + words_before("draw", "source", _BUCKET))
 
 

@@ -128,7 +128,7 @@ def grouped_segments(
     surroundings apart. No window is lost, and equal windows still share their anchor.
     """
     finished = []
-    segments = settle(merge(_cut(_contents(documents).join(places.hint("shuffle_hash"), list(DOCUMENT)))))
+    segments = settle(merge(_cut(_contents(documents).join(places, list(DOCUMENT)))))
     for finer in windows.finer():
         variants = segments.groupBy("anchor").agg(F.count_distinct(F.xxhash64("content")).alias("variants"))
         crowded = settle(variants.where(F.col("variants") > max_variants).select("anchor"))
@@ -141,7 +141,7 @@ def grouped_segments(
 
 def with_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """Give each document its `removed_spans` from a table by `id` and `digest`, or null."""
-    documents, spans = documents.drop("removed_spans"), settle(spans).hint("shuffle_hash")
+    documents, spans = documents.drop("removed_spans"), settle(spans)
     same = [own == spans[name] for name, own in _identity(documents).items()]
     return documents.join(spans, same, "left").drop(*(spans[name] for name in DOCUMENT))
 

@@ -10,7 +10,7 @@ and a task passes on only a spanning forest of the links that it verified.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from wardlight.operators.joins import look_up
 from wardlight.operators.lineage import settle
 
 _SEED = 42
-_ROW = "_wardlight_row"
+_KEY = "_wardlight_key"
 _PAIRS_AT_ONCE = 2**20
 
 
@@ -58,20 +58,19 @@ def group_near_duplicates(
     printed = settle(add_fingerprints(documents.drop("component_id"), shingle_words, keep_text=keep_text))
     rooted = _with_roots(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), max_distance)
     names = look_up(rooted, rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), ["root"])
-    return look_up(printed, names.select("fingerprint", "component_id").hint("shuffle_hash"), ["fingerprint"])
+    return look_up(printed, names.select("fingerprint", "component_id"), ["fingerprint"])
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Exactly one row of each group of `group_near_duplicates`, with its `fingerprint`.
+    """Exactly one row of each group of `group_near_duplicates`.
 
-    It has the group's smallest id, null last. Of several such rows, the first in the input stays.
+    It has the group's smallest id, null last. Among texts with that id, the one with the smallest hash stays.
     """
-    # Row numbers are stored before anything relies on them, so a retried task cannot change them.
-    printed = settle(add_fingerprints(documents, shingle_words).withColumn(_ROW, F.monotonically_increasing_id()))
-    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", _ROW)).alias("first_row")
-    rooted = _with_roots(printed.groupBy("fingerprint").agg(first), max_distance)
-    chosen = rooted.groupBy("root").agg(F.min("first_row")[_ROW].alias(_ROW))
-    return printed.join(chosen.hint("shuffle_hash"), _ROW, "left_semi").drop(_ROW)
+    named = documents.withColumn(_KEY, F.struct(F.isnull("doc_id"), F.zeroifnull("doc_id"), F.xxhash64("text")))
+    printed = add_fingerprints(named.select(_KEY, "text"), shingle_words, keep_text=False)
+    rooted = _with_roots(printed.groupBy("fingerprint").agg(F.min(_KEY).alias(_KEY)), max_distance)
+    chosen = settle(rooted.groupBy("root").agg(F.min(_KEY).alias(_KEY)).drop("root"))
+    return named.dropDuplicates([_KEY]).join(chosen, _KEY).drop(_KEY)
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, tile_size: int = 1024) -> DataFrame:
@@ -83,12 +82,9 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, tile_size: int =
         raise ValueError("The distance must be between 0 and 63 bits.")
     count = max(2, max_distance // 2 + 1)
     width, radius = -(-64 // count), max_distance // count
-    values = [F.shiftrightunsigned("fingerprint", 64 * part // count) for part in range(count)]
-    masks = [(1 << (64 * (part + 1) // count - 64 * part // count)) - 1 for part in range(count)]
-    entries = fingerprints.select(
-        "fingerprint",
-        F.posexplode(F.array(*(value.bitwiseAND(mask) for value, mask in zip(values, masks)))).alias("segment", "value"),
-    )
+    edges = pairwise(64 * part // count for part in range(count + 1))
+    values = (F.shiftright("fingerprint", low).bitwiseAND((1 << high - low) - 1) for low, high in edges)
+    entries = fingerprints.select("fingerprint", F.posexplode(F.array(*values)).alias("segment", "value"))
     full = entries.groupBy("segment", "value").agg(F.ceil(F.count("*") / tile_size).alias("tiles")).where("tiles > 1")
     tile = F.pmod(F.xxhash64("fingerprint"), F.coalesce("tiles", F.lit(1))).alias("tile")
     table = settle(
