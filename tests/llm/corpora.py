@@ -55,8 +55,9 @@ def odd_rows() -> list[tuple]:
     labelled += [(passage.replace(" ", " \t"), "en"), (f"{passage} {passage}", "en"), (prose(chance, 20_000), "en")]
     ids = chance.sample(range(-20, 1000), len(labelled))
     rows = [(doc_id, text, lang) for doc_id, (text, lang) in zip(ids, labelled)]
-    rows += [rows[20], rows[20], (None, passage, "en"), (None, prose(chance, 80), "en"), (ids[25], prose(chance, 80), "en")]
-    return [(*row, chance.choice(["web", "web", "Books", "é", "code", None]), row[1] and len(row[1]) or 0) for row in rows]
+    rows += [rows[20], rows[20], (ids[25], prose(chance, 80), "en")]
+    rows += [(None, passage, "en"), (None, prose(chance, 80), "en")]
+    return [(*row, chance.choice(["web", "web", "Books", "é", "code", None]), len(row[1] or "")) for row in rows]
 
 
 def corpus(spark: SparkSession, texts: Sequence[str | None]) -> DataFrame:

@@ -3,7 +3,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.llm.corpora import collect_checked, with_clashes, words_of
@@ -14,6 +13,10 @@ from wardlight.sources.literals import small_table
 PLAN = "source string, source_size long, target double, schedule array<double>"
 
 
+def single_words(spark, count: int, source: str):
+    return spark.range(count).selectExpr(f"{source} AS source", "1L AS size", "xxhash64(id) AS draw")
+
+
 def reshared(sizes: dict) -> dict:
     """The standard targets, by capping and sharing out again until none is too high."""
     order = sorted(sizes, key=lambda source: (source is None, source))
@@ -59,7 +62,7 @@ def test_reruns_agree_under_other_partitioning_and_use_no_python(spark, configur
 
 
 def test_the_training_order_follows_the_schedules(spark):
-    measured = spark.range(4000).selectExpr("if(id % 2 = 0, 'early', 'late') AS source", "1L AS size", "xxhash64(id) AS draw")
+    measured = single_words(spark, 4000, "if(id % 2 = 0, 'early', 'late')")
     plan = small_table(spark, [("early", 2000, 3000.0, [4, 2, 0]), ("late", 2000, 3000.0, [0, 1, 2])], PLAN)
     order = mixing.training_order(mixing.assign_positions(measured, plan)).toPandas()
     time = np.arange(1, 6001) / 6000
@@ -68,13 +71,14 @@ def test_the_training_order_follows_the_schedules(spark):
 
 
 def test_a_source_pauses_while_its_weight_is_zero_and_an_unplanned_one_gives_nothing(spark):
-    measured = spark.range(300).selectExpr("string(id % 3) AS source", "1L AS size", "xxhash64(id) AS draw")
+    measured = single_words(spark, 300, "string(id % 3)")
     plan = small_table(spark, [("0", 100, 90.0, [1, 0, 0, 1]), ("1", 100, 90.0, [1, 1, 1, 1])], PLAN)
     sources = "".join(row.source for row in mixing.training_order(mixing.assign_positions(measured, plan)).collect())
     assert Counter(sources) == {"0": 90, "1": 90} and sources[75:105] == "1" * 30
 
 
 def test_a_budget_beyond_all_caps_fills_the_weighted_sources(spark):
-    sources = small_table(spark, [("a", 10, 1.0), ("b", 30, 5.0), ("c", 9, None)], "source string, source_size long, weight double")
-    targets = mixing.set_targets(sources, budget=9, max_epochs=2).select("source", F.col("target"))
+    rows = [("a", 10, 1.0), ("b", 30, 5.0), ("c", 9, None)]
+    sources = small_table(spark, rows, "source string, source_size long, weight double")
+    targets = mixing.set_targets(sources, budget=9, max_epochs=2).select("source", "target")
     assert_same_rows(targets, [("a", 20.0), ("b", 60.0), ("c", 0.0)])

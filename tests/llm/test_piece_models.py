@@ -71,21 +71,18 @@ def test_the_baseline_matches_plain_counting(spark, odd_folder, rows):
     tokens = [[*words_of(lowered(row[1])), "\n"] for row in rows]
     counts = Counter(token for own, held_out in zip(tokens, held) if not held_out for token in own)
     mass = counts.total() + 0.5 * (len(counts) + 1)
-    expected = [
-        (row[0], out, len(own), sum(t in counts for t in own), counts.total(), sum(log10((counts[t] + 0.5) / mass) for t in own))
-        for row, out, own in zip(rows, held, tokens)
-    ]
+    expected = []
+    for row, held_out, own in zip(rows, held, tokens):
+        base = sum(log10((counts[token] + 0.5) / mass) for token in own)
+        expected.append((row[0], held_out, len(own), sum(token in counts for token in own), counts.total(), base))
     assert_same_rows(document_log_probabilities(spark, odd_folder).drop("score"), expected)
 
 
 def test_fitting_makes_unseen_documents_more_likely(spark, typical):
     documents = read_corpus_table(spark, typical)
-    before, after = (
-        score_documents(documents.where("doc_id >= 800"), fit_language_model(documents.where("doc_id < 800"), passes=passes))
-        .agg({"score": "sum"})
-        .first()[0]
-        for passes in (0, 2)
-    )
+    models = (fit_language_model(documents.where("doc_id < 800"), passes=passes) for passes in (0, 2))
+    unseen = documents.where("doc_id >= 800")
+    before, after = (score_documents(unseen, model).toPandas().score.sum() for model in models)
     assert 0.7 * before < after < 0
 
 

@@ -44,7 +44,8 @@ def expected(rows) -> list[tuple]:
 
 def test_odd_documents_match_brute_force(spark, odd_folder, expected):
     assert any(len(group) > 2 for *_, group in expected)
-    assert_same_rows(near_duplicate_groups(spark, odd_folder), [(i, f"{own:016x}", name) for i, own, name, _ in expected])
+    in_hex = [(doc_id, f"{own:016x}", name) for doc_id, own, name, _ in expected]
+    assert_same_rows(near_duplicate_groups(spark, odd_folder), in_hex)
 
 
 def test_other_columns_pass_through(documents, expected):

@@ -34,7 +34,9 @@ def test_suffix_arrays_are_sorted(alphabet):
     texts = [bytes(chance.choices(alphabet, k=chance.randint(0, 60))) * chance.randint(1, 4) for _ in range(300)]
     data, bounds = flat_bytes(pa.array(texts))
     expected = [
-        offset + start for text, offset in zip(texts, bounds) for start in sorted(range(len(text)), key=lambda i: text[i:])
+        offset + start
+        for text, offset in zip(texts, bounds)
+        for start in sorted(range(len(text)), key=lambda start: text[start:])
     ]
     assert suffix_arrays(data, bounds).tolist() == expected
 
@@ -54,7 +56,10 @@ def test_every_window_lies_in_one_segment_and_equal_ones_share_the_anchor():
 
 
 def test_odd_documents_match_brute_force(spark, odd_folder, rows):
-    expected = [(i, size, size - len(kept), len(spans), digest(kept)) for i, size, spans, kept in brute_force(rows, 100)]
+    expected = [
+        (doc_id, size, size - len(kept), len(spans), digest(kept))
+        for doc_id, size, spans, kept in brute_force(rows, 100)
+    ]
     assert_same_rows(repeated_bytes(spark, odd_folder), expected)
 
 
@@ -71,7 +76,7 @@ def test_a_stock_phrase_in_ever_new_surroundings_makes_no_large_group(spark):
     phrase = prose(chance, 40)[:95]
     documents = corpus(spark, [prose(chance, 20) + phrase + prose(chance, 20) for _ in range(400)])
     segments = grouped_segments(documents, shared_places(documents, windows), windows, max_variants=20)
-    assert segments.select("anchor", "content").distinct().groupBy("anchor").count().agg({"count": "max"}).first()[0] <= 20
+    assert segments.select("anchor", "content").distinct().groupBy("anchor").count().where("count > 20").isEmpty()
 
 
 def test_spans_can_be_widened_to_whole_characters(spark):
