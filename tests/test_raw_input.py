@@ -1,4 +1,5 @@
 import csv
+import gzip
 import io
 import random
 import re
@@ -14,7 +15,6 @@ from wardlight.sources.csv_files import conform, read_output, read_raw_table, wr
 from wardlight.sources.literals import small_table
 from wardlight.sources.raw_folder import MissingTables, NoCsvFiles, RawFolderNotFound, find_raw_tables, read_raw_folder
 from wardlight.sources.schemas import ADMISSIONS, DIAGNOSIS_TITLES, HOSPITAL_TABLES, LABS, MissingColumns
-from wardlight.sources.split_csv import whole_records
 
 
 @pytest.fixture
@@ -67,6 +67,16 @@ def test_an_empty_file_lacks_every_column(spark, tmp_path):
         read_raw_table(spark, f"{tmp_path}/empty.csv", DIAGNOSIS_TITLES)
 
 
+def assert_read_in_every_form(spark, folder, text, expected):
+    """As a plain file, as a gzip file, and as a folder with one part of each kind."""
+    (folder / "parts.csv").mkdir()
+    for parent in (folder, folder / "parts.csv"):
+        (parent / "titles.csv").write_bytes(text.encode())
+        (parent / "titles.csv.gz").write_bytes(gzip.compress(text.encode()))
+    for name, copies in (("titles.csv", 1), ("titles.csv.gz", 1), ("parts.csv", 2)):
+        assert_same_rows(read_raw_table(spark, f"{folder}/{name}", DIAGNOSIS_TITLES), expected * copies)
+
+
 @pytest.mark.parametrize("start", ["", BYTE_ORDER_MARK, BYTE_ORDER_MARK + "||"])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("title", ["plain", 'stray quote of 2"'])
@@ -75,31 +85,38 @@ def test_untidy_text(spark, tmp_path, split_every, start, line_end, title):
     # Deliberately untidy text, made up for the test; | stands for the line end.
     text = start + '"icd_code",icd_version,icd_code,long_title|'
     text += f'NA,10,x,{title},surplus|0389,9.0,x," a,""b""\\\r\nc"||#1,ten|007'
-    (tmp_path / "titles.csv").write_bytes(text.replace("|", line_end).encode())
-    assert_same_rows(
-        read_raw_table(spark, f"{tmp_path}/titles.csv", DIAGNOSIS_TITLES),
-        [("0389", 9, ' a,"b"\\\r\nc'), ("#1", None, None), (None, 10, title), ("007", None, None)],
-    )
+    expected = [("0389", 9, ' a,"b"\\\r\nc'), ("#1", None, None), (None, 10, title), ("007", None, None)]
+    assert_read_in_every_form(spark, tmp_path, text.replace("|", line_end), expected)
 
 
-def test_a_file_may_mix_line_ends(spark, tmp_path):
-    (tmp_path / "titles.csv").write_bytes(b'icd_code,icd_version,long_title\nA,9,one\r\nB,9,"two\r"\nC,9,\r\n')
-    assert_same_rows(
-        read_raw_table(spark, f"{tmp_path}/titles.csv", DIAGNOSIS_TITLES),
-        [("A", 9, "one"), ("B", 9, "two\r"), ("C", 9, None)],
-    )
+@pytest.mark.parametrize("first_line_end", ["\n", "\r\n"])
+def test_only_a_records_own_line_end_is_stripped(spark, tmp_path, first_line_end):
+    records = 'A,9,one \r\nB,9,"two\r"\nC,9,\r\nD,9,"\r"\r\n\nE\r\n"x\r",9,x\r\nF,9\r\n\r\nG,9,end\r\n'
+    assert_read_in_every_form(spark, tmp_path, f"icd_code,icd_version,long_title{first_line_end}{records}", [
+        ("A", 9, "one "), ("B", 9, "two\r"), ("C", 9, None), ("D", 9, "\r"), ("E", None, None), ("x\r", 9, "x"),
+        ("F", 9, None), ("G", 9, "end"),
+    ])
 
 
-@pytest.mark.parametrize("most_tasks", [3, 1000])
-def test_fields_that_span_many_lines_and_splits(spark, tmp_path, configure, most_tasks):
-    configure("spark.sql.files.maxPartitionBytes", 200)
-    configure("spark.sql.files.maxPartitionNum", most_tasks)
+def test_fields_that_span_many_lines(spark, tmp_path, split_every):
+    split_every(200)
     chance = random.Random(0)
-    pieces = ['""', "\n", "\r\n", ",", "A,9,x"]
-    fields = ("".join(chance.choices(pieces, k=chance.choice([0, 2, 200]))) for _ in range(60))
-    records = [f'"{field}",9,"{field[::-1]}"' for field in fields]
-    (tmp_path / "titles.csv").write_bytes("\n".join(records).encode())
-    assert_same_rows(whole_records(spark.read.text(f"{tmp_path}/titles.csv", lineSep="\n")), zip(records))
+    pieces = ['"', "\n", "\r\n", "\r", ",", "A,9,x", "é "]
+    fields = ("y" + "".join(chance.choices(pieces, k=chance.choice([0, 2, 600]))) for _ in range(3000))
+    rows, text = [(field, 9, field[::-1]) for field in fields], io.StringIO()
+    csv.writer(text).writerows([DIAGNOSIS_TITLES.columns, *rows])
+    assert_read_in_every_form(spark, tmp_path, text.getvalue(), rows)
+
+
+def test_no_row_is_lost_when_parallelism_changes_after_planning(spark, tmp_path, configure, split_every):
+    rows = [(str(number), 9, "two\nlines") for number in range(20_000)]
+    with open(tmp_path / "titles.csv", "w", newline="") as file:
+        csv.writer(file).writerows([DIAGNOSIS_TITLES.columns, *rows])
+    split_every(50_000)
+    planned = read_raw_table(spark, f"{tmp_path}/titles.csv", DIAGNOSIS_TITLES)
+    split_every(7000)
+    configure("spark.sql.leafNodeDefaultParallelism", 13)
+    assert_same_rows(planned, rows)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])

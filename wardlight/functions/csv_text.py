@@ -23,12 +23,6 @@ def records(content: Column) -> Column:
     return F.regexp_extract_all(_without_mark(content), F.lit(_RECORD), 0)
 
 
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether a line that begins a record ends within a quoted field."""
-    closed_field = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
-    return ~line.rlike(rf"\A{closed_field}(?:,{closed_field})*+\z")
-
-
 def first_line(content: Column) -> Column:
     """The first non-empty line of a file's text, or the empty string."""
     return F.regexp_extract(content, rf"\A{BYTE_ORDER_MARK}?+(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)", 1)

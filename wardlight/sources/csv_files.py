@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlight.functions.csv_text import typed_value
+from wardlight.functions.csv_text import BYTE_ORDER_MARK, typed_value
 from wardlight.functions.times import TIME_FORMAT
-from wardlight.sources.folders import Folder, literal_glob, scratch_folder
+from wardlight.sources.folders import literal_glob
 from wardlight.sources.schemas import TableSpec
-from wardlight.sources.split_csv import whole_records
 
 # Quotes inside a quoted field are doubled, and backslashes and outer spaces are ordinary characters.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -35,35 +34,26 @@ def conform(rows: DataFrame, spec: TableSpec, source: str = "The input") -> Data
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of a raw table; none if it is empty."""
-    return _names_in(_first_line(_read_lines(spark, path)))
+    first = spark.read.text(literal_glob(path), lineSep="\n").where(~F.col("value").isin("", "\r")).first()
+    return next(csv.reader([first.value.removesuffix("\r").replace("\r", " ")])) if first else []
 
 
 def read_raw_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """A plain or gzip CSV file, or a folder of such parts with one layout, as a typed table.
 
-    A single file is parsed by many tasks. But only one can unpack a gzip file, so a very large compressed
-    table should come as a folder of parts.
+    The same bytes give the same rows in every form, and each record may end in LF or CRLF. Since fields
+    may hold line breaks, a file is read by one task: a very large table should come as a folder of parts,
+    and be stored as Parquet once.
     """
-    lines = _read_lines(spark, path)
-    first_line = _first_line(lines)
-    header = _names_in(first_line)
+    header = read_header(spark, path)
     spec.require_columns(header, path)
-    places = [f"_c{index}" for index in range(len(header))]
-    schema = ", ".join(f"{place} string" for place in places)
-
-    in_parts = Folder(spark, path).exists()
-    records = None if in_parts else whole_records(_unpacked(lines) if path.lower().endswith(".gz") else lines)
-    if records is not None:
-        fields = _parse_records(records, schema)
-    else:
-        # One task per file. Given no schema, Spark checks every part's header and fails rather than mix up columns.
-        reader = spark.read.options(**DIALECT, multiLine=True, lineSep="\n", enforceSchema=not in_parts)
-        fields = reader.csv(literal_glob(path), None if in_parts else schema).toDF(*places)
-        fields = _without_carriage_returns(fields) if first_line.endswith("\r") else fields
-
-    named = fields.select(*(F.col(places[header.index(name)]).alias(name) for name in spec.columns if name in header))
-    is_header = " AND ".join(f"{name} <=> '{name}'" for name in spec.required)
-    return conform(named.where(f"NOT ({is_header})"), spec, path)
+    places = [f"_c{index}" for index in range(len(header) + 1)]
+    # Spark hands over the text of any record that does not fill the schema, hence the column too many.
+    reader = spark.read.options(**DIALECT, multiLine=True, lineSep="\n", columnNameOfCorruptRecord="record")
+    fields = reader.csv(literal_glob(path), ", ".join(f"{name} string" for name in [*places, "record"]), header=False)
+    records = _without_headers(_without_line_ends(fields, places), header, path)
+    named = records.select(*(F.col(places[header.index(name)]).alias(name) for name in spec.columns if name in header))
+    return conform(named, spec, path)
 
 
 def write_output(rows: DataFrame, path: str) -> None:
@@ -79,32 +69,27 @@ def read_output(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return checked.csv(literal_glob(path), schema)
 
 
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(literal_glob(path), lineSep="\n")
-
-
-def _unpacked(lines: DataFrame) -> DataFrame:
-    """The lines of a gzip file from a plain copy, which can be split."""
-    copy = scratch_folder(lines.sparkSession)
-    lines.write.mode("append").option("maxRecordsPerFile", 0).text(copy, compression="none")
-    return _read_lines(lines.sparkSession, copy)
+def _without_line_ends(fields: DataFrame, places: list[str]) -> DataFrame:
+    """Drop empty lines, and the CR that a CRLF leaves on a record's last field unless that is quoted.
 
+    Records are cut at LF alone, because Spark would otherwise turn a CRLF inside quotes into LF.
+    """
 
-def _first_line(lines: DataFrame) -> str:
-    first = lines.where(~F.col("value").isin("", "\r")).first()
-    return first.value if first else ""
-
-
-def _names_in(header: str) -> list[str]:
-    return next(csv.reader([header.removesuffix("\r").replace("\r", " ")]))
-
+    def trimmed(index: int, name: str) -> str:
+        bare, later = f"left({name}, length({name}) - 1)", ", ".join([*places[index + 1:], "NULL"])
+        ends_record = f"coalesce({later}) IS NULL AND endswith(concat(',', record), concat(',', {bare}))"
+        return f"if(endswith({name}, '\\r') AND {ends_record}, {bare}, {name}) AS {name}"
 
-def _parse_records(records: DataFrame, schema: str) -> DataFrame:
-    record = F.rtrim("value", F.lit("\r"))
-    return records.where(record != "").select(F.inline(F.array(F.from_csv(record, schema, {"escape": '"'}))))
+    record = F.ltrim("record", F.lit(f"{BYTE_ORDER_MARK}\r\n"))
+    filled = fields.withColumn("record", record).where(~F.col("record").eqNullSafe(""))
+    return filled.selectExpr(*(trimmed(index, name) for index, name in enumerate(places)))
 
 
-def _without_carriage_returns(fields: DataFrame) -> DataFrame:
-    """Tidy a CRLF file that was cut at LF alone, which keeps Spark from turning a CRLF inside quotes into LF."""
-    filled = fields.where(~(fields[0].eqNullSafe("\r") & fields[1].isNull()))
-    return filled.select(*(F.rtrim(name, F.lit("\r")).alias(name) for name in fields.columns))
+def _without_headers(fields: DataFrame, header: list[str], path: str) -> DataFrame:
+    """Drop each part's header, a record that holds two or more column names. Fail on one with another layout."""
+    first = F.trim(fields[0], F.lit(f'{BYTE_ORDER_MARK}"'))
+    values, names = [first, *map(F.col, fields.columns[1:])], list(filter(None, header))
+    is_header = sum(F.when(value.isin(names), 1).otherwise(0) for value in values) >= 2
+    as_expected = F.array(*(F.nvl(value, F.lit("")) for value in values)) == F.lit([*header, ""])
+    refusal = F.raise_error(f"The parts of {path} do not all have the same header.")
+    return fields.where(F.when(~is_header, True).when(as_expected, False).otherwise(refusal))
