@@ -20,6 +20,8 @@ from wardlight.models.segments import COUNTS, patient_segments, segment_patients
 from wardlight.models.stay_length import admission_examples, length_of_stay_prediction, predict_days, train_stay_model
 from wardlight.models.training import LinearModel
 from wardlight.models.unusual_records import measure_admissions, rank_unusual, unusual_admission_records
+from wardlight.operators.topics import Corpus, fit_topics, topic_mixes
+from wardlight.sources.literals import small_table
 from wardlight.sources.parquet import read_table, read_tables
 
 SPLIT = "if(subject_id % 5 = 0, 'test', 'train') AS split"
@@ -55,6 +57,46 @@ def roc_area(labels, scores):
     return (scores.rank()[labels == 1].sum() - deaths * (deaths + 1) / 2) / (deaths * (len(labels) - deaths))
 
 
+def many_types(folder, types, zero_share=0.0):
+    """32,000 stays, made up for the test, whose length and risk of death follow their admission type."""
+    chance, start = np.random.default_rng(0), datetime(2150, 1, 1)
+    kind = chance.integers(types, size=32_000)
+    days = np.exp(chance.normal(1, 0.8, types)[kind] + chance.normal(0, 0.5, len(kind)))
+    seconds = (86_400 * days * (chance.random(len(kind)) >= zero_share)).astype(int)
+    died = chance.random(len(kind)) < 1 / (1 + np.exp(chance.normal(2, 1.5, types)[kind]))
+    return write_tables(folder, admissions=rows_of(
+        "subject_id hadm_id admittime dischtime admission_type admission_location hospital_expire_flag",
+        *(
+            (n, n, str(start), str(start + timedelta(0, int(seconds[n]))), str(kind[n]), str(n % 999), int(died[n]))
+            for n in range(len(kind))
+        ),
+    ))
+
+
+@pytest.mark.parametrize("types", [800, 5000])
+def test_risks_use_every_admission_type(spark, tmp_path, types):
+    data_dir = many_types(tmp_path, types)
+    rows = mortality_risk_scores(spark, data_dir).toPandas().merge(frame(data_dir, "FROM admissions"))
+    train, test = rows[rows.split == "train"], rows[rows.split == "test"]
+    by_type = train.groupby("admission_type").died
+    rates = test.admission_type.map((by_type.sum() + 4 * train.died.mean()) / (by_type.size() + 4))
+    assert roc_area(test.died, test.risk) >= roc_area(test.died, rates.fillna(train.died.mean())) - 0.01
+    assert train.risk.mean() == pytest.approx(train.died.mean(), rel=0.01)
+
+
+@pytest.mark.parametrize(("types", "zero_share"), [(800, 0), (5000, 0), (2, 0.2)])
+def test_stay_predictions_keep_up_with_every_types_median(spark, tmp_path, types, zero_share):
+    data_dir = many_types(tmp_path, types, zero_share)
+    predictions = length_of_stay_prediction(spark, data_dir, f"{tmp_path}/fitted")
+    rows = predictions.toPandas().merge(frame(data_dir, "FROM admissions"))
+    train, test = rows[rows.split == "train"], rows[rows.split == "test"]
+    medians = train.groupby("admission_type").actual_days.median()
+    baseline = test.admission_type.map(medians).fillna(train.actual_days.median())
+    assert (test.predicted_days - test.actual_days).abs().mean() <= 1.005 * (baseline - test.actual_days).abs().mean()
+    stored = LinearModel.load(spark, f"{tmp_path}/fitted").effects
+    assert stored.where("feature = 'admission_type'").count() == len(medians)
+
+
 def test_risks_are_calibrated_and_keep_up_with_plain_logistic_regression(spark, large, tmp_path):
     scores = mortality_risk_scores(spark, large, str(tmp_path))
     rows = scores.toPandas().merge(frame(large, f"""
@@ -154,6 +196,12 @@ def test_all_segments_are_used_when_one_patient_is_far_from_the_rest(spark):
     assert sizes == pytest.approx([1, 200, 200, 200, 200, 200], rel=0.25)
 
 
+def test_unsettled_segments_are_an_error(spark, monkeypatch, awkward):
+    monkeypatch.setattr("wardlight.operators.clustering._MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        patient_segments(spark, awkward)
+
+
 def test_every_patient_gets_a_segment(spark, difficult):
     segments = patient_segments(spark, difficult).selectExpr("* EXCEPT (segment)", "segment BETWEEN 0 AND 5 AS valid")
     sql = f"SELECT subject_id, {', '.join(COUNTS)}, true AS valid FROM ({definition('patient_utilization_summary')})"
@@ -218,6 +266,36 @@ def test_planted_patterns_are_found_across_code_versions(spark, tmp_path):
         assert f"9:{letter}9" in row.leading_diagnoses and f"10:{letter}10" in row.leading_diagnoses
 
 
+def test_a_pattern_of_rare_unlisted_codes_is_found(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardlight.operators.topics._CANDIDATES_AT_ONCE", 100)
+    # Made up for the test: two illnesses with 150 common codes each, and one of 20 patients with 5 codes.
+    chance = random.Random(0)
+    illnesses = ["A", "B"] * 1000 + ["R"] * 20
+    diagnoses = [
+        (patient, patient, f"{illness}{code}", 10)
+        for patient, illness in enumerate(illnesses)
+        for code in (chance.sample(range(5), 4) if illness == "R" else chance.sample(range(150), 10))
+    ]
+    data_dir = write_tables(tmp_path, diagnoses_icd=rows_of("subject_id hadm_id icd_code icd_version", *diagnoses))
+    tables = read_tables(spark, data_dir)
+    rows = find_phenotypes(tables["diagnoses_icd"], tables["d_icd_diagnoses"], patterns=3).collect()
+    assert sorted((row.hadm_id, row.leading_diagnoses[3]) for row in rows) == list(enumerate(illnesses))
+
+
+def test_the_topic_fit_ends_on_its_tolerance(spark):
+    chance = random.Random(0)
+    words = [chance.getrandbits(60) * 4 for _ in range(30)]
+    documents = [(key, chance.sample(words[10 * (key % 2):][:20], 6)) for key in range(300)]
+    corpus = Corpus(small_table(spark, documents, "key long, words array<long>"))
+
+    def fit(tolerance):
+        model = fit_topics(corpus, 2, tolerance)
+        weights, mixes = dict(model.collect()), dict(topic_mixes(corpus, model).collect())
+        return np.mean([np.log(np.dot(weights[word], mixes[key])) for key, own in documents for word in own])
+
+    assert fit(0.002) > fit(1.0) + 0.002
+
+
 def test_every_admission_gets_a_mix_of_patterns(spark, difficult):
     rows = diagnosis_phenotypes(spark, difficult).collect()
     assert len(rows) == len(frame(difficult, "SELECT DISTINCT hadm_id FROM diagnoses_icd WHERE hadm_id IS NOT NULL"))

@@ -1,11 +1,11 @@
 """Each admission's risk of death from what is known on its first day, by logistic regression."""
 
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.clinical import abnormal
-from wardlight.models.training import TEST, LinearModel, age_feature, category_tokens, split_by_patient
+from wardlight.models.logistic import fit_logistic
+from wardlight.models.training import TEST, TRAIN, LinearModel, age_feature, split_by_patient
 from wardlight.operators.joins import look_up
 from wardlight.operators.lineage import materialize
 from wardlight.operators.timeline import look_back, total
@@ -31,7 +31,7 @@ def first_day_examples(tables: Tables) -> DataFrame:
         "hadm_id",
         split_by_patient().alias("split"),
         F.col("died").cast("double").alias("label"),
-        category_tokens("admission_type").alias("categories"),
+        "admission_type",
         age_feature().alias("age"),
         F.coalesce("share", F.lit(0.0)).alias("abnormal_share"),
         F.col("share").isNull().cast("double").alias("untested"),
@@ -40,8 +40,8 @@ def first_day_examples(tables: Tables) -> DataFrame:
 
 def score_risk(model: LinearModel, examples: DataFrame) -> DataFrame:
     """The probability of death for each of `first_day_examples`, by a fitted or a loaded model."""
-    risk = 1 / (1 + F.exp(-model.value()))
-    return examples.select("hadm_id", "split", F.col("label").cast("int").alias("died"), risk.alias("risk"))
+    scored = model.apply(examples)
+    return scored.selectExpr("hadm_id", "split", "int(label) AS died", "1 / (1 + exp(-predictor)) AS risk")
 
 
 def judge_risks(scores: DataFrame) -> dict[str, float | None]:
@@ -60,11 +60,9 @@ def judge_risks(scores: DataFrame) -> dict[str, float | None]:
 def train_risk_model(tables: Tables, folder: str) -> DataFrame:
     """Fit on the training split, store the model and its test figures in `folder`, and score all admissions."""
     examples = materialize(first_day_examples(tables))
-    # With so few features, Newton's method needs a fifth of the passes that gradient steps do.
-    logistic = GeneralizedLinearRegression(family="binomial", regParam=1e-3)
-    model = LinearModel.fit(examples, NUMBERS, logistic, prior_labels=(0, 1))
+    model = fit_logistic(examples.where(F.col("split") == TRAIN), NUMBERS, "admission_type")
     scores = score_risk(model, examples)
-    model.save(examples.sparkSession, folder, judge_risks(scores.where(F.col("split") == TEST)))
+    model.save(folder, judge_risks(scores.where(F.col("split") == TEST)))
     return scores
 
 

@@ -5,51 +5,42 @@ But patients outlast the change of version and keep their conditions. So the pat
 whole patient histories, each with its own codes in each version, and then applied to admissions.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.clinical import tidied_code
 from wardlight.functions.nulls import present
-from wardlight.operators.joins import look_up
-from wardlight.operators.lineage import checkpoint, materialize
-from wardlight.operators.topics import fit_topics, max_words, topic_mixes
-from wardlight.plans.reports.coded_events import DIAGNOSIS_KEY
+from wardlight.operators.topics import Corpus, fit_topics, topic_mixes, vocabulary_of
 from wardlight.sources.parquet import read_tables
 
+VERSIONS = (9, 10)
 
-def find_phenotypes(diagnoses: DataFrame, titles: DataFrame, patterns: int = 24, passes: int = 8) -> DataFrame:
+
+def find_phenotypes(diagnoses: DataFrame, titles: DataFrame, patterns: int = 24, tolerance: float = 0.01) -> DataFrame:
     """One row per admission with diagnoses: its main `phenotype`, a description, and all `share_<n>`.
 
-    Codes are tidied of dots, padding and case first. The model has a row for each dictionary entry in
-    use, so its size does not grow with the records. An admission with no listed code has no main pattern.
+    Codes are tidied of dots, padding and case first, and every one counts, listed in the dictionary or
+    not. The fit ends when a pass gains no more than `tolerance` in log-likelihood per code. An admission
+    with only null codes has no main pattern.
     """
-    tidied, titles = (rows.withColumn("icd_code", tidied_code()) for rows in (diagnoses, titles))
-    entries = titles.groupBy(*DIAGNOSIS_KEY).agg(F.min("long_title").alias("long_title"))
-    vocabulary = materialize(
-        look_up(tidied.groupBy(*DIAGNOSIS_KEY).count(), entries, DIAGNOSIS_KEY, "inner").withColumn(
-            "word", F.row_number().over(Window.orderBy(*DIAGNOSIS_KEY)) - 1
-        )
-    )
-    if vocabulary.count() > max_words(patterns):
-        raise ValueError(f"The dictionary is too large for a model of {patterns} patterns.")
-    words = look_up(tidied, vocabulary.select(*DIAGNOSIS_KEY, "word"), DIAGNOSIS_KEY)
+    coded, titles = map(_with_word, (diagnoses, titles))
 
-    def documents(key: str) -> DataFrame:
-        return words.where(present(key)).groupBy(key).agg(F.sort_array(F.collect_set("word")).alias("words"))
+    def documents(key: Column) -> DataFrame:
+        keyed = coded.where(key.isNotNull()).groupBy(key.alias("key"))
+        return keyed.agg(F.sort_array(F.collect_set("word")).alias("words"))
 
-    known = vocabulary.select("word", "count", "icd_version").toArrow().sort_by("word")
-    frequencies, versions = known["count"].to_numpy(), known["icd_version"].to_numpy()
-    histories = checkpoint(documents("subject_id").where(F.size("words") > 0))
-    model = fit_topics(histories, frequencies, versions, patterns, passes)
+    # Rows without a patient form a history of their admission's own.
+    history = F.coalesce("subject_id", F.bitwise_not("hadm_id"))
+    model, admissions = fit_topics(Corpus(documents(history)), patterns, tolerance), documents(F.col("hadm_id"))
+    mixes = admissions.select("key").join(topic_mixes(Corpus(admissions), model), "key", "left")
 
     largest = F.array_max("mix")
     main = F.when(largest > F.array_min("mix"), F.array_position("mix", largest) - 1).cast("int")
-    return topic_mixes(documents("hadm_id"), "hadm_id", model).select(
-        "hadm_id",
+    return mixes.select(
+        F.col("key").alias("hadm_id"),
         main.alias("phenotype"),
-        F.get(F.lit(_describe(model, versions, vocabulary)), main).alias("leading_diagnoses"),
-        *(F.col("mix")[number].alias(f"share_{number}") for number in range(patterns)),
+        F.get(F.lit(_describe(model, patterns, coded, titles)), main).alias("leading_diagnoses"),
+        *(F.coalesce(F.col("mix")[number], F.lit(1 / patterns)).alias(f"share_{number}") for number in range(patterns)),
     )
 
 
@@ -59,10 +50,25 @@ def diagnosis_phenotypes(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_phenotypes(tables["diagnoses_icd"], tables["d_icd_diagnoses"])
 
 
-def _describe(model: np.ndarray, versions: np.ndarray, vocabulary: DataFrame) -> list[str]:
+def _with_word(rows: DataFrame) -> DataFrame:
+    """Each version is a vocabulary of its own, and vocabulary 0 takes the codes of null and unknown versions."""
+    vocabulary = F.zeroifnull(F.array_position(F.lit(list(VERSIONS)), F.col("icd_version")))
+    word = F.when(present("icd_code"), F.shiftleft(F.xxhash64("icd_code", "icd_version"), 2) + vocabulary)
+    return rows.withColumn("icd_code", tidied_code()).withColumn("word", word)
+
+
+def _describe(model: DataFrame, patterns: int, coded: DataFrame, titles: DataFrame) -> list[str]:
     """Each pattern's leading diagnosis in each version, as text: one that is likely in it and rare elsewhere."""
-    telling = model**2 / model.sum(axis=1, keepdims=True)
-    leaders = [(telling * (versions == version)[:, None]).argmax(axis=0).tolist() for version in np.unique(versions)]
-    label = F.expr("concat_ws(' ', concat(icd_version, ':', icd_code), long_title)")
-    labels = dict(vocabulary.where(F.col("word").isin(sum(leaders, []))).select("word", label).collect())
-    return [" | ".join(labels[words[pattern]] for words in leaders) for pattern in range(model.shape[1])]
+    telling = (F.expr(f"max_by(word, (pow(weights[{number}], 2) / overall, word))") for number in range(patterns))
+    leaders = sorted(
+        model.withColumn("overall", F.expr("aggregate(weights, 0D, (total, weight) -> total + weight)"))
+        .where(vocabulary_of("word") > 0)
+        .groupBy(vocabulary_of("word"))
+        .agg(F.array(*telling))
+        .collect()
+    )
+    leading = F.col("word").isin([word for _, words in leaders for word in words])
+    codes = coded.where(leading).select("word", "icd_version", "icd_code").distinct()
+    titled = codes.join(titles.where(leading).groupBy("word").agg(F.min("long_title").alias("title")), "word", "left")
+    labels = dict(titled.selectExpr("word", "concat_ws(' ', concat(icd_version, ':', icd_code), title)").collect())
+    return [" | ".join(labels[words[pattern]] for _, words in leaders) for pattern in range(patterns)]

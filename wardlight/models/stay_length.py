@@ -1,17 +1,19 @@
 """Length of stay from what is known at admission.
 
-Stays are close to log-normal, so least squares on the logarithm estimates the median stay, which is
-the prediction with the smallest absolute error. It takes a single pass over the training rows.
+The median is the prediction with the smallest absolute error, so each prediction starts from the exact
+training median of its admission type. Other features then scale it, each only if that proves to help.
 """
 
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from math import log
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.times import days_between
-from wardlight.models.training import TEST, LinearModel, age_feature, category_tokens, split_by_patient
+from wardlight.models.training import TEST, TRAIN, LinearModel, as_effects, split_by_patient
 from wardlight.operators.joins import look_up
 from wardlight.operators.lineage import materialize
+from wardlight.operators.quantiles import median, rank_values, value_counts
 from wardlight.plans.entities import hospital_stays, patient_ages
 from wardlight.sources.folders import output_folder
 from wardlight.sources.parquet import read_tables
@@ -20,42 +22,75 @@ from wardlight.sources.schemas import Tables
 OFFSET_DAYS = 0.1
 """Added before taking the logarithm, since some stays last no time at all."""
 
-_MAX_LOG_DAYS = 15.0
+ADJUSTMENTS = ("age_decade", "admission_location", "insurance")
+
+HALF_TRUST_STAYS = 50
+"""A category with this many stays gets half the adjustment that they suggest."""
 
 
 def admission_examples(tables: Tables) -> DataFrame:
     """One row per stay: age, admission type, origin and insurance, and the length to be learned."""
-    days = days_between("start", "end")
     return look_up(hospital_stays(tables["admissions"]), patient_ages(tables["patients"]), ["subject_id"]).select(
         "hadm_id",
         split_by_patient().alias("split"),
-        days.alias("actual_days"),
-        F.log(days + OFFSET_DAYS).alias("label"),
-        category_tokens("admission_type", "admission_location", "insurance").alias("categories"),
-        age_feature().alias("age"),
+        days_between("start", "end").alias("actual_days"),
+        F.expr("string(anchor_age div 10)").alias("age_decade"),
+        "admission_type",
+        "admission_location",
+        "insurance",
     )
 
 
 def predict_days(model: LinearModel, examples: DataFrame) -> DataFrame:
     """The predicted stay for each of `admission_examples`, finite and never negative whatever the features."""
-    days = F.greatest(F.exp(F.least(model.value(), F.lit(_MAX_LOG_DAYS))) - OFFSET_DAYS, F.lit(0.0))
-    return examples.select("hadm_id", "split", "actual_days", days.alias("predicted_days"))
+    days = _as_days(F.col("predictor")).alias("predicted_days")
+    return model.apply(examples).select("hadm_id", "split", "actual_days", days)
+
+
+def fit_stay_model(training: DataFrame) -> LinearModel:
+    """An adjustment is learned from three quarters of the stays, and kept if it lowers the error on the rest."""
+
+    def medians(*keys: str) -> DataFrame:
+        ranked = rank_values(value_counts(training, keys, "actual_days"), keys, "actual_days", like=training)
+        return ranked.groupBy(*keys).agg(median("actual_days").alias("days"))
+
+    overall = log((medians().first().days or 0) + OFFSET_DAYS)
+    of_types = as_effects(medians("admission_type"), "admission_type", F.log(F.col("days") + OFFSET_DAYS) - overall)
+    model = LinearModel(overall, {}, ["admission_type"], materialize(of_types))
+
+    actual, predictor, judges = F.col("actual_days"), F.col("predictor"), F.xxhash64("hadm_id") % 4 == 0
+    # Rounding leaves a few thousand different values at most, which bounds the state of the median.
+    usual_miss = F.median(F.round(F.log(actual + OFFSET_DAYS) - predictor, 2))
+    shrunk = usual_miss * F.count("*") / (F.count("*") + HALF_TRUST_STAYS)
+    saved = F.abs(_as_days(predictor) - actual) - F.abs(_as_days(predictor + F.col("effect")) - actual)
+    for feature in ADJUSTMENTS:
+        so_far = model.apply(training)
+        effects = materialize(so_far.where(~judges).groupBy(feature).agg(shrunk.alias("effect")))
+        (gain,) = look_up(so_far.where(judges), effects, [feature], "inner", nulls_match=True).agg(F.sum(saved)).first()
+        if (gain or 0) > 0:
+            both = model.effects.union(as_effects(effects, feature, F.col("effect")))
+            model = LinearModel(overall, {}, [*model.features, feature], both)
+    return model
 
 
 def train_stay_model(tables: Tables, folder: str) -> DataFrame:
     """Fit on the training split, store the model and its test error in `folder`, and predict all stays."""
     examples = materialize(admission_examples(tables))
-    model = LinearModel.fit(examples, ["age"], LinearRegression(solver="normal", regParam=1e-3), prior_labels=(1, 2))
+    model = fit_stay_model(examples.where(F.col("split") == TRAIN))
     predictions = predict_days(model, examples)
     errors = predictions.where(F.col("split") == TEST).selectExpr(
         "count(*) AS stays",
         "avg(abs(predicted_days - actual_days)) AS mean_absolute_error_days",
         "avg(int(predicted_days > actual_days)) AS share_overestimated",
     )
-    model.save(examples.sparkSession, folder, errors.first().asDict())
+    model.save(folder, errors.first().asDict())
     return predictions
 
 
 def length_of_stay_prediction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn to predict length of stay at admission, for bed planning and spotting likely long stays."""
     return train_stay_model(read_tables(spark, data_dir), output_dir or output_folder(spark, "stay-length"))
+
+
+def _as_days(predictor: Column) -> Column:
+    return F.greatest(F.round(F.exp(predictor) - OFFSET_DAYS, 12), F.lit(0.0))

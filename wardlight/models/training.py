@@ -4,26 +4,21 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.sources.folders import literal_glob
+from wardlight.operators.joins import look_up
+from wardlight.sources.folders import NewFolder, literal_glob
 from wardlight.sources.literals import small_table
 
 log = logging.getLogger(__name__)
 
 TRAIN, TEST = "train", "test"
 
-MAX_CATEGORIES = 512
-MIN_CATEGORY_ROWS = 5
-"""Rarer and unseen values, typing errors among them, get no coefficient of their own."""
-
 TYPICAL_AGE, AGE_SCALE = 60, 20
 
-_PRIOR_WEIGHT = 0.1
-_MODEL_SCHEMA = "intercept double, numbers map<string, double>, categories map<string, double>"
+EFFECTS_SCHEMA = "feature string, category string, effect double"
+_MODEL_SCHEMA = "intercept double, numbers map<string, double>, features array<string>, effects string"
 
 
 def split_by_patient() -> Column:
@@ -36,54 +31,41 @@ def age_feature() -> Column:
     return F.coalesce((F.col("anchor_age").cast("double") - TYPICAL_AGE) / AGE_SCALE, F.lit(0.0))
 
 
-def category_tokens(*names: str) -> Column:
-    """An array of `column=value`, ignoring case and padding."""
-    return F.array(*(F.concat_ws("=", F.lit(name), F.lower(F.trim(name))) for name in names))
-
-
 @dataclass(frozen=True)
 class LinearModel:
-    """Coefficients by name: readable by a person, and scored as a plain column expression."""
+    """A coefficient for each of the `numbers`, and an effect for every category of the `features` seen in training."""
 
     intercept: float
     numbers: Mapping[str, float]
-    categories: Mapping[str, float]
-
-    @classmethod
-    def fit(
-        cls, examples: DataFrame, numbers: Sequence[str], learner: Estimator, prior_labels: Sequence[float]
-    ) -> "LinearModel":
-        """Fit `learner` to the `label` of the training split, from the `categories` tokens and the `numbers`.
-
-        Each of `prior_labels` is added as a featureless example of slight weight. That weak prior keeps
-        the model defined when the split is empty or all its labels are equal.
-        """
-        featureless = {"categories": F.array().cast("array<string>"), **dict.fromkeys(numbers, F.lit(0.0))}
-        prior = small_table(examples.sparkSession, zip(prior_labels), "label double").withColumns(featureless)
-        training = examples.where(F.col("split") == TRAIN).select(*prior.columns)
-        weighted = training.withColumn("weight", F.lit(1.0)).union(prior.withColumn("weight", F.lit(_PRIOR_WEIGHT)))
-        stages = [
-            CountVectorizer(inputCol="categories", outputCol="seen", vocabSize=MAX_CATEGORIES, minDF=MIN_CATEGORY_ROWS),
-            VectorAssembler(inputCols=[*numbers, "seen"], outputCol="features"),
-            learner.setWeightCol("weight"),
-        ]
-        encoder, _, fitted = Pipeline(stages=stages).fit(weighted).stages
-        weights = fitted.coefficients.toArray().tolist()
-        return cls(fitted.intercept, dict(zip(numbers, weights)), dict(zip(encoder.vocabulary, weights[len(numbers):])))
+    features: Sequence[str]
+    effects: DataFrame
+    """A table, so there may be any number of categories. Null is one of them, and an unseen one has no effect."""
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LinearModel":
-        return cls(*spark.read.schema(_MODEL_SCHEMA).json(literal_glob(f"{folder}/model")).first())
-
-    def save(self, spark: SparkSession, folder: str, test_metrics: Mapping[str, float | None]) -> None:
-        """Store the model and its figures on the test split as one JSON record under `model`."""
-        record = (self.intercept, self.numbers, self.categories, test_metrics)
+        *coefficients, effects = spark.read.schema(_MODEL_SCHEMA).json(literal_glob(f"{folder}/model")).first()
+        return cls(*coefficients, spark.read.schema(EFFECTS_SCHEMA).parquet(literal_glob(f"{folder}/{effects}")))
+
+    def save(self, folder: str, test_metrics: Mapping[str, float | None]) -> None:
+        """Store the effects in a new table, and under `model` one JSON record that names it and holds the rest."""
+        spark = self.effects.sparkSession
+        effects = NewFolder(spark, folder, "effects")
+        self.effects.write.mode("append").parquet(effects.uri)
+        record = (self.intercept, self.numbers, self.features, effects.name, test_metrics)
         stored = small_table(spark, [record], f"{_MODEL_SCHEMA}, test_metrics map<string, double>")
         stored.write.mode("overwrite").json(f"{folder}/model")
         log.info("Stored a model in %s; on the test split: %s", folder, test_metrics)
 
-    def value(self) -> Column:
-        """The linear predictor of an example."""
-        weights = F.map_from_arrays(F.lit(["", *self.categories]), F.lit([0.0, *self.categories.values()]))
-        of_numbers = sum((F.col(name) * weight for name, weight in self.numbers.items()), F.lit(self.intercept))
-        return F.aggregate("categories", of_numbers, lambda total, token: total + F.zeroifnull(weights[token]))
+    def apply(self, examples: DataFrame) -> DataFrame:
+        """Add each example's linear `predictor`."""
+        value = sum((F.col(name) * weight for name, weight in self.numbers.items()), F.lit(self.intercept))
+        rows = examples.withColumn("predictor", value)
+        for feature in self.features:
+            own = self.effects.where(F.col("feature") == feature).select(F.col("category").alias(feature), "effect")
+            rows = look_up(rows, own, [feature], nulls_match=True)
+            rows = rows.withColumn("predictor", F.col("predictor") + F.zeroifnull("effect")).drop("effect")
+        return rows
+
+
+def as_effects(categories: DataFrame, feature: str, effect: Column) -> DataFrame:
+    return categories.select(F.lit(feature).alias("feature"), F.col(feature).alias("category"), effect.alias("effect"))

@@ -11,7 +11,7 @@ MAX_GRID_CELLS = 65_536
 
 _FINEST_GRID = 2**20
 _RESTARTS = 12
-_MAX_PASSES = 100
+_MAX_PASSES = 1000
 _SETTLED_SHARE = 0.002
 
 
@@ -21,6 +21,7 @@ def k_means(points: DataFrame, features: Sequence[str], weight: str, clusters: i
     A single k-means run often ends in a poor optimum, and restarts over a large table are costly. So
     Spark first sums the points into a coarse grid, the restarts run on that bounded summary, and
     Lloyd's passes over all points then refine the best centres until hardly any point changes sides.
+    Unsettled centres are never returned: that is an error.
     Clusters are numbered from 0 by the sum of their starting centre's coordinates.
     """
     cells, cell_weights = _grid_summary(points, features, weight)
@@ -36,7 +37,7 @@ def k_means(points: DataFrame, features: Sequence[str], weight: str, clusters: i
             centres[cluster] = mean
         if sum(group[2] for group in groups) <= _SETTLED_SHARE * sum(group[1] for group in groups):
             return before
-    return assigned
+    raise RuntimeError(f"The clusters did not settle in {_MAX_PASSES} passes.")
 
 
 def _grid_summary(points: DataFrame, features: Sequence[str], weight: str) -> tuple[np.ndarray, np.ndarray]:

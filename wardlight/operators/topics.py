@@ -4,126 +4,173 @@ A document has one mix of topics, and a topic has a word distribution for each v
 vocabulary a word is from therefore says nothing about its topic, and documents that use several of
 them line the topics up. An ordinary topic model would spend its topics on telling vocabularies apart.
 
-Documents have an array `words` of row numbers into the model, a words-by-topics matrix.
-What runs in tasks is written as closures, which are sent by value, so executors need no copy of this package.
+A word is a 64-bit hash whose lowest two bits name its vocabulary. The model is a table of `word` and
+`weights`, of any size: each block of documents is sent the rows of its own words only.
 """
 
-from collections.abc import Callable, Iterator
+import sys
+from collections.abc import Callable
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MAX_CELLS = 24_000_000
-_CANDIDATES_PER_TOPIC = 6
-_MIX_STEPS = 6
-_MIX_PRIOR, _WORD_PRIOR = 0.01, 0.001
+from wardlight.operators.joins import look_up
+from wardlight.operators.lineage import materialize
 
-WordWeights = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
-"""From the words of some documents, the documents' lengths and a broadcast array: a row of weights per word."""
+# Task code travels with the job, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+VOCABULARIES = 4
 
-def max_words(topics: int) -> int:
-    """The largest vocabulary whose matrices, which are collected and broadcast, stay under 200 MB."""
-    return _MAX_CELLS // (topics * _CANDIDATES_PER_TOPIC)
+_BLOCK_WORDS, _CANDIDATES_AT_ONCE = 200_000, 20_000
+_MIX_PRIOR, _WORD_PRIOR, _CHANCE_SIGHTINGS = 0.01, 0.001, 20
+_MIX_TOLERANCE = 0.01
 
 
-def fit_topics(
-    documents: DataFrame, frequencies: np.ndarray, vocabularies: np.ndarray, topics: int, passes: int
-) -> np.ndarray:
-    """Expectation maximisation over non-empty documents. `frequencies` and `vocabularies` are per word."""
-    if not len(frequencies):
-        return np.zeros((0, topics))
-    model = _starting_topics(documents, frequencies, vocabularies, topics)
-    for _ in range(passes):
-        model = _normalised(_sum_per_word(documents, _topic_shares(), model, model.shape), vocabularies)
-    return model
+class Corpus:
+    """Documents with a whole-number `key` and an array of distinct `words`, stored in blocks of bounded size."""
 
+    def __init__(self, documents: DataFrame):
+        documents = materialize(documents.where(F.size("words") > 0))
+        self.size = documents.agg(F.sum(F.size("words"))).first()[0] or 0
+        blocks = max(ceil(self.size / _BLOCK_WORDS), documents.sparkSession.sparkContext.defaultParallelism)
+        self.documents = documents.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)))
+        self.uses = materialize(self.documents.select("block", F.explode("words").alias("word")).groupBy(1, 2).count())
 
-def topic_mixes(documents: DataFrame, key: str, model: np.ndarray) -> DataFrame:
-    """Each document's whole-number `key` and its `mix`, topic shares that add up to 1 and are even without words."""
-    names, shares_of = _column_names(model.shape[1]), _topic_shares()
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    def per_block(self, model: DataFrame, compute: Callable[["_Block"], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+        """The `key` and `weights` of each row that `compute` makes of a block and its words' rows of `model`."""
 
-    def mixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, lengths = batch["words"].flatten().to_numpy(), batch["words"].value_lengths().to_numpy()
-            sums, filled = np.ones((len(lengths), len(names))), lengths[lengths > 0]
-            sums[lengths > 0] = np.add.reduceat(shares_of(words, filled, shared.value), np.cumsum(filled) - filled)
-            yield pa.record_batch([batch[key], *(sums / sums.sum(axis=1, keepdims=True)).T], [key, *names])
+        def run(documents: pa.Table, rows: pa.Table) -> pa.Table:
+            keys, values = compute(_Block(documents, rows.sort_by("word")))
+            offsets = pa.array(np.arange(len(keys) + 1) * values.shape[1], pa.int32())
+            return pa.table({"key": keys, "weights": pa.ListArray.from_arrays(offsets, values.ravel())})
 
-    return documents.mapInArrow(mixes, _schema(key, names)).select(key, F.array(*names).alias("mix"))
+        needed = look_up(self.uses.select("block", "word"), model, ["word"]).groupBy("block")
+        return self.documents.groupBy("block").cogroup(needed).applyInArrow(run, "key long, weights array<double>")
 
 
-def _starting_topics(
-    documents: DataFrame, frequencies: np.ndarray, vocabularies: np.ndarray, topics: int
-) -> np.ndarray:
-    """Start each topic from the company that one common word keeps (the anchors of Arora and others, 2013).
+def fit_topics(corpus: Corpus, topics: int, tolerance: float) -> DataFrame:
+    """Expectation maximisation, until a pass raises the log-likelihood by no more than `tolerance` a word."""
 
-    That company spans the vocabularies from the outset, where a random start often pairs unrelated
-    halves for good. Each next anchor is the word whose company the earlier ones explain least.
-    """
-    common = np.argsort(-frequencies, kind="stable")[:2 * _CANDIDATES_PER_TOPIC * topics]
-    candidates = common[:_CANDIDATES_PER_TOPIC * topics]
-
-    def beside_candidates(words: np.ndarray, lengths: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        in_document = np.logical_or.reduceat(words[:, None] == wanted, np.cumsum(lengths) - lengths)
-        return np.repeat(in_document, lengths, axis=0) & (words[:, None] != wanted)
-
-    together = _sum_per_word(documents, beside_candidates, candidates, (len(frequencies), len(candidates)))
-    company, usual = _normalised(together, vocabularies), _normalised(frequencies[:, None], vocabularies)
-    unexplained, anchors = ((company - usual) / np.sqrt(usual))[common], []
-    for _ in range(topics):
-        sizes = np.linalg.norm(unexplained, axis=0)
-        anchors.append(sizes.argmax())
-        direction = unexplained[:, anchors[-1]] / (sizes.max() or 1.0)
-        unexplained = unexplained - np.outer(direction, direction @ unexplained)
-    return _normalised(company[:, anchors] ** 2 / usual * frequencies.sum() / topics, vocabularies)
-
-
-def _topic_shares() -> WordWeights:
-    def shares_of(words: np.ndarray, lengths: np.ndarray, model: np.ndarray) -> np.ndarray:
-        starts, likelihood = np.cumsum(lengths) - lengths, model.astype(np.float32)[words]
-        mixes = np.ones((len(lengths), model.shape[1]), np.float32)
-        for _ in range(_MIX_STEPS):
-            shares = likelihood * np.repeat(mixes, lengths, axis=0)
-            shares /= shares.sum(axis=1, keepdims=True)
-            mixes = np.add.reduceat(shares, starts) + _MIX_PRIOR
-        return shares
-
-    return shares_of
-
-
-def _sum_per_word(documents: DataFrame, weigh: WordWeights, argument: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-    """One pass: every task adds up the weights of its own documents' words, and Spark adds up the tasks."""
-    names, shared = _column_names(shape[1]), documents.sparkSession.sparkContext.broadcast(argument)
-
-    def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(shape[::-1])
-        for batch in batches:
-            words, lengths = batch["words"].flatten().to_numpy(), batch["words"].value_lengths().to_numpy()
-            totals += [np.bincount(words, weights, shape[0]) for weights in weigh(words, lengths, shared.value).T]
-        used = np.flatnonzero(totals.any(axis=0))
-        yield pa.record_batch([used, *totals[:, used]], ["word", *names])
-
-    summed = documents.mapInArrow(task_totals, _schema("word", names)).groupBy("word").sum(*names).toArrow()
-    shared.destroy()
-    result = np.zeros(shape)
-    result[summed["word"].to_numpy()] = np.column_stack([column.to_numpy() for column in summed.columns[1:]])
-    return result
-
-
-def _normalised(counts: np.ndarray, vocabularies: np.ndarray) -> np.ndarray:
-    model = counts + _WORD_PRIOR
-    for vocabulary in np.unique(vocabularies):
-        model[vocabularies == vocabulary] /= model[vocabularies == vocabulary].sum(axis=0)
+    def expected_counts(block: _Block) -> tuple[np.ndarray, np.ndarray]:
+        joint = block.weights * block.for_each_word(block.mixes())
+        likelihood = joint.sum(axis=1, keepdims=True)
+        return block.distinct, block.per_word(np.hstack([joint / likelihood, np.log(likelihood)]))
+
+    (model, _), fit, before = _normalised(_starting_counts(corpus, topics), topics), -inf, None
+    while before is None or fit - before > tolerance * corpus.size:
+        counts = _summed(corpus.per_block(model, expected_counts), topics + 1)
+        before, (model, fit) = fit, _normalised(counts, topics)
     return model
 
 
-def _column_names(count: int) -> list[str]:
-    return [f"weight_{number}" for number in range(count)]
+def topic_mixes(corpus: Corpus, model: DataFrame) -> DataFrame:
+    """Each document's `key` and its `mix`, topic shares that add up to 1. The model must know all its words."""
+    return corpus.per_block(model, lambda block: (block.keys, block.mixes())).toDF("key", "mix")
+
+
+def vocabulary_of(word: str) -> Column:
+    return F.pmod(word, F.lit(VOCABULARIES)).cast("int")
+
+
+class _Block:
+    def __init__(self, documents: pa.Table, rows: pa.Table):
+        words = documents["words"].combine_chunks()
+        self.keys, self.lengths = documents["key"].to_numpy(), words.value_lengths().to_numpy()
+        self.distinct = rows["word"].to_numpy()
+        self.numbers = self.distinct.searchsorted(words.flatten().to_numpy())
+        self.weights = _as_matrix(rows)[self.numbers]
 
+    def for_each_word(self, per_document: np.ndarray) -> np.ndarray:
+        return per_document.repeat(self.lengths, axis=0)
+
+    def per_word(self, values: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.bincount(self.numbers, column) for column in values.T])
+
+    def mixes(self) -> np.ndarray:
+        """Each document is refined until none of its topics gains or loses more than a hundredth of a word."""
+        mixes = np.ones((len(self.keys), self.weights.shape[1]))
+        unsettled, lengths, weights = np.arange(len(self.keys)), self.lengths, self.weights
+        while len(unsettled):
+            shares = weights * mixes[unsettled].repeat(lengths, axis=0)
+            refined = _per_document(shares / shares.sum(axis=1, keepdims=True), lengths) + _MIX_PRIOR
+            moving = np.abs(refined - mixes[unsettled]).max(axis=1) > _MIX_TOLERANCE
+            mixes[unsettled] = refined
+            unsettled, lengths, weights = unsettled[moving], lengths[moving], weights[moving.repeat(lengths)]
+        return mixes / mixes.sum(axis=1, keepdims=True)
+
+
+def _starting_counts(corpus: Corpus, topics: int) -> DataFrame:
+    """Start each topic from the company that one word keeps (the anchors of Arora and others, 2013).
+
+    That company spans the vocabularies from the outset, where a random start often pairs unrelated
+    halves for good. Every word competes, by a random projection of its company that is scaled as in
+    correspondence analysis, so a close circle of rare words stands out as much as one of common words.
+    """
 
-def _schema(key: str, names: list[str]) -> str:
-    return ", ".join([f"{key} bigint", *(f"{name} double" for name in names)])
+    def company(block: _Block) -> tuple[np.ndarray, np.ndarray]:
+        words, parts = block.distinct[block.numbers], []
+        signs = (np.unpackbits(words.view(np.uint8), bitorder="little").reshape(-1, 64)[:, 16:] - 0.5) * block.weights
+        for vocabulary in range(VOCABULARIES):
+            own = signs * (words % VOCABULARIES == vocabulary)[:, None]
+            # A word counts half in its own company, or the members of a small circle would not look alike.
+            others = block.for_each_word(_per_document(own, block.lengths)) - own / 2
+            parts.append(block.per_word(others * block.weights / block.for_each_word(block.lengths[:, None])))
+        return block.distinct, np.hstack(parts)
+
+    def best_of(rows: pa.Table) -> pa.Table:
+        return _least_alike(rows.sort_by("word"), topics)
+
+    frequencies = materialize(corpus.uses.groupBy("word").agg(F.sum("count").alias("count")))
+    rarity = frequencies.select("word", F.array(F.pow(F.col("count") + _CHANCE_SIGHTINGS, -0.5)).alias("weights"))
+    candidates = _summed(corpus.per_block(rarity, company), 48 * VOCABULARIES)
+    heats = max(ceil(frequencies.count() / _CANDIDATES_AT_ONCE), 1)
+    while heats:
+        candidates = candidates.withColumn("heat", F.pmod(F.xxhash64("word", F.lit(heats)), F.lit(heats)))
+        candidates = candidates.groupBy("heat").applyInArrow(best_of, "word long, weights array<double>, heat long")
+        heats = min(ceil(heats * topics / _CANDIDATES_AT_ONCE), heats - 1)
+    anchors = sorted(word for (word,) in candidates.select("word").collect())
+
+    beside = [F.array_contains("words", anchor) for anchor in anchors] + [F.lit(False)] * (topics - len(anchors))
+    marked = corpus.documents.withColumn("weights", F.array(*beside).cast("array<double>"))
+    together = _summed(marked.select(F.explode("words").alias("key"), "weights"), topics).join(frequencies, "word")
+    return together.select("word", F.transform("weights", lambda shared: shared**2 / F.col("count")).alias("weights"))
+
+
+def _least_alike(rows: pa.Table, count: int) -> pa.Table:
+    """Each next word is the one whose company, vocabulary by vocabulary, the earlier ones explain least."""
+    unexplained, chosen = _as_matrix(rows).reshape(len(rows), VOCABULARIES, -1), []
+    for _ in range(min(count, len(rows))):
+        sizes = (unexplained**2).sum(axis=(1, 2))
+        sizes[chosen] = -1
+        chosen.append(sizes.argmax())
+        own = unexplained[chosen[-1]]
+        own = own / np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-12)
+        unexplained = unexplained - (unexplained * own).sum(axis=2, keepdims=True) * own
+    return rows.take(chosen)
+
+
+def _summed(rows: DataFrame, width: int) -> DataFrame:
+    totals = ", ".join(f"sum(get(weights, {place}))" for place in range(width))
+    return rows.groupBy(F.col("key").alias("word")).agg(F.expr(f"array({totals})").alias("weights"))
+
+
+def _normalised(counts: DataFrame, topics: int) -> tuple[DataFrame, float]:
+    """The first `topics` counts as a distribution within each vocabulary, and the total of any further one."""
+    counts = materialize(counts).select("word", F.transform("weights", lambda n: n + _WORD_PRIOR).alias("weights"))
+    totals = dict(_summed(counts.withColumn("key", vocabulary_of("word")), topics + 1).collect())
+    own = F.lit([totals.get(number, [1.0] * topics)[:topics] for number in range(VOCABULARIES)])[vocabulary_of("word")]
+    shares = F.zip_with(F.slice("weights", 1, topics), own, lambda count, total: count / total)
+    return counts.withColumn("weights", shares), sum(total[topics] or 0 for total in totals.values())
+
+
+def _per_document(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, np.cumsum(lengths) - lengths)
+
+
+def _as_matrix(rows: pa.Table) -> np.ndarray:
+    return rows["weights"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
