@@ -20,7 +20,7 @@ from wardlight.plans.views.statements import VIEWS
 from wardlight.sources.catalog import Namespaces, read_catalog_tables
 from wardlight.sources.csv_files import read_output
 from wardlight.sources.parquet import read_table
-from wardlight.sources.schemas import HOSPITAL_TABLES
+from wardlight.sources.schemas import HOSPITAL_TABLES, InputError
 
 
 @pytest.fixture(scope="module")
@@ -121,6 +121,17 @@ def test_warehouse_and_views(spark, tmp_path, raw_dir, read_dir):
     assert_matches_sql(summarize_admissions(tables), definition("admissions_summary"), read_dir)
     for view in VIEWS:
         assert_matches_sql(spark.sql(f"SELECT * FROM {namespaces.qualify(view)}"), definition(f"view_{view}"), read_dir)
+    with pytest.raises(InputError, match="in use"):
+        publish_analytics_views(spark, read_dir, namespaces)
+
+
+def test_views_keep_their_names_and_follow_the_folder_last_published(spark, tmp_path, awkward_rows):
+    namespaces = {space.name for space in spark.catalog.listDatabases()}
+    for count in (3, 5):
+        data_dir = write_tables(tmp_path / f"it's {count}", admissions=awkward_rows["admissions"][:count])
+        publish_analytics_views(spark, data_dir)
+        assert spark.sql("SELECT * FROM analytics.admission_mortality_flags").count() == count
+    assert {space.name for space in spark.catalog.listDatabases()} == namespaces | {"analytics", "hosp", "icu"}
 
 
 def test_publishing_views_twice_changes_nothing(spark, typical):

@@ -1,17 +1,20 @@
 """Properties of the physical plans that decide whether they hold up on large tables."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
 
 from tests.compare import assert_matches_sql
+from tests.made_up import write_tables
 from tests.test_definitions import QUERIES
 from wardlight.definitions import definition
 from wardlight.plans.quality.single_checks import view_check_orphan_icu_hadm_id
 from wardlight.plans.reports.activity import diagnosis_rollup, with_activity
 from wardlight.plans.reports.admissions import admission_outcomes_summary
+from wardlight.plans.views.frames import view_admissions_summary
 from wardlight.sources.folders import CHECKPOINT_SETTING, scratch_folder, shared_folder
 
 PLANS = [name for name, query in QUERIES.items() if query.__module__.startswith("wardlight.plans")]
@@ -48,6 +51,22 @@ def test_one_check_of_the_view_reads_only_its_own_tables(spark, typical, plan_of
     }
 
 
+def test_the_summary_view_scans_admissions_twice_and_other_tables_once(spark, typical, configure, plan_of):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(view_admissions_summary(spark, typical))
+    scans = Counter(re.findall(r"(\w+)\.parquet", plan))
+    assert scans == {"admissions": 2, "patients": 1, "icustays": 1, "diagnoses_icd": 1, "labevents": 1}
+    assert plan.count("Exchange") <= 13
+
+
+def test_the_copies_of_one_admission_are_made_by_many_tasks(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    data_dir = write_tables(tmp_path, admissions=[{"subject_id": 1, "hadm_id": 1}] * 150)
+    tasks = view_admissions_summary(spark, data_dir).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [row["count"] for row in tasks.collect()]
+    assert sum(sizes) == 150**3 and max(sizes) < 150**3 / 4
+
+
 def test_spark_can_split_a_hot_key_in_the_join_to_a_rollup(spark, configure, plan_of):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)

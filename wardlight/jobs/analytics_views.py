@@ -1,5 +1,9 @@
 """Publishing the nine analytics views for SQL users."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +12,8 @@ from wardlight.plans.views.frames import sources_of
 from wardlight.plans.views.statements import CORRECTED_VIEWS, VIEWS
 from wardlight.sources.catalog import Namespaces, attach_tables, create_namespaces
 
+_PUBLISHING = Lock()
+
 
 def publish_views(spark: SparkSession, namespaces: Namespaces = Namespaces(), corrected: bool = False) -> None:
     """Create or replace the views over the catalog's base tables. They store no rows, so changes show at once."""
@@ -28,19 +34,25 @@ def describe_views(spark: SparkSession, namespaces: Namespaces = Namespaces()) -
     return stack(map(describe, VIEWS))
 
 
-def publish_analytics_views(spark: SparkSession, data_dir: str, namespaces: Namespaces | None = None) -> DataFrame:
-    """Publish the views over a folder of Parquet tables, by default under new names, and describe them."""
-    return describe_views(spark, _publish_over_folder(spark, data_dir, namespaces))
+def publish_analytics_views(spark: SparkSession, data_dir: str, namespaces: Namespaces = Namespaces()) -> DataFrame:
+    """Publish the views over a folder of Parquet tables, by default as `analytics.<view>`, and describe them."""
+    with _published_over(spark, data_dir, namespaces):
+        return describe_views(spark, namespaces)
 
 
-def query_published_view(spark: SparkSession, data_dir: str, view: str = "admissions_summary") -> DataFrame:
-    """Publish the views over a folder of Parquet tables under new names, and read one of them by its name."""
-    return spark.table(_publish_over_folder(spark, data_dir).qualify(view))
+def query_published_view(
+    spark: SparkSession, data_dir: str, view: str = "admissions_summary", namespaces: Namespaces = Namespaces()
+) -> DataFrame:
+    """Publish the views over a folder of Parquet tables, and read one of them by its name."""
+    with _published_over(spark, data_dir, namespaces):
+        return spark.table(namespaces.qualify(view))
 
 
-def _publish_over_folder(spark: SparkSession, data_dir: str, namespaces: Namespaces | None = None) -> Namespaces:
-    namespaces = namespaces or Namespaces.unique()
+@contextmanager
+def _published_over(spark: SparkSession, data_dir: str, namespaces: Namespaces) -> Iterator[None]:
+    """Within the block, no other thread can point the names at another folder."""
     base_tables = {source for view in VIEWS for source in sources_of(view)} - VIEWS.keys()
-    attach_tables(spark, data_dir, namespaces, sorted(base_tables))
-    publish_views(spark, namespaces)
-    return namespaces
+    with _PUBLISHING:
+        attach_tables(spark, data_dir, namespaces, sorted(base_tables))
+        publish_views(spark, namespaces)
+        yield

@@ -15,30 +15,126 @@ from wardlight.functions.times import SECONDS_PER_DAY
 
 _ABNORMAL = "count_if(lower(flag) = 'abnormal')"
 _NO_VALUE = "count_if(nanvl(valuenum, NULL) IS NULL)"
+_SECONDS = "CAST(dischtime - admittime AS DECIMAL(20, 6))"
+_LOS_DAYS = f"CAST(round({_SECONDS} / {SECONDS_PER_DAY}, 2) AS DOUBLE) AS los_days"
+_LONG_FLAG = f"if({_SECONDS} >= {LONG_STAY_DAYS * SECONDS_PER_DAY}, 1, 0) AS long_los_flag"
+_DEATH_FLAG = "coalesce(hospital_expire_flag, 0) AS mortality_flag"
+
+_ICU_SPAN = {"first_icu_intime": "min(intime)", "last_icu_outtime": "max(outtime)"}
+_CHUNK = 256
+
+# Each child table's totals for one admission id.
+_CHILD_TOTALS = {
+    "icustays": {"stays": "count(DISTINCT stay_id)", "days": "sum(nanvl(los, NULL))"},
+    "diagnoses_icd": {"coded": "count(icd_code)"},
+    "labevents": {"identified": "count(itemid)", "abnormal": _ABNORMAL, "no_value": _NO_VALUE},
+}
+
 
+def _aliased(columns: dict[str, str]) -> str:
+    return ", ".join(f"{value} AS {name}" for name, value in columns.items())
 
-def _per_admission(columns: str, child: str, totals: str) -> str:
-    """`columns` for each patient and admission id, from its `copies` and the `totals` of its child rows."""
+
+def _per_admission(measures: dict[str, str], child: str, **times: str) -> str:
+    """For each patient and admission id: `measures` of its `copies` and its child totals, and more aggregates."""
     return f"""
-        SELECT subject_id, hadm_id, {columns}
+        SELECT subject_id, hadm_id, {_aliased(measures | {name: name for name in times})}
         FROM (SELECT subject_id, hadm_id, count(*) AS copies FROM {{admissions}} GROUP BY subject_id, hadm_id)
         LEFT JOIN (
-            SELECT hadm_id AS child_hadm_id, {totals} FROM {{{child}}} WHERE hadm_id IS NOT NULL GROUP BY hadm_id
+            SELECT hadm_id AS child_hadm_id, {_aliased(_CHILD_TOTALS[child] | times)}
+            FROM {{{child}}} WHERE hadm_id IS NOT NULL GROUP BY hadm_id
         ) ON hadm_id <=> child_hadm_id
     """
 
 
+def _icu_measures(copies: str) -> dict[str, str]:
+    return {
+        "icu_flag": "if(stays > 0, 1, 0)",
+        "icu_stay_count": "coalesce(stays, 0)",
+        "total_icu_los_days": f"if(days IS NULL, 0D, {round_decimal_sql(f'{copies} * days')})",
+    }
+
+
+def _diagnosis_measures(copies: str) -> dict[str, str]:
+    return {"diagnosis_count": f"{copies} * coalesce(coded, 0)"}
+
+
+def _lab_measures(copies: str, missing_without_labs: int) -> dict[str, str]:
+    return {
+        "lab_event_count": f"{copies} * coalesce(identified, 0)",
+        "abnormal_lab_count": f"{copies} * coalesce(abnormal, 0)",
+        "missing_numeric_lab_value_count": f"{copies} * coalesce(no_value, {missing_without_labs})",
+    }
+
+
 def _lab_activity(missing_without_labs: int) -> str:
-    return _per_admission(
-        f"""copies * coalesce(identified, 0) AS lab_event_count,
-            copies * coalesce(abnormal, 0) AS abnormal_lab_count,
-            copies * coalesce(no_value, {missing_without_labs}) AS missing_numeric_lab_value_count,
-            first_lab_charttime,
-            last_lab_charttime""",
-        "labevents",
-        f"""count(itemid) AS identified, {_ABNORMAL} AS abnormal, {_NO_VALUE} AS no_value,
-            min(charttime) AS first_lab_charttime, max(charttime) AS last_lab_charttime""",
+    span = {"first_lab_charttime": "min(charttime)", "last_lab_charttime": "max(charttime)"}
+    return _per_admission(_lab_measures("copies", missing_without_labs), "labevents", **span)
+
+
+def _admissions_summary(missing_without_labs: int) -> str:
+    """Each admission row with every combination of its matches in `patients` and the five views by admission.
+
+    The views are not joined, since n rows with one id would build n * n * n rows in one task. One pass
+    counts each id's different lengths, death flags and numbers of rows per patient, which settle what the
+    views hold. Those are combined with their counts, and copies are made last, in chunks spread over tasks.
+    """
+    totals = [name for own in _CHILD_TOTALS.values() for name in own]
+    children = " UNION ALL ".join(
+        f"SELECT hadm_id, NULL, NULL, {_aliased(dict.fromkeys(totals, 'NULL') | own)} "
+        f"FROM {{{child}}} WHERE hadm_id IS NOT NULL GROUP BY hadm_id"
+        for child, own in _CHILD_TOTALS.items()
     )
+    measures = _icu_measures("icu.n") | _diagnosis_measures("coding.n") | _lab_measures("labs.n", missing_without_labs)
+    return f"""
+        WITH tallies AS (
+            SELECT hadm_id, grouping(los_days) + grouping(subject_id) * 2 AS kind,
+                   los_days, long_los_flag, mortality_flag, count(*) AS n
+            FROM (SELECT *, {_LOS_DAYS}, {_LONG_FLAG}, {_DEATH_FLAG} FROM {{admissions}} WHERE hadm_id IS NOT NULL)
+            GROUP BY hadm_id, GROUPING SETS ((subject_id), (los_days, long_los_flag), (mortality_flag))
+        ),
+        measured AS (
+            SELECT hadm_id AS measured_id, {_aliased({name: f"max({name})" for name in totals})},
+                   collect_list(if(kind = 1, choice, NULL)) AS entries,
+                   collect_list(if(kind = 2, choice, NULL)) AS lengths,
+                   collect_list(if(kind = 3, choice, NULL)) AS deaths
+            FROM (
+                SELECT hadm_id, kind,
+                       struct(los_days, long_los_flag, mortality_flag, n, count(*) AS patients) AS choice,
+                       {_aliased(dict.fromkeys(totals, "NULL"))}
+                FROM tallies GROUP BY hadm_id, kind, los_days, long_los_flag, mortality_flag, n
+                UNION ALL {children}
+            )
+            GROUP BY hadm_id
+        ),
+        people AS (
+            SELECT subject_id AS person_id, gender, anchor_age, count(*) AS alike
+            FROM {{patients}} WHERE subject_id IS NOT NULL GROUP BY ALL
+        ),
+        counted AS (
+            SELECT subject_id, hadm_id, gender, anchor_age, admittime, dischtime,
+                   stay.los_days, stay.long_los_flag, death.mortality_flag,
+                   {_aliased({name: f"if(hadm_id IS NULL, NULL, {value})" for name, value in measures.items()})},
+                   admission_type, admission_location, discharge_location, insurance, language, marital_status, race,
+                   nvl(alike, 1) * nvl(stay.n * death.n * icu.patients * coding.patients * labs.patients, 1) AS copies
+            FROM {{admissions}}
+            LEFT JOIN people ON subject_id <=> person_id
+            LEFT JOIN measured ON hadm_id <=> measured_id
+            LATERAL VIEW OUTER explode(lengths) AS stay
+            LATERAL VIEW OUTER explode(deaths) AS death
+            LATERAL VIEW OUTER explode(entries) AS icu
+            LATERAL VIEW OUTER explode(entries) AS coding
+            LATERAL VIEW OUTER explode(entries) AS labs
+        ),
+        chunks AS (
+            SELECT /*+ REBALANCE(hadm_id, admittime, los_days, chunk) */ * EXCEPT (block)
+            FROM counted
+            LATERAL VIEW explode(sequence(1, copies, {_CHUNK**3})) AS block
+            LATERAL VIEW explode(sequence(block, least(block + {_CHUNK**3 - 1}, copies), {_CHUNK})) AS chunk
+        )
+        SELECT * EXCEPT (copies, chunk, copy)
+        FROM chunks LATERAL VIEW explode(sequence(chunk, least(chunk + {_CHUNK - 1}, copies))) AS copy
+    """
 
 
 def _with_reach(table: str, keys: str, **totals: str) -> str:
@@ -91,54 +187,18 @@ VIEW_CHECKS = (
 
 VIEWS = {
     "admission_length_of_stay": f"""
-        SELECT * EXCEPT (seconds),
-               CAST(round(seconds / {SECONDS_PER_DAY}, 2) AS DOUBLE) AS los_days,
-               if(seconds < 0, 1, 0) AS negative_los_flag,
-               if(seconds >= {LONG_STAY_DAYS * SECONDS_PER_DAY}, 1, 0) AS long_los_flag
-        FROM (
-            SELECT subject_id, hadm_id, admittime, dischtime, CAST(dischtime - admittime AS DECIMAL(20, 6)) AS seconds
-            FROM {{admissions}}
-        )
+        SELECT subject_id, hadm_id, admittime, dischtime,
+               {_LOS_DAYS}, if({_SECONDS} < 0, 1, 0) AS negative_los_flag, {_LONG_FLAG}
+        FROM {{admissions}}
     """,
-    "admission_mortality_flags": """
-        SELECT subject_id, hadm_id, coalesce(hospital_expire_flag, 0) AS mortality_flag FROM {admissions}
+    "admission_mortality_flags": f"SELECT subject_id, hadm_id, {_DEATH_FLAG} FROM {{admissions}}",
+    "admission_icu_flags": f"""
+        SELECT subject_id, hadm_id, icu_flag, icu_stay_count, first_icu_intime, last_icu_outtime, total_icu_los_days
+        FROM ({_per_admission(_icu_measures("copies"), "icustays", **_ICU_SPAN)})
     """,
-    "admission_icu_flags": _per_admission(
-        f"""if(stays > 0, 1, 0) AS icu_flag,
-            coalesce(stays, 0) AS icu_stay_count,
-            first_icu_intime,
-            last_icu_outtime,
-            if(days IS NULL, 0D, {round_decimal_sql("copies * days")}) AS total_icu_los_days""",
-        "icustays",
-        """count(DISTINCT stay_id) AS stays, sum(nanvl(los, NULL)) AS days,
-           min(intime) AS first_icu_intime, max(outtime) AS last_icu_outtime""",
-    ),
-    "admission_diagnosis_counts": _per_admission(
-        "copies * coalesce(coded, 0) AS diagnosis_count", "diagnoses_icd", "count(icd_code) AS coded"
-    ),
+    "admission_diagnosis_counts": _per_admission(_diagnosis_measures("copies"), "diagnoses_icd"),
     "admission_lab_summary": _lab_activity(missing_without_labs=1),
-    "admissions_summary": """
-        WITH measures AS (
-            SELECT * EXCEPT (hadm_id), hadm_id AS measured_hadm_id
-            FROM (SELECT hadm_id, los_days, long_los_flag FROM {admission_length_of_stay})
-            JOIN (SELECT hadm_id, mortality_flag FROM {admission_mortality_flags}) USING (hadm_id)
-            JOIN (SELECT * EXCEPT (subject_id) FROM {admission_icu_flags}) USING (hadm_id)
-            JOIN (SELECT * EXCEPT (subject_id) FROM {admission_diagnosis_counts}) USING (hadm_id)
-            JOIN (SELECT * EXCEPT (subject_id) FROM {admission_lab_summary}) USING (hadm_id)
-        ),
-        people AS (
-            SELECT subject_id AS person_id, gender, anchor_age, count(*) AS copies
-            FROM {patients} WHERE subject_id IS NOT NULL GROUP BY ALL
-        )
-        SELECT subject_id, hadm_id, gender, anchor_age, admittime, dischtime, los_days, long_los_flag, mortality_flag,
-               icu_flag, icu_stay_count, total_icu_los_days, diagnosis_count, lab_event_count, abnormal_lab_count,
-               missing_numeric_lab_value_count, admission_type, admission_location, discharge_location, insurance,
-               language, marital_status, race
-        FROM {admissions}
-        LEFT JOIN people ON subject_id <=> person_id
-        LEFT JOIN measures ON hadm_id <=> measured_hadm_id
-        LATERAL VIEW explode(sequence(1, coalesce(copies, 1))) repeats
-    """,
+    "admissions_summary": _admissions_summary(missing_without_labs=1),
     "diagnosis_profile": f"""
         SELECT icd_code, icd_version, long_title, events * coalesce(copies, 1) AS diagnosis_rows,
                distinct_admissions, distinct_patients
@@ -161,5 +221,8 @@ VIEWS = {
     ),
 }
 
-CORRECTED_VIEWS = VIEWS | {"admission_lab_summary": _lab_activity(missing_without_labs=0)}
+CORRECTED_VIEWS = VIEWS | {
+    "admission_lab_summary": _lab_activity(missing_without_labs=0),
+    "admissions_summary": _admissions_summary(missing_without_labs=0),
+}
 """By default an admission without any lab result shows one missing value. Here it shows none."""

@@ -1,5 +1,6 @@
 """The hospital tables under qualified names in Spark's catalog, with admission times typed."""
 
+import re
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -16,11 +17,14 @@ from wardlight.sources.schemas import (
     ADMISSIONS,
     HOSPITAL_TABLES,
     SPECS,
+    InputError,
     Tables,
     TablesOnDemand,
     TableSpec,
 )
 
+_ATTACHED = "wardlight.attached"
+
 
 @dataclass(frozen=True)
 class Namespaces:
@@ -59,17 +63,27 @@ def store_tables(spark: SparkSession, tables: Tables, warehouse_dir: str, namesp
 
 
 def attach_tables(spark: SparkSession, data_dir: str, namespaces: Namespaces, names: Iterable[str]) -> None:
-    """Give tables of a Parquet data folder their qualified names without copying them. Names in use are kept."""
+    """Give tables of a Parquet data folder their qualified names without copying them.
+
+    A name that was given to another folder's table is pointed at this one. A name that any other kind of
+    table has, such as a loaded one, is refused before anything changes.
+    """
     create_namespaces(spark, namespaces.hospital, namespaces.icu)
-    for name in names:
-        qualified = namespaces.qualify(name)
-        files = f"{qualified}_as_text" if name == ADMISSIONS.name else qualified
-        if not spark.catalog.tableExists(files):
-            location = Folder(spark, table_path(data_dir, name)).uri
-            spark.catalog.createTable(files, location, "parquet", StructType.fromDDL(SPECS[name].ddl))
-        if files != qualified:
+    files = {name: namespaces.qualify(name) + "_as_text" * (name == ADMISSIONS.name) for name in names}
+    existing = set(filter(spark.catalog.tableExists, {*files.values(), *map(namespaces.qualify, files)}))
+    for table in sorted(existing):
+        if _ATTACHED not in dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()):
+            raise InputError(f"{table} is in use by a table that was not attached from a data folder.")
+    mark = f"TBLPROPERTIES ('{_ATTACHED}' = 'true')"
+    for name, table in files.items():
+        location = re.sub(r"(['\\])", r"\\\1", Folder(spark, table_path(data_dir, name)).uri)
+        if table in existing:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        else:
+            spark.sql(f"CREATE TABLE {table} ({SPECS[name].ddl}) USING parquet LOCATION '{location}' {mark}")
+        if name == ADMISSIONS.name:
             columns = ", ".join(_typed_columns(ADMISSIONS))
-            spark.sql(f"CREATE VIEW IF NOT EXISTS {qualified} AS SELECT {columns} FROM {files}")
+            spark.sql(f"CREATE VIEW IF NOT EXISTS {namespaces.qualify(name)} {mark} AS SELECT {columns} FROM {table}")
 
 
 def read_catalog_tables(spark: SparkSession, namespaces: Namespaces = Namespaces()) -> Tables:
