@@ -6,15 +6,18 @@ from contextlib import contextmanager
 from itertools import count
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.made_up import write_rows, write_tables
+from tests.made_up import rows_of, write_rows, write_tables
 from wardlight.definitions import definition
-from wardlight.jobs.admission_store import AdmissionStore
-from wardlight.jobs.lab_rollups import LabRollups
+from wardlight.jobs.admission_store import AdmissionStore, upsert_admissions
+from wardlight.jobs.lab_rollups import LabRollups, merge_lab_rollups
+from wardlight.session import STATE_ON_DISK
 from wardlight.sources.batch_table import BatchTable, MergingTable
 from wardlight.sources.folders import Folder
 from wardlight.sources.parquet import read_feed, read_table
+from wardlight.sources.schemas import ADMISSION_UPDATES, ADMISSIONS, InputError
 from wardlight.streaming.admission_outcomes import AdmissionOutcomes
 from wardlight.streaming.lab_ingest import LabIngest
 from wardlight.streaming.lab_monitors import DailyLabQuality, LabFeedGaps, LabItemTotals, stream_lab_item_totals
@@ -63,6 +66,7 @@ def test_a_table_removes_only_old_versions_that_it_wrote_itself(spark, tmp_path)
         table.replace(batch, table.read().selectExpr("id + 1 AS id"))
     assert (reader_under_way.first().id, table.read().first().id) == (2, 3)
     assert len(list(tmp_path.glob("part-*"))) == 3 and (tmp_path / earlier_run.parts[0].folder).exists()
+    assert len(list(tmp_path.glob("_commits/0*"))) == 3
 
 
 def test_lab_rollups(spark, tmp_path, awkward, awkward_rows):
@@ -98,6 +102,50 @@ def test_admission_store(spark, tmp_path, awkward, awkward_rows):
     assert_matches_sql(store.rejects(), f"SELECT DISTINCT * FROM admission_updates WHERE {unusable}", awkward)
 
 
+def test_late_updates_of_a_merged_year_are_taken_on_a_rerun(spark, tmp_path, awkward, awkward_rows):
+    earlier = awkward_rows | {"admission_updates": in_batches(awkward_rows["admission_updates"], 2)[0]}
+    upsert_admissions(spark, write_tables(tmp_path / "earlier", **earlier), f"{tmp_path}/store")
+    rerun = upsert_admissions(spark, awkward, f"{tmp_path}/store")
+    assert_matches_sql(rerun, definition("upsert_admissions"), awkward)
+
+
+def test_a_changed_year_of_lab_results_is_refused(spark, tmp_path, awkward, awkward_rows):
+    for _ in range(2):
+        totals = merge_lab_rollups(spark, awkward, f"{tmp_path}/totals")
+    assert_matches_sql(totals, definition("merge_lab_rollups"), awkward)
+    with pytest.raises(InputError, match="have changed"):
+        merge_lab_rollups(spark, write_tables(tmp_path, labevents=awkward_rows["labevents"][1:]), f"{tmp_path}/totals")
+
+
+def test_a_few_updates_read_a_small_share_of_the_stored_admissions(spark, tmp_path, configure):
+    store = AdmissionStore(spark, tmp_path)
+    store.load(spark.range(600_000).selectExpr("id * 7919 % 600000 AS hadm_id").to(StructType.fromDDL(ADMISSIONS.ddl)))
+    configure("spark.sql.adaptive.enabled", False)
+    updates = spark.range(5, 600_000, 500_000).selectExpr("id AS update_id", "id AS hadm_id", "'delete' AS change_type")
+    history = store.history_of(updates.to(StructType.fromDDL(ADMISSION_UPDATES.ddl)))
+    assert sorted(row.hadm_id for row in history.collect()) == [5, 500_005]
+    scan = history._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 2 < scan.metrics().apply("numOutputRows").value() < 60_000
+
+
+def test_small_batches_of_lab_results_are_compacted_and_still_known(spark, tmp_path, empty):
+    ingest = LabIngest(read_table(spark, empty, "admissions"), read_table(spark, empty, "d_labitems"), str(tmp_path))
+    feed = write_tables(tmp_path / "feed", labevents=rows_of("labevent_id", *zip(range(17))))
+    for number in [*range(16), 3]:
+        ingest.store(str(number), read_table(spark, feed, "labevents").where(f"labevent_id IN ({number}, 16)"))
+    assert len(ingest.quarantine.parts) == len(list(tmp_path.glob("quarantined_results/part-*"))) == 2
+    assert_same_rows(ingest.stored().select("labevent_id"), zip(range(17)))
+
+
+def test_state_goes_to_disk_in_a_session_that_has_made_no_choice(spark, tmp_path, awkward):
+    plain = spark.newSession()
+    for name in STATE_ON_DISK:
+        plain.conf.unset(name)
+    stream_lab_item_totals(plain, awkward, str(tmp_path))
+    assert list(tmp_path.glob("checkpoint/state/**/*.changelog"))
+    assert not any(plain.conf.get(name, None) for name in STATE_ON_DISK)
+
+
 STREAMS = {
     "stream_lab_item_totals": (LabItemTotals, ["labevents"], 1),
     "stream_daily_lab_quality": (DailyLabQuality, ["labevents"], 1),

@@ -18,8 +18,9 @@ from wardlight.operators.ids import (
     count_distinct_per_id,
     count_ids_in_blocks,
     has_flood_of_copies,
+    mark_suspects,
+    near_ids,
     repeated_ids,
-    without_copies,
 )
 from wardlight.operators.intervals import cover_points, overlapping_pairs
 from wardlight.operators.joins import look_up, look_up_counted, orphans, repeat_copies, side_by_side
@@ -117,7 +118,10 @@ def test_counting_in_runs_of_ids(spark, monkeypatch, broadcast_limit):
     assert count_ids_in_blocks(rows, [], "id").agg(F.sum("ids")).first()[0] == len(set(ids) - {None})
     assert_same_rows(count_distinct_per_id(rows.union(rows), "id", "place", "places"), Counter(ids).items())
     assert_same_rows(repeated_ids(rows, "id"), [(one, copies) for one, copies in Counter(ids).items() if copies > 1])
-    assert_same_rows(without_copies(rows.select("id").dropna(), "id", repeated_ids(rows, "id")), zip(set(ids) - {None}))
+    suspects = {row.id for row in mark_suspects(rows, "id", repeated_ids(rows, "id"), "again").where("again").collect()}
+    repeated = {0, -1, 2**63 - 1, -2**63}
+    assert suspects == repeated if broadcast_limit else repeated <= suspects <= set(ids) - {None}
+    assert_same_rows(rows.where(near_ids(rows, "id")), rows.dropna())
 
 
 def test_a_flood_of_copies_is_noticed(spark):

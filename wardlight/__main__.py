@@ -50,7 +50,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     chosen = vars(parser.parse_args(arguments))
 
     if (command := chosen.pop("command")) == "list":
-        print("\n".join(f"{name}: {inspect.getdoc(result)}" for name, result in sorted(results.items())))
+        for name, result in sorted(results.items()):
+            print(f"{name}: {inspect.getdoc(result).splitlines()[0]}")
         return 0
     job, _, _ = COMMANDS[command]
     try:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardlight.concurrency import run_concurrently
 from wardlight.functions.nulls import present
 from wardlight.jobs.batches import yearly_batches
+from wardlight.operators.ids import near_ids
 from wardlight.operators.joins import matched, orphans
 from wardlight.sources.batch_table import MergingTable
 from wardlight.sources.folders import output_folder
@@ -17,19 +18,25 @@ from wardlight.sources.parquet import read_tables
 from wardlight.sources.schemas import ADMISSION_UPDATES, ADMISSIONS
 
 _FIRST_LOAD = "first-load"
+_ORDER = ("hadm_id", "update_id", "admittime")
+
+_MEMORY = 1000
+"""Remembering a batch only saves work, since merging it again changes nothing."""
 
 
 class AdmissionStore:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         schema = f"{ADMISSIONS.ddl}, update_id bigint, deleted boolean"
-        self._versions = MergingTable(spark, f"{folder}/admissions", schema, _deciding)
-        self._rejects = MergingTable(spark, f"{folder}/rejected_updates", ADMISSION_UPDATES.ddl, _without_copies)
+        self._versions = MergingTable(spark, f"{folder}/admissions", schema, _deciding, _ORDER, memory=_MEMORY)
+        rejects = f"{folder}/rejected_updates"
+        self._rejects = MergingTable(spark, rejects, ADMISSION_UPDATES.ddl, _without_copies, memory=_MEMORY)
 
     def load(self, admissions: DataFrame) -> None:
-        """Store the admissions that updates apply to, repeats and null ids included. Only the first call counts."""
+        """Store the admissions that updates apply to, repeats and null ids included, if the store is new."""
         untouched = {"update_id": F.lit(None).cast("bigint"), "deleted": F.lit(False)}
-        self._versions.merge(_FIRST_LOAD, admissions.select(*ADMISSIONS.columns).withColumns(untouched))
+        if not self._versions.parts:
+            self._versions.merge(_FIRST_LOAD, admissions.select(*ADMISSIONS.columns).withColumns(untouched))
 
     def merge(self, batch: str, updates: DataFrame) -> None:
         """Apply a batch of updates and set the unusable ones aside. A name that was merged before is skipped."""
@@ -45,8 +52,12 @@ class AdmissionStore:
         return self._rejects.read_merged()
 
     def history_of(self, updates: DataFrame) -> DataFrame:
-        """The stored versions of just the admissions that `updates` name, for `effect_of`."""
-        return matched(self._versions.read(), updates.where(_usable()), ["hadm_id"])
+        """The stored versions of just the admissions that `updates` name, for `effect_of`.
+
+        Parts are sorted by admission, so the scan skips the row groups and pages between those ids.
+        """
+        named = updates.where(_usable())
+        return matched(self._versions.read().where(near_ids(named, "hadm_id")), named, ["hadm_id"])
 
 
 def effect_of(updates: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -59,7 +70,7 @@ def upsert_admissions(spark: SparkSession, data_dir: str, output_dir: str | None
     tables = read_tables(spark, data_dir)
     store = AdmissionStore(spark, output_dir or output_folder(spark, "admissions"))
     store.load(tables["admissions"])
-    for batch, updates in yearly_batches(tables["admission_updates"], "recorded_at").items():
+    for batch, updates in yearly_batches(tables["admission_updates"], "recorded_at", "update_id").items():
         store.merge(batch, updates)
     return store.read()
 

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from wardlight.functions.times import day_of
 
 
-def yearly_batches(rows: DataFrame, time: str) -> dict[str, DataFrame]:
+def yearly_batches(rows: DataFrame, time: str, message_id: str) -> dict[str, DataFrame]:
     """The rows of each calendar year of `time`, and those without one as 'undated'.
 
-    Each batch is a range of `time`, so its scan skips the files and row groups of other years.
+    A batch is named `<year>/<rows>/<checksum of their ids>`, so a year that has gained rows gets a new
+    name. Each is a range of `time`, so its scan skips the files and row groups of other years.
     """
     moment = F.col(time)
 
@@ -19,5 +20,11 @@ def yearly_batches(rows: DataFrame, time: str) -> dict[str, DataFrame]:
         first, following = (F.expr(f"make_timestamp_ntz({number}, 1, 1, 0, 0, 0)") for number in (year, year + 1))
         return rows.where((moment >= first) & (moment < following))
 
-    years = [year for (year,) in rows.select(F.year(day_of(time))).distinct().collect()]
-    return dict(sorted(("undated" if year is None else str(year), of_year(year)) for year in years))
+    checksum = F.sum(F.xxhash64(message_id).cast("decimal(28)"))
+    years = rows.groupBy(F.year(day_of(time))).agg(F.count("*"), checksum).collect()
+    names = {f"{'undated' if year is None else year}/{count}/{total}": year for year, count, total in years}
+    return {name: of_year(names[name]) for name in sorted(names)}
+
+
+def year_of_batch(name: str) -> str:
+    return name.partition("/")[0]

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.jobs.batches import yearly_batches
+from wardlight.jobs.batches import year_of_batch, yearly_batches
 from wardlight.plans.reports.activity import lab_rollup
 from wardlight.plans.reports.coded_events import chart_span
 from wardlight.sources.batch_table import MergingTable
 from wardlight.sources.folders import output_folder
 from wardlight.sources.parquet import read_table
+from wardlight.sources.schemas import InputError
 
 _COUNTS = ("lab_event_count", "abnormal_lab_count", "missing_lab_value_count")
 _SCHEMA = """
@@ -26,14 +27,27 @@ class LabRollups:
         """Add a batch of results, in any order of batches. A name that was merged before is skipped."""
         self._totals.merge(batch, lab_rollup(labevents, *chart_span()))
 
+    @property
+    def batches(self) -> list[str]:
+        return self._totals.batches
+
     def read(self) -> DataFrame:
         return self._totals.read_merged()
 
 
 def merge_lab_rollups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge a folder's lab results into stored totals, a year of report times at a time, and return the totals."""
+    """Merge a folder's lab results into stored totals, a year of report times at a time, and return the totals.
+
+    Totals cannot be taken back, so a year that has changed since it was merged is refused before any write.
+    """
     rollups = LabRollups(spark, output_dir or output_folder(spark, "lab-rollups"))
-    for batch, results in yearly_batches(read_table(spark, data_dir, "labevents"), "storetime").items():
+    batches = yearly_batches(read_table(spark, data_dir, "labevents"), "storetime", "labevent_id")
+    if changed := set(map(year_of_batch, batches.keys() - rollups.batches)) & set(map(year_of_batch, rollups.batches)):
+        raise InputError(
+            f"The results of {', '.join(sorted(changed))} have changed since they were merged. "
+            "Merge the late ones as a batch of their own, or start a new folder."
+        )
+    for batch, results in batches.items():
         rollups.merge(batch, results)
     return rollups.read()
 

@@ -60,12 +60,24 @@ def has_flood_of_copies(rows: DataFrame, id_column: str, copies: int = 200_000)
     return not sightings.where(F.col("count") >= 16).isEmpty()
 
 
-def without_copies(rows: DataFrame, id_column: str, repeated: DataFrame) -> DataFrame:
-    """Each row once, given that rows with the same id are exact copies, and given their `repeated_ids`.
+def mark_suspects(rows: DataFrame, id_column: str, ids: DataFrame, name: str) -> DataFrame:
+    """Add a flag that is true for every non-null id among `ids`, and for few others, without shuffling `rows`.
 
-    While those ids are few enough to broadcast, only their rows are shuffled; beyond that, all are.
+    The ids are hashed into a bit set of fixed size, so it can be broadcast however many there are.
     """
-    if repeated.count() > joins.MAX_BROADCAST_ROWS:
-        return rows.distinct()
-    once, again = (rows.join(F.broadcast(repeated), id_column, how) for how in ("left_anti", "left_semi"))
-    return once.union(again.distinct()).select(*rows.columns)
+    slot = F.pmod(F.xxhash64(id_column), F.lit(64 * max(joins.MAX_BROADCAST_ROWS, 1)))
+    bits = ids.select(slot.alias("_slot")).groupBy(id_block("_slot").alias("_block"))
+    masks = F.broadcast(bits.agg(F.bit_or(id_bit("_slot")).alias("_mask")))
+    placed = rows.withColumn("_slot", slot).join(masks, id_block("_slot") == F.col("_block"), "left")
+    is_set = F.zeroifnull("_mask").bitwiseAND(id_bit("_slot")) != 0
+    return placed.select(*rows.columns, (present(id_column) & is_set).alias(name))
+
+
+def near_ids(rows: DataFrame, id_column: str, ranges: int = 128) -> Column:
+    """A filter of about that many ranges, fit for a Parquet scan, which every non-null id of `rows` passes."""
+    ids, ends = rows.select(id_column).dropna(), (F.min(id_column), F.max(id_column))
+    lowest, highest = ids.agg(*ends).first()
+    if lowest is None:
+        return F.lit(False)
+    spans = ids.groupBy(F.shiftright(id_column, ((highest - lowest) // ranges).bit_length())).agg(*ends).collect()
+    return F.expr(" OR ".join(f"(`{id_column}` >= {low} AND `{id_column}` <= {high})" for _, low, high in spans))

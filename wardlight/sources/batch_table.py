@@ -1,20 +1,22 @@
 """A Parquet table that changes by whole, named batches, each applied once.
 
-A batch is written to a new folder and takes effect when an empty marker file naming it is created.
-A stop at any point therefore leaves the table as it was before the batch or after it. One job may
-write at a time. Where a table format such as Delta Lake or Iceberg is at hand, this module is the one
-place to swap it in.
+A batch is written to a new folder, with a note of the table's state after it, and takes effect when an
+empty marker file naming that folder is created. A stop at any point therefore leaves the table as it was
+before the batch or after it, and only the newest marker matters. One job may write at a time. Where a
+table format such as Delta Lake or Iceberg is at hand, this module is the one place to swap it in.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardlight.sources.folders import Folder, NewFolder, literal_glob
 
+_STATE = "_table.json"
+
 
 class Part(NamedTuple):
     folder: str
@@ -22,16 +24,23 @@ class Part(NamedTuple):
 
 
 class BatchTable:
-    """Shows the batches that had taken effect when it was opened, and its own."""
+    """Shows the batches that had taken effect when it was opened, and its own.
+
+    It remembers the names of all `batches`, or only of the last `memory`, which is enough for a stream.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, memory: int | None = None, fan_in: int = 16):
         self._spark, self._path, self._schema = spark, str(path), StructType.fromDDL(schema)
+        self._memory, self._fan_in = memory, fan_in
         self._markers = Folder(spark, f"{path}/_commits")
         self._made: dict[str, NewFolder] = {}
+        self._commits = 0
         self.batches: list[str] = []
         self.parts: list[Part] = []
-        for marker in self._markers.names():
-            self._apply(marker)
+        for newest in self._markers.names()[-1:]:
+            number, folder = newest.split(".")
+            self.batches, parts = json.loads(Folder(spark, f"{path}/{folder}").read_text(_STATE))
+            self._commits, self.parts = int(number), [Part(*part) for part in parts]
 
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
         """The table, or some of its `parts`."""
@@ -40,54 +49,61 @@ class BatchTable:
             return self._spark.range(0).to(self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def append(self, batch: str, rows: DataFrame) -> None:
-        self.replace(batch, rows, keep=len(self.parts))
+    def parts_to_fold(self) -> list[Part]:
+        """The newest parts, which the next batch of a growing table should take in.
+
+        Every `fan_in` parts of one generation become one, so a row is rewritten only a logarithmic number
+        of times and few parts are left to read.
+        """
+        keep, number = len(self.parts), self._commits + 1
+        while number % self._fan_in == 0:
+            keep, number = keep - (self._fan_in - 1), number // self._fan_in
+        return self.parts[keep:]
 
     def replace(self, batch: str, rows: DataFrame, keep: int = 0) -> None:
         """Put `rows`, which may be derived from `read()`, in place of all but the first `keep` parts.
 
-        Replaced parts stay until the next batch, for readers that are under way. Then they are removed if
-        this object wrote them; those of earlier runs are left alone.
+        Replaced parts stay until the next batch, for readers that are under way. Then they and old markers
+        are removed if this object wrote them; those of earlier runs are left alone.
         """
         part = NewFolder(self._spark, self._path, "part")
         rows.to(self._schema).write.mode("append").parquet(part.uri)
+        batches, parts = [*self.batches, batch][-(self._memory or 0):], [*self.parts[:keep], Part(part.name, batch)]
+        part.write_text(_STATE, json.dumps([batches, parts]))
+        self._markers.remove_touched(keep_newest=1)
         for name in self._made.keys() - {folder for folder, _ in self.parts}:
             self._made.pop(name).remove()
-        marker = f"{len(self.batches):012d}.{keep}.{part.name}.{quote(batch, safe='')}"
-        self._markers.touch(marker)
-        self._apply(marker)
-        self._made[part.name] = part
-
-    def _apply(self, marker: str) -> None:
-        _, keep, folder, batch = marker.split(".", 3)
-        self.batches.append(unquote(batch))
-        self.parts[int(keep):] = [Part(folder, unquote(batch))]
+        self._markers.touch(f"{self._commits + 1:012d}.{part.name}")
+        self._commits, self.batches, self.parts, self._made[part.name] = self._commits + 1, batches, parts, part
 
 
 class MergingTable(BatchTable):
     """A keyed table that takes a batch at about the cost of the batch, not of the table.
 
-    Changes are appended, and `fold` reduces them to the current rows on reading. Folding must give the
-    same rows in any order and grouping. Every `fan_in` parts of one generation are also folded into one,
-    so a row is rewritten only a logarithmic number of times and few parts are left to read.
+    Changes are appended, and `fold` reduces them to the current rows, on reading and when parts are
+    merged. Folding must give the same rows in any order and grouping. Each part is sorted by `order`, if
+    given, so that Parquet's statistics let a reader skip to a few keys.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, fold: Callable[[DataFrame], DataFrame], fan_in: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        fold: Callable[[DataFrame], DataFrame],
+        order: Sequence[str] = (),
+        **options: int | None,
     ):
-        super().__init__(spark, path, schema)
-        self._fold, self._fan_in = fold, fan_in
+        super().__init__(spark, path, schema, **options)
+        self._fold, self._order = fold, order
 
     def merge(self, batch: str, changes: DataFrame) -> None:
-        """Apply `changes` unless a batch of that name has been applied."""
+        """Apply `changes` unless a batch of that name is remembered."""
         if batch in self.batches:
             return
-        keep, number = len(self.parts), len(self.batches) + 1
-        while number % self._fan_in == 0:
-            keep, number = keep - (self._fan_in - 1), number // self._fan_in
-        if older := self.parts[keep:]:
+        if older := self.parts_to_fold():
             changes = self._fold(self.read(older).unionByName(changes))
-        self.replace(batch, changes, keep)
+        self.replace(batch, changes.orderBy(*self._order) if self._order else changes, len(self.parts) - len(older))
 
     def read_merged(self) -> DataFrame:
         return self._fold(self.read())

@@ -4,6 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 from functools import cache
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,7 @@ class Folder:
         self._as_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._as_path(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._touched: list[str] = []
 
     @property
     def uri(self) -> str:
@@ -44,9 +46,24 @@ class Folder:
                 elif entry.isDirectory():
                     pending.append((f"{prefix}{name}/", entry.getPath()))
 
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._as_path(self._path, name))) as file:
+            return file.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, failing if it exists."""
+        with closing(self._files.create(self._as_path(self._path, name), False)) as file:
+            file.write(text.encode())
+
     def touch(self, name: str) -> None:
         """Create an empty file, failing if it exists."""
-        self._files.create(self._as_path(self._path, name), False).close()
+        self.write_text(name, "")
+        self._touched.append(name)
+
+    def remove_touched(self, keep_newest: int) -> None:
+        """Remove the older of the files that this very object has created by `touch`."""
+        while len(self._touched) > keep_newest:
+            self._files.delete(self._as_path(self._path, self._touched.pop(0)), False)
 
 
 class NewFolder(Folder):

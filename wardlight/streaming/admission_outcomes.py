@@ -29,20 +29,21 @@ class AdmissionOutcomes(StreamJob):
     def load(self, admissions: DataFrame) -> None:
         """Store and total the admissions that the updates apply to. Call it before the first start."""
         self.admissions.load(admissions)
-        if _FIRST_LOAD not in self._totals.batches:
+        if not self._totals.parts:
             self._totals.replace(_FIRST_LOAD, _add_up(_contributions(self.admissions.read(), 1)))
 
     def changes(self, updates: DataFrame) -> DataFrame:
         return updates
 
     def store(self, batch: str, changes: DataFrame) -> None:
-        # The totals go first: their change can only be worked out while the admissions lack the batch.
-        if batch not in self._totals.batches:
-            with cached(self.admissions.history_of(changes)) as history:
-                before, after = effect_of(changes, history)
-                terms = stack([self._totals.read(), _contributions(before, -1), _contributions(after, 1)])
-                self._totals.replace(batch, _add_up(terms))
-        self.admissions.merge(batch, changes)
+        with cached(changes):
+            # The totals go first: their change can only be worked out while the admissions lack the batch.
+            if batch not in self._totals.batches:
+                with cached(self.admissions.history_of(changes)) as history:
+                    before, after = effect_of(changes, history)
+                    terms = stack([self._totals.read(), _contributions(before, -1), _contributions(after, 1)])
+                    self._totals.replace(batch, _add_up(terms))
+            self.admissions.merge(batch, changes)
 
     def result(self) -> DataFrame:
         return self._totals.read()

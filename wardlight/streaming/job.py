@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardlight.session import STATE_ON_DISK, settings_applied
 from wardlight.sources.batch_table import BatchTable
 from wardlight.sources.folders import output_folder
 
@@ -33,14 +34,18 @@ class StreamJob(ABC):
         """What is stored now."""
 
     def start(self, *feeds: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Follow the feeds, for example with `processingTime="1 minute"`."""
+        """Follow the feeds, for example with `processingTime="1 minute"`.
+
+        State is kept in RocksDB, unless the session has chosen another store.
+        """
         writer = (
             self.changes(*feeds)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(lambda changes, number: self.store(str(number), changes))
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with settings_applied(self.spark, STATE_ON_DISK):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *feeds: DataFrame) -> DataFrame:
         """Take in all that has arrived since the last run, stop, and return the result."""
@@ -48,7 +53,7 @@ class StreamJob(ABC):
         return self.result()
 
     def table(self, name: str, schema: str) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema)
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, memory=1)
 
 
 def overlay(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

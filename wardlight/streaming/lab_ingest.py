@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from wardlight.concurrency import run_concurrently
 from wardlight.functions.nulls import present
-from wardlight.operators.ids import repeated_ids, without_copies
-from wardlight.operators.joins import broadcast_if_small, look_up, orphans, stack
+from wardlight.operators.ids import mark_suspects, repeated_ids
+from wardlight.operators.joins import look_up, orphans, stack
 from wardlight.operators.lineage import cached
 from wardlight.plans.entities import identified
-from wardlight.sources.batch_table import Part
+from wardlight.sources.batch_table import BatchTable, Part
 from wardlight.sources.parquet import read_tables, stream_table
 from wardlight.sources.schemas import LABS
 from wardlight.streaming.job import StreamJob
@@ -17,25 +17,26 @@ from wardlight.streaming.job import StreamJob
 ACCEPTED = "accepted"
 
 
-def with_outcome(labevents: DataFrame, unknown_admissions: DataFrame, items: DataFrame) -> DataFrame:
-    """Each lab row with the first check that it fails, or 'accepted'. Having no admission or no value is no fault."""
+def with_outcome(labevents: DataFrame, items: DataFrame) -> DataFrame:
+    """Each lab row with the first check that it fails, or 'accepted'. Having no admission or no value is no fault.
+
+    `unknown` must be true on the rows whose admission is not on record.
+    """
     listed = items.select("itemid", F.lit(True).alias("listed")).distinct()
-    unknown = unknown_admissions.select("hadm_id", F.lit(True).alias("unknown"))
     outcome = (
         F.when(~present("subject_id"), "missing_subject_id")
         .when(~present("charttime"), "missing_charttime")
         .when(~present("listed"), "orphan_lab_itemid")
-        .when(present("unknown"), "orphan_lab_hadm_id")
+        .when(present("hadm_id") & F.col("unknown"), "orphan_lab_hadm_id")
         .otherwise(ACCEPTED)
     )
-    checked = look_up(look_up(labevents, listed, ["itemid"]), unknown, ["hadm_id"])
-    return checked.select(*labevents.columns, outcome.alias("outcome"))
+    return look_up(labevents, listed, ["itemid"]).select(*LABS.columns, outcome.alias("outcome"))
 
 
 class LabIngest(StreamJob):
     """The stored tables are the job's memory of ids, so a copy is dropped however late and no state grows.
 
-    Batches are stored under their range of ids, and a new one is compared only with those that its own
+    Parts are stored under their range of ids, and a new batch is compared only with those that its own
     range meets. The same comparison makes it harmless to be given a batch, or part of one, again.
     """
 
@@ -51,26 +52,36 @@ class LabIngest(StreamJob):
         return identified(labevents)
 
     def store(self, batch: str, changes: DataFrame) -> None:
-        # Rows are wide, so only their ids are shuffled. The few repeated and unknown ones go back to the rows.
-        named = changes.where(present("hadm_id")).select("hadm_id").distinct()
-        with (
-            cached(changes),
-            cached(repeated_ids(changes, "labevent_id")) as repeated,
-            cached(orphans(named, self._admissions, ["hadm_id"])) as unknown,
-        ):
+        with cached(changes):
             lowest, highest = changes.agg(F.min("labevent_id"), F.max("labevent_id")).first()
             if lowest is None:
                 return
-            once = without_copies(changes, "labevent_id", repeated)
-            fresh = once.join(self._stored_ids(lowest, highest), "labevent_id", "left_anti")
-            judged = with_outcome(fresh, broadcast_if_small(unknown, unknown.count()), self._items)
-            good = F.col("outcome") == ACCEPTED
-            rows = {self.accepted: judged.where(good), self.quarantine: judged.where(~good)}
-            run_concurrently(self.spark, lambda table: table.append(f"{lowest}_{highest}", rows[table]), rows)
+            with cached(self._judge(changes, self._stored_ids(lowest, highest))) as judged:
+                judged.count()
+                good = F.col("outcome") == ACCEPTED
+                rows = {self.accepted: judged.where(good).drop("outcome"), self.quarantine: judged.where(~good)}
+                run_concurrently(self.spark, lambda table: _append(table, rows[table], lowest, highest), rows)
+
+    def _judge(self, results: DataFrame, stored: DataFrame) -> DataFrame:
+        """The new results, once each, with their outcome.
+
+        Rows are wide, so ids are compared first. Only the rows that may have been sent before or may name
+        an unknown admission are then shuffled.
+        """
+        named = results.where(present("hadm_id")).select("hadm_id").distinct()
+        unknown = orphans(named, self._admissions, ["hadm_id"])
+        resent = repeated_ids(results.select("labevent_id").union(stored), "labevent_id")
+        marked = mark_suspects(mark_suspects(results, "labevent_id", resent, "resent"), "hadm_id", unknown, "unlinked")
+        suspect = F.col("resent") | F.col("unlinked")
+        fresh = orphans(marked.where(suspect).distinct(), stored, ["labevent_id"])
+        # Outpatient rows go by their own id, so that they do not all meet in one task.
+        keyed = fresh.withColumn("key", F.coalesce("hadm_id", "labevent_id"))
+        checked = look_up(keyed, unknown.selectExpr("hadm_id AS key", "true AS unknown"), ["key"])
+        return with_outcome(stack([marked.where(~suspect), checked]), self._items)
 
     def _stored_ids(self, lowest: int, highest: int) -> DataFrame:
         def meets_range(part: Part) -> bool:
-            first, last = map(int, part.batch.split("_"))
+            first, last = _id_range(part)
             return first <= highest and lowest <= last
 
         nearby = stack(table.read(list(filter(meets_range, table.parts))) for table in (self.accepted, self.quarantine))
@@ -93,3 +104,13 @@ def stream_lab_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     tables = read_tables(spark, data_dir)
     ingest = LabIngest(tables["admissions"], tables["d_labitems"], output_dir)
     return ingest.catch_up(stream_table(spark, data_dir, "labevents"))
+
+
+def _id_range(part: Part) -> list[int]:
+    return [int(end) for end in part.batch.split("_")]
+
+
+def _append(table: BatchTable, rows: DataFrame, lowest: int, highest: int) -> None:
+    older = table.parts_to_fold()
+    ends = [lowest, highest, *(end for part in older for end in _id_range(part))]
+    table.replace(f"{min(ends)}_{max(ends)}", rows.unionByName(table.read(older)), len(table.parts) - len(older))
