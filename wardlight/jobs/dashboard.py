@@ -66,9 +66,13 @@ def refresh_dashboard(spark: SparkSession, public_dir: str, private_dir: str, da
     """
     outputs = import_outputs(spark, public_dir, private_dir)
     kpis, diagnoses, labs = (outputs[name] for name in ("hospital_kpis", "diagnosis_profile", "lab_summary"))
+    by_type = outputs["admission_outcomes_summary"].selectExpr(
+        "'admission_type' AS dimension", "admission_type AS value", "admissions"
+    )
+    by_others = charts.admissions_by_dimension(outputs["admissions_summary"], ["race", "insurance"])
     datasets = {
         "dash_overview_cards": cards.kpi_cards(kpis, cards.OVERVIEW_METRICS),
-        "dash_admissions_by_dimension": charts.admissions_by_dimension(outputs["admissions_summary"]),
+        "dash_admissions_by_dimension": by_type.unionByName(by_others),
         "dash_outcome_cards": cards.kpi_cards(kpis, cards.OUTCOME_METRICS),
         "dash_los_histogram": charts.stay_histogram(outputs["admissions_summary"]),
         "dash_icu_cards": cards.icu_cards(kpis, outputs["icu_utilization"]),

@@ -66,12 +66,12 @@ def publish_outputs(
     guard_public_folder(spark, public_dir, private_dir, on_stale)
     summary = materialize(summarize_admissions(tables, long_stay_days))
     outputs = {
-        "hospital_kpis": lambda: measure_kpis(tables, long_stay_days=long_stay_days),
+        "hospital_kpis": lambda: measure_kpis(tables, long_stay_days=long_stay_days, summary=summary),
         "admission_outcomes_summary": lambda: summarize_outcomes(summary),
         "diagnosis_profile": lambda: profile_diagnoses(tables["diagnoses_icd"], tables["d_icd_diagnoses"]),
         "lab_summary": lambda: summarize_labs(tables["labevents"], tables["d_labitems"]),
         "icu_utilization_summary": lambda: summarize_icu_stays(weighted_icu_stays(tables)),
-        "data_quality_checks": lambda: run_checks(tables, long_stay_days=long_stay_days),
+        "data_quality_checks": lambda: run_checks(tables, summary=summary),
         "admissions_summary": lambda: in_published_order(summary),
         "icu_utilization": lambda: list_icu_stays(tables),
     }

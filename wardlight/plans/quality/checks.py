@@ -138,16 +138,25 @@ def key_ledger(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
 
 
 def run_checks(
-    tables: Tables, checks: Sequence[Check] = tuple(CHECKS.values()), long_stay_days: float = LONG_STAY_DAYS
+    tables: Tables,
+    checks: Sequence[Check] = tuple(CHECKS.values()),
+    long_stay_days: float = LONG_STAY_DAYS,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per check, in order, with its issue count and status. Findings never raise an error."""
+    """One row per check, in order, with its issue count and status. Findings never raise an error.
+
+    Passing the admission-level table as `summary`, where it is stored already, spares its join.
+    """
     by_table, by_key = defaultdict(list), defaultdict(list)
     for check in checks:
         (by_table[check.table] if isinstance(check, RowCheck) else by_key[check.key]).append(check)
 
     counts = []
     for table, group in by_table.items():
-        rows = weighted_outcomes(tables, long_stay_days=long_stay_days) if table == SUMMARY else tables[table]
+        if table == SUMMARY:
+            rows = summary or weighted_outcomes(tables, long_stay_days=long_stay_days)
+        else:
+            rows = tables[table]
         weight = row_weight(rows)
         counts.append(rows.agg(*(sum_or_zero(F.when(check.fails(), weight)).alias(check.name) for check in group)))
     for key, group in by_key.items():

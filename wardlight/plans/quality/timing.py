@@ -7,7 +7,7 @@ from wardlight.functions.nulls import nan_as_null, present, sum_or_zero
 from wardlight.functions.times import days_between, hours_between
 from wardlight.operators.intervals import overlapping_pairs
 from wardlight.operators.joins import look_up, stack
-from wardlight.plans.entities import admission_starts, hospital_stays
+from wardlight.plans.entities import admission_starts, distinct_admissions, hospital_stays
 from wardlight.sources.parquet import read_table, read_tables
 from wardlight.sources.schemas import Tables
 
@@ -52,10 +52,15 @@ def list_overlapping_stays(admissions: DataFrame) -> DataFrame:
 
 
 def list_stays_after_death(admissions: DataFrame) -> DataFrame:
-    """The stays that begin after the patient's first recorded death."""
-    stays = hospital_stays(admissions)
-    deaths = stays.where("died").groupBy("subject_id").agg(F.min(F.struct("end", "hadm_id")).alias("death"))
-    return look_up(stays, deaths, ["subject_id"], "inner").where(F.col("start") > F.col("death.end")).select(
+    """The other stays that begin after the patient's first recorded death.
+
+    The fatal stay needs only a valid end, and a later one only a valid start, so open stays count.
+    """
+    stays = distinct_admissions(admissions)
+    fatal = stays.where(F.col("died") & present("end"))
+    deaths = fatal.groupBy("subject_id").agg(F.min(F.struct("end", "hadm_id")).alias("death"))
+    is_later = (F.col("start") > F.col("death.end")) & (F.col("hadm_id") != F.col("death.hadm_id"))
+    return look_up(stays, deaths, ["subject_id"], "inner").where(is_later).select(
         "subject_id",
         "hadm_id",
         F.col("start").alias("admitted_at"),

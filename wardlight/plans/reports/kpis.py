@@ -43,11 +43,17 @@ def count_volumes(tables: Tables, metrics: Sequence[str] = tuple(VOLUME_TABLES))
 
 
 def measure_kpis(
-    tables: Tables, metrics: Sequence[str] = tuple(METRICS), long_stay_days: float = LONG_STAY_DAYS
+    tables: Tables,
+    metrics: Sequence[str] = tuple(METRICS),
+    long_stay_days: float = LONG_STAY_DAYS,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
-    """A (metric, value, definition) row for each of `metrics`. Only the tables they need are read."""
-    outcomes = weighted_outcomes(tables, long_stay_days=long_stay_days)
-    if "icu_admissions" in metrics:
+    """A (metric, value, definition) row for each of `metrics`. Only the tables they need are read.
+
+    Passing the admission-level table as `summary`, where it is stored already, spares all joins.
+    """
+    outcomes = summary or weighted_outcomes(tables, long_stay_days=long_stay_days)
+    if "icu_admissions" in metrics and not summary:
         outcomes = with_activity(outcomes, icu_rollup(tables["icustays"]))
     sums = {name: flag for name, flag in OUTCOME_SUMS.items() if flag in outcomes.columns}
     figures = side_by_side(
