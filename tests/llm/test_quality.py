@@ -2,9 +2,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import collect_checked, corpus, with_clashes
-from tests.llm.definitions import rows_by_definition
+from wardlight.definitions import definition
 from wardlight.llm.inputs import read_corpus_table
 from wardlight.llm.quality_rules import Rule, fit_label_model, judge_quality
 from wardlight.llm.quality_signals import SIGNALS, measure_quality
@@ -13,7 +13,7 @@ from wardlight.llm.queries import quality_verdicts
 
 def test_counts_match_the_definition(spark, odd_folder):
     verdicts = quality_verdicts(spark, odd_folder)
-    assert_same_rows(verdicts.drop("kept", "quality"), rows_by_definition("base_quality_counts", odd_folder))
+    assert_matches_sql(verdicts.drop("kept", "quality"), definition("base_quality_counts"), odd_folder)
     assert verdicts.where("kept IS NULL OR (kept AND base_failed)").isEmpty()
 
 

@@ -5,9 +5,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import collect_checked, corpus, with_clashes
-from tests.llm.definitions import rows_by_definition
+from wardlight.definitions import definition
 from wardlight.llm import substring_dedup
 from wardlight.llm.queries import repeated_passages
 from wardlight.llm.suffix_automaton import build_automaton, matching_statistics
@@ -33,7 +33,7 @@ def test_matching_statistics_see_only_earlier_passages():
 
 
 def test_odd_documents_match_the_definition(spark, odd_folder):
-    assert_same_rows(repeated_passages(spark, odd_folder), rows_by_definition("repeated_passages", odd_folder))
+    assert_matches_sql(repeated_passages(spark, odd_folder), definition("repeated_passages"), odd_folder)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 100_000])

@@ -8,7 +8,7 @@ a third of all conversations share is thus spread over many tasks, and appears o
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import cached_property, partial
+from functools import partial
 from itertools import pairwise, takewhile
 
 import numpy as np
@@ -53,7 +53,8 @@ class ChatTemplate:
         return self.opening + self.escape(role) + self.separator, self.escape(text), self.closing
 
     def parse(self, formatted: str) -> list[Turn]:
-        return [(self.unescape(role), self.unescape(text)) for role, text in self._turn.findall(formatted)]
+        turns = re.findall("(.*?)".join(map(re.escape, self._marks)), formatted, re.DOTALL)
+        return [(self.unescape(role), self.unescape(text)) for role, text in turns]
 
     def escape(self, text: str) -> str:
         text = text.replace("\\", "\\\\")
@@ -69,10 +70,6 @@ class ChatTemplate:
     def _marks(self) -> tuple[str, str, str]:
         return self.opening, self.separator, self.closing
 
-    @cached_property
-    def _turn(self) -> re.Pattern:
-        return re.compile("(.*?)".join(map(re.escape, self._marks)), re.DOTALL)
-
 
 def pack_prefix_trees(
     turns: DataFrame, codec: BytePairCodec, template: ChatTemplate = ChatTemplate(), max_tokens: int = 8192

@@ -5,7 +5,7 @@ integral, scaled to the source's target, is the number of words demanded of it s
 supplies its documents in a fixed random order, again and again. A copy of a document is due when the
 demand reaches its middle, and its position is the demand on all sources at that time.
 
-Nothing is collected, so there may be any number of sources, and one may hold most of the corpus.
+Only a few totals are collected, so there may be any number of sources, and one may hold most of the corpus.
 """
 
 from math import ceil
