@@ -24,7 +24,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` into the shared folder and cut their lineage. Best for the state of an iterative job."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+        context.setCheckpointDir(scratch_folder(rows.sparkSession))
     return rows.checkpoint()
 
 

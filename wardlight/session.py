@@ -31,7 +31,9 @@ def build_session(app_name: str = "wardlight", settings: Mapping[str, str] | Non
     """The active session as it is, or a new one. `settings` and the cluster's own win over the recommended ones."""
     if active := SparkSession.getActiveSession():
         return active
-    context = SparkContext.getOrCreate(SparkConf().setAppName(app_name).setAll(list((settings or {}).items())))
+    # Checkpoints hold patient-level rows, so Spark is asked to drop each one as soon as nothing refers to it.
+    start = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true", **(settings or {})}
+    context = SparkContext.getOrCreate(SparkConf().setAppName(app_name).setAll(list(start.items())))
     chosen = context.getConf()
     unset = {name: value for name, value in RECOMMENDED_SETTINGS.items() if not chosen.contains(name)}
     return SparkSession.builder.config(map=unset).getOrCreate()
