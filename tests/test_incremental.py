@@ -17,7 +17,7 @@ from wardlight.session import STATE_ON_DISK
 from wardlight.sources.batch_table import BatchTable, MergingTable
 from wardlight.sources.folders import Folder
 from wardlight.sources.parquet import read_feed, read_table
-from wardlight.sources.schemas import ADMISSION_UPDATES, ADMISSIONS, InputError
+from wardlight.sources.schemas import ADMISSION_UPDATES, ADMISSIONS, LABS, InputError
 from wardlight.streaming.admission_outcomes import AdmissionOutcomes
 from wardlight.streaming.lab_ingest import LabIngest
 from wardlight.streaming.lab_monitors import DailyLabQuality, LabFeedGaps, LabItemTotals, stream_lab_item_totals
@@ -130,11 +130,12 @@ def test_a_few_updates_read_a_small_share_of_the_stored_admissions(spark, tmp_pa
 
 def test_small_batches_of_lab_results_are_compacted_and_still_known(spark, tmp_path, empty):
     ingest = LabIngest(read_table(spark, empty, "admissions"), read_table(spark, empty, "d_labitems"), str(tmp_path))
-    feed = write_tables(tmp_path / "feed", labevents=rows_of("labevent_id", *zip(range(17))))
-    for number in [*range(16), 3]:
-        ingest.store(str(number), read_table(spark, feed, "labevents").where(f"labevent_id IN ({number}, 16)"))
-    assert len(ingest.quarantine.parts) == len(list(tmp_path.glob("quarantined_results/part-*"))) == 2
-    assert_same_rows(ingest.stored().select("labevent_id"), zip(range(17)))
+    ingest.quarantine = BatchTable(spark, tmp_path / "held", f"{LABS.ddl}, outcome string", fan_in=3)
+    feed = write_tables(tmp_path / "feed", labevents=rows_of("labevent_id", *zip(range(4))))
+    for number in (0, 1, 2, 0):
+        ingest.store(str(number), read_table(spark, feed, "labevents").where(f"labevent_id IN ({number}, 3)"))
+    assert len(ingest.quarantine.parts) == len(list(tmp_path.glob("held/part-*"))) == 2
+    assert_same_rows(ingest.stored().select("labevent_id"), zip(range(4)))
 
 
 def test_state_goes_to_disk_in_a_session_that_has_made_no_choice(spark, tmp_path, awkward):

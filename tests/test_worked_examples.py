@@ -268,3 +268,54 @@ def test_small_public_groups(result):
         ("admission_outcomes_summary", "ten", None, 10), ("icu_utilization_summary", "eleven", None, 1),
         ("icu_utilization_summary", None, None, 1), ("lab_summary", None, 7, 1),
     ])
+
+
+def test_stay_outcome_curves(result):
+    found = result(admissions=rows_of(
+        "hadm_id admittime dischtime hospital_expire_flag",
+        (1, text(), text(1, -1), 1), (2, text(8), None, 1), (3, text(), text(2), 0), (4, text(), text(2.5), 1),
+        (5, text(), "unknown", 0), (6, text(3), text(2), 0), (None, text(9), None, 0),
+    ))
+    assert_same_rows(found.drop("admission_type"), [
+        (0, 4, 1, 0, 0, 0.75, 0.25, 0.0), (1, 3, 0, 0, 1, 0.75, 0.25, 0.0), (2, 2, 1, 1, 0, 0.0, 0.625, 0.375),
+    ])
+
+
+def test_reconcile_icu_with_transfers(result):
+    found = result(
+        icustays=rows_of(
+            "hadm_id first_careunit intime outtime",
+            (1, "A", at(0), at(2)), (1, None, at(1), at(3)), (2, "A", at(0), at(1)), (None, "B", None, None),
+        ),
+        transfers=rows_of(
+            "hadm_id careunit intime outtime",
+            (1, "B", at(2), at(3.5)), (1, "ward", at(0), at(2)), (1, "A", at(9), None),
+            (2, "A", at(0), at(0.5)), (2, "B", at(0.5), at(1)), (3, "A", at(1), at(0)),
+        ),
+    )
+    assert_same_rows(found, [(1, 24.0, 48.0, 12.0)])
+
+
+def test_implied_lab_ranges(result):
+    readings = [(7, -0.0, None), (7, 0.0, None), (7, 1.0, "abnormal"), (7, 2.0, None), (7, 2.0, None), (7, NAN, None)]
+    readings += [(7, 3.0, "ABNORMAL"), (8, 1.0, None), (8, 2.0, "abnormal"), (8, 3.0, None), (9, 1.0, "abnormal")]
+    rows = rows_of("labevent_id itemid valuenum flag", *((number, *row) for number, row in enumerate(readings)))
+    assert_same_rows(result(labevents=rows * 2), [(7, 6, 0.0, 2.0, 1, 0, 500 / 6), (8, 3, 1.0, 1.0, 0, 1, 200 / 3)])
+
+
+def test_lab_turnaround_by_unit(result):
+    found = result(
+        transfers=rows_of(
+            "transfer_id hadm_id eventtype careunit intime outtime",
+            (1, 1, "admit", "A", at(1), at(9)), (2, 1, "admit", "B", at(1), at(2)),
+            (3, 1, "transfer", "C", at(3), None), (4, 1, "discharge", "C", at(5), None),
+        ),
+        labevents=rows_of(
+            "labevent_id hadm_id charttime storetime",
+            (1, 1, at(1), at(1)), (1, 1, at(1), at(1)), (2, 1, at(1.5), at(1.5, 36_000)), (3, 1, at(4), at(3)),
+            (4, 1, at(0), None), (5, 1, at(2), at(3)), (6, 1, at(5), None), (7, None, at(1), None),
+        ),
+    )
+    assert_same_rows(
+        found.drop("itemid"), [("B", 2, 0, 0, 5.0, 9.0), ("C", 1, 0, 1, None, None), (None, 4, 3, 0, 24.0, 24.0)]
+    )

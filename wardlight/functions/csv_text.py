@@ -16,6 +16,7 @@ _QUOTED = r'(?:"(?:[^"]++|"")*+"?+)?+'
 _FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _WHOLE_NUMBER = r"\A *[+-]?[0-9]+(?:\.0+)? *\z"
+_DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 
 
 def records(content: Column) -> Column:
@@ -57,5 +58,10 @@ def typed_value(name: str, data_type: str) -> Column:
     return F.expr(f"if({text} IN {NULL_TOKENS}, NULL, {value})")
 
 
+def decimal_value(name: str) -> Column:
+    """A text column as a double if it is written in decimal digits, with optional sign, exponent and padding."""
+    return F.when(F.col(name).rlike(_DECIMAL_NUMBER), F.col(name).try_cast("double"))
+
+
 def _without_mark(content: Column) -> Column:
     return F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)

@@ -22,3 +22,8 @@ def finite(name: str) -> Column:
 def sum_or_zero(value: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def in_order_nulls_last(*names: str) -> Column:
+    """A sort key over the columns in turn, each ascending with nulls last."""
+    return F.struct(*(part for name in names for part in (F.isnull(name), F.col(name))))

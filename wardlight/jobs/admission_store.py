@@ -40,7 +40,7 @@ class AdmissionStore:
 
     def merge(self, batch: str, updates: DataFrame) -> None:
         """Apply a batch of updates and set the unusable ones aside. A name that was merged before is skipped."""
-        changes = {self._versions: _as_versions(updates), self._rejects: updates.where(~_usable())}
+        changes = {self._versions: _as_versions(updates), self._rejects: updates.where(~usable_update())}
         run_concurrently(self._spark, lambda table: table.merge(f"updates-{batch}", changes[table]), changes)
 
     def read(self) -> DataFrame:
@@ -56,7 +56,7 @@ class AdmissionStore:
 
         Parts are sorted by admission, so the scan skips the row groups and pages between those ids.
         """
-        named = updates.where(_usable())
+        named = updates.where(usable_update())
         return matched(self._versions.read().where(near_ids(named, "hadm_id")), named, ["hadm_id"])
 
 
@@ -75,13 +75,14 @@ def upsert_admissions(spark: SparkSession, data_dir: str, output_dir: str | None
     return store.read()
 
 
-def _usable() -> Column:
+def usable_update() -> Column:
+    """True for an update that names an admission and a known kind of change; never null."""
     return present("hadm_id", "change_type") & F.col("change_type").isin("upsert", "delete")
 
 
 def _as_versions(updates: DataFrame) -> DataFrame:
     deleted = (F.col("change_type") == "delete").alias("deleted")
-    return updates.where(_usable()).select(*ADMISSIONS.columns, "update_id", deleted)
+    return updates.where(usable_update()).select(*ADMISSIONS.columns, "update_id", deleted)
 
 
 def _deciding(versions: DataFrame) -> DataFrame:

@@ -36,3 +36,10 @@ def median(value: str) -> Column:
     """Aggregate over `rank_values`: the middle value, or the mean of the middle pair."""
     upper_middle = F.max(F.when(F.col(VALUES_BELOW) * 2 <= F.col(GROUP_VALUES), F.col(value)))
     return (quantile(value, 0.5) + upper_middle) / 2
+
+
+def interpolated_quantile(value: str, fraction: float) -> Column:
+    """Aggregate over `rank_values`: the value at position (n - 1) * fraction, counted from 0 and interpolated."""
+    position = (F.col(GROUP_VALUES) - 1) * fraction
+    low, high = (F.max(F.when(F.col(VALUES_BELOW) <= end(position), F.col(value))) for end in (F.floor, F.ceil))
+    return low + (high - low) * F.max(position - F.floor(position))

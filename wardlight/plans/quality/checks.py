@@ -129,14 +129,33 @@ CHECKS = {
 }
 
 
-def key_ledger(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
+def key_ledger(tables: Mapping[str, DataFrame], *key: str) -> DataFrame:
     """One row per value of `key`, null included, with a column per table for its number of rows there."""
-    rows = stack(table.select(key, F.lit(index).alias("_table")) for index, table in enumerate(tables.values()))
-    return rows.groupBy(key).agg(
+    rows = stack(table.select(*key, F.lit(index).alias("_table")) for index, table in enumerate(tables.values()))
+    return rows.groupBy(*key).agg(
         *(F.count_if(F.col("_table") == index).alias(name) for index, name in enumerate(tables))
     )
 
 
+def count_issues(
+    tables: Tables, summary: DataFrame | None, checks: Sequence[Check] = tuple(CHECKS.values()), by: Sequence[str] = ()
+) -> DataFrame:
+    """Each check's issue count as a column, for each group of `by`. Keys match only within a group."""
+    by_table, by_key = defaultdict(list), defaultdict(list)
+    for check in checks:
+        (by_table[check.table] if isinstance(check, RowCheck) else by_key[check.key]).append(check)
+
+    counts = []
+    for table, group in by_table.items():
+        rows = summary if table == SUMMARY else tables[table]
+        issues = (sum_or_zero(F.when(check.fails(), row_weight(rows))).alias(check.name) for check in group)
+        counts.append(rows.groupBy(*by).agg(*issues))
+    for key, group in by_key.items():
+        ledger = key_ledger({name: tables[name] for check in group for name in check.tables}, *by, key)
+        counts.append(ledger.groupBy(*by).agg(*(sum_or_zero(check.issues()).alias(check.name) for check in group)))
+    return side_by_side(counts, by)
+
+
 def run_checks(
     tables: Tables,
     checks: Sequence[Check] = tuple(CHECKS.values()),
@@ -147,23 +166,9 @@ def run_checks(
 
     Passing the admission-level table as `summary`, where it is stored already, spares its join.
     """
-    by_table, by_key = defaultdict(list), defaultdict(list)
-    for check in checks:
-        (by_table[check.table] if isinstance(check, RowCheck) else by_key[check.key]).append(check)
-
-    counts = []
-    for table, group in by_table.items():
-        if table == SUMMARY:
-            rows = summary or weighted_outcomes(tables, long_stay_days=long_stay_days)
-        else:
-            rows = tables[table]
-        weight = row_weight(rows)
-        counts.append(rows.agg(*(sum_or_zero(F.when(check.fails(), weight)).alias(check.name) for check in group)))
-    for key, group in by_key.items():
-        ledger = key_ledger({name: tables[name] for check in group for name in check.tables}, key)
-        counts.append(ledger.agg(*(sum_or_zero(check.issues()).alias(check.name) for check in group)))
-
-    findings = side_by_side(counts).select(as_rows(
+    if not summary and any(check.table == SUMMARY for check in checks):
+        summary = weighted_outcomes(tables, long_stay_days=long_stay_days)
+    findings = count_issues(tables, summary, checks).select(as_rows(
         dict(check_name=check.name, table_name=check.table, issue_count=F.col(check.name), details=check.details)
         for check in checks
     ))

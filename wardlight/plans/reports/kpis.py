@@ -37,9 +37,25 @@ VOLUME_TABLES = {
 }
 
 
-def count_volumes(tables: Tables, metrics: Sequence[str] = tuple(VOLUME_TABLES)) -> list[DataFrame]:
-    """One single-row frame for each of the metrics that is a table's row count."""
-    return [tables[table].agg(F.count("*").alias(name)) for name, table in VOLUME_TABLES.items() if name in metrics]
+def count_volumes(
+    tables: Tables, metrics: Sequence[str] = tuple(VOLUME_TABLES), by: Sequence[str] = ()
+) -> list[DataFrame]:
+    """One frame, with a row for each group, for each of the metrics that is a table's row count."""
+    wanted = ((name, table) for name, table in VOLUME_TABLES.items() if name in metrics)
+    return [tables[table].groupBy(*by).agg(F.count("*").alias(name)) for name, table in wanted]
+
+
+def kpi_figures(
+    tables: Tables, summary: DataFrame, metrics: Sequence[str] = tuple(METRICS), by: Sequence[str] = ()
+) -> DataFrame:
+    """The metrics as columns, for each group of `by`, from the tables and their admission-level `summary`."""
+    sums = {name: flag for name, flag in OUTCOME_SUMS.items() if flag in summary.columns}
+    totals = [summarize_days(summary, by, "los_days", sums=sums), *count_volumes(tables, ["admissions", *metrics], by)]
+    return side_by_side(totals, by).withColumns({
+        "mortality_rate_pct": rate("hospital_death_admissions", "admissions"),
+        "median_los_days": round_exact(F.col("median_days")),
+        "long_los_rate_pct": rate("long_los_admissions", "admissions"),
+    })
 
 
 def measure_kpis(
@@ -55,15 +71,7 @@ def measure_kpis(
     outcomes = summary or weighted_outcomes(tables, long_stay_days=long_stay_days)
     if "icu_admissions" in metrics and not summary:
         outcomes = with_activity(outcomes, icu_rollup(tables["icustays"]))
-    sums = {name: flag for name, flag in OUTCOME_SUMS.items() if flag in outcomes.columns}
-    figures = side_by_side(
-        [summarize_days(outcomes, [], "los_days", sums=sums), *count_volumes(tables, ["admissions", *metrics])]
-    ).withColumns({
-        "mortality_rate_pct": rate("hospital_death_admissions", "admissions"),
-        "median_los_days": round_exact(F.col("median_days")),
-        "long_los_rate_pct": rate("long_los_admissions", "admissions"),
-    })
-    return figures.select(as_rows(
+    return kpi_figures(tables, outcomes, metrics).select(as_rows(
         {"metric": name, "value": F.col(name).cast("double"), "definition": METRICS[name].format(days=long_stay_days)}
         for name in metrics
     ))

@@ -101,6 +101,7 @@ class MergingTable(BatchTable):
         """Apply `changes` unless a batch of that name is remembered."""
         if batch in self.batches:
             return
+        changes = changes.to(self._schema)
         if older := self.parts_to_fold():
             changes = self._fold(self.read(older).unionByName(changes))
         self.replace(batch, changes.orderBy(*self._order) if self._order else changes, len(self.parts) - len(older))
