@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.llm.bpe import encode_and_decode, load_codec
-from wardlight.llm.inputs import in_fold, read_corpus_table
+from wardlight.llm.inputs import read_corpus_table
 from wardlight.llm.language_id import UNDETERMINED, fit_language_identifier, identify_languages
 from wardlight.llm.mixing import assign_positions, measure_documents, training_order
 from wardlight.llm.queries import standard_curriculum
@@ -26,7 +26,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     Languages are learned from `lang`, which stays as it is. If none can be learned, only letters count.
     """
-    identifier = fit_language_identifier(spread(docs).where(~in_fold(0)))
+    identifier = fit_language_identifier(spread(docs))
     if not identifier.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     identified = identify_languages(_shielded(docs), identifier)
