@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.compare import assert_matches_sql
+from tests.failures import lose_executors
 from tests.made_up import write_tables
 from tests.test_definitions import QUERIES
 from wardlight.definitions import definition
@@ -82,10 +83,7 @@ def test_spark_can_split_a_hot_key_in_the_join_to_a_rollup(spark, configure, pla
 @pytest.mark.parametrize("name", ["patient_identity_clusters", "frequent_diagnosis_sets", "care_unit_flows"])
 def test_results_survive_the_loss_of_all_that_executors_hold(spark, sliced, awkward, name):
     result = QUERIES[name](spark, awkward)
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in list(spark._jsc.getPersistentRDDs()):
-        environment.blockManager().master().removeRdd(rdd_id, True)
+    lose_executors(spark)
     assert_matches_sql(result, definition(name), awkward)
 
 

@@ -6,7 +6,6 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from wardlight.concurrency import run_concurrently
 from wardlight.functions.times import valid_time_sql
