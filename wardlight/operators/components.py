@@ -1,14 +1,17 @@
 """Connected components of an undirected graph given as (`first`, `second`) rows."""
 
 from itertools import count
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.operators.joins import look_up
-from wardlight.operators.lineage import checkpoint
+from wardlight.operators.lineage import settle
 from wardlight.operators.summaries import as_rows
 
+_EDGES_PER_TASK = 100_000
+
 
 def both_ways(edges: DataFrame, *columns: str) -> DataFrame:
     """Each edge from either end, as `node` and `neighbour`."""
@@ -23,28 +26,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     into the member of its neighbourhood with the smallest hash. The graph shrinks by a constant factor
     each time, so even a chain needs only a logarithmic number of ever cheaper passes.
     """
-    merges = []
+    merges, edges = [], settle(_simple(edges))
     for seed in count():
-        edges = checkpoint(
-            edges.where(F.col("first") != F.col("second"))
-            .select(F.least("first", "second").alias("first"), F.greatest("first", "second").alias("second"))
-            .distinct()
-        )
-        if merges and edges.isEmpty():
+        size = edges.count()
+        if merges and not size:
             break
+        # Most passes are tiny, and would otherwise cost a task for each shuffle partition.
+        tasks = max(ceil(size / _EDGES_PER_TASK), 1)
         ends = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("node", "neighbour"))
-        merge = checkpoint(both_ways(edges).groupBy("node").agg(F.min(F.least(*ends))["id"].alias("root")))
+        merge = settle(both_ways(edges).groupBy("node").agg(F.min(F.least(*ends))["id"].alias("root")).coalesce(tasks))
         merges.append(merge)
-        edges = _follow(_follow(edges, "first", merge), "second", merge)
+        edges = settle(_simple(_follow(_follow(edges, "first", merge), "second", merge)).coalesce(tasks))
 
     roots = merges.pop()
     for merge in reversed(merges):
-        roots = _follow(merge, "root", roots)
-    roots = checkpoint(roots)
+        roots = settle(_follow(merge, "root", roots))
     components = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return look_up(roots, components, ["root"]).drop("root")
 
 
+def _simple(edges: DataFrame) -> DataFrame:
+    """Each edge once, without loops."""
+    ordered = F.least("first", "second").alias("first"), F.greatest("first", "second").alias("second")
+    return edges.where(F.col("first") != F.col("second")).select(*ordered).distinct()
+
+
 def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the node in `column` by the one it was merged into, if any."""
     step = merge.select(F.col("node").alias(column), F.col("root").alias("_into"))
