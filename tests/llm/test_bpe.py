@@ -25,7 +25,7 @@ def ids_of(library: Tokenizer, text: str | None) -> list[int]:
 
 def test_awkward_strings_get_the_ids_of_the_library(codec, library):
     chance = random.Random(0)
-    parts = [*" \n\t\r\x0b\x1c\x85\xa0  　aé9²!à語", "  ", "'s", "'ll", "ing", "<|endoftext|>", "<|"]
+    parts = [*" \n\t\r\x0b\x1c\x85\xa0\u2009\u2028\u3000aé9²!.,à語", "  ", "'s", "'ll", "ing", "<|endoftext|>", "<|"]
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 12))) for _ in range(5000)]
     texts += [f"{chr(point)}'s{chr(point)}1" for point in [*range(0x3000), *range(0x10000, 0x34000, 37)]]
     texts += ["ab" * 50_000, " " * 5000 + "x", "=" * 9999]

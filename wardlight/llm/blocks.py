@@ -1,11 +1,13 @@
 """Running array code inside Spark tasks, on blocks of rows of bounded size."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
@@ -39,6 +41,10 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, size: int) -> Iter
         yield pa.concat_batches(pending)
 
 
+def as_batch(table: pa.Table) -> pa.RecordBatch:
+    return pa.record_batch([column.combine_chunks() for column in table.columns], table.schema)
+
+
 def map_batches(
     rows: DataFrame, compute: Callable[[Iterable[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -78,6 +84,16 @@ def add_columns(
     return numbered.mapInArrow(run, result).toDF(*(names[place] for place in kept), *added.names)
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package. Spark alone would pickle its class by name, which executors may lack."""
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def _typed(columns: Columns, types: Sequence[pa.DataType]) -> list[pa.Array]:
     pairs = zip(columns, types, strict=True)
     return [column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind) for column, kind in pairs]

@@ -1,14 +1,15 @@
 """Byte-level byte-pair encoding and decoding, with the same ids as the `tokenizers` library.
 
 Rows are independent, so nothing is shuffled. A task splits a block of texts into chunks, merges each
-distinct chunk once, and gathers the ids of the whole block with array operations.
+distinct chunk once, and gathers the ids of the whole block with array operations. The codec is broadcast,
+so the chunks that a worker remembers, up to a fixed number, also serve its later tasks.
 """
 
 import json
-import struct
+from array import array
 from collections.abc import Mapping, Sequence
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from wardlight.llm.arrays import as_lists, flat_lists
-from wardlight.llm.blocks import Columns, add_columns
+from wardlight.llm.blocks import Columns, add_columns, share
 from wardlight.llm.inputs import tokenizer_file
 from wardlight.llm.texts import as_binary, flat_bytes, is_between, is_gap, number_values
 
@@ -27,7 +28,7 @@ from wardlight.llm.texts import as_binary, flat_bytes, is_between, is_gap, numbe
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 _NO_SYMBOL = -1
-_MEMO_ENTRIES, _MEMO_CHUNK_BYTES = 400_000, 48
+_MEMO_ENTRIES, _MEMO_CHUNK_BYTES = 690_000, 48
 
 
 class BytePairCodec:
@@ -38,7 +39,10 @@ class BytePairCodec:
         self.size = len(vocabulary)
         self._strings = pa.array([*vocabulary, b""], pa.large_binary())
         self._byte_ids = [ids[bytes([byte])] for byte in range(256)]
-        self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
+        # The rank of a pair is found under its left symbol. The last entry serves `_NO_SYMBOL`.
+        self._ranks: list[dict[int, int]] = [{} for _ in range(self.size + 1)]
+        for rank, (left, right) in enumerate(merges):
+            self._ranks[ids[left]][ids[right]] = rank
         self._merged = [ids[left + right] for left, right in merges]
         self._special = dict(special)
         longest_first = "|".join(map(regex.escape, sorted(special, key=len, reverse=True)))
@@ -50,10 +54,13 @@ class BytePairCodec:
         data, byte_bounds = flat_bytes(texts)
         cuts = _chunk_bounds(data, byte_bounds)
         numbers, chunks = number_values(as_binary(data, cuts))
+        if len(self._memo) + len(chunks) > _MEMO_ENTRIES:
+            # Common chunks turn up early, so the older half is the one to keep.
+            self._memo = dict(islice(self._memo.items(), _MEMO_ENTRIES // 2))
         known = self._memo.get
         packed = pa.array([known(chunk) or self._pack(chunk) for chunk in chunks.to_numpy(False)], pa.large_binary())
         ids, chunk_bounds = flat_bytes(packed.take(numbers))
-        return ids.view("<i4"), chunk_bounds[cuts.searchsorted(byte_bounds)] // 4
+        return ids.view(np.int32), chunk_bounds[cuts.searchsorted(byte_bounds)] // 4
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
         """For each list of ids, their vocabulary strings one after another. An unknown id gives nothing."""
@@ -63,46 +70,46 @@ class BytePairCodec:
     def merge(self, piece: bytes) -> list[int]:
         """Apply the merges to one piece, lowest rank first and then leftmost, in O(n log n).
 
-        Symbols form a doubly linked list, closed at both ends by one empty node. The queue is never
-        cleaned: an entry is stale, and skipped, once the pair at its place no longer has its rank.
+        Symbols form a doubly linked list, closed at both ends by one empty node. A queue entry is a rank
+        and a place in one number. The queue is never cleaned: an entry is stale, and skipped, once it is
+        no longer the `current` one of its place.
         """
-        rank_of = self._ranks.get
+        ranks, size = self._ranks, len(piece)
         symbols = [*map(self._byte_ids.__getitem__, piece), _NO_SYMBOL]
-        before, after = list(range(-1, len(piece))), list(range(1, len(symbols)))
-        queue = [(rank, place) for place, rank in enumerate(map(rank_of, pairwise(symbols))) if rank is not None]
+        before, after, current, queue = [*range(-1, size)], [*range(1, size + 1)], [None] * (size + 1), []
+        for left in range(size - 1):
+            if (rank := ranks[symbols[left]].get(symbols[left + 1])) is not None:
+                current[left] = entry = rank * size + left
+                queue.append(entry)
         heapify(queue)
         while queue:
-            rank, left = heappop(queue)
-            right = after[left]
-            if rank_of((symbols[left], symbols[right])) != rank:
+            entry = heappop(queue)
+            if current[left := entry % size] != entry:
                 continue
-            merged, previous, following = self._merged[rank], before[left], after[right]
-            symbols[left], symbols[right] = merged, _NO_SYMBOL
-            after[left], before[following] = following, left
-            if (rank := rank_of((symbols[previous], merged))) is not None:
-                heappush(queue, (rank, previous))
-            if (rank := rank_of((merged, symbols[following]))) is not None:
-                heappush(queue, (rank, left))
+            previous, right = before[left], after[left]
+            symbols[left] = merged = self._merged[entry // size]
+            after[left] = following = after[right]
+            before[following], symbols[right] = left, _NO_SYMBOL
+            current[previous] = current[left] = current[right] = None
+            if (rank := ranks[symbols[previous]].get(merged)) is not None:
+                current[previous] = entry = rank * size + previous
+                heappush(queue, entry)
+            if (rank := ranks[merged].get(symbols[following])) is not None:
+                current[left] = entry = rank * size + left
+                heappush(queue, entry)
         return [symbol for symbol in symbols if symbol != _NO_SYMBOL]
 
     def _pack(self, chunk: bytes) -> bytes:
-        """The ids of a chunk as little-endian 32-bit integers."""
-        parts = []
-        for place, text in enumerate(self._around_special.split(chunk.decode(errors="replace"))):
-            if place % 2:
-                parts.append(struct.pack("<I", self._special[text]))
-                continue
-            for piece in map(str.encode, _split_pieces(text)):
-                if (packed := self._memo.get(piece)) is None:
-                    ids = self.merge(piece)
-                    packed = self._remember(piece, struct.pack(f"<{len(ids)}I", *ids))
-                parts.append(packed)
-        return self._remember(chunk, b"".join(parts))
-
-    def _remember(self, chunk: bytes, packed: bytes) -> bytes:
+        """The ids of a chunk as 32-bit integers."""
+        if chunk.removeprefix(b" ").isalpha():
+            ids = self.merge(chunk)
+        else:
+            ids = []
+            for place, text in enumerate(self._around_special.split(chunk.decode(errors="replace"))):
+                for piece in [text] if place % 2 else _split_pieces(text):
+                    ids += [self._special[piece]] if place % 2 else self.merge(piece.encode())
+        packed = array("I", ids).tobytes()
         if len(chunk) <= _MEMO_CHUNK_BYTES:
-            if len(self._memo) >= _MEMO_ENTRIES:
-                self._memo.clear()
             self._memo[chunk] = packed
         return packed
 
@@ -129,7 +136,8 @@ def load_codec(path: str | Path | None = None, *, special_tokens: bool = True) -
 
 def encode_documents(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add `token_ids`, without truncation, padding or added marks. A null or empty text has none."""
-    return add_columns(documents, lambda block: [as_lists(*codec.encode(block["text"]))], "token_ids array<int>")
+    shared = share(documents.sparkSession, codec)
+    return add_columns(documents, lambda block: [as_lists(*shared.value.encode(block["text"]))], "token_ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -149,11 +157,12 @@ def encode_and_decode(documents: DataFrame, codec: BytePairCodec, *, packed: boo
     into memory. A null or empty text gives no ids and an empty string; a long one is never cut. Rows are
     encoded one by one, so null and repeated ids do not matter. Namesakes of the results are replaced.
     """
+    shared = share(documents.sparkSession, codec)
 
     def both_ways(block: pa.RecordBatch) -> Columns:
-        ids, bounds = codec.encode(block["text"])
-        stored = as_binary(ids.view(np.uint8), 4 * bounds) if packed else as_lists(ids, bounds)
-        return np.diff(bounds), stored, codec.decode(ids, bounds)
+        ids, bounds = shared.value.encode(block["text"])
+        stored = as_binary(np.asarray(ids, "<i4").view(np.uint8), 4 * bounds) if packed else as_lists(ids, bounds)
+        return np.diff(bounds), stored, shared.value.decode(ids, bounds)
 
     schema = f"n_tokens long, token_ids {'binary' if packed else 'array<int>'}, decoded binary"
     return _as_text(add_columns(documents, both_ways, schema, drop=["text"]))
@@ -171,11 +180,12 @@ def _split_pieces(text: str) -> list[str]:
 
 
 def _chunk_bounds(data: np.ndarray, byte_bounds: np.ndarray) -> np.ndarray:
-    """Cuts that no piece crosses: between texts, and before white space that follows a visible character."""
+    """Cuts that no piece crosses: between texts, where white space begins, and between a letter and a stop."""
     visible = is_between(data, "!", "~")
     visible[1:] |= is_between(data[:-1], "\xc3", "\xdf")  # The ends of U+00C0 to U+07FF, which hold no white space.
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = visible[:-1] & is_gap(data[1:])
+    cut[1:-1] |= is_between(data[:-1], "a", "z") & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     cut[byte_bounds] = True
     return np.flatnonzero(cut)
 
@@ -191,6 +201,6 @@ def _require_plain_byte_level(file: dict) -> None:
     options = [file["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
     options += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
     for token in file["added_tokens"]:
-        options += [token["single_word"], token["lstrip"], token["rstrip"], regex.search(r"\s", token["content"])]
+        options += [*map(token.get, ("single_word", "lstrip", "rstrip")), regex.search(r"[\s.,]", token["content"])]
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(options):
         raise ValueError("Only plain byte-level BPE is supported: no normaliser, prefix, suffix or dropout.")
