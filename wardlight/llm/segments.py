@@ -3,7 +3,9 @@
 A window's *anchor* is the smallest hash among its shorter grams (a minimizer; Roberts et al., 2004), so
 equal windows have equal anchors. Neighbouring windows mostly share one, and travel together as a
 *segment*. A window whose anchor is in no other segment cannot be repeated, and its text is never cut
-out. Hashes only decide where a window goes; the operators compare the text itself.
+out. A shared anchor is then renamed after one of the *zones* of text that it occurs in, so that the
+segments of a repeated passage stay together and can be joined again. Hashes only decide where a window
+goes; the operators compare the text itself.
 
 A document is known by `id` and `digest`: its `doc_id`, the largest long for null, and a hash of its text.
 """
@@ -17,14 +19,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.llm.arrays import as_records, gram_hashes, owners, ranges, runs, slide
+from wardlight.llm.arrays import as_records, bounds_of, gram_hashes, owners, ranges, runs, slide
 from wardlight.llm.blocks import add_columns
-from wardlight.llm.texts import flat_bytes, number_values, split_words
+from wardlight.llm.texts import as_binary, flat_bytes, number_values, split_words
 from wardlight.operators.joins import look_up, stack
 from wardlight.operators.lineage import settle, temporary_table
 
 DOCUMENT = ("id", "digest")
 
+ZONE_BITS = 11
+"""A zone is an aligned run of 2 ** ZONE_BITS bytes of one document."""
+
 _PLACES = "places array<struct<start: int, length: int, anchor: long, periodic: boolean>>"
 _SYMBOLS_AT_ONCE = 2**15
 
@@ -45,7 +50,7 @@ class Windows:
         """The same windows under ever longer grams, until the gram is the window."""
         slack = self.size - self.gram
         while slack:
-            slack //= 5
+            slack //= 9
             yield Windows(self.size, self.size - slack, self.of_words)
 
     def locate(self, texts: pa.Array) -> pa.ListArray:
@@ -107,10 +112,11 @@ def shared_places(documents: DataFrame, windows: Windows) -> DataFrame:
     """For each document that has any, the `places` of the segments whose anchor occurs more than once."""
     everywhere = _located(_contents(documents), windows, drop=["content"]).select(*DOCUMENT, F.inline("places"))
     with temporary_table(everywhere) as places:
-        sightings = places.groupBy("anchor").agg(F.sum(F.col("periodic").cast("int") + 1).alias("seen"))
-        repeated = sightings.where("seen > 1").select("anchor").hint("shuffle_hash")
-        shared = look_up(places.drop("periodic"), repeated, ["anchor"], "left_semi")
-        place = F.struct("start", "length", "anchor")
+        zone = F.xxhash64(*DOCUMENT, F.shiftright("start", ZONE_BITS))
+        sightings = places.groupBy("anchor").agg(F.expr("sum(int(periodic) + 1) AS seen"), F.min(zone).alias("zone"))
+        repeated = sightings.where("seen > 1").drop("seen").hint("shuffle_hash")
+        shared = look_up(places, repeated, ["anchor"], "inner")
+        place = F.struct("start", "length", F.col("zone").alias("anchor"))
         return settle(shared.groupBy(*DOCUMENT).agg(F.collect_set(place).alias("places")))
 
 
@@ -125,10 +131,12 @@ def grouped_segments(
 
     No anchor is left with more than `max_variants` different segments. Those of a more crowded one, such
     as a stock phrase in ever new surroundings, are cut again under longer grams, which tell the
-    surroundings apart. No window is lost, and equal windows still share their anchor.
+    surroundings apart. No window is lost, and equal windows still share their anchor. Where a gram had to
+    be the whole window, `finest` is true, and the variants differ only in white space or by a period.
     """
     finished = []
     segments = settle(merge(_cut(_contents(documents).join(places, list(DOCUMENT)))))
+    segments = segments.withColumn("finest", F.lit(windows.gram == windows.size))
     for finer in windows.finer():
         variants = segments.groupBy("anchor").agg(F.count_distinct(F.xxhash64("content")).alias("variants"))
         crowded = settle(variants.where(F.col("variants") > max_variants).select("anchor"))
@@ -136,9 +144,33 @@ def grouped_segments(
             break
         finished.append(segments.join(crowded, "anchor", "left_anti"))
         segments = settle(merge(_cut(_located(segments.join(crowded, "anchor", "left_semi"), finer))))
+        segments = segments.withColumn("finest", F.lit(finer.gram == finer.size))
     return stack([*finished, segments])
 
 
+def earliest_copies(segments: DataFrame) -> DataFrame:
+    """Of identical segments only the earliest can hold a first occurrence. Copies are merged before the shuffle."""
+    earliest = segments.groupBy("anchor", "content").agg(F.min(F.struct(*DOCUMENT, "start")).alias("origin"))
+    return earliest.select("origin.*", "anchor", "content")
+
+
+def join_overlapping(segments: pa.RecordBatch, min_overlap: int) -> pa.RecordBatch:
+    """Segments by anchor and place. Those of one anchor and zone are joined where they share `min_overlap` bytes."""
+    keys = ("anchor", *DOCUMENT, "start")
+    segments = segments.sort_by([(name, "ascending") for name in keys])
+    *owner, start = (segments[name].to_numpy() for name in keys)
+    data, bounds = flat_bytes(segments["content"])
+    lengths = np.diff(bounds)
+    overlap = np.roll(start + lengths, 1) - start
+    overlap[overlap < min_overlap] = 0
+    for values in (*owner, start >> ZONE_BITS):
+        overlap[runs(values)[0]] = 0
+    is_new = np.tile([False, True], len(lengths)).repeat(np.column_stack([overlap, lengths - overlap]).ravel())
+    heads = np.flatnonzero(overlap == 0)
+    content = as_binary(data[is_new], bounds_of(lengths - overlap)[np.append(heads, len(lengths))])
+    return segments.select(keys).take(heads).append_column("content", content)
+
+
 def with_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """Give each document its `removed_spans` from a table by `id` and `digest`, or null."""
     documents, spans = documents.drop("removed_spans"), settle(spans)

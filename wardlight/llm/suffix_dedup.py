@@ -15,13 +15,21 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.llm.arrays import owners, portions, runs
+from wardlight.llm.arrays import bounds_of, owners, portions, ranges, runs, sums
 from wardlight.llm.blocks import Columns, add_columns, map_batches, whole_groups
-from wardlight.llm.segments import DOCUMENT, Windows, grouped_segments, shared_places, with_spans
+from wardlight.llm.segments import (
+    DOCUMENT,
+    Windows,
+    earliest_copies,
+    grouped_segments,
+    join_overlapping,
+    shared_places,
+    with_spans,
+)
 from wardlight.llm.suffix_array import suffix_arrays
 from wardlight.llm.texts import flat_bytes
 
-_BYTES_HELD, _BYTES_SORTED_AT_ONCE = 2**24, 2**18
+_BYTES_HELD, _BYTES_SORTED_AT_ONCE = 2**24, 2**19
 
 
 def remove_repeated_bytes(
@@ -41,39 +49,38 @@ def remove_repeated_bytes(
     """
     windows = Windows(min_length, min(32, (min_length + 1) // 2), of_words=False)
     places = shared_places(documents, windows)
-    segments = grouped_segments(documents, places, windows, max_variants, _earliest_copies)
+    segments = grouped_segments(documents, places, windows, max_variants, earliest_copies)
     firsts = map_batches(
-        segments.repartition("anchor").sortWithinPartitions("anchor", *DOCUMENT, "start"),
-        partial(_first_occurrences, length=min_length),
+        segments.repartition("anchor").sortWithinPartitions("anchor"),
+        partial(_first_occurrences, windows),
         "id long, digest long, start int, end int",
     )
-    suspects = places.select(*DOCUMENT, F.inline("places")).select(
-        *DOCUMENT, "start", (F.col("start") + F.col("length") - (min_length - 1)).alias("end")
-    )
     return add_columns(
-        with_spans(documents, _repeated_spans(suspects, firsts, min_length)),
+        with_spans(documents, _repeated_spans(places, firsts, min_length)),
         partial(_cut_out, whole_characters=whole_characters),
         "n_bytes long, removed_spans array<struct<start: int, end: int>>, kept binary",
         drop=["text"],
     )
 
 
-def _earliest_copies(segments: DataFrame) -> DataFrame:
-    """Of identical segments only the earliest can hold a first occurrence, so copies are merged before the shuffle."""
-    earliest = segments.groupBy("anchor", "content").agg(F.min(F.struct(*DOCUMENT, "start")).alias("origin"))
-    return earliest.select("origin.*", "anchor", "content")
-
-
-def _first_occurrences(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[Columns]:
-    """The ranges of window starts that no equal window precedes. Segments come by anchor, earliest first."""
+def _first_occurrences(windows: Windows, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    """The ranges of window starts that no equal window precedes, from segments that are sorted by anchor."""
     for block in whole_groups(batches, "anchor", _BYTES_HELD):
+        # A segment that is alone under its anchor, and not periodic, has no two windows to compare.
+        heads, variants = runs(block["anchor"].to_numpy())
+        alone = heads[variants == 1]
+        alone = alone[~windows.locate(block["content"].take(alone)).flatten().field("periodic").to_numpy(False)]
+        *document, start, content = block.take(alone).select([*DOCUMENT, "start", "content"]).columns
+        yield *document, start, start.to_numpy() + pc.binary_length(content).to_numpy() - (windows.size - 1)
+
+        passages = join_overlapping(block.take(np.delete(np.arange(len(block)), alone)), windows.size - 1)
+        heads, counts = runs(passages["anchor"].to_numpy())
+        sizes = sums(pc.binary_length(passages["content"]).to_numpy(), bounds_of(counts))
         # Texts of like size are sorted together, since they need about as many steps.
-        _, variants = runs(block["anchor"].to_numpy())
-        block = block.take(variants.repeat(variants).argsort(kind="stable"))
-        heads, _ = runs(block["anchor"].to_numpy())
-        sizes, rows = np.add.reduceat(pc.binary_length(block["content"]).to_numpy(), heads), [*heads, len(block)]
-        for part in portions(sizes, _BYTES_SORTED_AT_ONCE):
-            yield _firsts_by_suffix_array(block[rows[part.start] : rows[part.stop]], length)
+        by_size = sizes.argsort()
+        for part in portions(sizes[by_size], _BYTES_SORTED_AT_ONCE):
+            rows = ranges(heads[by_size[part]], counts[by_size[part]])
+            yield _firsts_by_suffix_array(passages.take(rows), windows.size)
 
 
 def _firsts_by_suffix_array(segments: pa.RecordBatch, length: int) -> Columns:
@@ -91,13 +98,17 @@ def _firsts_by_suffix_array(segments: pa.RecordBatch, length: int) -> Columns:
     return segments["id"].take(row), segments["digest"].take(row), start, start + counts
 
 
-def _repeated_spans(suspects: DataFrame, firsts: DataFrame, length: int) -> DataFrame:
-    """Per document, the bytes of the suspect windows that are not first occurrences.
+def _repeated_spans(places: DataFrame, firsts: DataFrame, length: int) -> DataFrame:
+    """Per document, the bytes of the windows at `places` that are not first occurrences.
 
-    Both inputs are disjoint ranges and the second lies within the first, so their difference begins and
-    ends at the points that an odd number of ranges begin or end at.
+    Both are disjoint ranges of window starts, and the second lie within the first. So their difference
+    begins and ends at the points that an odd number of ranges begin or end at.
     """
-    ends = suspects.unionByName(firsts).select(*DOCUMENT, F.explode(F.array("start", "end")).alias("point"))
+    starts, stops = "places.start", f"transform(places, place -> place.start + place.length - {length - 1})"
+    outline = f"concat(array_except({starts}, {stops}), array_except({stops}, {starts}))"
+    ends = places.selectExpr(*DOCUMENT, f"explode({outline}) AS point").union(
+        firsts.selectExpr(*DOCUMENT, "explode(array(start, end))")
+    )
     odd = ends.repartition(*DOCUMENT).groupBy(*DOCUMENT, "point").count().where("count % 2 = 1")
     points = odd.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_list("point")).alias("points"))
     span = f"i -> struct(points[i] AS start, points[i + 1] + {length - 1} AS end)"
