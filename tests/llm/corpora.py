@@ -15,8 +15,9 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 SYLLABLES = {"en": "th ing er ou ble an".split(), "de": "sch ung ei ü keit ß".split(), "ja": "の に は を 語 た".split()}
 
 ODD_TEXTS = [
-    None, "", " \t\r\n\x0b\x0c", "one", "Two Words", "12 34 !?", "\0\0 a\0", "a b  c\x85\n\x1c d",
-    "ÉCOLE İ ß 😀😀 👩‍👩‍👧", "it's  we'LL\n\n\n x  \r\ny ", "a<|endoftext|>b <|endoftext|> \n<|endoftext|><|endof", "�",
+    None, "", " \t\r\n\x0b\x0c", "one", "Two Words", "12 34 !?", "\0\0 a\0", "a\u00a0b\u2003 c\x85\n\x1c d",
+    "ÉCOLE İ ß 😀😀 👩\u200d👩\u200d👧", "it's  we'LL\n\n\n x  \r\ny ", "\ufffd",
+    "a<|endoftext|>b <|endoftext|> \n<|endoftext|><|endof",
     "a" * 700, "ab" * 51, "ha " * 300, "same line\nsame line\r\n\n \nsame line\n \n",
 ]
 

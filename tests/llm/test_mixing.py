@@ -2,7 +2,6 @@ import random
 from collections import Counter
 
 import numpy as np
-import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm.corpora import collect_checked, with_clashes, words_of
@@ -32,7 +31,7 @@ def reshared(sizes: dict) -> dict:
 
 def test_targets_of_many_sources_match_resharing(spark, sliced):
     chance = random.Random(0)
-    sizes = {source: int(chance.paretovariate(1)) - 1 for source in [None, "￿", "😀", *map(str, range(200))]}
+    sizes = {source: int(chance.paretovariate(1)) - 1 for source in [None, "\uffff", "😀", *map(str, range(200))]}
     plan = standard_curriculum(small_table(spark, sizes.items(), "source string, size long"))
     assert_same_rows(plan.select("source", "target"), reshared(sizes).items())
 

@@ -6,6 +6,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.compare import assert_same_rows
+from tests.failures import lose_executors
 from tests.llm.corpora import collect_checked, lowered, with_clashes, words_of
 from wardlight.llm.queries import near_duplicate_groups
 from wardlight.llm.simhash import drop_near_duplicates, group_near_duplicates, spanning_links
@@ -42,10 +43,12 @@ def expected(rows) -> list[tuple]:
     ]
 
 
-def test_odd_documents_match_brute_force(spark, odd_folder, expected):
+def test_odd_documents_match_brute_force_even_if_executors_are_lost(spark, odd_folder, expected):
     assert any(len(group) > 2 for *_, group in expected)
     in_hex = [(doc_id, f"{own:016x}", name) for doc_id, own, name, _ in expected]
-    assert_same_rows(near_duplicate_groups(spark, odd_folder), in_hex)
+    found = near_duplicate_groups(spark, odd_folder)
+    lose_executors(spark)
+    assert_same_rows(found, in_hex)
 
 
 def test_other_columns_pass_through(documents, expected):

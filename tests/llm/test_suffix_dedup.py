@@ -5,7 +5,9 @@ import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows
+from tests.failures import lose_executors
 from tests.llm.corpora import collect_checked, corpus, digest, prose, with_clashes
+from wardlight.llm.inputs import read_corpus_table
 from wardlight.llm.queries import repeated_bytes
 from wardlight.llm.segments import Windows, grouped_segments, shared_places
 from wardlight.llm.suffix_array import suffix_arrays
@@ -55,12 +57,17 @@ def test_every_window_lies_in_one_segment_and_equal_ones_share_the_anchor():
         assert starts == list(range(len(text) - 11))
 
 
-def test_odd_documents_match_brute_force(spark, odd_folder, rows):
+@pytest.mark.parametrize("folder", ["odd_folder", "typical"])
+def test_documents_match_brute_force_even_if_executors_are_lost(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    rows = read_corpus_table(spark, data_dir).collect()
     expected = [
         (doc_id, size, size - len(kept), len(spans), digest(kept))
         for doc_id, size, spans, kept in brute_force(rows, 100)
     ]
-    assert_same_rows(repeated_bytes(spark, odd_folder), expected)
+    found = repeated_bytes(spark, data_dir)
+    lose_executors(spark)
+    assert_same_rows(found, expected)
 
 
 def test_splitting_crowded_anchors_changes_nothing(spark):

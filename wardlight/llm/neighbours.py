@@ -10,7 +10,7 @@ Every vector is indexed, in shards of bounded size, and each block of queries vi
 
 from functools import cache
 from itertools import count
-from math import ceil, exp, lgamma, log
+from math import exp, lgamma, log
 
 import numpy as np
 import pyarrow as pa
