@@ -51,7 +51,7 @@ def read_raw_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame
     # Spark hands over the text of any record that does not fill the schema, hence the column too many.
     reader = spark.read.options(**DIALECT, multiLine=True, lineSep="\n", columnNameOfCorruptRecord="record")
     fields = reader.csv(literal_glob(path), ", ".join(f"{name} string" for name in [*places, "record"]), header=False)
-    records = _without_headers(_without_line_ends(fields, places), header, path)
+    records = _without_line_ends(_without_headers(fields, places, header, path), places)
     named = records.select(*(F.col(places[header.index(name)]).alias(name) for name in spec.columns if name in header))
     return conform(named, spec, path)
 
@@ -74,22 +74,24 @@ def _without_line_ends(fields: DataFrame, places: list[str]) -> DataFrame:
 
     Records are cut at LF alone, because Spark would otherwise turn a CRLF inside quotes into LF.
     """
-
-    def trimmed(index: int, name: str) -> str:
-        bare, later = f"left({name}, length({name}) - 1)", ", ".join([*places[index + 1:], "NULL"])
-        ends_record = f"coalesce({later}) IS NULL AND endswith(concat(',', record), concat(',', {bare}))"
-        return f"if(endswith({name}, '\\r') AND {ends_record}, {bare}, {name}) AS {name}"
-
     record = F.ltrim("record", F.lit(f"{BYTE_ORDER_MARK}\r\n"))
-    filled = fields.withColumn("record", record).where(~F.col("record").eqNullSafe(""))
-    return filled.selectExpr(*(trimmed(index, name) for index, name in enumerate(places)))
-
-
-def _without_headers(fields: DataFrame, header: list[str], path: str) -> DataFrame:
+    last = f"coalesce({', '.join(reversed(places))})"
+    unquoted = f"endswith(concat(',', record, '\\r'), concat(',', {last}))"
+    place_of_last = " ".join(f"WHEN {name} IS NOT NULL THEN '{name}'" for name in reversed(places))
+    return (
+        fields.withColumn("record", record)
+        .where(~F.col("record").eqNullSafe(""))
+        .withColumn("cut", F.expr(f"if(endswith({last}, '\\r') AND {unquoted}, CASE {place_of_last} END, NULL)"))
+        .selectExpr(*(f"if(cut = '{name}', left({name}, length({name}) - 1), {name}) AS {name}" for name in places))
+    )
+
+
+def _without_headers(fields: DataFrame, places: list[str], header: list[str], path: str) -> DataFrame:
     """Drop each part's header, a record that holds two or more column names. Fail on one with another layout."""
-    first = F.trim(fields[0], F.lit(f'{BYTE_ORDER_MARK}"'))
-    values, names = [first, *map(F.col, fields.columns[1:])], list(filter(None, header))
-    is_header = sum(F.when(value.isin(names), 1).otherwise(0) for value in values) >= 2
-    as_expected = F.array(*(F.nvl(value, F.lit("")) for value in values)) == F.lit([*header, ""])
+    names = F.lit(list(filter(None, header)))
+    first, *middle, last, surplus = map(F.col, places)
+    values = [F.trim(first, F.lit(f'{BYTE_ORDER_MARK}"')), *middle, F.rtrim(last, F.lit("\r"))]
+    is_header = sum(F.when(F.array_contains(names, value), 1).otherwise(0) for value in values) >= 2
+    as_expected = F.array(*values, surplus) == F.lit([name or None for name in [*header, ""]])
     refusal = F.raise_error(f"The parts of {path} do not all have the same header.")
     return fields.where(F.when(~is_header, True).when(as_expected, False).otherwise(refusal))
