@@ -4,8 +4,8 @@ The reference is every passage that might occur twice, once. It is sharded by an
 so each stretch of a document is streamed through the one automaton that can hold its windows, and
 the work grows with the corpus rather than with shards times documents.
 
-Automata are built on the executors and broadcast, busiest first, as far as a byte budget allows. That
-keeps boilerplate out of any shuffle. The stretches of shards beyond the budget go to their automaton.
+Automata are built on the executors and broadcast, busiest first, as far as a byte budget allows, so
+boilerplate is matched where it lies. The stretches of shards beyond the budget go to their automaton.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,14 +13,24 @@ from functools import partial
 from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm.arrays import as_lists, as_records, bounds_of, flat_lists, owners, runs
-from wardlight.llm.blocks import Columns, add_columns, blocks, map_batches
-from wardlight.llm.segments import DOCUMENT, Windows, grouped_segments, shared_places, with_spans
+from wardlight.llm.blocks import Columns, add_columns, as_batch, blocks, map_batches
+from wardlight.llm.segments import (
+    DOCUMENT,
+    ZONE_BITS,
+    Windows,
+    earliest_copies,
+    grouped_segments,
+    join_overlapping,
+    shared_places,
+    with_spans,
+)
 from wardlight.llm.suffix_automaton import (
     AUTOMATON_SCHEMA,
     MAX_BYTES_PER_WORD,
@@ -38,7 +48,7 @@ _MAX_BROADCAST_SHARDS = 1024
 
 
 def remove_repeated_passages(
-    documents: DataFrame, min_words: int = 50, *, shard_passages: int = 512, broadcast_bytes: int = 2**26
+    documents: DataFrame, min_words: int = 50, *, shard_passages: int = 1024, broadcast_bytes: int = 2**26
 ) -> DataFrame:
     """Remove each word covered by `min_words` consecutive words that a document with a smaller `doc_id` has too.
 
@@ -53,12 +63,11 @@ def remove_repeated_passages(
     """
     windows = Windows(min_words, min(8, (min_words + 1) // 2), of_words=True)
     stretches = grouped_segments(documents, shared_places(documents, windows), windows, shard_passages)
-    passage = F.regexp_replace(F.col("content").cast("string"), GAP, " ").alias("passage")
-    reference = settle(stretches.groupBy("anchor", passage).agg(F.min("id").alias("origin")))
+    reference = settle(earliest_copies(_respaced(stretches)))
 
     shard = F.pmod(F.xxhash64("anchor"), F.lit(max(1, ceil(reference.count() / shard_passages))))
-    stretches, reference = (rows.withColumn("shard", shard).drop("anchor") for rows in (stretches, reference))
-    size = F.sum(F.octet_length("passage") + 2 * min_words * MAX_BYTES_PER_WORD).alias("max_bytes")
+    stretches, reference = (rows.withColumn("shard", shard) for rows in (stretches, reference))
+    size = F.sum(F.length("content") + 2 * min_words * MAX_BYTES_PER_WORD).alias("max_bytes")
     shards = settle(stretches.groupBy("shard").count().join(reference.groupBy("shard").agg(size), "shard"))
     is_broadcast = F.col("shard").isin(_busiest(shards, broadcast_bytes))
 
@@ -71,21 +80,31 @@ def remove_repeated_passages(
     return result.withColumn("kept", F.col("kept").cast("string"))
 
 
+def _respaced(stretches: DataFrame) -> DataFrame:
+    """Make the spacings of a single window one passage. It gets a digest of its own, so it is joined to no other."""
+    finest, spaced = F.col("finest"), F.regexp_replace(F.col("content").cast("string"), GAP, " ").cast("binary")
+    return stretches.withColumns({
+        "content": F.when(finest, spaced).otherwise(F.col("content")),
+        "digest": F.when(finest, F.xxhash64("digest", "start")).otherwise(F.col("digest")),
+    })
+
+
 def _busiest(shards: DataFrame, budget: int) -> list[int]:
     """The shards that most stretches need, as many as are sure to fit the budget."""
     ranked = shards.orderBy(F.desc("count"), "shard").take(_MAX_BROADCAST_SHARDS)
     return [row.shard for row, total in zip(ranked, np.cumsum([row.max_bytes for row in ranked])) if total <= budget]
 
 
-def _automaton_of(passages: pa.Table) -> SuffixAutomaton:
-    return build_automaton(passages["passage"].combine_chunks(), passages["origin"].to_numpy())
+def _automaton_of(passages: pa.RecordBatch) -> SuffixAutomaton:
+    joined = join_overlapping(passages, min_overlap=1)
+    return build_automaton(joined["content"], joined["id"].to_numpy())
 
 
 def _broadcast_automata(reference: DataFrame) -> Broadcast:
     """The fields of each shard's automaton, by shard."""
 
     def build(passages: pa.Table) -> pa.Table:
-        words, *arrays = _automaton_of(passages)
+        words, *arrays = _automaton_of(as_batch(passages))
         fields = [pa.array([words]), *(as_lists(values, np.array([0, len(values)])) for values in arrays)]
         return pa.table([passages["shard"][:1], *fields], ["shard", *SuffixAutomaton._fields])
 
@@ -106,20 +125,30 @@ def _stream(automata: Broadcast, min_words: int, batches: Iterable[pa.RecordBatc
 def _stream_by_shard(stretches: DataFrame, reference: DataFrame, shards: DataFrame, min_words: int) -> DataFrame:
     """Bring stretches and passages together by shard. A shard in great demand is served in several lanes."""
 
-    def match(own_stretches: pa.Table, passages: pa.Table) -> pa.Table:
-        block = pa.record_batch([column.combine_chunks() for column in own_stretches.columns], own_stretches.schema)
-        return pa.table(list(_matched_spans(_automaton_of(passages), block, min_words)), [*DOCUMENT, "start", "end"])
+    def match(own_stretches: pa.Table, own_passages: pa.Table) -> pa.Table:
+        asking, passages = _able_to_match(as_batch(own_stretches), as_batch(own_passages))
+        return pa.table(list(_matched_spans(_automaton_of(passages), asking, min_words)), [*DOCUMENT, "start", "end"])
 
     lanes = shards.select("shard", F.ceil(F.col("count") / _STRETCHES_PER_TASK).alias("lanes"))
-    dealt = look_up(stretches, lanes, ["shard"]).withColumn("lane", F.pmod(F.xxhash64(*DOCUMENT, "start"), "lanes"))
+    lane = F.pmod(F.xxhash64(*DOCUMENT, F.shiftright("start", ZONE_BITS)), "lanes")
+    dealt = look_up(stretches, lanes, ["shard"]).withColumn("lane", lane)
     copied = look_up(reference, lanes, ["shard"]).selectExpr(
-        "shard AS own_shard", "explode(sequence(0, lanes - 1)) AS own_lane", "passage", "origin"
+        "shard AS own_shard", "explode(sequence(0, lanes - 1)) AS own_lane", "anchor", *DOCUMENT, "start", "content"
     )
     return dealt.groupBy("shard", "lane").cogroup(copied.groupBy("own_shard", "own_lane")).applyInArrow(match, _SPANS)
 
 
+def _able_to_match(stretches: pa.RecordBatch, passages: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The stretches that have an earlier passage under their anchor, and the passages that have a later stretch."""
+    asking, offered = (pd.Series(rows["id"].to_numpy(), rows["anchor"].to_numpy()) for rows in (stretches, passages))
+    earliest = offered.groupby(level=0).min().reindex(asking.index, fill_value=2**63 - 1)
+    latest = asking.groupby(level=0).max().reindex(offered.index, fill_value=-(2**63))
+    return stretches.filter((earliest < asking).to_numpy()), passages.filter((offered < latest).to_numpy())
+
+
 def _matched_spans(automaton: SuffixAutomaton, stretches: pa.RecordBatch, min_words: int) -> Columns:
     """The byte ranges, in their documents, of the matches that are long enough and cannot be extended."""
+    stretches = join_overlapping(stretches, min_overlap=1)
     words = split_words(stretches["content"])
     matched = matching_statistics(automaton, words, stretches["id"].to_numpy())
     last = np.flatnonzero((matched >= min_words) & (np.diff(matched, append=0) != 1))

@@ -1,9 +1,10 @@
 """A suffix automaton over the words of many passages (Blumer et al., 1985), kept as flat arrays."""
 
+from collections import defaultdict
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -19,7 +20,7 @@ class SuffixAutomaton(NamedTuple):
     words: bytes
     """The distinct words, joined by spaces. A word's symbol is its place here, counted from 1."""
     moves: np.ndarray
-    """The state and symbol of each transition, as the high and low half of one number."""
+    """The state and symbol of each transition, as the high and low half of one number, in order."""
     targets: np.ndarray
     links: np.ndarray
     lengths: np.ndarray
@@ -33,40 +34,53 @@ AUTOMATON_SCHEMA = (
 
 
 def build_automaton(passages: pa.Array, origins: np.ndarray) -> SuffixAutomaton:
-    """Add the passages word by word, smallest origin first, with symbol 0 between them."""
+    """Add the passages word by word, smallest origin first, with symbol 0 between them.
+
+    State n stands for the first n symbols and has a transition to state n + 1 that never changes. Only
+    the other transitions, the `exits`, are kept while building. Clones are numbered after these states.
+    """
     earliest_first = origins.argsort()
     words = split_words(passages.take(earliest_first))
     numbers, distinct = number_values(words.values)
     symbols = np.insert(numbers + 1, words.bounds[1:], 0)
 
-    exits, links, lengths, firsts, last = [{}], [-1], [0], [0], 0
-    for symbol, origin in zip(symbols.tolist(), origins[earliest_first].repeat(np.diff(words.bounds) + 1).tolist()):
-        state, last = last, len(exits)
-        exits.append({})
-        links.append(0)
-        lengths.append(lengths[state] + 1)
-        firsts.append(origin)
-        while state >= 0 and (known := exits[state].setdefault(symbol, last)) == last:
+    size, exits = len(symbols), defaultdict(dict)
+    onward, links, lengths = [*symbols.tolist(), None], [-1] + [0] * size, [*range(size + 1)]
+    firsts = [0, *origins[earliest_first].repeat(np.diff(words.bounds) + 1).tolist()]
+    for last, symbol in enumerate(onward[:size], 1):
+        state = links[last - 1]
+        while state >= 0:
+            known = state + 1 if onward[state] == symbol else exits[state].setdefault(symbol, last)
+            if known != last:
+                break
             state = links[state]
-        if state < 0:
+        else:
             continue
         if lengths[known] == lengths[state] + 1:
             links[last] = known
             continue
-        clone = len(exits)
-        exits.append(exits[known].copy())
+        clone = len(links)
+        exits[clone] = exits[known].copy() if known in exits else {}
+        if known < size:
+            exits[clone][onward[known]] = known + 1
+        onward.append(None)
         links.append(links[known])
         lengths.append(lengths[state] + 1)
         firsts.append(firsts[known])
         links[known] = links[last] = clone
-        while state >= 0 and exits[state][symbol] == known:
+        while state >= 0 and exits[state].get(symbol) == known:
             exits[state][symbol] = clone
             state = links[state]
 
+    sources = np.append(np.arange(size), np.fromiter(exits, np.int64).repeat([*map(len, exits.values())]))
+    labels = np.append(symbols, np.fromiter(chain.from_iterable(exits.values()), np.int32))
+    targets = np.fromiter(chain(range(1, size + 1), chain.from_iterable(map(dict.values, exits.values()))), np.int32)
+    moves = sources << 32 | labels
+    in_order = moves.argsort()
     return SuffixAutomaton(
         b" ".join(distinct.to_numpy(False)),
-        np.array([state << 32 | symbol for state, ways in enumerate(exits) for symbol in ways], np.int64),
-        np.array([target for ways in exits for target in ways.values()], np.int32),
+        moves[in_order],
+        targets[in_order],
         np.array(links, np.int32),
         np.array(lengths, np.int32),
         np.array(firsts, np.int64),
@@ -81,14 +95,15 @@ def matching_statistics(automaton: SuffixAutomaton, texts: Words, origins: np.nd
     """
     known = pa.array(automaton.words.split(b" "), pa.large_binary())
     symbols = pc.index_in(texts.values, known).fill_null(len(known)).to_numpy() + 1
-    moves, statistics = pd.Index(automaton.moves), np.zeros(len(symbols), np.int64)
+    moves, statistics = automaton.moves, np.zeros(len(symbols), np.int64)
     place, stop = texts.bounds[:-1], texts.bounds[1:]
     state = matched = np.zeros(len(place), np.int64)
     while (walking := place < stop).any():
         place, stop, origins, state, matched = (values[walking] for values in (place, stop, origins, state, matched))
-        move = moves.get_indexer(state << 32 | symbols[place])
+        wanted = state << 32 | symbols[place]
+        move = moves.searchsorted(wanted, "right") - 1
         target = automaton.targets[move]
-        forward = (move >= 0) & (automaton.origins[target] < origins)
+        forward = (moves[move] == wanted) & (automaton.origins[target] < origins)
         fallback = np.maximum(automaton.links[state], 0)
         statistics[place] = matched = np.where(forward, matched + 1, automaton.lengths[fallback])
         place = place + (forward | (state == 0))
