@@ -62,7 +62,8 @@ def remove_repeated_passages(
     An empty table gives no rows. Namesakes of the results are replaced.
     """
     windows = Windows(min_words, min(8, (min_words + 1) // 2), of_words=True)
-    stretches = grouped_segments(documents, shared_places(documents, windows), windows, shard_passages)
+    # Cutting a zone finer multiplies its stretches, so it may first fill several shards' worth of passages.
+    stretches = grouped_segments(documents, shared_places(documents, windows), windows, 8 * shard_passages)
     reference = settle(earliest_copies(_respaced(stretches)))
 
     shard = F.pmod(F.xxhash64("anchor"), F.lit(max(1, ceil(reference.count() / shard_passages))))
@@ -118,8 +119,21 @@ def _broadcast_automata(reference: DataFrame) -> Broadcast:
 def _stream(automata: Broadcast, min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     for block in blocks(batches, "content"):
         shards = block["shard"].to_numpy()
-        for shard in np.unique(shards):
-            yield _matched_spans(SuffixAutomaton(*automata.value[shard]), block.filter(shards == shard), min_words)
+        found = [
+            _matched_spans(SuffixAutomaton(*automata.value[shard]), block.filter(shards == shard), min_words)
+            for shard in np.unique(shards)
+        ]
+        yield _merged(*map(np.concatenate, zip(*found)))
+
+
+def _merged(ids: np.ndarray, digests: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Columns:
+    """Overlapping spans of a document as one. A finely cut passage is matched in many small pieces."""
+    order = np.lexsort((starts, digests, ids))
+    ids, digests, starts, ends = (values[order] for values in (ids, digests, starts, ends))
+    offset = np.cumsum((ids != np.roll(ids, 1)) | (digests != np.roll(digests, 1))) << 32
+    reach = np.maximum.accumulate(offset + ends)
+    heads, counts = runs(np.cumsum(offset + starts > np.roll(reach, 1)))
+    return ids[heads], digests[heads], starts[heads], (reach - offset)[heads + counts - 1]
 
 
 def _stream_by_shard(stretches: DataFrame, reference: DataFrame, shards: DataFrame, min_words: int) -> DataFrame:
