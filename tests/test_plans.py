@@ -12,6 +12,7 @@ from tests.failures import lose_executors
 from tests.made_up import write_tables
 from tests.test_definitions import QUERIES
 from wardlight.definitions import definition
+from wardlight.plans.labs.stays import link_labs_to_admissions
 from wardlight.plans.quality.single_checks import view_check_orphan_icu_hadm_id
 from wardlight.plans.reports.activity import diagnosis_rollup, with_activity
 from wardlight.plans.reports.admissions import admission_outcomes_summary
@@ -60,6 +61,11 @@ def test_the_summary_view_scans_admissions_twice_and_other_tables_once(spark, ty
     assert plan.count("Exchange") <= 13
 
 
+def test_linking_results_reads_the_stored_sweep_instead_of_repeating_it(spark, sliced, typical, plan_of):
+    scans = Counter(re.findall(r"(\w+)\.parquet", plan_of(link_labs_to_admissions(spark, typical))))
+    assert scans == {"labevents": 1}
+
+
 def test_the_copies_of_one_admission_are_made_by_many_tasks(spark, tmp_path, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     data_dir = write_tables(tmp_path, admissions=[{"subject_id": 1, "hadm_id": 1}] * 150)

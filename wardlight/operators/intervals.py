@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.operators.joins import look_up, stack
+from wardlight.operators.lineage import materialize
 from wardlight.operators.summaries import as_rows
 from wardlight.operators.timeline import grand_total, look_back, total
 
@@ -81,6 +82,8 @@ def cover_points(
     is_point = F.col("kind") == 0
     one_per_point = is_point.cast("long")
     ranked = look_back(events, keys, ["at", "kind"], like, rank=total(one_per_point), ranks=grand_total(one_per_point))
+    # Runs and probes both read the sweep, which would otherwise scan and sort the input for each of them.
+    ranked = materialize(ranked)
 
     runs = (
         ranked.where(~is_point)
