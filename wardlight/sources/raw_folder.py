@@ -2,6 +2,9 @@
 
 import logging
 import re
+from collections.abc import Callable
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +17,8 @@ from wardlight.sources.schemas import HOSPITAL_TABLES, InputError, MissingColumn
 
 log = logging.getLogger(__name__)
 
+T = TypeVar("T")
+
 _CSV_NAME = re.compile(r"\.csv(\.gz)?\Z", re.IGNORECASE)
 
 
@@ -60,23 +65,31 @@ def find_raw_tables(spark: SparkSession, raw_dir: str) -> dict[str, str]:
 
 def check_raw_folder(spark: SparkSession, raw_dir: str) -> dict[str, str]:
     """`find_raw_tables`, after a look at every header. One error names all missing columns of all tables."""
+
+    def checked(path: str, spec: TableSpec) -> str:
+        spec.require_columns(read_header(spark, path), path)
+        return path
+
+    return _open_tables(spark, raw_dir, checked)
+
+
+def read_raw_folder(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    """The eight typed tables. Any `InputError` of `check_raw_folder` comes before a row is loaded."""
+    return _open_tables(spark, raw_dir, partial(read_raw_table, spark))
+
+
+def _open_tables(spark: SparkSession, raw_dir: str, open_table: Callable[[str, TableSpec], T]) -> dict[str, T]:
+    """Open all tables side by side, and report their missing columns together."""
     paths = find_raw_tables(spark, raw_dir)
 
-    def fault(spec: TableSpec) -> str | None:
+    def attempt(spec: TableSpec) -> T | MissingColumns:
         log.info("Taking %s from %s", spec.name, paths[spec.name])
         try:
-            spec.require_columns(read_header(spark, paths[spec.name]), paths[spec.name])
+            return open_table(paths[spec.name], spec)
         except MissingColumns as error:
-            return str(error)
-        return None
+            return error
 
-    if faults := list(filter(None, run_concurrently(spark, fault, HOSPITAL_TABLES))):
+    opened = run_concurrently(spark, attempt, HOSPITAL_TABLES)
+    if faults := [str(outcome) for outcome in opened if isinstance(outcome, MissingColumns)]:
         raise MissingColumns("\n".join(faults))
-    return paths
-
-
-def read_raw_folder(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
-    """The eight typed tables. Files and headers are checked first, so an `InputError` comes before any work."""
-    paths = check_raw_folder(spark, raw_dir)
-    tables = run_concurrently(spark, lambda spec: read_raw_table(spark, paths[spec.name], spec), HOSPITAL_TABLES)
-    return dict(zip(paths, tables))
+    return dict(zip(paths, opened, strict=True))
