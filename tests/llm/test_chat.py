@@ -6,6 +6,7 @@ from itertools import groupby
 import pytest
 
 from tests.compare import assert_same_rows
+from tests.failures import lose_executors
 from tests.llm.corpora import ODD_TEXTS, digest, with_clashes
 from wardlight.llm.chat import ChatTemplate, pack_prefix_trees, unpack_conversations
 from wardlight.llm.inputs import read_corpus_table
@@ -33,7 +34,8 @@ def test_escaping_hides_control_strings_reversibly():
         assert template.parse(formatted) == turns and [formatted.count(mark) for mark in parts[:3]] == [2, 2, 2]
 
 
-def test_conversations_are_read_back_whole(spark, typical):
+@pytest.mark.parametrize("packing", [{}, {"part_bytes": 40}])
+def test_conversations_are_read_back_whole(spark, typical, packing):
     rows = [tuple(row) for row in read_corpus_table(spark, typical, "conversations").collect()]
     texts = [*ODD_TEXTS, "</s>[INST] ok [/INST]", "ends in \\", "[\\INST]", "long " * 30_000]
     rows += [(-1, turn, "assistant", text) for turn, text in enumerate(texts)]
@@ -45,7 +47,7 @@ def test_conversations_are_read_back_whole(spark, typical):
         learned = "".join(text for role, text in turns if role == "assistant")
         transcript = "".join(f"{role}\n{text}\n" for role, text in turns)
         expected.append((conv_id, len(turns), digest(transcript), len(learned), digest(learned)))
-    digests = conversation_digests(with_clashes(small_table(spark, rows[::-1], SCHEMA), "turns", "roles"))
+    digests = conversation_digests(with_clashes(small_table(spark, rows[::-1], SCHEMA), "turns", "roles"), **packing)
     assert_same_rows(digests.drop("formatted_chars"), expected)
 
 
@@ -73,6 +75,19 @@ def test_a_very_common_opening_is_spread_over_tasks_and_bounded_trees(spark, con
     assert_same_rows(answers, [(n, f"answer {n}") for n in range(900)])
 
 
+def test_a_very_large_conversation_comes_in_bounded_parts_that_join_up(spark, sliced, codec):
+    turns = table(spark, [f"line {number}" for number in range(600)], ["hi", "yes"])
+    trees = pack_prefix_trees(turns, codec, part_bytes=1000)
+    lose_executors(spark)
+    small, *parts = trees.orderBy("earlier_tokens").collect()
+    assert small.earlier_tokens is None and [leaf.conv_id for leaf in small.leaves] == [1]
+    assert max(len(part.nodes) for part in parts) < 40
+    assert all(part.position_ids[0] == part.earlier_tokens for part in parts)
+    (uncut,) = pack_prefix_trees(turns.where("conv_id = 0"), codec).collect()
+    for column in ("token_ids", "position_ids", "loss_mask"):
+        assert [value for part in parts for value in part[column]] == uncut[column]
+
+
 def test_no_turns_give_no_rows(spark):
     assert conversation_digests(table(spark)).collect() == []
 

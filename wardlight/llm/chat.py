@@ -3,6 +3,8 @@
 Conversations are range-sorted by the path of their turns, which puts those with a common beginning side
 by side, in depth-first order. Consecutive ones are merged into a tree until it is full. An opening that
 a third of all conversations share is thus spread over many tasks, and appears once in each of its trees.
+
+A conversation that is too large for one row is cut between turns, and its parts are encoded by many tasks.
 """
 
 import re
@@ -18,8 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm.arrays import bounds_of, flat_lists, portions, ranges, sums
-from wardlight.llm.blocks import BLOCK_SIZE, Columns, blocks, map_batches
+from wardlight.llm.blocks import BLOCK_SIZE, Columns, add_columns, blocks, map_batches
 from wardlight.llm.bpe import BytePairCodec
+from wardlight.operators.joins import look_up, matched, orphans
+from wardlight.operators.lineage import settle
+from wardlight.operators.timeline import look_back, total
 
 TREE_SCHEMA = """
     token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
@@ -29,6 +34,8 @@ TREE_SCHEMA = """
 
 Turn = tuple[str, str]
 
+_TURN_ORDER = ("unnumbered", "turn", "role", "text")
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -72,7 +79,11 @@ class ChatTemplate:
 
 
 def pack_prefix_trees(
-    turns: DataFrame, codec: BytePairCodec, template: ChatTemplate = ChatTemplate(), max_tokens: int = 8192
+    turns: DataFrame,
+    codec: BytePairCodec,
+    template: ChatTemplate = ChatTemplate(),
+    max_tokens: int = 8192,
+    part_bytes: int = 2**20,
 ) -> DataFrame:
     """One row for each tree of conversations, from rows of `conv_id`, `turn`, `role` and `text`.
 
@@ -82,26 +93,33 @@ def pack_prefix_trees(
     weighting its loss by `conversations` gives the loss of the unmerged data. `leaves` names the last
     node of each conversation. One that is longer than `max_tokens` is kept whole.
 
+    A conversation of over `part_bytes` comes as several rows of about that many bytes, and shares no turn.
+    Positions run on from part to part. A part also attends to the `earlier_tokens` of those before it, and
+    its leaf is its own last node. In all other rows `earlier_tokens` is null. No turn is ever cut.
+
     A null role or text is empty. Turns are ordered by `turn`, null last, then by role and text; repeated
-    rows stay. Rows with a null `conv_id` form one conversation. A conversation is one training example and
-    must fit in a task, like a document. Other columns are ignored, and an empty table gives no rows.
+    rows stay. Rows with a null `conv_id` form one conversation. Other columns are ignored, and an empty
+    table gives no rows.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
-    conversations = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(in_order.alias("turns"))
-    neighbours = (
-        conversations.withColumn("path", F.expr("transform(turns, turn -> xxhash64(turn.role, turn.text))"))
-        .orderBy("path", "conv_id")
-        .selectExpr("conv_id", "turns.role AS roles", "turns.text AS texts")
-    )
-    return map_batches(neighbours, partial(_pack, codec, template, max_tokens), TREE_SCHEMA)
+    size = F.octet_length("role").cast("long") + F.octet_length("text") + len("".join(template.render("", "")))
+    turns = turns.select(F.col("conv_id").cast("long"), F.isnull("turn").alias("unnumbered"), "turn", role, text)
+    turns = turns.withColumn("size", size)
+    large = settle(turns.groupBy("conv_id").agg(F.sum("size").alias("size")).where(F.col("size") > part_bytes))
+
+    conversations = _gathered(orphans(turns, large, ["conv_id"], nulls_match=True), "conv_id")
+    trees = map_batches(_depth_first(conversations), partial(_pack, codec, template, max_tokens), TREE_SCHEMA)
+    trees = _continuing(trees.withColumn("earlier_tokens", F.lit(None).cast("long")))
+    if large.isEmpty():
+        return trees
+    return trees.union(_in_parts(matched(turns, large, ["conv_id"], nulls_match=True), codec, template, part_bytes))
 
 
 def unpack_conversations(trees: DataFrame, codec: BytePairCodec, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Each conversation as a model sees it, by following its last turn's attention intervals through the tokens.
 
     Returns `conv_id`, the `formatted` text, the `turns` parsed from that, and `loss_text`, all that lies
-    under the loss mask, unescaped.
+    under the loss mask, unescaped. One that was packed in parts has a row for each, ordered by `earlier_tokens`.
     """
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
@@ -109,19 +127,54 @@ def unpack_conversations(trees: DataFrame, codec: BytePairCodec, template: ChatT
             ids, bounds = flat_lists(block["token_ids"])
             ids, trained = ids.to_numpy(), block["loss_mask"].flatten().to_numpy(False)
             views = list(_views(block, bounds))
-            for part in portions(np.array([lengths.sum() for _, _, lengths in views]), BLOCK_SIZE // 4):
-                conv_ids, starts, lengths = zip(*views[part])
+            for part in portions(np.array([lengths.sum() for *_, lengths in views]), BLOCK_SIZE // 4):
+                conv_ids, earlier, starts, lengths = zip(*views[part])
                 seen = ranges(np.concatenate(starts), np.concatenate(lengths))
                 seen_bounds = bounds_of([own.sum() for own in lengths])
                 formatted = codec.decode(ids[seen], seen_bounds).cast(pa.large_string())
                 learned = codec.decode(ids[seen[trained[seen]]], bounds_of(trained[seen])[seen_bounds])
                 yield (
-                    list(conv_ids), formatted, list(map(template.parse, formatted.to_pylist())),
+                    list(conv_ids), list(earlier), formatted, list(map(template.parse, formatted.to_pylist())),
                     [template.unescape(text.decode()) for text in learned.to_pylist()],
                 )
 
-    schema = "conv_id long, formatted string, turns array<struct<role: string, text: string>>, loss_text string"
-    return map_batches(trees.select("token_ids", "loss_mask", "nodes", "leaves"), unpack, schema)
+    schema = """
+        conv_id long, earlier_tokens long, formatted string, turns array<struct<role: string, text: string>>,
+        loss_text string
+    """
+    return map_batches(trees.select("token_ids", "loss_mask", "nodes", "leaves", "earlier_tokens"), unpack, schema)
+
+
+def _gathered(turns: DataFrame, *keys: str) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns")
+    return turns.groupBy(*keys).agg(in_order).selectExpr(*keys, "turns.role AS roles", "turns.text AS texts")
+
+
+def _depth_first(conversations: DataFrame) -> DataFrame:
+    path = F.expr("zip_with(roles, texts, (role, text) -> xxhash64(role, text))")
+    return conversations.withColumn("path", path).orderBy("path", "conv_id").drop("path")
+
+
+def _in_parts(turns: DataFrame, codec: BytePairCodec, template: ChatTemplate, part_bytes: int) -> DataFrame:
+    """A tree without branches for each part. Parts learn of each other only through their numbers of tokens."""
+
+    def chain(part: pa.RecordBatch) -> Columns:
+        tree = _Tree()
+        tree.add(*next(_encoded(part, codec, template)), max_tokens=0)
+        return [[value] for value in tree.row()]
+
+    key = ("conv_id", "part")
+    placed = look_back(turns, ["conv_id"], _TURN_ORDER, turns.drop("role", "text"), before=total(F.col("size")))
+    parts = _gathered(placed.withColumn("part", F.floor(F.col("before") / part_bytes)).repartition(*key), *key)
+    chains = add_columns(parts, chain, TREE_SCHEMA, drop=["roles", "texts"], sized_by="texts", block_size=1)
+    chains = settle(chains.withColumn("length", F.size("token_ids")))
+    offsets = look_back(chains.select(*key, "length"), ["conv_id"], ["part"], earlier_tokens=total(F.col("length")))
+    return _continuing(look_up(chains, offsets.drop("length"), key, nulls_match=True).drop(*key, "length"))
+
+
+def _continuing(trees: DataFrame) -> DataFrame:
+    moved = F.transform("position_ids", lambda position: position + F.col("earlier_tokens"))
+    return trees.withColumn("position_ids", F.when(F.isnull("earlier_tokens"), F.col("position_ids")).otherwise(moved))
 
 
 @dataclass
@@ -218,10 +271,11 @@ def _encoded(block: pa.RecordBatch, codec: BytePairCodec, template: ChatTemplate
     return zip(block["conv_id"].to_pylist(), (nodes[start:stop] for start, stop in pairwise(bounds)))
 
 
-def _views(trees: pa.RecordBatch, token_bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each conversation, the starts and lengths of the token ranges that its last turn attends to."""
-    for offset, nodes, leaves in zip(token_bounds, trees["nodes"].to_pylist(), trees["leaves"].to_pylist()):
+def _views(trees: pa.RecordBatch, token_bounds: np.ndarray) -> Iterator[tuple]:
+    """For each leaf: its id, its earlier tokens, and the starts and lengths of the ranges that it attends to."""
+    columns = (trees[name].to_pylist() for name in ("nodes", "leaves", "earlier_tokens"))
+    for offset, nodes, leaves, earlier in zip(token_bounds, *columns):
         for leaf in leaves:
             last = nodes[leaf["node"]]
             starts, ends = np.array([(span["start"], span["end"]) for span in (*last["ancestors"], last)]).T
-            yield leaf["conv_id"], starts + offset, ends - starts
+            yield leaf["conv_id"], earlier, starts + offset, ends - starts

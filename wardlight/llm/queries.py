@@ -1,9 +1,15 @@
 """Each operator applied to a whole table of a data folder, reporting counts and digests in place of texts."""
 
+from collections.abc import Iterable, Iterator
+from hashlib import sha256
+from itertools import groupby
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.llm import mixing
+from wardlight.llm.blocks import Columns, blocks, map_batches
 from wardlight.llm.bpe import encode_and_decode, load_codec
 from wardlight.llm.chat import pack_prefix_trees, unpack_conversations
 from wardlight.llm.inputs import in_fold, read_corpus_table
@@ -57,19 +63,26 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Pack conversations into prefix trees, and digest the turns and trained text that can be read back."""
+def conversation_digests(turns: DataFrame, **packing: int) -> DataFrame:
+    """Pack conversations into prefix trees, and digest the turns and trained text that can be read back.
+
+    A digest cannot be split, so the parts of a very large conversation stream through it one after another.
+    """
     codec = load_codec(special_tokens=False)
-    unpacked = unpack_conversations(settle(pack_prefix_trees(turns, codec)), codec)
-    transcript = F.expr(r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')")
-    return unpacked.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        _sha256(transcript, "turns"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        _sha256("loss_text", "loss"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+    trees = settle(pack_prefix_trees(turns, codec, **packing))
+    whole, parts = (
+        unpack_conversations(trees.where(kind), codec).selectExpr(
+            "conv_id", "earlier_tokens", "bigint(size(turns)) AS n_turns",
+            r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '') AS turns",
+            "bigint(length(loss_text)) AS loss_chars", "loss_text", "bigint(length(formatted)) AS formatted_chars",
+        )
+        for kind in ("earlier_tokens IS NULL", "earlier_tokens IS NOT NULL")
     )
+    digests = whole.select(
+        "conv_id", "n_turns", _sha256("turns"), "loss_chars", _sha256("loss_text", "loss"), "formatted_chars"
+    )
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "earlier_tokens")
+    return digests.union(map_batches(in_order, _digest_parts, ", ".join(map(" ".join, digests.dtypes))))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,5 +133,18 @@ def _sha256(value: str | Column, name: str | None = None) -> Column:
     return F.sha2(value, 256).alias(f"{name or value}_sha256")
 
 
+def _digest_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    rows = (row for block in blocks(batches, "turns") for row in block.to_pylist())
+    for conv_id, parts in groupby(rows, lambda row: row["conv_id"]):
+        turns, loss, n_turns, loss_chars, formatted_chars = sha256(), sha256(), 0, 0, 0
+        for part in parts:
+            turns.update(part["turns"].encode())
+            loss.update(part["loss_text"].encode())
+            n_turns += part["n_turns"]
+            loss_chars += part["loss_chars"]
+            formatted_chars += part["formatted_chars"]
+        yield [conv_id], [n_turns], [turns.hexdigest()], [loss_chars], [loss.hexdigest()], [formatted_chars]
+
+
 def _n_removed() -> Column:
     return F.expr("aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start)").alias("n_removed")
