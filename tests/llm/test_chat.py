@@ -88,6 +88,18 @@ def test_a_very_large_conversation_comes_in_bounded_parts_that_join_up(spark, sl
         assert [value for part in parts for value in part[column]] == uncut[column]
 
 
+def test_unique_openings_skip_the_sort_and_common_ones_still_merge(spark, codec, capsys, tmp_path):
+    unique = ([f"question {number}", "yes"] for number in range(50))
+    table(spark, *unique, ["hi", "yes"], ["hi", "no"], ["hi", "yes", "more"]).write.parquet(f"{tmp_path}/turns")
+    trees = pack_prefix_trees(spark.read.parquet(f"{tmp_path}/turns"), codec)
+    found = trees.collect()
+    assert sorted(leaf.conv_id for tree in found for leaf in tree.leaves) == list(range(53))
+    assert sorted(node.conversations for tree in found for node in tree.nodes) == [1] * 102 + [2, 3]
+    trees.explain()
+    final_plan, _ = capsys.readouterr().out.split("Initial Plan")
+    assert final_plan.count("partial_collect_list") == 1
+
+
 def test_no_turns_give_no_rows(spark):
     assert conversation_digests(table(spark)).collect() == []
 

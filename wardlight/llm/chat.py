@@ -4,7 +4,9 @@ Conversations are range-sorted by the path of their turns, which puts those with
 by side, in depth-first order. Consecutive ones are merged into a tree until it is full. An opening that
 a third of all conversations share is thus spread over many tasks, and appears once in each of its trees.
 
-A conversation that is too large for one row is cut between turns, and its parts are encoded by many tasks.
+A first pass moves only each conversation's size and the hash of its opening. One whose opening is unique
+can then skip the sort, so that its text is shuffled once. One that is too large for a row is cut between
+turns, and its parts are encoded by many tasks.
 """
 
 import re
@@ -16,11 +18,12 @@ from itertools import pairwise, takewhile
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm.arrays import bounds_of, flat_lists, portions, ranges, sums
-from wardlight.llm.blocks import BLOCK_SIZE, Columns, add_columns, blocks, map_batches
+from wardlight.llm.blocks import BLOCK_SIZE, Columns, add_columns, blocks, map_batches, share
 from wardlight.llm.bpe import BytePairCodec
 from wardlight.operators.joins import look_up, matched, orphans
 from wardlight.operators.lineage import settle
@@ -85,7 +88,7 @@ def pack_prefix_trees(
     max_tokens: int = 8192,
     part_bytes: int = 2**20,
 ) -> DataFrame:
-    """One row for each tree of conversations, from rows of `conv_id`, `turn`, `role` and `text`.
+    """One row for each tree of conversations, from rows of an integer `conv_id`, `turn`, `role` and `text`.
 
     `token_ids` holds the tree's turns depth-first. `position_ids` count from the start of a token's own
     conversation, and `loss_mask` covers the texts of trained roles, without control strings. Each of the
@@ -103,16 +106,20 @@ def pack_prefix_trees(
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     size = F.octet_length("role").cast("long") + F.octet_length("text") + len("".join(template.render("", "")))
-    turns = turns.select(F.col("conv_id").cast("long"), F.isnull("turn").alias("unnumbered"), "turn", role, text)
-    turns = turns.withColumn("size", size)
-    large = settle(turns.groupBy("conv_id").agg(F.sum("size").alias("size")).where(F.col("size") > part_bytes))
+    turns = turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", role, text).withColumn("size", size)
+    outlines, is_large = settle(_outlines(turns)), F.col("size") > part_bytes
+    shared_codec = share(turns.sparkSession, codec)
 
-    conversations = _gathered(orphans(turns, large, ["conv_id"], nulls_match=True), "conv_id")
-    trees = map_batches(_depth_first(conversations), partial(_pack, codec, template, max_tokens), TREE_SCHEMA)
-    trees = _continuing(trees.withColumn("earlier_tokens", F.lit(None).cast("long")))
-    if large.isEmpty():
-        return trees
-    return trees.union(_in_parts(matched(turns, large, ["conv_id"], nulls_match=True), codec, template, part_bytes))
+    def in_trees(rows: DataFrame) -> DataFrame:
+        conversations = _depth_first(_gathered(rows, "conv_id"), outlines.where(~is_large))
+        trees = map_batches(conversations, partial(_pack, shared_codec, template, max_tokens), TREE_SCHEMA)
+        return _continuing(trees.withColumn("earlier_tokens", F.lit(None).cast("long")))
+
+    if outlines.where(is_large).isEmpty():
+        return in_trees(turns)
+    large_ids = settle(outlines.where(is_large).select("conv_id"))
+    small, large = (select(turns, large_ids, ["conv_id"], nulls_match=True) for select in (orphans, matched))
+    return in_trees(small).union(_in_parts(large, shared_codec, template, part_bytes))
 
 
 def unpack_conversations(trees: DataFrame, codec: BytePairCodec, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -121,8 +128,10 @@ def unpack_conversations(trees: DataFrame, codec: BytePairCodec, template: ChatT
     Returns `conv_id`, the `formatted` text, the `turns` parsed from that, and `loss_text`, all that lies
     under the loss mask, unescaped. One that was packed in parts has a row for each, ordered by `earlier_tokens`.
     """
+    shared_codec = share(trees.sparkSession, codec)
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        decode = shared_codec.value.decode
         for block in blocks(batches, "token_ids", BLOCK_SIZE // 16):
             ids, bounds = flat_lists(block["token_ids"])
             ids, trained = ids.to_numpy(), block["loss_mask"].flatten().to_numpy(False)
@@ -131,8 +140,8 @@ def unpack_conversations(trees: DataFrame, codec: BytePairCodec, template: ChatT
                 conv_ids, earlier, starts, lengths = zip(*views[part])
                 seen = ranges(np.concatenate(starts), np.concatenate(lengths))
                 seen_bounds = bounds_of([own.sum() for own in lengths])
-                formatted = codec.decode(ids[seen], seen_bounds).cast(pa.large_string())
-                learned = codec.decode(ids[seen[trained[seen]]], bounds_of(trained[seen])[seen_bounds])
+                formatted = decode(ids[seen], seen_bounds).cast(pa.large_string())
+                learned = decode(ids[seen[trained[seen]]], bounds_of(trained[seen])[seen_bounds])
                 yield (
                     list(conv_ids), list(earlier), formatted, list(map(template.parse, formatted.to_pylist())),
                     [template.unescape(text.decode()) for text in learned.to_pylist()],
@@ -150,17 +159,37 @@ def _gathered(turns: DataFrame, *keys: str) -> DataFrame:
     return turns.groupBy(*keys).agg(in_order).selectExpr(*keys, "turns.role AS roles", "turns.text AS texts")
 
 
-def _depth_first(conversations: DataFrame) -> DataFrame:
-    path = F.expr("zip_with(roles, texts, (role, text) -> xxhash64(role, text))")
-    return conversations.withColumn("path", path).orderBy("path", "conv_id").drop("path")
+def _outlines(turns: DataFrame) -> DataFrame:
+    """Each conversation's `size` and the hash of its `opening`; the least hash, where one role has several."""
+    hashed = turns.withColumn("text", F.xxhash64("role", "text"))
+    opening = F.min(F.struct(*_TURN_ORDER))["text"]
+    return hashed.groupBy("conv_id").agg(F.sum("size").alias("size"), opening.alias("opening"))
+
+
+def _depth_first(conversations: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Put conversations with a common beginning side by side. If the others are most of the text, they stay put."""
+
+    def by_path(rows: DataFrame) -> DataFrame:
+        path = F.expr("zip_with(roles, texts, (role, text) -> xxhash64(role, text))")
+        return rows.withColumn("path", path).orderBy("path", "conv_id").select(*conversations.columns)
+
+    openings = outlines.groupBy("opening").agg((F.count("*") > 1).alias("common"), F.sum("size").alias("size"))
+    sizes = dict(openings.groupBy("common").sum("size").collect())
+    if sizes.get(True, 0) >= sizes.get(False, 0):
+        return by_path(conversations)
+    common = look_up(outlines, openings.where("common").drop("size"), ["opening"], "inner").select("conv_id", "common")
+    marked = conversations.join(common.hint("shuffle_hash"), "conv_id", "left")
+    # Spark cannot push this test below the join, so both halves read the one shuffle that gathered the turns.
+    moves = F.coalesce("common", F.isnull("conv_id"))
+    return by_path(marked.where(moves)).union(marked.where(~moves).drop("common"))
 
 
-def _in_parts(turns: DataFrame, codec: BytePairCodec, template: ChatTemplate, part_bytes: int) -> DataFrame:
+def _in_parts(turns: DataFrame, codec: Broadcast, template: ChatTemplate, part_bytes: int) -> DataFrame:
     """A tree without branches for each part. Parts learn of each other only through their numbers of tokens."""
 
     def chain(part: pa.RecordBatch) -> Columns:
         tree = _Tree()
-        tree.add(*next(_encoded(part, codec, template)), max_tokens=0)
+        tree.add(*next(_encoded(part, codec.value, template)), max_tokens=0)
         return [[value] for value in tree.row()]
 
     key = ("conv_id", "part")
@@ -240,14 +269,14 @@ class _Tree:
 
 
 def _pack(
-    codec: BytePairCodec, template: ChatTemplate, max_tokens: int, batches: Iterable[pa.RecordBatch]
+    codec: Broadcast, template: ChatTemplate, max_tokens: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[Columns]:
     tree = _Tree()
     for batch in batches:
         texts, bounds = flat_lists(batch["texts"])
         for part in portions(sums(pc.binary_length(texts).to_numpy(), bounds), BLOCK_SIZE):
             full = []
-            for conv_id, turns in _encoded(batch[part], codec, template):
+            for conv_id, turns in _encoded(batch[part], codec.value, template):
                 if not tree.add(conv_id, turns, max_tokens):
                     full.append(tree.row())
                     tree = _Tree()

@@ -69,7 +69,7 @@ def conversation_digests(turns: DataFrame, **packing: int) -> DataFrame:
     A digest cannot be split, so the parts of a very large conversation stream through it one after another.
     """
     codec = load_codec(special_tokens=False)
-    trees = settle(pack_prefix_trees(turns, codec, **packing))
+    trees = pack_prefix_trees(turns, codec, **packing)
     whole, parts = (
         unpack_conversations(trees.where(kind), codec).selectExpr(
             "conv_id", "earlier_tokens", "bigint(size(turns)) AS n_turns",
