@@ -18,13 +18,15 @@ def look_up(
 ) -> DataFrame:
     """Join `rows`, in which one key may be very common, to `other` on equally named keys.
 
-    The comparison is always null-safe; null keys are dropped from `other` unless `nulls_match`.
-    That gives the join a shuffle of its own. Adaptive execution can only split the hot partition of
-    a join that does not share its partitioning with an aggregation before or after it. No broadcast
-    is forced: Spark broadcasts `other` when its measured size allows.
+    The comparison is always null-safe, which gives the join a shuffle of its own. Adaptive execution can
+    only split the hot partition of a join that does not share its partitioning with an aggregation before
+    or after it. Unless `nulls_match`, null keys that cannot reach the result are dropped before that
+    shuffle. No broadcast is forced: Spark broadcasts `other` when its measured size allows.
     """
     if not nulls_match:
         other = other.where(present(*keys))
+        if how in ("inner", "left_semi"):
+            rows = rows.where(present(*keys))
     renamed = {key: f"_other_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{name}`" for key, name in renamed.items()))
     return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
