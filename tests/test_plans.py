@@ -12,12 +12,15 @@ from tests.failures import lose_executors
 from tests.made_up import write_tables
 from tests.test_definitions import QUERIES
 from wardlight.definitions import definition
+from wardlight.operators.joins import look_up
 from wardlight.plans.labs.stays import link_labs_to_admissions
+from wardlight.plans.quality.checks import data_quality_checks
 from wardlight.plans.quality.single_checks import view_check_orphan_icu_hadm_id
 from wardlight.plans.reports.activity import diagnosis_rollup, with_activity
 from wardlight.plans.reports.admissions import admission_outcomes_summary
 from wardlight.plans.views.frames import view_admissions_summary
 from wardlight.sources.folders import CHECKPOINT_SETTING, scratch_folder, shared_folder
+from wardlight.sources.parquet import read_table
 
 PLANS = [name for name, query in QUERIES.items() if query.__module__.startswith("wardlight.plans")]
 
@@ -53,6 +56,18 @@ def test_one_check_of_the_view_reads_only_its_own_tables(spark, typical, plan_of
     }
 
 
+def test_the_missing_values_are_counted_in_the_pass_that_checks_the_tests(spark, typical, plan_of):
+    scans = [line for line in plan_of(data_quality_checks(spark, typical)).splitlines() if "labevents.parquet" in line]
+    read = sorted(re.search("ReadSchema: struct<(.*)>", scan)[1] for scan in scans)
+    assert read == ["hadm_id:bigint", "itemid:bigint,valuenum:double"]
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_null_keys_that_cannot_match_are_dropped_at_the_scan(spark, typical, plan_of, how):
+    results, admissions = (read_table(spark, typical, name).select("hadm_id") for name in ("labevents", "admissions"))
+    assert plan_of(look_up(results, admissions, ["hadm_id"], how)).count("PushedFilters: [IsNotNull(hadm_id)]") == 2
+
+
 def test_the_summary_view_scans_admissions_twice_and_other_tables_once(spark, typical, configure, plan_of):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     plan = plan_of(view_admissions_summary(spark, typical))

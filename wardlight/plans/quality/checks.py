@@ -8,6 +8,7 @@ checks on `hadm_id` cost a single shuffle of partial counts, and no join.
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,8 @@ class RowCheck(Check):
     """Counts the rows for which a condition holds."""
 
     fails: Callable[[], Column]
+    along: str | None = None
+    """A key with few values. If the table is checked on that key too, its ledger carries this count."""
 
 
 @dataclass(frozen=True)
@@ -119,7 +122,7 @@ CHECKS = {
         ),
         RowCheck(
             "missing_lab_numeric_value", "labevents", "Lab results without a number, as is normal for some tests.",
-            value_missing,
+            value_missing, along="itemid",
         ),
         RowCheck(
             "long_los_threshold_check", SUMMARY, "Long stays, which are watched but are no defect.",
@@ -129,11 +132,19 @@ CHECKS = {
 }
 
 
-def key_ledger(tables: Mapping[str, DataFrame], *key: str) -> DataFrame:
-    """One row per value of `key`, null included, with a column per table for its number of rows there."""
-    rows = stack(table.select(*key, F.lit(index).alias("_table")) for index, table in enumerate(tables.values()))
-    return rows.groupBy(*key).agg(
-        *(F.count_if(F.col("_table") == index).alias(name) for index, name in enumerate(tables))
+def key_ledger(tables: Mapping[str, DataFrame], *key: str, carried: Sequence[RowCheck] = ()) -> DataFrame:
+    """One row per value of `key`, null included, with a column per table for its number of rows there.
+
+    Each `carried` check adds a column for the rows that fail it.
+    """
+
+    def entries(index: int, name: str) -> DataFrame:
+        failures = (check.fails().alias(check.name) for check in carried if check.table == name)
+        return tables[name].select(*key, F.lit(index).alias("_table"), *failures)
+
+    return stack(starmap(entries, enumerate(tables))).groupBy(*key).agg(
+        *(F.count_if(F.col("_table") == index).alias(name) for index, name in enumerate(tables)),
+        *(F.count_if(check.name).alias(check.name) for check in carried),
     )
 
 
@@ -141,9 +152,15 @@ def count_issues(
     tables: Tables, summary: DataFrame | None, checks: Sequence[Check] = tuple(CHECKS.values()), by: Sequence[str] = ()
 ) -> DataFrame:
     """Each check's issue count as a column, for each group of `by`. Keys match only within a group."""
-    by_table, by_key = defaultdict(list), defaultdict(list)
+    by_table, by_key, carried = defaultdict(list), defaultdict(list), defaultdict(list)
+    keyed = {(check.table, check.key) for check in checks if not isinstance(check, RowCheck)}
     for check in checks:
-        (by_table[check.table] if isinstance(check, RowCheck) else by_key[check.key]).append(check)
+        if not isinstance(check, RowCheck):
+            by_key[check.key].append(check)
+        elif (check.table, check.along) in keyed:
+            carried[check.along].append(check)
+        else:
+            by_table[check.table].append(check)
 
     counts = []
     for table, group in by_table.items():
@@ -151,8 +168,12 @@ def count_issues(
         issues = (sum_or_zero(F.when(check.fails(), row_weight(rows))).alias(check.name) for check in group)
         counts.append(rows.groupBy(*by).agg(*issues))
     for key, group in by_key.items():
-        ledger = key_ledger({name: tables[name] for check in group for name in check.tables}, *by, key)
-        counts.append(ledger.groupBy(*by).agg(*(sum_or_zero(check.issues()).alias(check.name) for check in group)))
+        involved = {name: tables[name] for check in group for name in check.tables}
+        ledger = key_ledger(involved, *by, key, carried=carried[key])
+        counts.append(ledger.groupBy(*by).agg(
+            *(sum_or_zero(check.issues()).alias(check.name) for check in group),
+            *(sum_or_zero(F.col(check.name)).alias(check.name) for check in carried[key]),
+        ))
     return side_by_side(counts, by)
 
 
