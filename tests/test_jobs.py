@@ -6,14 +6,20 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, connect
-from tests.made_up import write_tables
+from tests.made_up import NAN, rows_of, write_tables
 from tests.raw_files import as_read, read_published, write_raw_folder
 from wardlight.__main__ import main
 from wardlight.definitions import definition
 from wardlight.jobs.analytics_views import publish_analytics_views, publish_views
 from wardlight.jobs.dashboard import OUTPUT_SCHEMAS, PAGE_CARDS, import_outputs, refresh_dashboard_datasets
 from wardlight.jobs.quarantine import quarantine_admissions
-from wardlight.jobs.reporting import ROW_LEVEL_OUTPUTS, RowLevelDataInPublicFolder, guard_public_folder, run_reporting
+from wardlight.jobs.reporting import (
+    ROW_LEVEL_OUTPUTS,
+    RowLevelDataInPublicFolder,
+    guard_public_folder,
+    publish_data_folder,
+    run_reporting,
+)
 from wardlight.jobs.warehouse import load_warehouse
 from wardlight.plans.reports.admissions import summarize_admissions
 from wardlight.plans.views.statements import VIEWS
@@ -63,6 +69,29 @@ def test_reporting_completes_all_outputs_after_a_stop(spark, tmp_path, raw_dir,
     assert all(re.fullmatch(r"(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d)?", record[3]) for record in stays)
 
 
+# Records with null, repeated and unknown keys, made up for the test.
+ODD_KEYS = {
+    "patients": rows_of("subject_id", (1,), (1,)),
+    "admissions": rows_of("subject_id hadm_id", (1, 10), (1, 10), (1, None), (None, 11)),
+    "diagnoses_icd": rows_of("hadm_id icd_code", (10, "A"), (None, "A"), (None, None), (98, "B"), (98, "B")),
+    "labevents": rows_of(
+        "hadm_id itemid valuenum", (10, 7, 1.0), (None, 7, None), (None, None, NAN), (99, 8, 2.0), (99, 8, 2.0)
+    ),
+    "d_labitems": rows_of("itemid", (7,), (7,)),
+    "icustays": rows_of("hadm_id stay_id los", (10, 1, 1.5), (10, 1, 1.5), (None, 2, NAN), (97, None, None)),
+}
+
+
+@pytest.mark.parametrize("tables", [ODD_KEYS, ODD_KEYS | {"admissions": []}, {}], ids=["odd", "orphans", "empty"])
+def test_outputs_that_share_totals_still_count_every_row(spark, tmp_path, tables):
+    data_dir = write_tables(tmp_path / "data", **tables)
+    manifest = publish_data_folder(spark, data_dir, str(tmp_path)).collect()
+    outputs = import_outputs(spark, tmp_path / "public", tmp_path / "private")
+    for name, tier, row_count, _ in manifest:
+        assert_matches_sql(outputs[name], in_whole_seconds(name), data_dir)
+        assert row_count == len(read_published(tmp_path / tier / name)) - 1
+
+
 def test_the_command_line_reports_success_and_failure(spark, tmp_path, capsys):
     folders = [str(tmp_path / name) for name in ("raw", "public", "private")]
     assert main(["report", *folders]) == 1

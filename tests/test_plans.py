@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from tests.failures import lose_executors
 from tests.made_up import write_tables
 from tests.test_definitions import QUERIES
 from wardlight.definitions import definition
+from wardlight.jobs import reporting
 from wardlight.operators.joins import look_up
 from wardlight.plans.labs.stays import link_labs_to_admissions
 from wardlight.plans.quality.checks import data_quality_checks
@@ -81,6 +83,16 @@ def test_linking_results_reads_the_stored_sweep_instead_of_repeating_it(spark, s
     assert scans == {"labevents": 1}
 
 
+def test_the_published_outputs_share_their_passes_over_the_tables(spark, tmp_path, awkward, monkeypatch, plan_of):
+    writers = {name: Mock(wraps=getattr(reporting, name)) for name in ("materialize", "write_output")}
+    for name, writer in writers.items():
+        monkeypatch.setattr(reporting, name, writer)
+    reporting.publish_data_folder(spark, awkward, str(tmp_path))
+    plans = "".join(plan_of(call.args[0]) for writer in writers.values() for call in writer.call_args_list)
+    scans = Counter(re.findall(r"(\w+)\.parquet", plans))
+    assert [scans[name] for name in ("labevents", "diagnoses_icd", "icustays")] == [4, 4, 4]
+
+
 def test_the_copies_of_one_admission_are_made_by_many_tasks(spark, tmp_path, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     data_dir = write_tables(tmp_path, admissions=[{"subject_id": 1, "hadm_id": 1}] * 150)

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.concurrency import run_concurrently
 from wardlight.functions.clinical import LONG_STAY_DAYS
+from wardlight.functions.nulls import sum_or_zero
 from wardlight.operators.lineage import materialize
 from wardlight.plans.quality.checks import run_checks
+from wardlight.plans.reports.activity import merged_rollups
 from wardlight.plans.reports.admissions import in_published_order, summarize_admissions, summarize_outcomes
-from wardlight.plans.reports.coded_events import profile_diagnoses, summarize_labs
+from wardlight.plans.reports.coded_events import profile_diagnoses, summarize_labs, totals_per_test
 from wardlight.plans.reports.icu import list_icu_stays, summarize_icu_stays, weighted_icu_stays
 from wardlight.plans.reports.kpis import measure_kpis
 from wardlight.sources.csv_files import read_output, read_raw_table, write_output
@@ -64,17 +66,7 @@ def publish_outputs(
     Every output is written anew, so a run after a stop completes the set. Quality warnings never fail it.
     """
     guard_public_folder(spark, public_dir, private_dir, on_stale)
-    summary = materialize(summarize_admissions(tables, long_stay_days))
-    outputs = {
-        "hospital_kpis": lambda: measure_kpis(tables, long_stay_days=long_stay_days, summary=summary),
-        "admission_outcomes_summary": lambda: summarize_outcomes(summary),
-        "diagnosis_profile": lambda: profile_diagnoses(tables["diagnoses_icd"], tables["d_icd_diagnoses"]),
-        "lab_summary": lambda: summarize_labs(tables["labevents"], tables["d_labitems"]),
-        "icu_utilization_summary": lambda: summarize_icu_stays(weighted_icu_stays(tables)),
-        "data_quality_checks": lambda: run_checks(tables, summary=summary),
-        "admissions_summary": lambda: in_published_order(summary),
-        "icu_utilization": lambda: list_icu_stays(tables),
-    }
+    outputs = _plan_outputs(spark, tables, long_stay_days)
 
     def publish(name: str) -> tuple[str, str, int, str]:
         tier, folder = ("private", private_dir) if name in ROW_LEVEL_OUTPUTS else ("public", public_dir)
@@ -114,3 +106,31 @@ def publish_data_folder(spark: SparkSession, data_dir: str, output_dir: str | No
     """Publish the eight outputs from Parquet tables, into `public` and `private` under `output_dir`."""
     output_dir = output_dir or output_folder(spark, "reports")
     return publish_outputs(spark, read_tables(spark, data_dir), f"{output_dir}/public", f"{output_dir}/private")
+
+
+def _plan_outputs(spark: SparkSession, tables: Tables, long_stay_days: float) -> dict[str, Callable[[], DataFrame]]:
+    """Store the totals and joins that several outputs need, and return how to build each output from them."""
+    shared = [merged_rollups(tables), totals_per_test(tables["labevents"]), weighted_icu_stays(tables)]
+    activity, lab_totals, icu_stays = run_concurrently(spark, materialize, shared)
+    summary = materialize(summarize_admissions(tables, long_stay_days, activity))
+    volumes = [
+        activity.agg(sum_or_zero("diagnosis_count").alias("diagnosis_rows")),
+        lab_totals.agg(sum_or_zero("lab_event_count").alias("lab_events")),
+    ]
+    # The rollups leave out the lab results without an admission, which the check on `hadm_id` skips as well.
+    tallies = [
+        activity.selectExpr("hadm_id", "diagnosis_count AS diagnoses_icd", "lab_event_count AS labevents"),
+        lab_totals.selectExpr(
+            "itemid", "lab_event_count AS labevents", "missing_numeric_value_count AS missing_lab_numeric_value"
+        ),
+    ]
+    return {
+        "hospital_kpis": lambda: measure_kpis(tables, long_stay_days=long_stay_days, summary=summary, volumes=volumes),
+        "admission_outcomes_summary": lambda: summarize_outcomes(summary),
+        "diagnosis_profile": lambda: profile_diagnoses(tables["diagnoses_icd"], tables["d_icd_diagnoses"]),
+        "lab_summary": lambda: summarize_labs(tables["labevents"], tables["d_labitems"], totals=lab_totals),
+        "icu_utilization_summary": lambda: summarize_icu_stays(icu_stays),
+        "data_quality_checks": lambda: run_checks(tables, summary=summary, tallies=tallies),
+        "admissions_summary": lambda: in_published_order(summary),
+        "icu_utilization": lambda: list_icu_stays(tables, icu_stays),
+    }

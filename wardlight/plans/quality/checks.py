@@ -132,26 +132,38 @@ CHECKS = {
 }
 
 
-def key_ledger(tables: Mapping[str, DataFrame], *key: str, carried: Sequence[RowCheck] = ()) -> DataFrame:
+def key_ledger(
+    tables: Mapping[str, DataFrame], *key: str, carried: Sequence[RowCheck] = (), tallies: Sequence[DataFrame] = ()
+) -> DataFrame:
     """One row per value of `key`, null included, with a column per table for its number of rows there.
 
-    Each `carried` check adds a column for the rows that fail it.
+    Each `carried` check adds a column for the rows that fail it. `tallies` hold the key and further such
+    columns that are counted already.
     """
 
     def entries(index: int, name: str) -> DataFrame:
         failures = (check.fails().alias(check.name) for check in carried if check.table == name)
         return tables[name].select(*key, F.lit(index).alias("_table"), *failures)
 
-    return stack(starmap(entries, enumerate(tables))).groupBy(*key).agg(
+    return stack([*starmap(entries, enumerate(tables)), *tallies]).groupBy(*key).agg(
         *(F.count_if(F.col("_table") == index).alias(name) for index, name in enumerate(tables)),
         *(F.count_if(check.name).alias(check.name) for check in carried),
+        *(sum_or_zero(name).alias(name) for tally in tallies for name in tally.columns if name not in key),
     )
 
 
 def count_issues(
-    tables: Tables, summary: DataFrame | None, checks: Sequence[Check] = tuple(CHECKS.values()), by: Sequence[str] = ()
+    tables: Tables,
+    summary: DataFrame | None,
+    checks: Sequence[Check] = tuple(CHECKS.values()),
+    by: Sequence[str] = (),
+    tallies: Sequence[DataFrame] = (),
 ) -> DataFrame:
-    """Each check's issue count as a column, for each group of `by`. Keys match only within a group."""
+    """Each check's issue count as a column, for each group of `by`. Keys match only within a group.
+
+    Each of `tallies` is a ready part of one `key_ledger`: the key, the rows of some tables, and the failures
+    of their carried checks. Those tables are not read again for that key.
+    """
     by_table, by_key, carried = defaultdict(list), defaultdict(list), defaultdict(list)
     keyed = {(check.table, check.key) for check in checks if not isinstance(check, RowCheck)}
     for check in checks:
@@ -168,8 +180,11 @@ def count_issues(
         issues = (sum_or_zero(F.when(check.fails(), row_weight(rows))).alias(check.name) for check in group)
         counts.append(rows.groupBy(*by).agg(*issues))
     for key, group in by_key.items():
-        involved = {name: tables[name] for check in group for name in check.tables}
-        ledger = key_ledger(involved, *by, key, carried=carried[key])
+        ready = [tally for tally in tallies if key in tally.columns]
+        counted = {name for tally in ready for name in tally.columns}
+        involved = {name: tables[name] for check in group for name in check.tables if name not in counted}
+        uncounted = [check for check in carried[key] if check.table not in counted]
+        ledger = key_ledger(involved, *by, key, carried=uncounted, tallies=ready)
         counts.append(ledger.groupBy(*by).agg(
             *(sum_or_zero(check.issues()).alias(check.name) for check in group),
             *(sum_or_zero(F.col(check.name)).alias(check.name) for check in carried[key]),
@@ -182,14 +197,16 @@ def run_checks(
     checks: Sequence[Check] = tuple(CHECKS.values()),
     long_stay_days: float = LONG_STAY_DAYS,
     summary: DataFrame | None = None,
+    tallies: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """One row per check, in order, with its issue count and status. Findings never raise an error.
 
-    Passing the admission-level table as `summary`, where it is stored already, spares its join.
+    Passing the admission-level table as `summary`, where it is stored already, spares its join. For
+    `tallies`, see `count_issues`.
     """
     if not summary and any(check.table == SUMMARY for check in checks):
         summary = weighted_outcomes(tables, long_stay_days=long_stay_days)
-    findings = count_issues(tables, summary, checks).select(as_rows(
+    findings = count_issues(tables, summary, checks, tallies=tallies).select(as_rows(
         dict(check_name=check.name, table_name=check.table, issue_count=F.col(check.name), details=check.details)
         for check in checks
     ))

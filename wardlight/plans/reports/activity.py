@@ -47,6 +47,11 @@ def all_rollups(tables: Tables) -> list[DataFrame]:
     return [diagnosis_rollup(tables["diagnoses_icd"]), lab_rollup(tables["labevents"]), icu_rollup(tables["icustays"])]
 
 
+def merged_rollups(tables: Tables) -> DataFrame:
+    """`all_rollups` in one row per `hadm_id`. The measures of a table that has no row for the id are null."""
+    return side_by_side(all_rollups(tables), ["hadm_id"])
+
+
 def with_activity(admissions: DataFrame, *rollups: DataFrame) -> DataFrame:
     """Add the measures of the rollups, numbers being 0 for an admission without such rows.
 
@@ -58,5 +63,5 @@ def with_activity(admissions: DataFrame, *rollups: DataFrame) -> DataFrame:
     return joined.withColumns({name: F.coalesce(name, F.lit(0)) for name in numbers})
 
 
-def with_all_activity(admissions: DataFrame, tables: Tables) -> DataFrame:
-    return with_activity(admissions, *all_rollups(tables))
+def with_all_activity(admissions: DataFrame, tables: Tables, activity: DataFrame | None = None) -> DataFrame:
+    return with_activity(admissions, activity or merged_rollups(tables))

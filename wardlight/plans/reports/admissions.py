@@ -44,11 +44,16 @@ def weighted_outcomes(tables: Tables, *demographics: str, long_stay_days: float
     return look_up_counted(admissions, patients, ["subject_id"], nulls_match=True)
 
 
-def summarize_admissions(tables: Tables, long_stay_days: float = LONG_STAY_DAYS) -> DataFrame:
-    """Each admission with its patient's demographics, its outcomes and its diagnosis, lab and ICU totals."""
+def summarize_admissions(
+    tables: Tables, long_stay_days: float = LONG_STAY_DAYS, activity: DataFrame | None = None
+) -> DataFrame:
+    """Each admission with its patient's demographics, its outcomes and its diagnosis, lab and ICU totals.
+
+    Passing `merged_rollups` as `activity`, where it is stored already, spares reading those three tables.
+    """
     demographics = (name for name in PATIENTS.columns if name != "subject_id")
     admissions = weighted_outcomes(tables, *demographics, long_stay_days=long_stay_days)
-    return repeat_copies(with_all_activity(admissions, tables)).select(*SUMMARY_COLUMNS)
+    return repeat_copies(with_all_activity(admissions, tables, activity)).select(*SUMMARY_COLUMNS)
 
 
 def in_published_order(summary: DataFrame) -> DataFrame:

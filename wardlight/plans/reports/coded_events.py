@@ -57,12 +57,20 @@ def profile_diagnoses(diagnoses: DataFrame, titles: DataFrame) -> DataFrame:
     return largest_first(profile, ["distinct_admissions", "diagnosis_rows"], DIAGNOSIS_ENTRY)
 
 
-def summarize_labs(labevents: DataFrame, items: DataFrame, with_reach: bool = True) -> DataFrame:
+def totals_per_test(labevents: DataFrame) -> DataFrame:
+    """The number of results, the tallies and the time span of each `itemid`, null included."""
+    return labevents.groupBy("itemid").agg(F.count("*").alias("lab_event_count"), *lab_tallies(), *chart_span())
+
+
+def summarize_labs(
+    labevents: DataFrame, items: DataFrame, with_reach: bool = True, totals: DataFrame | None = None
+) -> DataFrame:
     """Volume, reach, rates and time span of each test in use, once for each of its dictionary entries.
 
-    The two distinct counts are most of the work, and can be left out.
+    The two distinct counts are most of the work, and can be left out. Passing `totals_per_test` as `totals`,
+    where it is stored already, spares the third pass over the results.
     """
-    totals = labevents.groupBy("itemid").agg(F.count("*").alias("lab_event_count"), *lab_tallies(), *chart_span())
+    totals = totals or totals_per_test(labevents)
     if with_reach:
         counts = [count_distinct_per_id(labevents, "itemid", column, name) for name, column in REACH.items()]
         in_order = [*totals.columns[:2], *REACH, *totals.columns[2:]]

@@ -19,9 +19,13 @@ def weighted_icu_stays(tables: Tables) -> DataFrame:
     return look_up_counted(stays, admissions, ["hadm_id"], nulls_match=True)
 
 
-def list_icu_stays(tables: Tables) -> DataFrame:
-    """Each ICU row with its recorded length, rounded, and the type and death flag of its admission."""
-    return in_key_order(repeat_copies(weighted_icu_stays(tables)), "subject_id", "hadm_id", "intime", "stay_id")
+def list_icu_stays(tables: Tables, stays: DataFrame | None = None) -> DataFrame:
+    """Each ICU row with its recorded length, rounded, and the type and death flag of its admission.
+
+    Passing `weighted_icu_stays` as `stays`, where it is stored already, spares the join.
+    """
+    stays = stays or weighted_icu_stays(tables)
+    return in_key_order(repeat_copies(stays), "subject_id", "hadm_id", "intime", "stay_id")
 
 
 def summarize_icu_stays(stays: DataFrame) -> DataFrame:

@@ -46,11 +46,20 @@ def count_volumes(
 
 
 def kpi_figures(
-    tables: Tables, summary: DataFrame, metrics: Sequence[str] = tuple(METRICS), by: Sequence[str] = ()
+    tables: Tables,
+    summary: DataFrame,
+    metrics: Sequence[str] = tuple(METRICS),
+    by: Sequence[str] = (),
+    volumes: Sequence[DataFrame] = (),
 ) -> DataFrame:
-    """The metrics as columns, for each group of `by`, from the tables and their admission-level `summary`."""
+    """The metrics as columns, for each group of `by`, from the tables and their admission-level `summary`.
+
+    `volumes` are row counts in the form of `count_volumes` that are known already. Their tables are not read.
+    """
     sums = {name: flag for name, flag in OUTCOME_SUMS.items() if flag in summary.columns}
-    totals = [summarize_days(summary, by, "los_days", sums=sums), *count_volumes(tables, ["admissions", *metrics], by)]
+    known = {name for volume in volumes for name in volume.columns}
+    uncounted = [name for name in ("admissions", *metrics) if name not in known]
+    totals = [summarize_days(summary, by, "los_days", sums=sums), *count_volumes(tables, uncounted, by), *volumes]
     return side_by_side(totals, by).withColumns({
         "mortality_rate_pct": rate("hospital_death_admissions", "admissions"),
         "median_los_days": round_exact(F.col("median_days")),
@@ -63,15 +72,17 @@ def measure_kpis(
     metrics: Sequence[str] = tuple(METRICS),
     long_stay_days: float = LONG_STAY_DAYS,
     summary: DataFrame | None = None,
+    volumes: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """A (metric, value, definition) row for each of `metrics`. Only the tables they need are read.
 
-    Passing the admission-level table as `summary`, where it is stored already, spares all joins.
+    Passing the admission-level table as `summary`, where it is stored already, spares all joins. For
+    `volumes`, see `kpi_figures`.
     """
     outcomes = summary or weighted_outcomes(tables, long_stay_days=long_stay_days)
     if "icu_admissions" in metrics and not summary:
         outcomes = with_activity(outcomes, icu_rollup(tables["icustays"]))
-    return kpi_figures(tables, outcomes, metrics).select(as_rows(
+    return kpi_figures(tables, outcomes, metrics, volumes=volumes).select(as_rows(
         {"metric": name, "value": F.col(name).cast("double"), "definition": METRICS[name].format(days=long_stay_days)}
         for name in metrics
     ))
