@@ -3,7 +3,8 @@
 import random
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import count
+from datetime import datetime
+from itertools import count, product
 
 import pytest
 from pyspark.sql.types import StructType
@@ -138,6 +139,26 @@ def test_small_batches_of_lab_results_are_compacted_and_still_known(spark, tmp_p
     assert_same_rows(ingest.stored().select("labevent_id"), zip(range(4)))
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_lab_results_with_odd_keys_are_stored_once_in_their_table(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("wardlight.operators.joins.MAX_BROADCAST_ROWS", broadcast_limit)
+    # Every mix of null, known and unknown keys, made up for the test.
+    mixes = product([1, None], [datetime(2150, 1, 1), None], [7, 8, None], [10, 11, None])
+    labs = rows_of("labevent_id subject_id charttime itemid hadm_id", *((n, *mix) for n, mix in enumerate(mixes)))
+    data_dir = write_tables(
+        tmp_path / "data",
+        labevents=labs + labs[::5],
+        admissions=rows_of("hadm_id", (10,), (10,), (None,)),
+        d_labitems=rows_of("itemid", (7,), (7,)),
+    )
+    feed, admissions, items = (read_table(spark, data_dir, name) for name in ("labevents", "admissions", "d_labitems"))
+    ingest = LabIngest(admissions, items, str(tmp_path / "job"))
+    for number, condition in enumerate(["false", "labevent_id % 2 = 0", "true", "true"]):
+        ingest.store(str(number), feed.where(condition))
+    assert_matches_sql(ingest.result(), definition("stream_lab_ingest"), data_dir)
+    assert_matches_sql(ingest.stored().drop("outcome"), "SELECT DISTINCT * FROM labevents", data_dir)
+
+
 def test_state_goes_to_disk_in_a_session_that_has_made_no_choice(spark, tmp_path, awkward):
     plain = spark.newSession()
     for name in STATE_ON_DISK:

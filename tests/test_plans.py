@@ -23,6 +23,7 @@ from wardlight.plans.reports.admissions import admission_outcomes_summary
 from wardlight.plans.views.frames import view_admissions_summary
 from wardlight.sources.folders import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from wardlight.sources.parquet import read_table
+from wardlight.streaming.lab_ingest import LabIngest
 
 PLANS = [name for name, query in QUERIES.items() if query.__module__.startswith("wardlight.plans")]
 
@@ -93,6 +94,21 @@ def test_the_published_outputs_share_their_passes_over_the_tables(spark, tmp_pat
     assert [scans[name] for name in ("labevents", "diagnoses_icd", "icustays")] == [4, 4, 4]
 
 
+def test_a_batch_of_lab_results_is_held_once_and_its_ids_are_compared_once(spark, tmp_path, typical, plan_of):
+    def cache_sizes():
+        return {info.id(): info.memSize() + info.diskSize() for info in spark._jsc.sc().getRDDStorageInfo()}
+
+    feed, admissions, items = (read_table(spark, typical, name) for name in ("labevents", "admissions", "d_labitems"))
+    ingest, earlier, writes = LabIngest(admissions, items, str(tmp_path)), cache_sizes(), []
+    ingest.accepted.replace = lambda batch, rows, keep: writes.append((plan_of(rows), cache_sizes()))
+    ingest.store("0", feed)
+    ((plan, caches),) = writes
+    sizes = {cache: size for cache, size in caches.items() if cache not in earlier}
+    assert len(set(re.findall(r"Generate posexplode\(counts#\d+", plan))) == 1
+    assert sum(sizes.values()) < 1.5 * max(sizes.values())
+    assert not sizes.keys() & set(spark._jsc.getPersistentRDDs())
+
+
 def test_the_copies_of_one_admission_are_made_by_many_tasks(spark, tmp_path, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     data_dir = write_tables(tmp_path, admissions=[{"subject_id": 1, "hadm_id": 1}] * 150)

stream_lab_ingest: cache the id comparisons instead of a second copy of the batch

Symptom: every batch was searched twice for resent ids and three times for the admissions it names, and all its rows were then cached a second time.
Evidence: on 7.0 million lab results the cached rows were scanned 11 times, and building the second cache was the costliest stage, 18 s of task time.
Fix: look up the tests before the batch is cached, then hold only the unknown admissions, the two bit sets and the suspect rows. Both tables are written from those and the one cached batch.
Effect: at 1 GB of input CPU 753 -> 548 s, shuffle 0.15 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 22.31 -> 13.43 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 239 -> 206 MB; at 6 GB of input CPU 4167 -> 2592 s, shuffle 2.26 -> 1.16 GB, spill 0.47 -> 0.23 GB, read 131.72 -> 79.85 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 472 -> 472 MB; with hot keys, at 1 GB of input CPU 830 -> 610 s, shuffle 0.15 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 22.95 -> 13.82 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 239 -> 206 MB.

@@ -60,15 +60,19 @@ def has_flood_of_copies(rows: DataFrame, id_column: str, copies: int = 200_000)
     return not sightings.where(F.col("count") >= 16).isEmpty()
 
 
+def suspect_bits(ids: DataFrame, id_column: str) -> DataFrame:
+    """The ids hashed into a bit set of fixed size, so that it can be broadcast however many there are."""
+    bits = ids.select(_slot(id_column).alias("_slot")).groupBy(id_block("_slot").alias("_block"))
+    return bits.agg(F.bit_or(id_bit("_slot")).alias("_mask"))
+
+
 def mark_suspects(rows: DataFrame, id_column: str, ids: DataFrame, name: str) -> DataFrame:
     """Add a flag that is true for every non-null id among `ids`, and for few others, without shuffling `rows`.
 
-    The ids are hashed into a bit set of fixed size, so it can be broadcast however many there are.
+    Where the flag is read several times, pass the ids' stored `suspect_bits` in their place.
     """
-    slot = F.pmod(F.xxhash64(id_column), F.lit(64 * max(joins.MAX_BROADCAST_ROWS, 1)))
-    bits = ids.select(slot.alias("_slot")).groupBy(id_block("_slot").alias("_block"))
-    masks = F.broadcast(bits.agg(F.bit_or(id_bit("_slot")).alias("_mask")))
-    placed = rows.withColumn("_slot", slot).join(masks, id_block("_slot") == F.col("_block"), "left")
+    masks = F.broadcast(ids if "_mask" in ids.columns else suspect_bits(ids, id_column))
+    placed = rows.withColumn("_slot", _slot(id_column)).join(masks, id_block("_slot") == F.col("_block"), "left")
     is_set = F.zeroifnull("_mask").bitwiseAND(id_bit("_slot")) != 0
     return placed.select(*rows.columns, (present(id_column) & is_set).alias(name))
 
@@ -81,3 +85,7 @@ def near_ids(rows: DataFrame, id_column: str, ranges: int = 128) -> Column:
         return F.lit(False)
     spans = ids.groupBy(F.shiftright(id_column, ((highest - lowest) // ranges).bit_length())).agg(*ends).collect()
     return F.expr(" OR ".join(f"(`{id_column}` >= {low} AND `{id_column}` <= {high})" for _, low, high in spans))
+
+
+def _slot(id_column: str) -> Column:
+    return F.pmod(F.xxhash64(id_column), F.lit(64 * max(joins.MAX_BROADCAST_ROWS, 1)))

@@ -1,14 +1,18 @@
 """Taking in the lab feed: each result is stored once, among the accepted or in quarantine."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.concurrency import run_concurrently
 from wardlight.functions.nulls import present
-from wardlight.operators.ids import mark_suspects, repeated_ids
+from wardlight.operators.ids import mark_suspects, repeated_ids, suspect_bits
 from wardlight.operators.joins import look_up, orphans, stack
 from wardlight.operators.lineage import cached
 from wardlight.plans.entities import identified
+from wardlight.session import settings_applied
 from wardlight.sources.batch_table import BatchTable, Part
 from wardlight.sources.parquet import read_tables, stream_table
 from wardlight.sources.schemas import LABS
@@ -16,13 +20,20 @@ from wardlight.streaming.job import StreamJob
 
 ACCEPTED = "accepted"
 
+# Without this, even a tiny cached result keeps one task for each shuffle partition.
+_COALESCE_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
+
+def with_listed(labevents: DataFrame, items: DataFrame) -> DataFrame:
+    """Add `listed`, which is true where the dictionary has the row's test and null elsewhere."""
+    return look_up(labevents, items.select("itemid", F.lit(True).alias("listed")).distinct(), ["itemid"])
+
 
-def with_outcome(labevents: DataFrame, items: DataFrame) -> DataFrame:
+def with_outcome(labevents: DataFrame) -> DataFrame:
     """Each lab row with the first check that it fails, or 'accepted'. Having no admission or no value is no fault.
 
-    `unknown` must be true on the rows whose admission is not on record.
+    The rows come from `with_listed`, and `unknown` must be true on those whose admission is not on record.
     """
-    listed = items.select("itemid", F.lit(True).alias("listed")).distinct()
     outcome = (
         F.when(~present("subject_id"), "missing_subject_id")
         .when(~present("charttime"), "missing_charttime")
@@ -30,7 +41,7 @@ def with_outcome(labevents: DataFrame, items: DataFrame) -> DataFrame:
         .when(present("hadm_id") & F.col("unknown"), "orphan_lab_hadm_id")
         .otherwise(ACCEPTED)
     )
-    return look_up(labevents, listed, ["itemid"]).select(*LABS.columns, outcome.alias("outcome"))
+    return labevents.select(*LABS.columns, outcome.alias("outcome"))
 
 
 class LabIngest(StreamJob):
@@ -52,32 +63,39 @@ class LabIngest(StreamJob):
         return identified(labevents)
 
     def store(self, batch: str, changes: DataFrame) -> None:
-        with cached(changes):
-            lowest, highest = changes.agg(F.min("labevent_id"), F.max("labevent_id")).first()
+        with cached(with_listed(changes, self._items)) as results:
+            lowest, highest = results.agg(F.min("labevent_id"), F.max("labevent_id")).first()
             if lowest is None:
                 return
-            with cached(self._judge(changes, self._stored_ids(lowest, highest))) as judged:
-                judged.count()
+            with self._judge(results, self._stored_ids(lowest, highest)) as judged:
                 good = F.col("outcome") == ACCEPTED
                 rows = {self.accepted: judged.where(good).drop("outcome"), self.quarantine: judged.where(~good)}
                 run_concurrently(self.spark, lambda table: _append(table, rows[table], lowest, highest), rows)
 
-    def _judge(self, results: DataFrame, stored: DataFrame) -> DataFrame:
+    @contextmanager
+    def _judge(self, results: DataFrame, stored: DataFrame) -> Iterator[DataFrame]:
         """The new results, once each, with their outcome.
 
         Rows are wide, so ids are compared first. Only the rows that may have been sent before or may name
-        an unknown admission are then shuffled.
+        an unknown admission are then shuffled. The comparisons and those rows are held until the block ends,
+        so that reading the outcome twice repeats no shuffle.
         """
         named = results.where(present("hadm_id")).select("hadm_id").distinct()
-        unknown = orphans(named, self._admissions, ["hadm_id"])
-        resent = repeated_ids(results.select("labevent_id").union(stored), "labevent_id")
-        marked = mark_suspects(mark_suspects(results, "labevent_id", resent, "resent"), "hadm_id", unknown, "unlinked")
-        suspect = F.col("resent") | F.col("unlinked")
-        fresh = orphans(marked.where(suspect).distinct(), stored, ["labevent_id"])
-        # Outpatient rows go by their own id, so that they do not all meet in one task.
-        keyed = fresh.withColumn("key", F.coalesce("hadm_id", "labevent_id"))
-        checked = look_up(keyed, unknown.selectExpr("hadm_id AS key", "true AS unknown"), ["key"])
-        return with_outcome(stack([marked.where(~suspect), checked]), self._items)
+        repeated = repeated_ids(results.select("labevent_id").union(stored), "labevent_id")
+        with ExitStack() as held:
+            with settings_applied(results.sparkSession, _COALESCE_CACHES):
+                unknown = held.enter_context(cached(orphans(named, self._admissions, ["hadm_id"])))
+                unlinked = held.enter_context(cached(suspect_bits(unknown, "hadm_id")))
+                resent = held.enter_context(cached(suspect_bits(repeated, "labevent_id")))
+            marked = mark_suspects(results, "labevent_id", resent, "resent")
+            marked = mark_suspects(marked, "hadm_id", unlinked, "unlinked")
+            suspect = F.col("resent") | F.col("unlinked")
+            fresh = orphans(marked.where(suspect).distinct(), stored, ["labevent_id"])
+            # Outpatient rows go by their own id, so that they do not all meet in one task.
+            keyed = fresh.withColumn("key", F.coalesce("hadm_id", "labevent_id"))
+            checked = look_up(keyed, unknown.selectExpr("hadm_id AS key", "true AS unknown"), ["key"])
+            held.enter_context(cached(checked)).count()
+            yield with_outcome(stack([marked.where(~suspect), checked]))
 
     def _stored_ids(self, lowest: int, highest: int) -> DataFrame:
         def meets_range(part: Part) -> bool:
