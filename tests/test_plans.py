@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from functools import partial
 from types import SimpleNamespace
 from unittest.mock import Mock
 
@@ -94,6 +95,21 @@ def test_the_published_outputs_share_their_passes_over_the_tables(spark, tmp_pat
     assert [scans[name] for name in ("labevents", "diagnoses_icd", "icustays")] == [4, 4, 4]
 
 
+def test_the_published_outputs_are_counted_together(spark, tmp_path, monkeypatch):
+    sizes = {"first": 3, "empty": 0, "last": 1}
+    outputs = {name: partial(spark.range, size) for name, size in sizes.items()}
+    monkeypatch.setattr(reporting, "_plan_outputs", lambda *arguments: outputs)
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        manifest = reporting.publish_outputs(spark, {}, tmp_path / "public", tmp_path / "private")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert {row.output_name: row.row_count for row in manifest.collect()} == sizes
+    # One job writes each output, and one aggregation takes two.
+    assert len(context.statusTracker().getJobIdsForGroup(tmp_path.name)) <= len(sizes) + 2
+
+
 def test_a_batch_of_lab_results_is_held_once_and_its_ids_are_compared_once(spark, tmp_path, typical, plan_of):
     def cache_sizes():
         return {info.id(): info.memSize() + info.diskSize() for info in spark._jsc.sc().getRDDStorageInfo()}

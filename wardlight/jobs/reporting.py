@@ -1,13 +1,15 @@
 """The reporting job: eight raw tables in, six public reports and two private row-level tables out."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlight.concurrency import run_concurrently
 from wardlight.functions.clinical import LONG_STAY_DAYS
 from wardlight.functions.nulls import sum_or_zero
+from wardlight.operators.joins import stack
 from wardlight.operators.lineage import materialize
 from wardlight.plans.quality.checks import run_checks
 from wardlight.plans.reports.activity import merged_rollups
@@ -68,15 +70,18 @@ def publish_outputs(
     guard_public_folder(spark, public_dir, private_dir, on_stale)
     outputs = _plan_outputs(spark, tables, long_stay_days)
 
-    def publish(name: str) -> tuple[str, str, int, str]:
+    def publish(name: str) -> tuple[str, DataFrame]:
         tier, folder = ("private", private_dir) if name in ROW_LEVEL_OUTPUTS else ("public", public_dir)
         rows = outputs[name]()
         write_output(rows, f"{folder}/{name}")
-        count = read_output(spark, f"{folder}/{name}", rows.schema).count()
-        log.info("Published %s (%s): %d rows", name, tier, count)
-        return name, tier, count, ",".join(rows.columns)
+        return tier, read_output(spark, f"{folder}/{name}", rows.schema)
 
-    return small_table(spark, run_concurrently(spark, publish, outputs), MANIFEST_SCHEMA)
+    tiers, written = zip(*run_concurrently(spark, publish, outputs))
+    manifest = []
+    for name, tier, rows, count in zip(outputs, tiers, written, _row_counts(written)):
+        log.info("Published %s (%s): %d rows", name, tier, count)
+        manifest.append((name, tier, count, ",".join(rows.columns)))
+    return small_table(spark, manifest, MANIFEST_SCHEMA)
 
 
 def guard_public_folder(
@@ -134,3 +139,9 @@ def _plan_outputs(spark: SparkSession, tables: Tables, long_stay_days: float) ->
         "admissions_summary": lambda: in_published_order(summary),
         "icu_utilization": lambda: list_icu_stays(tables, icu_stays),
     }
+
+
+def _row_counts(frames: Sequence[DataFrame]) -> Sequence[int]:
+    """The number of rows in each frame, from one aggregation over all of them."""
+    places = stack(rows.select(F.lit(place).alias("place")) for place, rows in enumerate(frames))
+    return places.agg(*(F.count_if(F.col("place") == place) for place in range(len(frames)))).first()
